@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reportlake.functions.measures import percent, total
 from reportlake.operators.figures import active
-from reportlake.operators.grouping import top_per_group
-from reportlake.operators.ordered import with_group_values, with_rank
+from reportlake.operators.grouping import attach, top_per_group
+from reportlake.operators.ordered import with_rank
+from reportlake.storage.scratch import materialize
 
 _LEAGUE = ("tipoproducto", "period_month")
 
@@ -21,10 +22,11 @@ def _national_totals(figures: DataFrame) -> DataFrame:
 
 def national_league(figures: DataFrame) -> DataFrame:
     """Each institution's balance over all markets, with its share and rank, by product and month."""
-    ranked = with_rank(_national_totals(figures), _LEAGUE, "total_monto", "national_rank")
-    system = active(figures).groupBy(*_LEAGUE).agg(total("monto").alias("system_monto"))
+    totals = materialize(_national_totals(figures), "league")
+    system = totals.groupBy(*_LEAGUE).agg(F.sum("total_monto").alias("system_monto"))
+    ranked = with_rank(totals, _LEAGUE, "total_monto", "national_rank")
     share = percent(F.col("total_monto"), F.col("system_monto"))
-    return ranked.join(system, list(_LEAGUE)).select(
+    return attach(ranked, system, _LEAGUE).select(
         *_LEAGUE, "banco", "total_monto", "n_markets", share.alias("share_pct"), "national_rank"
     )
 
@@ -38,7 +40,7 @@ def pro_forma_league(figures: DataFrame, final_names: DataFrame) -> DataFrame:
         .groupBy(*_LEAGUE, F.coalesce("final_banco", "banco").alias("final_banco"))
         .agg(total("total_monto").alias("total_monto"), F.count("*").alias("n_names"))
     )
-    return with_rank(merged, _LEAGUE, "total_monto", "national_rank")
+    return with_rank(materialize(merged, "league"), _LEAGUE, "total_monto", "national_rank")
 
 
 def with_region(figures: DataFrame, markets: DataFrame) -> DataFrame:

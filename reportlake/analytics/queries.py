@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reportlake.analytics import estimates, league, markets, peers, ranks, totals, trends
 from reportlake.identity.successors import final_names
-from reportlake.operators.figures import current_figures
+from reportlake.operators.figures import MARKET, current_figures
+from reportlake.operators.ordered import has_large_group
 from reportlake.operators.required import complete_rows
 from reportlake.operators.star import ranking_fact, replace_markers
 from reportlake.schemas import DEPOSITS
@@ -87,8 +88,8 @@ def balance_growth(spark: SparkSession, tables: str) -> DataFrame:
 
 def deposit_runoff_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Deposits that have fallen a fifth or more from their six-month peak."""
-    deposits = _figures(spark, tables).where(F.col("tipoproducto") == DEPOSITS)
-    return trends.runoffs(deposits).drop("tipoproducto")
+    deposits = read_landed(spark, tables).where(F.col("tipoproducto") == DEPOSITS)
+    return trends.runoffs(current_figures(deposits)).drop("tipoproducto")
 
 
 def balance_spikes(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,7 +104,9 @@ def monthly_balance_panel(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_movers(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty greatest climbs and falls within a year, per product and month."""
-    return ranks.biggest_moves(_figures(spark, tables))
+    landed = read_landed(spark, tables)
+    large = has_large_group(landed, MARKET)
+    return ranks.biggest_moves(current_figures(landed, large), large_markets=large)
 
 
 def rank_transitions(spark: SparkSession, tables: str) -> DataFrame:

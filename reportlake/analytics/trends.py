@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportlake.functions.measures import ratio
@@ -20,17 +20,13 @@ def growth(figures: DataFrame) -> DataFrame:
     monto = F.col("monto")
     # The twelve months before any month hold exactly one December, that of the previous year.
     past_year = over_months(SERIES).rangeBetween(-12, -1)
-    december = F.max(F.when(F.month("period_month") == 12, monto)).over(past_year)
-
-    def since(earlier: Column) -> Column:
-        return ratio(monto - earlier, earlier)
-
-    return figures.select(
-        *_FIGURE,
-        since(neighbour(monto, -1, SERIES)).alias("month_growth"),
-        since(december).alias("ytd_growth"),
-        since(neighbour(monto, -12, SERIES)).alias("year_growth"),
-    )
+    bases = {
+        "month_growth": neighbour(monto, -1, SERIES),
+        "ytd_growth": F.max(F.when(F.month("period_month") == 12, monto)).over(past_year),
+        "year_growth": neighbour(monto, -12, SERIES),
+    }
+    changes = [ratio(monto - F.col(name), F.col(name)).alias(name) for name in bases]
+    return figures.withColumns(bases).select(*_FIGURE, *changes)
 
 
 def runoffs(figures: DataFrame, fall: Decimal = Decimal("0.2"), months: int = 6) -> DataFrame:

@@ -33,3 +33,8 @@ def period_month(label: Column) -> Column:
 def month_number(day: Column | str) -> Column:
     """A count of months in which neighbouring calendar months differ by one."""
     return F.year(day) * 12 + F.month(day)
+
+
+def local_time(moment: datetime.datetime) -> Column:
+    """A time without zone, like ``received_at``, that no machine or session setting can shift."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -18,7 +18,7 @@ def label_calendar(rows: DataFrame) -> DataFrame:
     label, day = F.col("periodo"), F.col("period_date")
     labels = period_dimension(rows.where(label.isNotNull()))
     labels = labels.withColumn("period_date", period_date(label))
-    days = labels.select(day).distinct().withColumn(BAND, F.year(day))
+    days = labels.select(day).dropna().distinct().withColumn(BAND, F.year(day))
     numbered = look_back(days, [], ["period_date"], sums={"days_before": F.lit(1)})
     form = F.when(day.isNull(), "undated").when(is_serial_label(label), "serial").otherwise("typed")
     return attach(labels, numbered, ["period_date"], "left").select(

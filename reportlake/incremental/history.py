@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlake.functions.names import type_key
+from reportlake.functions.periods import local_time
 from reportlake.operators.figures import FIGURE, RECENCY, figure_versions
 from reportlake.operators.grouping import commonest
 from reportlake.operators.ordered import has_large_group, look_back, with_range_bands
@@ -68,8 +69,7 @@ def changes_since(landed: DataFrame, cut_off: datetime.datetime) -> DataFrame:
     Both states come out of one aggregation, so the rows are read and shuffled once.
     """
     recency = F.struct(*RECENCY)
-    # Passed as text, the cut-off is not shifted by the time zone of the machine or the session.
-    known_then = F.col("received_at") < F.lit(cut_off.isoformat()).cast("timestamp_ntz")
+    known_then = F.col("received_at") < local_time(cut_off)
     states = (
         figure_versions(landed)
         .groupBy(*FIGURE)

@@ -4,6 +4,7 @@ Reports overlap by a month, are corrected and are sent twice, so one balance lan
 analysis starts from the one version that counts.
 """
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reportlake.functions.periods import month_number, period_month
 from reportlake.operators.grouping import first_per_group
+from reportlake.operators.ordered import has_large_group
 from reportlake.operators.star import typed_rows
 
 # Keys lead with the market, because Spark sorts fastest when the first column tells rows apart.
@@ -22,10 +24,14 @@ FIGURE = (*MARKET_MONTH, "banco")
 RECENCY = ("received_at", "report_id", "row_no")
 
 
+def _with_month(landed: DataFrame) -> DataFrame:
+    dated = landed.withColumn("period_month", period_month(F.col("periodo")))
+    return dated.where(F.col("period_month").isNotNull())
+
+
 def dated_rows(landed: DataFrame) -> DataFrame:
     """Typed rows with their ``period_month``. Rows under an undated label are left out."""
-    dated = typed_rows(landed).withColumn("period_month", period_month(F.col("periodo")))
-    return dated.where(F.col("period_month").isNotNull())
+    return typed_rows(_with_month(landed))
 
 
 def figure_versions(landed: DataFrame) -> DataFrame:
@@ -38,9 +44,19 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_group(versions, FIGURE, [F.desc(column) for column in RECENCY])
 
 
-def current_figures(landed: DataFrame) -> DataFrame:
-    """The latest version of each figure. An unreadable latest balance withdraws the figure."""
-    return latest_versions(figure_versions(landed)).where(F.col("monto").isNotNull())
+def current_figures(landed: DataFrame, large_markets: bool | None = None) -> DataFrame:
+    """The latest version of each figure. An unreadable latest balance withdraws the figure.
+
+    If no market is large, rows are shuffled by market, once, and whatever then groups by market or
+    series needs no further shuffle. Otherwise every step shuffles on its own, finer key. Unless
+    ``large_markets`` says which applies, a sample of the market ids decides.
+    """
+    if large_markets is None:
+        large_markets = has_large_group(landed, MARKET)
+    rows = _with_month(landed).where(F.col("banco").isNotNull())
+    if not large_markets:
+        rows = rows.repartition(*MARKET)
+    return latest_versions(typed_rows(rows)).where(F.col("monto").isNotNull())
 
 
 def active(figures: DataFrame) -> DataFrame:
@@ -48,6 +64,11 @@ def active(figures: DataFrame) -> DataFrame:
     return figures.where(F.col("monto") > 0)
 
 
+def months_before_latest(figures: DataFrame, months: int) -> datetime.date | None:
+    """The month that lies ``months`` before the latest with a figure; None without figures."""
+    return figures.agg(F.add_months(F.max("period_month"), -months)).first()[0]
+
+
 def over_months(keys: Sequence[str]) -> WindowSpec:
     """A window along the calendar, whose range frames count months.
 

@@ -14,24 +14,36 @@ from reportlake.operators.grouping import attach
 from reportlake.storage.scratch import materialize
 
 BAND = "_band"
-GROUP_LIMIT_SETTING = "spark.reportlake.maxWindowRows"
+GROUP_LIMIT_SETTING = "spark.reportlake.maxGroupRows"
 
-_DEFAULT_GROUP_LIMIT = 100_000
-_PROBED_ROWS_PER_LIMIT = 100
+_DEFAULT_GROUP_LIMIT = 1_000_000
+_HARMLESS_ROWS = 5_000
+_PROBED_PER_HARMLESS = 10
 _AMOUNT_BANDS_PER_LOG_UNIT = 32
 
 
-def group_limit(rows: DataFrame) -> int:
-    """The number of rows above which a group is not left to a single window."""
+def _group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
 
 
+def harmless_size(rows: DataFrame) -> int:
+    """A number of rows that one window may always hold."""
+    return min(_HARMLESS_ROWS, _group_limit(rows))
+
+
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Estimate whether any group is above the limit. The answer picks a plan, never a result."""
-    limit = group_limit(rows)
-    fraction = min(1.0, _PROBED_ROWS_PER_LIMIT / limit)
+    """Estimate from a sample whether some group is too large to leave to one task.
+
+    That is so if it would fill more than half of an average shuffle partition, or exceeds the
+    session's limit. The answer only picks a plan; both plans give the same result.
+    """
+    harmless = harmless_size(rows)
+    fraction = min(1.0, _PROBED_PER_HARMLESS / harmless)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
+    size = F.col("count") / fraction
+    largest, overall = sizes.agg(F.zeroifnull(F.max(size)), F.zeroifnull(F.sum(size))).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return largest > max(harmless, min(overall / partitions / 2, _group_limit(rows)))
 
 
 def with_range_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reportlake.functions.cells import BLANK, INSTITUTION, TITLE, TOTAL, cell, row_role
 from reportlake.layouts import LABEL_COLS, NAME_COL, SKIP_ROWS, STANDARD_LAYOUTS
-from reportlake.operators.ordered import BAND, group_limit, has_large_group, look_back
+from reportlake.operators.ordered import BAND, harmless_size, has_large_group, look_back
 from reportlake.operators.reshape import SHEET, to_long
 from reportlake.schemas import REPORT_COLUMNS
 
@@ -27,7 +27,7 @@ def with_row_bands(rows: DataFrame) -> DataFrame:
     """Prepare sheet rows for ``look_back``: if any sheet is very long, cut sheets into bands."""
     if not has_large_group(rows, SHEET):
         return rows
-    return rows.withColumn(BAND, F.floor(F.col("row_idx") / group_limit(rows)))
+    return rows.withColumn(BAND, F.floor(F.col("row_idx") / harmless_size(rows)))
 
 
 def reshape_by_titles(rows: DataFrame) -> DataFrame:

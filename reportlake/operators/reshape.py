@@ -14,6 +14,7 @@ from reportlake.layouts import NAME_COL
 from reportlake.schemas import MEASURES
 
 SHEET = ["workbook", "sheet"]
+PICKED = [f"picked_{at}" for at in range(1 + len(MEASURES))]
 
 
 def refused_sheets(rows: DataFrame, bands: DataFrame) -> DataFrame:
@@ -74,20 +75,19 @@ def unpivot_periods(rows: DataFrame) -> DataFrame:
 
 
 def select_by_position(long: DataFrame) -> DataFrame:
-    """Add ``picked``: the name cell, then the three cells that start at ``label_col``."""
-    triple = [cell(F.col("label_col") + offset) for offset in range(len(MEASURES))]
-    return long.withColumn("picked", F.array(cell(NAME_COL), *triple))
+    """Add ``picked_0`` to ``picked_3``: the name cell, then the three cells from ``label_col``."""
+    positions = [NAME_COL, *(F.col("label_col") + offset for offset in range(len(MEASURES)))]
+    return long.withColumns(dict(zip(PICKED, map(cell, positions))))
 
 
 def name_by_position(long: DataFrame) -> DataFrame:
-    """Turn ``picked`` into the columns of the institution and its three measures."""
-    named = {name: F.col("picked")[at] for at, name in enumerate(("banco", *MEASURES))}
-    return long.withColumns(named).drop("picked")
+    """Name the picked cells as the institution and its three measures."""
+    return long.withColumnsRenamed(dict(zip(PICKED, ("banco", *MEASURES))))
 
 
-def to_long(institution_rows: DataFrame) -> DataFrame:
+def to_long(wide: DataFrame) -> DataFrame:
     """One row per institution row and period, from its ``cells``, ``labels`` and ``label_cols``."""
-    return name_by_position(select_by_position(unpivot_periods(institution_rows)))
+    return name_by_position(select_by_position(unpivot_periods(wide)))
 
 
 def institution_rows(

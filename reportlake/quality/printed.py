@@ -19,8 +19,10 @@ _ENTRY = ("tipoproducto", "report_id", "row_no", "periodo", "banco", "monto")
 
 def _checkable_entries(landed: DataFrame, large_lists: bool, **totals: Column) -> DataFrame:
     """The entries of the lists in which every balance is readable; no other can be recomputed."""
-    rows = typed_rows(landed).where(F.col("periodo").isNotNull())
-    entries = first_per_group(rows, [*_LIST, "banco"], ["row_no"])
+    rows = landed.where(F.col("periodo").isNotNull())
+    if not large_lists:
+        rows = rows.repartition(*_LIST)
+    entries = first_per_group(typed_rows(rows), [*_LIST, "banco"], ["row_no"])
     values = {"readable": F.every(F.col("monto").isNotNull()), **totals}
     return with_group_values(entries, _LIST, values, large_groups=large_lists).where("readable")
 

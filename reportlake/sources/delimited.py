@@ -20,6 +20,8 @@ HEADER = SEPARATOR.join(REPORT_CAPTIONS)
 
 _DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"'}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# With no special character that a line could hold, a one-column write leaves each line as it is.
+_VERBATIM = {"sep": LINE_END, "comment": LINE_END, "quote": "", **_UNTRIMMED}
 
 
 def write_delimited(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -85,6 +87,6 @@ def write_lines(lines: DataFrame, folder: str, product: str) -> None:
         _records(lines, product)
         .toDF(HEADER)
         .write.mode("overwrite")
-        .options(**_UNTRIMMED)
-        .csv(f"{folder}/{product}.csv", header=True, sep=LINE_END, quote="", lineSep=LINE_END)
+        .options(**_VERBATIM)
+        .csv(f"{folder}/{product}.csv", header=True, lineSep=LINE_END)
     )
