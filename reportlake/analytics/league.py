@@ -21,7 +21,7 @@ def _national_totals(figures: DataFrame) -> DataFrame:
 
 
 def national_league(figures: DataFrame) -> DataFrame:
-    """Each institution's balance over all markets, with its share and rank, by product and month."""
+    """Each institution's balance over all markets, its share and its rank, by product and month."""
     totals = materialize(_national_totals(figures), "league")
     system = totals.groupBy(*_LEAGUE).agg(F.sum("total_monto").alias("system_monto"))
     ranked = with_rank(totals, _LEAGUE, "total_monto", "national_rank")

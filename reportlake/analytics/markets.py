@@ -63,7 +63,7 @@ def _mergers_by_smaller_party(balances: DataFrame, changes: DataFrame) -> DataFr
 
 
 def merger_effects(figures: DataFrame, changes: DataFrame) -> DataFrame:
-    """What each merger adds to the Herfindahl index wherever both parties were active just before."""
+    """What each merger adds to the Herfindahl index in the markets that its parties shared."""
     balances = active(figures).select(*MARKET_MONTH, "banco", "monto")
     others = balances.withColumnsRenamed({"banco": "other", "monto": "other_monto"})
     overlaps = (
@@ -71,7 +71,7 @@ def merger_effects(figures: DataFrame, changes: DataFrame) -> DataFrame:
         .join(balances, ["banco", "period_month"])
         .join(others, [*MARKET_MONTH, "other"])
     )
-    first, second = (percent(F.col(name), F.col("total_monto")) for name in ("monto", "other_monto"))
+    first, second = (percent(F.col(it), F.col("total_monto")) for it in ("monto", "other_monto"))
     target_first = F.col("banco") == F.col("target")
     return attach(overlaps, _market_sizes(figures), MARKET_MONTH).select(
         "change_id",
@@ -122,7 +122,7 @@ def turnover(figures: DataFrame) -> DataFrame:
 def leadership_runs(figures: DataFrame) -> DataFrame:
     """Each unbroken run of months in which one institution had a market's largest balance."""
     leaders = first_per_group(active(figures), MARKET_MONTH, [F.desc("monto"), "banco"])
-    # Within a run, the month and the count of months led rise in step, so their difference names it.
+    # In a run, the month and the count of months led rise in step, so their difference names it.
     months_led = F.row_number().over(Window.partitionBy(*SERIES).orderBy("period_month"))
     return (
         leaders.withColumn("run", month_number("period_month") - months_led)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reportlake.functions.measures import percent, ratio
 from reportlake.operators.figures import active
 from reportlake.operators.grouping import attach
-from reportlake.operators.ordered import amount_levels, with_group_values
+from reportlake.operators.ordered import amount_levels
 from reportlake.storage.scratch import materialize
 
 _PEERS = ("period_month", "tipo_entidad", "tipoproducto")
@@ -42,8 +42,8 @@ def rivalries(figures: DataFrame, tile_size: int = 256) -> DataFrame:
     """Per product and year, the institutions that meet in a market, and in how many they do.
 
     The meetings are the result, so a crowded market has many. Its institutions are dealt into tiles
-    of about ``tile_size``, and each two tiles meet under a join key of their own, which spreads that
-    market over the cluster. An ordinary market is one tile and is not replicated.
+    of about ``tile_size``, and each two tiles meet under a join key of their own, which spreads
+    that market over the cluster. An ordinary market is one tile and is not replicated.
     """
     market = ["market_id", *_FIELD]
     yearly = active(figures).withColumn("period_year", F.year("period_month"))

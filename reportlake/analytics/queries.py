@@ -1,13 +1,12 @@
 """The reports on the rankings, run on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reportlake.analytics import estimates, league, markets, peers, ranks, totals, trends
 from reportlake.identity.successors import final_names
 from reportlake.operators.figures import MARKET, current_figures
-from reportlake.operators.ordered import has_large_group
 from reportlake.operators.required import complete_rows
+from reportlake.operators.skew import has_large_group
 from reportlake.operators.star import ranking_fact, replace_markers
 from reportlake.schemas import DEPOSITS
 from reportlake.sources.tables import read_landed, read_table
@@ -88,7 +87,7 @@ def balance_growth(spark: SparkSession, tables: str) -> DataFrame:
 
 def deposit_runoff_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Deposits that have fallen a fifth or more from their six-month peak."""
-    deposits = read_landed(spark, tables).where(F.col("tipoproducto") == DEPOSITS)
+    deposits = read_landed(spark, tables, [DEPOSITS])
     return trends.runoffs(current_figures(deposits)).drop("tipoproducto")
 
 

@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,14 +64,29 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.tables)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
-    session, workbooks, lake, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    session.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
+    )
     session.add_argument("--output", help="write the result to this new Parquet folder")
     session.add_argument("--show", type=int, default=20, help="rows to print without --output")
+
+    workbooks = argparse.ArgumentParser(add_help=False)
     workbooks.add_argument("--workbooks", required=True, help="folder of delivered .XLS files")
+
+    lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root of the lake, as a path or URI")
     lake.add_argument("--source", required=True, help="name of the source inside each zone")
+
+    warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--schema", required=True, help="catalog schema of the three tables")
     warehouse.add_argument("--location", help="where the schema's files go if it is new")
     warehouse.add_argument("--run-id", help="names the run; give it again to resume")
@@ -112,7 +126,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("reportlake").setLevel(logging.INFO)
-    settings = {"spark.ui.enabled": "false"} | dict(item.split("=", 1) for item in args.conf)
+    settings = {"spark.ui.enabled": "false"} | dict(args.conf)
     spark = SparkSession.builder.appName("reportlake").config(map=settings).getOrCreate()
     result = args.job(spark, args)
     if args.output:
@@ -120,7 +134,3 @@ def main(argv: Sequence[str] | None = None) -> int:
     else:
         result.show(args.show, truncate=False)
     return int("published" in result.columns and not result.first().published)
-
-
-if __name__ == "__main__":
-    sys.exit(main())

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from reportlake.functions.names import name_key
 from reportlake.operators.graph import connected_components
-from reportlake.operators.grouping import attach
-from reportlake.operators.ordered import with_group_values
+from reportlake.operators.grouping import attach, with_group_values
 from reportlake.operators.star import ranking_fact, replace_markers
 from reportlake.storage.scratch import materialize
 

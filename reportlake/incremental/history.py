@@ -9,24 +9,22 @@ from reportlake.functions.names import type_key
 from reportlake.functions.periods import local_time
 from reportlake.operators.figures import FIGURE, RECENCY, figure_versions
 from reportlake.operators.grouping import commonest
-from reportlake.operators.ordered import has_large_group, look_back, with_range_bands
+from reportlake.operators.ordered import look_back, with_range_bands
+from reportlake.operators.skew import by_group_size
+from reportlake.storage.scratch import materialize
 
 _FIGURE_COLUMNS = ("tipoproducto", "market_id", "banco", "period_month")
 
 
-def balance_versions(landed: DataFrame) -> DataFrame:
-    """Every value that a balance has had, with the time it was valid and the size of the revision.
-
-    A report that repeats the balance starts no new version, and neither does a row loaded twice.
-    """
-    rows = figure_versions(landed).select(*FIGURE, *RECENCY, "monto")
-    if has_large_group(rows, FIGURE):
+def _versions(rows: DataFrame, large: bool) -> DataFrame:
+    if large:
         rows = with_range_bands(rows.distinct(), FIGURE, RECENCY)
-
     # Inside a struct, an unreadable balance is a value too, distinct from "no earlier row".
     balance = F.struct("monto")
     compared = look_back(rows, FIGURE, RECENCY, lasts={"before": balance})
     starts = compared.where(~balance.eqNullSafe(F.col("before")))
+    if large:
+        starts = materialize(starts, "versions")
     numbered = look_back(starts, FIGURE, RECENCY, sums={"n_before": F.lit(1)})
     ended = look_back(
         numbered, FIGURE, RECENCY, lasts={"valid_to": F.col("received_at")}, descending=True
@@ -42,6 +40,15 @@ def balance_versions(landed: DataFrame) -> DataFrame:
     )
 
 
+def balance_versions(landed: DataFrame) -> DataFrame:
+    """Every value that a balance has had, with the time it was valid and the size of the revision.
+
+    A report that repeats the balance starts no new version, and neither does a row loaded twice.
+    """
+    rows = figure_versions(landed).select(*FIGURE, *RECENCY, "monto")
+    return by_group_size(rows, FIGURE, _versions)
+
+
 def type_spells(landed: DataFrame) -> DataFrame:
     """Each stretch of months in which a name was mostly listed under one type."""
     rows = (
@@ -60,7 +67,9 @@ def type_spells(landed: DataFrame) -> DataFrame:
         .agg(F.min("period_month").alias("valid_from"), F.count("*").alias("n_months"))
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("banco").orderBy("valid_from"))
-    return spells.select("banco", "valid_from", valid_to.alias("valid_to"), "tipo_entidad", "n_months")
+    return spells.select(
+        "banco", "valid_from", valid_to.alias("valid_to"), "tipo_entidad", "n_months"
+    )
 
 
 def changes_since(landed: DataFrame, cut_off: datetime.datetime) -> DataFrame:

@@ -39,8 +39,8 @@ def replace_restated_periods(spark: SparkSession, tables: str, n_batches: int =
     table = current.rankings_table(spark, scratch_folder(spark, "rankings"))
     for batch in batches.by_report(read_landed(spark, tables), n_batches):
         current.replace_slices(table, batch)
-    origin = ["tipoproducto", "report_id", "row_no", "market_id", "period_month"]
-    return table.read().select(*origin, "banco", "monto", "participacion", "ranking", "tipo_entidad")
+    origin = ["tipoproducto", "report_id", "row_no", "market_id", "period_month", "banco"]
+    return table.read().select(*origin, "monto", "participacion", "ranking", "tipo_entidad")
 
 
 def restatement_history(spark: SparkSession, tables: str) -> DataFrame:

@@ -51,6 +51,7 @@ def _observations(balances: DataFrame, months: int) -> DataFrame:
         }
     )
     pace = F.col("change") / F.col("months_active")
+    momentum = F.greatest(F.least(pace, F.lit(_MOMENTUM_LIMIT)), F.lit(-_MOMENTUM_LIMIT))
     return attach(attach(series, markets, MARKET_MONTH), reach, institution).select(
         *SERIES,
         "period_month",
@@ -58,7 +59,7 @@ def _observations(balances: DataFrame, months: int) -> DataFrame:
         F.log(monto).alias("log_balance"),
         F.log(ratio(monto, F.col("market_monto"))).alias("log_share"),
         "log_markets",
-        F.greatest(F.least(pace, F.lit(_MOMENTUM_LIMIT)), F.lit(-_MOMENTUM_LIMIT)).alias("momentum"),
+        momentum.alias("momentum"),
         (F.col("months_active") / F.col("months_reported")).alias("attendance"),
     )
 

@@ -58,7 +58,8 @@ def forecast(figures: DataFrame, origin: datetime.date | None, months: int = 3)
         trends.withColumn("period_month", ahead)
         .withColumn("month_of_year", F.month(month))
         .join(seasons, _SEASON, "left")
-        .select(*SERIES, month, "origin_monto", (F.exp(gained) * F.col("origin_monto")).alias("forecast"))
+        .withColumn("forecast", F.exp(gained) * F.col("origin_monto"))
+        .select(*SERIES, month, "origin_monto", "forecast")
     )
 
 
@@ -67,5 +68,5 @@ def backtest(figures: DataFrame, months: int = 3) -> DataFrame:
     key = ["tipoproducto", "market_id", "banco", "period_month"]
     balances = materialize(figures.select(*key, "monto"), "balances")
     predicted = forecast(balances, months_before_latest(balances, months), months)
-    actual = balances.withColumnRenamed("monto", "actual_monto")
-    return predicted.join(actual, key, "left").select(*key, "origin_monto", "actual_monto", "forecast")
+    compared = predicted.join(balances.withColumnRenamed("monto", "actual_monto"), key, "left")
+    return compared.select(*key, "origin_monto", "actual_monto", "forecast")

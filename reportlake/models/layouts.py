@@ -1,8 +1,8 @@
 """Proposing the layout of a sheet in a report form that nobody has described yet.
 
-Known layouts say which rows of their sheets are label rows, titles and institutions. A random forest
-learns to tell these from what a row and its two neighbours look like, never from their position, so
-that it carries over to forms with other positions.
+Known layouts say which rows of their sheets are label rows, titles and institutions. A random
+forest learns to tell these from what a row and its two neighbours look like, never from their
+position, so that it carries over to forms with other positions.
 """
 
 from pyspark.ml import Pipeline
@@ -16,9 +16,9 @@ from reportlake.functions.cells import TOTAL_PREFIX, cell
 from reportlake.functions.measures import is_number, ratio, replace_marker
 from reportlake.functions.periods import period_date
 from reportlake.layouts import NAME_COL
-from reportlake.operators.ordered import look_back
-from reportlake.operators.outline import with_row_bands
+from reportlake.operators.ordered import look_back, with_number_bands
 from reportlake.operators.reshape import SHEET
+from reportlake.operators.skew import has_large_group
 from reportlake.storage.scratch import materialize
 
 _OTHER, _LABELS, _TITLE, _INSTITUTION = 0.0, 1.0, 2.0, 3.0
@@ -46,16 +46,17 @@ def _described_rows(rows: DataFrame) -> DataFrame:
     """Each row's own traits and its neighbours', and the positions of its filled value cells."""
     positions = F.transform("cells", lambda text, at: F.when((at > NAME_COL) & (text != ""), at))
     own = F.struct(*(trait.cast("double").alias(name) for name, trait in _traits().items()))
+    if has_large_group(rows, SHEET):
+        rows = with_number_bands(rows, "row_idx")
     described = (
-        with_row_bands(rows)
-        .withColumn("filled", F.array_compact(positions))
+        rows.withColumn("filled", F.array_compact(positions))
         .withColumn("values", F.transform("filled", lambda at: cell(at)))
         .withColumn("own", own)
         .drop("cells", "values")
     )
-    for view in ("above", "below"):
+    for view, upwards in (("above", False), ("below", True)):
         lasts = {view: F.col("own")}
-        described = look_back(described, SHEET, ["row_idx"], lasts=lasts, descending=view == "below")
+        described = look_back(described, SHEET, ["row_idx"], lasts=lasts, descending=upwards)
     flat = {
         f"{view}_{name}": F.zeroifnull(F.col(view)[name]) for view in _VIEWS for name in _traits()
     }
@@ -110,10 +111,12 @@ def propose_layouts(rows: DataFrame, bands: DataFrame) -> DataFrame:
     described = materialize(_described_rows(rows), "rows")
     features = [f"{view}_{name}" for view in _VIEWS for name in _traits()]
     # Rows look alike by the million, so the forest learns from their distinct looks, weighted.
-    known = materialize(_labelled_rows(described, bands).groupBy("label", *features).count(), "looks")
+    looks = _labelled_rows(described, bands).groupBy("label", *features).count()
+    known = materialize(looks, "looks")
     unknown = described.join(bands, "sheet", "left_anti")
     if known.isEmpty():
-        return _sections(unknown.withColumns({"prediction": F.lit(_OTHER), "confidence": F.lit(0.0)}))
+        undecided = {"prediction": F.lit(_OTHER), "confidence": F.lit(0.0)}
+        return _sections(unknown.withColumns(undecided))
     stages = [
         VectorAssembler(inputCols=features, outputCol="features"),
         RandomForestClassifier(numTrees=25, maxDepth=6, bootstrap=False, weightCol="count", seed=0),

@@ -3,7 +3,6 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reportlake.models import exits, forecast, institutions, layouts
 from reportlake.operators.figures import current_figures
@@ -20,7 +19,7 @@ def forecast_balances(spark: SparkSession, tables: str) -> DataFrame:
 
 def predict_market_exit(spark: SparkSession, tables: str) -> DataFrame:
     """Each lender's risk, as seen six months ago, of being out of a market by now."""
-    loans = read_landed(spark, tables).where(F.col("tipoproducto") == LOANS)
+    loans = read_landed(spark, tables, [LOANS])
     return exits.exit_risk(current_figures(loans)).drop("tipoproducto")
 
 

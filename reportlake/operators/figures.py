@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reportlake.functions.periods import month_number, period_month
 from reportlake.operators.grouping import first_per_group
-from reportlake.operators.ordered import has_large_group
+from reportlake.operators.skew import has_large_group
 from reportlake.operators.star import typed_rows
 
 # Keys lead with the market, because Spark sorts fastest when the first column tells rows apart.

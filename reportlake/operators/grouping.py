@@ -1,6 +1,6 @@
 """Per-group operations that hold up when one group has a large part of all rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,7 +37,9 @@ def commonest(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return first_per_group(counts, keys, [F.desc("count"), column]).drop("count")
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join per-group values back onto rows; null keys match each other.
 
     Use this instead of a window over the whole group. Both sides of a null-safe join get a shuffle
@@ -49,6 +51,20 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], *, large_groups: bool = True
+) -> DataFrame:
+    """Add aggregates of its whole group to each row.
+
+    Pass ``large_groups=False`` when every group is known to be small: one window is then cheaper.
+    """
+    if not large_groups:
+        window = Window.partitionBy(*keys)
+        return rows.withColumns({name: value.over(window) for name, value in values.items()})
+    summary = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items()))
+    return attach(rows, summary, keys)
+
+
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in ``others``; null keys match each other."""
     return attach(rows, others.select(*keys), keys, "left_anti")

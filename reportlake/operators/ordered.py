@@ -11,39 +11,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reportlake.operators.grouping import attach
+from reportlake.operators.skew import harmless_size
 from reportlake.storage.scratch import materialize
 
 BAND = "_band"
-GROUP_LIMIT_SETTING = "spark.reportlake.maxGroupRows"
 
-_DEFAULT_GROUP_LIMIT = 1_000_000
-_HARMLESS_ROWS = 5_000
-_PROBED_PER_HARMLESS = 10
 _AMOUNT_BANDS_PER_LOG_UNIT = 32
 
 
-def _group_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
-
-
-def harmless_size(rows: DataFrame) -> int:
-    """A number of rows that one window may always hold."""
-    return min(_HARMLESS_ROWS, _group_limit(rows))
-
-
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Estimate from a sample whether some group is too large to leave to one task.
-
-    That is so if it would fill more than half of an average shuffle partition, or exceeds the
-    session's limit. The answer only picks a plan; both plans give the same result.
-    """
-    harmless = harmless_size(rows)
-    fraction = min(1.0, _PROBED_PER_HARMLESS / harmless)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    size = F.col("count") / fraction
-    largest, overall = sizes.agg(F.zeroifnull(F.max(size)), F.zeroifnull(F.sum(size))).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return largest > max(harmless, min(overall / partitions / 2, _group_limit(rows)))
+def with_number_bands(rows: DataFrame, number: str) -> DataFrame:
+    """Cut groups into bands by a column that numbers their rows."""
+    return rows.withColumn(BAND, F.floor(F.col(number) / harmless_size(rows)))
 
 
 def with_range_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -118,20 +96,6 @@ def amount_levels(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFram
     return look_back(levels, keys, [amount], sums=above, descending=True).drop(BAND)
 
 
-def with_group_values(
-    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], *, large_groups: bool = True
-) -> DataFrame:
-    """Add aggregates of its whole group to each row.
-
-    Pass ``large_groups=False`` when every group is known to be small: one window is then cheaper.
-    """
-    if not large_groups:
-        window = Window.partitionBy(*keys)
-        return rows.withColumns({name: value.over(window) for name, value in values.items()})
-    summary = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items()))
-    return attach(rows, summary, keys)
-
-
 def with_rank(
     rows: DataFrame, keys: Sequence[str], amount: str, name: str, *, large_groups: bool = True
 ) -> DataFrame:

@@ -7,10 +7,11 @@ error, whereas titles and totals still mark the sections.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportlake.functions.cells import BLANK, INSTITUTION, TITLE, TOTAL, cell, row_role
+from reportlake.functions.cells import INSTITUTION, TITLE, TOTAL, cell, row_role
 from reportlake.layouts import LABEL_COLS, NAME_COL, SKIP_ROWS, STANDARD_LAYOUTS
-from reportlake.operators.ordered import BAND, harmless_size, has_large_group, look_back
+from reportlake.operators.ordered import look_back, with_number_bands
 from reportlake.operators.reshape import SHEET, to_long
+from reportlake.operators.skew import by_group_size
 from reportlake.schemas import REPORT_COLUMNS
 
 # The body starts after the label row and the row of captions.
@@ -23,22 +24,13 @@ def with_roles(rows: DataFrame) -> DataFrame:
     return standard.withColumn("role", F.when(F.col("row_idx") >= _FIRST_BODY_ROW, row_role()))
 
 
-def with_row_bands(rows: DataFrame) -> DataFrame:
-    """Prepare sheet rows for ``look_back``: if any sheet is very long, cut sheets into bands."""
-    if not has_large_group(rows, SHEET):
-        return rows
-    return rows.withColumn(BAND, F.floor(F.col("row_idx") / harmless_size(rows)))
-
-
-def reshape_by_titles(rows: DataFrame) -> DataFrame:
-    """The long rows of every institution row, under the nearest title above it.
-
-    A total closes its section, so an institution between a total and the next title has no type.
-    """
+def _follow_titles(rows: DataFrame, long_sheets: bool) -> DataFrame:
+    if long_sheets:
+        rows = with_number_bands(rows, "row_idx")
     role = F.col("role")
     is_label_row = F.col("row_idx") == SKIP_ROWS
     outlined = look_back(
-        with_row_bands(with_roles(rows)).where(is_label_row | (role != BLANK)),
+        rows,
         SHEET,
         ["row_idx"],
         lasts={
@@ -50,3 +42,11 @@ def reshape_by_titles(rows: DataFrame) -> DataFrame:
         {"tipo_entidad": F.nullif("heading", F.lit("")), "label_cols": F.lit(list(LABEL_COLS))}
     )
     return to_long(institutions).select(*SHEET, "row_idx", "label_col", *REPORT_COLUMNS)
+
+
+def reshape_by_titles(rows: DataFrame) -> DataFrame:
+    """The long rows of every institution row, under the nearest title above it.
+
+    A total closes its section, so an institution between a total and the next title has no type.
+    """
+    return by_group_size(with_roles(rows), SHEET, _follow_titles)

@@ -27,7 +27,9 @@ def replace_markers(
     )
 
 
-def cast_measures(curated: DataFrame, types: Mapping[str, DecimalType] = MEASURE_TYPES) -> DataFrame:
+def cast_measures(
+    curated: DataFrame, types: Mapping[str, DecimalType] = MEASURE_TYPES
+) -> DataFrame:
     """Type the measures, with null for what doesn't fit; ``cartera`` becomes ``monto``."""
     typed = {name: to_decimal(F.col(name), decimal_type) for name, decimal_type in types.items()}
     return curated.withColumns(typed).withColumnRenamed("cartera", "monto")

@@ -15,7 +15,7 @@ from reportlake.layouts import STANDARD_LAYOUTS, Layout, layout_bands
 from reportlake.operators.reshape import SHEET, refused_sheets, reshape, with_report_order
 from reportlake.schemas import REPORT_COLUMNS
 from reportlake.sources.delimited import write_report
-from reportlake.sources.workbooks import decode_workbooks, sheet_width, to_sheet_rows
+from reportlake.sources.workbooks import decode_workbooks
 from reportlake.storage.lake import QUARANTINE, WORKLOAD, Lake
 from reportlake.storage.scratch import materialize
 
@@ -37,19 +37,17 @@ def _report(lake: Lake, dataset: str, refused: DataFrame) -> DataFrame:
 
 def scan_sheets(workbooks: DataFrame, lake: Lake, sheets: Sequence[str] | None = None) -> DataFrame:
     """The rows of all sheets, or of the named ones. Unreadable workbooks are reported."""
-    decoded = materialize(decode_workbooks(workbooks.select("workbook", "content"), sheets), "sheets")
-    unreadable = decoded.where(F.col("problem").isNotNull())
-    _report(lake, UNREADABLE_WORKBOOKS, unreadable.select("workbook", "problem"))
-    return to_sheet_rows(decoded)
+    rows = materialize(decode_workbooks(workbooks.select("workbook", "content"), sheets), "sheets")
+    _report(lake, UNREADABLE_WORKBOOKS, rows.select("workbook", "problem").dropna())
+    return rows.select(*SHEET, "row_idx", "cells").where(F.col("row_idx").isNotNull())
 
 
 def inspect_workbooks(
     workbooks: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOUTS
 ) -> DataFrame:
-    """Decode the sheet that each workbook's file name calls for, and judge whether it fits.
+    """Decode the sheet that each workbook's file name calls for, and add the workbook's ``status``.
 
-    Adds the sheet's ``n_rows`` and ``n_cols``, and a ``status``. A sheet that is ``cut_short`` ends
-    inside its last section and can still be extracted.
+    A sheet that is ``cut_short`` ends inside its last section and can still be extracted.
     """
 
     def expected(value: Callable[[Layout], object]) -> Column:
@@ -57,33 +55,32 @@ def inspect_workbooks(
         return F.coalesce(*(F.when(path.endswith(it.file_name), value(it)) for it in layouts))
 
     sheet = expected(lambda layout: layout.sheet)
-    rows = F.get("sheets", 0)["rows"]
-    sized = decode_workbooks(workbooks, F.array(sheet)).withColumns(
-        {"n_rows": F.array_size(rows), "n_cols": sheet_width(rows)}
-    )
     status = (
         F.when(sheet.isNull(), "unknown_report")
         .when(F.col("problem").isNotNull(), "unreadable")
-        .when(rows.isNull(), "missing_sheet")
+        .when(F.col("sheet").isNull(), "missing_sheet")
         .when(F.col("n_cols") < expected(lambda layout: layout.width), "too_narrow")
         .when(F.col("n_rows") <= expected(lambda layout: max(layout.title_rows)), "too_short")
         .when(F.col("n_rows") <= expected(lambda layout: max(layout.data_rows)), "cut_short")
         .otherwise("ok")
     )
-    return sized.withColumn("status", status)
+    return decode_workbooks(workbooks, F.array(sheet)).withColumn("status", status)
+
+
+def workbook_statuses(inspected: DataFrame) -> DataFrame:
+    """One row per inspected workbook: its status, the size of its sheet, and any problem."""
+    first_rows = inspected.where(F.zeroifnull("row_idx") == 0)
+    return first_rows.select("workbook", "status", "n_rows", "n_cols", "problem")
 
 
 def refused_workbooks(inspected: DataFrame) -> DataFrame:
-    """The inspected workbooks that give no rows, and why."""
-    refused = inspected.where(~F.col("status").isin(*_EXTRACTABLE))
-    return refused.select("workbook", "status", "problem")
+    """The statuses of the inspected workbooks that cannot be extracted."""
+    return workbook_statuses(inspected).where(~F.col("status").isin(*_EXTRACTABLE))
 
 
-def long_reports(
-    inspected: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOUTS, keep: Sequence[str] = ()
-) -> DataFrame:
+def long_reports(inspected: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOUTS) -> DataFrame:
     """The numbered long rows of the inspected workbooks that can be extracted."""
-    rows = to_sheet_rows(inspected.where(F.col("status").isin(*_EXTRACTABLE)), *keep)
+    rows = inspected.where(F.col("status").isin(*_EXTRACTABLE)).drop("n_rows", "n_cols")
     return with_report_order(reshape(rows, layout_bands(inspected.sparkSession, layouts)))
 
 
@@ -97,12 +94,13 @@ def extract_workbooks(
     workbooks: DataFrame, lake: Lake, layouts: Sequence[Layout] = STANDARD_LAYOUTS
 ) -> DataFrame:
     """Replace each product's WORKLOAD text, decoding every file once; return the refused files."""
-    with persisted(inspect_workbooks(workbooks.select("workbook", "content"), layouts)) as inspected:
+    inspected = inspect_workbooks(workbooks.select("workbook", "content"), layouts)
 
-        def write(product: str) -> None:
-            own = [layout for layout in layouts if layout.product == product]
-            _write_workload(long_reports(inspected, own), product, lake)
+    def write(product: str) -> None:
+        own = [layout for layout in layouts if layout.product == product]
+        _write_workload(long_reports(inspected, own), product, lake)
 
+    with persisted(inspected):
         refused = _report(lake, REFUSED_WORKBOOKS, refused_workbooks(inspected))
         side_by_side(lake.spark, write, {layout.product for layout in layouts})
     return refused
@@ -121,5 +119,5 @@ def extract_report(rows: DataFrame, layout: Layout, lake: Lake) -> DataFrame:
 def extract_with_layouts(rows: DataFrame, bands: DataFrame, lake: Lake) -> DataFrame:
     """The long rows of every sheet that a table of layouts describes, traced to band and cell."""
     refused = _report(lake, REFUSED_SHEETS, refused_sheets(rows, bands))
-    long = reshape(rows, bands, refused)
-    return long.select("workbook", "band_id", "row_idx", "label_col", "tipoproducto", *REPORT_COLUMNS)
+    origin = ["workbook", "band_id", "row_idx", "label_col", "tipoproducto"]
+    return reshape(rows, bands, refused).select(*origin, *REPORT_COLUMNS)

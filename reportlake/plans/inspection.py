@@ -8,6 +8,7 @@ from reportlake.operators.star import stack_products
 from reportlake.plans.zones import Datasets
 from reportlake.schemas import REPORT_COLUMNS
 from reportlake.sources.delimited import read_delimited, write_delimited
+from reportlake.storage.lake import EXPORT, Lake
 
 _QUARTER_ENDS = {1: 3, 2: 6, 3: 9, 4: 12}
 
@@ -47,8 +48,9 @@ def wide_rankings(figures: DataFrame) -> DataFrame:
     )
 
 
-def export_wide(figures: DataFrame, path: str) -> DataFrame:
-    """Replace ``path`` with wide rankings as text, a folder per product and year; read it back."""
-    wide = wide_rankings(figures)
+def export_wide(figures: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the lake's text export, a folder per product and year, and return it as read back."""
+    wide, path = wide_rankings(figures), lake.path(EXPORT, "wide_rankings")
     write_delimited(wide, path, partition_by=["tipoproducto", "period_year"])
-    return read_delimited(figures.sparkSession, path, wide.schema)
+    # No figure lacks a name, so an empty field there is an empty name.
+    return read_delimited(lake.spark, path, wide.schema).fillna({"banco": ""})

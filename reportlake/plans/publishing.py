@@ -26,7 +26,7 @@ _VERDICT = "table_name string, column_name string, n_rows bigint, n_nulls bigint
 
 def read_star(lake: Lake) -> Datasets:
     """The stored star, from all Parquet files of each FUNCTIONAL dataset."""
-    return {name: lake.read_parts(FUNCTIONAL, name, schema) for name, schema in STAR_SCHEMAS.items()}
+    return {name: lake.read_parts(FUNCTIONAL, name, STAR_SCHEMAS[name]) for name in STAR_SCHEMAS}
 
 
 def star_null_counts(star: Datasets) -> DataFrame:

@@ -14,7 +14,6 @@ from reportlake.schemas import FACT, INSTITUTIONS, PERIODS, PRODUCTS
 from reportlake.sources.delimited import LINE_END
 from reportlake.sources.tables import read_landed, read_products, read_table
 from reportlake.storage.lake import FUNCTIONAL, Lake
-from reportlake.storage.scratch import scratch_folder
 from reportlake.storage.warehouse import Warehouse
 
 BOTH_REPORTS = "SELECT * FROM tb_colocaciones UNION SELECT * FROM tb_depositos"
@@ -156,4 +155,4 @@ def preview_stages(spark: SparkSession, tables: str) -> DataFrame:
 def export_wide_rankings(spark: SparkSession, tables: str) -> DataFrame:
     """The export for spreadsheet users: a year's quarter-end balances and ranks in one row."""
     figures = current_figures(read_landed(spark, tables))
-    return inspection.export_wide(figures, scratch_folder(spark, "export"))
+    return inspection.export_wide(figures, Lake.scratch(spark))

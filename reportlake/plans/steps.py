@@ -18,12 +18,11 @@ from reportlake.schemas import (
     INSTITUTIONS,
     PRODUCTS,
     REPORT_COLUMNS,
-    REPORT_SCHEMA,
     STAR_SCHEMAS,
 )
 from reportlake.sources.delimited import LINE_END, write_report
 from reportlake.sources.tables import read_landed, read_products, read_table
-from reportlake.sources.workbooks import decode_workbooks, to_sheet_rows
+from reportlake.sources.workbooks import decode_workbooks
 from reportlake.storage.lake import FUNCTIONAL, LANDING, WORKLOAD, Lake
 from reportlake.storage.warehouse import Warehouse
 
@@ -44,7 +43,7 @@ def _curated(spark: SparkSession, tables: str) -> DataFrame:
 
 def cells_to_text(spark: SparkSession, tables: str) -> DataFrame:
     """Every filled cell of every workbook with its position, as the text it is decoded to."""
-    rows = to_sheet_rows(decode_workbooks(read_table(spark, tables, "workbook_files")))
+    rows = decode_workbooks(read_table(spark, tables, "workbook_files"))
     cells = rows.select(*_ROW, F.posexplode("cells").alias("col_idx", "text"))
     return cells.where(F.col("text") != "")
 

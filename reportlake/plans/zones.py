@@ -22,7 +22,7 @@ def restore_workload(lines: DataFrame, lake: Lake) -> None:
 
 def read_workload(lake: Lake, product: str, line_end: str | None = None) -> DataFrame:
     """A product's WORKLOAD text: the files that senders delivered, and what extraction wrote."""
-    delivered = read_deliveries(lake.spark, lake.zone_path(WORKLOAD), product, line_end)
+    delivered = read_deliveries(lake.spark.read, lake.zone_path(WORKLOAD), product, line_end)
     extracted = lake.path(WORKLOAD, product)
     if not files.exists(lake.spark, extracted):
         return delivered

@@ -1,31 +1,35 @@
 """How markets deliver: reports sent twice, months never sent, and how late the rest arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlake.functions.periods import period_date, period_month
-from reportlake.operators.ordered import with_group_values
+from reportlake.operators.grouping import with_group_values
 from reportlake.schemas import PRODUCTS, REPORT_COLUMNS
 from reportlake.storage.scratch import materialize
 
 _FILE = ("tipoproducto", "report_id")
 _CONTENT = ("row_no", "market_id", *REPORT_COLUMNS)
-_LANES, _HEX_DIGITS_PER_LANE = 4, 15
+_LANES = 4
 
 
-def _lane(digest: Column, lane: int) -> Column:
-    digits = digest.substr(1 + lane * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE)
-    return F.conv(digits, 16, 10).cast("long")
+def _digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row. Each value is led by its length, so that no two rows read alike."""
+    texts = [F.col(name).cast("string") for name in columns]
+    parts = [part for text in texts for part in (F.coalesce(F.octet_length(text), F.lit(-1)), text)]
+    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
 
 
 def _fingerprints(landed: DataFrame) -> DataFrame:
-    """Per file, 240 bits of the XOR of the SHA-256 digests of its distinct rows.
+    """Per file, 256 bits that combine the digests of its distinct rows by XOR.
 
     XOR needs no order and combines in parts, so a file of any size is never gathered in one place.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*_CONTENT)), 256)).alias("digest")
+    digest = _digest(_CONTENT).alias("digest")
     rows = landed.groupBy(*_FILE, digest).agg(F.min("received_at").alias("received_at"))
-    lanes = [F.bit_xor(_lane(F.hex("digest"), lane)) for lane in range(_LANES)]
+    lanes = [F.bit_xor(F.xxhash64(F.lit(lane), "digest")) for lane in range(_LANES)]
     return rows.groupBy(*_FILE).agg(
         F.array(*lanes).alias("fingerprint"),
         F.count("*").alias("n_rows"),
@@ -36,7 +40,8 @@ def _fingerprints(landed: DataFrame) -> DataFrame:
 def resent_files(landed: DataFrame) -> DataFrame:
     """The files that repeat an earlier file of the product row for row, with that original."""
     first = {"original_report_id": F.min_by("report_id", F.struct("received_at", "report_id"))}
-    files = with_group_values(_fingerprints(landed), ["fingerprint", "tipoproducto"], first)
+    fingerprints = materialize(_fingerprints(landed), "fingerprints")
+    files = with_group_values(fingerprints, ["fingerprint", "tipoproducto"], first)
     return files.where(F.col("report_id") != F.col("original_report_id")).select(
         *_FILE, "received_at", "original_report_id", "n_rows"
     )
@@ -73,7 +78,7 @@ def missing_months(landed: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def arrival_delays(landed: DataFrame) -> DataFrame:
-    """Per product and market, the days from a report's last period to its first edition's arrival."""
+    """Per product and market, the days from a report's last period to its first arrival."""
     market = ["tipoproducto", "market_id"]
     files = (
         landed.withColumn("day", period_date(F.col("periodo")))

@@ -9,7 +9,7 @@ from reportlake.sources.delimited import HEADER
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that landing would pad, cut, skip or misread, each with its place and ``reason``."""
+    """The lines that landing would pad, cut, skip or misread, with their place and ``reason``."""
     line, width = F.col("line"), len(REPORT_COLUMNS)
     reason = (
         F.when(F.col("line_no") == 0, F.when(line != HEADER, "bad_header"))

@@ -52,7 +52,7 @@ def measure_profile(landed: DataFrame) -> DataFrame:
 
 
 def cast_losses(landed: DataFrame) -> DataFrame:
-    """The measures that typing loses, or that a marker next to a digit turns into another number."""
+    """The measures that typing loses, or that a marker beside a digit turns into another number."""
     raw = F.col("raw_value")
     lost = F.when(is_number(replace_marker(raw)), "overflow").otherwise("unreadable")
     reason = F.when(F.col("value").isNull(), lost).when(

@@ -5,44 +5,53 @@ A *list* is one period of one product's report. A name that it holds twice count
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportlake.functions.measures import percent
-from reportlake.operators.grouping import first_per_group
-from reportlake.operators.ordered import has_large_group, with_group_values, with_rank
+from reportlake.operators.grouping import first_per_group, with_group_values
+from reportlake.operators.ordered import with_rank
+from reportlake.operators.skew import by_group_size
 from reportlake.operators.star import typed_rows
+from reportlake.storage.scratch import materialize
 
 _LIST = ("report_id", "periodo", "tipoproducto")
 _ENTRY = ("tipoproducto", "report_id", "row_no", "periodo", "banco", "monto")
 
 
-def _checkable_entries(landed: DataFrame, large_lists: bool, **totals: Column) -> DataFrame:
-    """The entries of the lists in which every balance is readable; no other can be recomputed."""
-    rows = landed.where(F.col("periodo").isNotNull())
-    if not large_lists:
-        rows = rows.repartition(*_LIST)
-    entries = first_per_group(typed_rows(rows), [*_LIST, "banco"], ["row_no"])
-    values = {"readable": F.every(F.col("monto").isNotNull()), **totals}
-    return with_group_values(entries, _LIST, values, large_groups=large_lists).where("readable")
+def _checkable_entries(lists: DataFrame, large: bool, printed: str) -> DataFrame:
+    """The entries, with their list's ``total``, of the lists in which every balance is readable."""
+    rows = typed_rows(lists if large else lists.repartition(*_LIST)).select(*_ENTRY, printed)
+    entries = first_per_group(rows, [*_LIST, "banco"], ["row_no"])
+    if large:
+        entries = materialize(entries, "entries")
+    values = {"readable": F.every(F.col("monto").isNotNull()), "total": F.sum("monto")}
+    return with_group_values(entries, _LIST, values, large_groups=large).where("readable")
 
 
 def wrong_shares(landed: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """The entries whose printed share is off by more than ``tolerance`` percentage points."""
-    entries = _checkable_entries(landed, has_large_group(landed, _LIST), total=F.sum("monto"))
     monto, total = F.col("monto"), F.col("total")
     # Multiplied through by the total, the comparison needs no division and is exact.
     wrong = F.abs(F.col("participacion") * total - monto * 100) > total * tolerance
-    return entries.where((total > 0) & wrong).select(
-        *_ENTRY, "participacion", percent(monto, total).alias("computed_share")
-    )
+
+    def check(lists: DataFrame, large: bool) -> DataFrame:
+        entries = _checkable_entries(lists, large, "participacion")
+        return entries.where((total > 0) & wrong).select(
+            *_ENTRY, "participacion", percent(monto, total).alias("computed_share")
+        )
+
+    return by_group_size(landed.where(F.col("periodo").isNotNull()), _LIST, check)
 
 
 def wrong_ranks(landed: DataFrame) -> DataFrame:
     """The entries with a positive balance whose printed rank is not the rank of that balance."""
-    large_lists = has_large_group(landed, _LIST)
-    entries = _checkable_entries(landed, large_lists).where(F.col("monto") > 0)
-    ranked = with_rank(entries, _LIST, "monto", "computed_rank", large_groups=large_lists)
-    return ranked.where(F.col("ranking") != F.col("computed_rank")).select(
-        *_ENTRY, "ranking", F.col("computed_rank").cast("int")
-    )
+
+    def check(lists: DataFrame, large: bool) -> DataFrame:
+        entries = _checkable_entries(lists, large, "ranking").where(F.col("monto") > 0)
+        ranked = with_rank(entries, _LIST, "monto", "computed_rank", large_groups=large)
+        return ranked.where(F.col("ranking") != F.col("computed_rank")).select(
+            *_ENTRY, "ranking", F.col("computed_rank").cast("int")
+        )
+
+    return by_group_size(landed.where(F.col("periodo").isNotNull()), _LIST, check)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportlake.plans.extraction import inspect_workbooks
+from reportlake.plans.extraction import inspect_workbooks, workbook_statuses
 from reportlake.quality import deliveries, lines, measures, printed, sampling, sheets
 from reportlake.sources.tables import read_landed, read_table
 from reportlake.storage.lake import QUARANTINE, Lake
@@ -11,7 +11,7 @@ from reportlake.storage.lake import QUARANTINE, Lake
 def validate_workbooks(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each delivered workbook can be extracted, and if not, why."""
     inspected = inspect_workbooks(read_table(spark, tables, "workbook_files"))
-    return inspected.select("workbook", "status", "n_rows", "n_cols")
+    return workbook_statuses(inspected).drop("problem")
 
 
 def detect_layout_drift(spark: SparkSession, tables: str) -> DataFrame:

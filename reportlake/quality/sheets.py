@@ -9,9 +9,11 @@ from pyspark.sql.types import DecimalType
 from reportlake.functions.cells import GRAND_TOTAL, INSTITUTION, TITLE, TOTAL, cell
 from reportlake.functions.measures import replace_marker, to_decimal
 from reportlake.layouts import LABEL_COLS, NAME_COL, STANDARD_LAYOUTS, Layout
-from reportlake.operators.ordered import look_back
-from reportlake.operators.outline import with_roles, with_row_bands
+from reportlake.operators.ordered import look_back, with_number_bands
+from reportlake.operators.outline import with_roles
 from reportlake.operators.reshape import SHEET
+from reportlake.operators.skew import by_group_size
+from reportlake.storage.scratch import materialize
 
 # Totals outgrow the type of a single balance.
 _AMOUNT = DecimalType(18, 2)
@@ -24,8 +26,8 @@ def _by_sheet(value: Callable[[Layout], object]) -> Column:
 def layout_drift(rows: DataFrame) -> DataFrame:
     """Per sheet, how far its rows have moved from where extraction by position expects them.
 
-    ``missing_titles`` counts title positions without a title, ``foreign_rows`` the titles and totals
-    that would be taken for institutions, and ``lost_rows`` the institutions that would be dropped.
+    ``missing_titles`` counts title positions without a title, ``foreign_rows`` the titles and
+    totals that would be taken for institutions, and ``lost_rows`` the institutions left out.
     """
     role, row = F.col("role"), F.col("row_idx")
     at_title = _by_sheet(lambda layout: row.isin(layout.title_rows))
@@ -44,19 +46,17 @@ def layout_drift(rows: DataFrame) -> DataFrame:
     )
 
 
-def section_totals(rows: DataFrame) -> DataFrame:
-    """Each printed total, per period, against the balances of the institution rows it covers.
-
-    The grand total covers all institutions above it. Any other total covers those since the total
-    before, which is the difference between the running tallies at the two.
-    """
+def _check_totals(rows: DataFrame, long_sheets: bool) -> DataFrame:
     role = F.col("role")
-    amounts = {f"amount_{col}": to_decimal(replace_marker(cell(col)), _AMOUNT) for col in LABEL_COLS}
-    body = (
-        with_row_bands(with_roles(rows))
-        .where(role.isin(INSTITUTION, TOTAL))
-        .withColumns(amounts | {"is_grand": cell(NAME_COL) == GRAND_TOTAL})
+    body = rows.where(role.isin(INSTITUTION, TOTAL)).select(
+        *SHEET,
+        "row_idx",
+        role,
+        (cell(NAME_COL) == GRAND_TOTAL).alias("is_grand"),
+        *(to_decimal(replace_marker(cell(at)), _AMOUNT).alias(f"amount_{at}") for at in LABEL_COLS),
     )
+    if long_sheets:
+        body = materialize(with_number_bands(body, "row_idx"), "sheets")
 
     counted = role == INSTITUTION
     tallies = {"n_covered": counted.cast("long")}
@@ -82,3 +82,12 @@ def section_totals(rows: DataFrame) -> DataFrame:
     ]
     checked = totals.select(*SHEET, "row_idx", F.inline(F.array(*periods)))
     return checked.withColumn("difference", F.col("stated") - F.col("summed"))
+
+
+def section_totals(rows: DataFrame) -> DataFrame:
+    """Each printed total, per period, against the balances of the institution rows it covers.
+
+    The grand total covers all institutions above it. Any other total covers those since the total
+    before, which is the difference between the running tallies at the two.
+    """
+    return by_group_size(with_roles(rows), SHEET, _check_totals)

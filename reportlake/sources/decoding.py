@@ -1,6 +1,7 @@
 """From one workbook's bytes to rows of text. This is the only Python that runs on executors."""
 
 import struct
+from collections import defaultdict
 from collections.abc import Callable, Container, Iterable
 from xml.etree.ElementTree import ParseError
 
@@ -27,17 +28,19 @@ def cell_text(value: str | float) -> str:
     return value if isinstance(value, str) else repr(value)
 
 
+def _without_gaps(items: dict, filler, limit: int) -> list:
+    last = max(items, default=-1)
+    if min(items, default=0) < 0 or last >= limit:
+        raise ValueError("a cell lies off the grid")
+    return [items.get(at, filler) for at in range(last + 1)]
+
+
 def _rows(cells: Iterable[Cell]) -> list[list[str]]:
-    rows: list[list[str]] = []
+    filled: dict[int, dict[int, str]] = defaultdict(dict)
     for row_at, col_at, value in cells:
-        if not (0 <= row_at < _GRID_ROWS and 0 <= col_at < _GRID_COLUMNS):
-            raise ValueError(f"cell at row {row_at + 1}, column {col_at + 1} is off the grid")
-        while len(rows) <= row_at:
-            rows.append([])
-        row = rows[row_at]
-        row += [""] * (col_at + 1 - len(row))
-        row[col_at] = cell_text(value)
-    return rows
+        filled[row_at][col_at] = cell_text(value)
+    rows = {at: _without_gaps(row, "", _GRID_COLUMNS) for at, row in filled.items()}
+    return _without_gaps(rows, [], _GRID_ROWS)
 
 
 def read_workbook(content: bytes, wanted: Container[str] | None, decoder: Decoder) -> dict:

@@ -7,8 +7,9 @@ rather than the rest of the file, and so that a large file splits over many task
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from reportlake.functions.lines import as_record, is_blank
@@ -18,10 +19,8 @@ SEPARATOR = "|"
 LINE_END = "\n"
 HEADER = SEPARATOR.join(REPORT_CAPTIONS)
 
-_DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"'}
+_DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# With no special character that a line could hold, a one-column write leaves each line as it is.
-_VERBATIM = {"sep": LINE_END, "comment": LINE_END, "quote": "", **_UNTRIMMED}
 
 
 def write_delimited(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -46,15 +45,20 @@ def write_report(rows: DataFrame, path: str) -> None:
 
 
 def read_deliveries(
-    spark: SparkSession, folder: str, product: str, line_end: str | None = None
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    product: str,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read every ``*<product>.csv`` below ``folder``, be it a file or a folder of part files.
 
-    The first line of a file is its header. Short lines are padded with nulls and long ones cut.
-    Unless ``line_end`` is given, LF, CRLF and CR all end a line.
+    ``reader`` is ``spark.read`` or ``spark.readStream``. The first line of a file is its header.
+    Short lines are padded with nulls and long ones cut. Unless ``line_end`` is given, LF, CRLF and
+    CR all end a line.
     """
-    reader = spark.read.schema(REPORT_SCHEMA).options(**_DIALECT)
-    files = reader.csv(folder, header=True, lineSep=line_end, recursiveFileLookup=True)
+    files = reader.options(**_DIALECT).csv(
+        folder, REPORT_SCHEMA, header=True, lineSep=line_end, recursiveFileLookup=True
+    )
     return files.where(F.col("_metadata.file_path").rlike(rf"{product}\.csv(/part-[^/]*)?\z"))
 
 
@@ -83,10 +87,8 @@ def write_lines(lines: DataFrame, folder: str, product: str) -> None:
     Lines are packed into part files as they lie, without a shuffle, so neither millions of tiny
     files nor one giant file come back. Each part file gets a header of its own.
     """
-    (
-        _records(lines, product)
-        .toDF(HEADER)
-        .write.mode("overwrite")
-        .options(**_VERBATIM)
-        .csv(f"{folder}/{product}.csv", header=True, lineSep=LINE_END)
-    )
+    # Row ids count up in their low 33 bits, starting afresh in each partition.
+    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+    text = F.concat_ws(LINE_END, F.when(opens_file, HEADER), "record")
+    writer = _records(lines, product).select(text).write.option("maxRecordsPerFile", 0)
+    writer.mode("overwrite").text(f"{folder}/{product}.csv", lineSep=LINE_END)

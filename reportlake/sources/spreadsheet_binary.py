@@ -98,10 +98,11 @@ def _records(stream: bytes, at: int, byte_encoding: str | None) -> Iterator[tupl
         at += 4 + size
 
 
-def _packed_number(data: bytes) -> float:
-    (bits,) = unpack("<2xi", data)
-    value = float(bits >> 2) if bits & 2 else unpack("<d", pack("<ii", 0, bits & ~3))[0]
-    return value / 100 if bits & 1 else value
+def _packed_numbers(record: _Record) -> Iterator[float]:
+    for _ in range((record.size - 4) // 6):
+        (bits,) = unpack("<2xi", record.take(6))
+        value = float(bits >> 2) if bits & 2 else unpack("<d", pack("<ii", 0, bits & ~3))[0]
+        yield value / 100 if bits & 1 else value
 
 
 def _formula_result(data: bytes) -> str | float:
@@ -113,8 +114,8 @@ def _formula_result(data: bytes) -> str | float:
 def _cells(records: Iterator[tuple[int, _Record]], shared: list[str]) -> Iterator[tuple]:
     readers = {
         _NUMBER: lambda record: unpack("<2xd", record.take(10)),
-        _RK: lambda record: [_packed_number(record.take(6))],
-        _MULRK: lambda record: [_packed_number(record.take(6)) for _ in range(record.size // 6 - 1)],
+        _RK: _packed_numbers,
+        _MULRK: _packed_numbers,
         _BOOLERR: lambda record: unpack("<2xB", record.take(3)),
         _FORMULA: lambda record: [_formula_result(record.take(10))],
         _LABELSST: lambda record: [shared[unpack("<2xI", record.take(6))[0]]],

@@ -13,17 +13,18 @@ def _placed(elements, span: str) -> Iterator[tuple[int, ElementTree.Element]]:
     """Number elements from 0. Each stands at its 1-based index, or right after the one before."""
     position = 0
     for element in elements:
-        if _INDEX in element.attrib:
-            position = int(element.get(_INDEX)) - 1
+        if index := element.get(_INDEX):
+            position = int(index) - 1
         yield position, element
-        position += 1 + int(element.get(span, 0))
+        covers = element.get(span)
+        position += 1 + int(covers) if covers else 1
 
 
 def _value(cell: ElementTree.Element) -> str | float:
     data = cell.find(_DATA)
     if data is None:
         return ""
-    text = "".join(data.itertext())
+    text = "".join(data.itertext()) if len(data) else data.text or ""
     try:
         return float(text) if data.get(_TYPE) == "Number" else text
     except ValueError:

@@ -40,9 +40,9 @@ def read_products(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {product: read_table(spark, folder, product) for product in PRODUCTS}
 
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the landed rows of both products as one table, told apart by ``tipoproducto``."""
-    return stack_products(read_products(spark, folder))
+def read_landed(spark: SparkSession, folder: str, products: Sequence[str] = PRODUCTS) -> DataFrame:
+    """Read the landed rows of several products as one table, told apart by ``tipoproducto``."""
+    return stack_products({product: read_table(spark, folder, product) for product in products})
 
 
 def stream_table(

@@ -24,8 +24,8 @@ for _module in (decoding, spreadsheet_binary, spreadsheet_xml):
 
 
 def _as_workbooks(files: DataFrame) -> DataFrame:
-    received_at = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(F.col("path").alias("workbook"), received_at.alias("received_at"), "content")
+    received_at = F.col("modificationTime").cast("timestamp_ntz").alias("received_at")
+    return files.select(F.col("path").alias("workbook"), received_at, "content")
 
 
 def _as_listed(uri: str) -> str:
@@ -38,11 +38,15 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All ``.XLS`` files below a folder, as ``workbook``, ``received_at`` and ``content``.
 
     Spark's file scan passes over empty files. They are deliveries that must be reported too, so
-    they are added from the scan's own listing of names.
+    they are added from the scan's own listing of names. A folder without any workbook is an
+    error, since extracting it would empty the lake and then the warehouse.
     """
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=_WORKBOOK_FILES)
-    listed = literal_table(spark, [(_as_listed(uri),) for uri in files.inputFiles()], "path string")
+    names = [(_as_listed(uri),) for uri in files.inputFiles()]
+    if not names:
+        raise FileNotFoundError(f"No .XLS workbook was found below {folder}")
+    listed = literal_table(spark, names, "path string")
     empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
     return _as_workbooks(files.unionByName(empty, allowMissingColumns=True))
 
@@ -56,7 +60,7 @@ def stream_workbook_folder(
     return _as_workbooks(reader.load(folder, recursiveFileLookup=True, **options))
 
 
-def _on_all_cores(workbooks: DataFrame) -> DataFrame:
+def on_all_cores(workbooks: DataFrame) -> DataFrame:
     """Decoding costs far more than reading, so a small input is spread out. A large one stays."""
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
     if workbooks.rdd.getNumPartitions() >= cores:
@@ -64,16 +68,7 @@ def _on_all_cores(workbooks: DataFrame) -> DataFrame:
     return workbooks.repartition(cores, "workbook")
 
 
-def decode_workbooks(
-    workbooks: DataFrame,
-    sheets: Sequence[str] | Column | None = None,
-    decoder: Decoder = decode_any,
-) -> DataFrame:
-    """Replace each workbook's ``content`` by its ``sheets`` and, if it is unreadable, a ``problem``.
-
-    ``sheets`` picks sheets by name, for all workbooks or, as an array column, for each. ``decoder``
-    maps bytes to (name, cells) pairs and raises ``ValueError`` for a file it cannot read.
-    """
+def _decoded(sheets: Column, decoder: Decoder) -> Column:
     decoded_type = StructType.fromDDL(_DECODED)
     arrow_type = to_arrow_type(decoded_type)
 
@@ -85,23 +80,35 @@ def decode_workbooks(
         )
         return pa.array(results, arrow_type)
 
-    if not isinstance(sheets, Column):
-        sheets = F.lit(None if sheets is None else list(sheets)).cast("array<string>")
-    # Marked as it is, the call is never copied into a filter, which would decode every file twice.
-    decoded = decode.asNondeterministic()("content", sheets)
-    others = [name for name in workbooks.columns if name != "content"]
-    return _on_all_cores(workbooks).withColumn("decoded", decoded).select(*others, "decoded.*")
+    # Marked like this, the call is never copied into a filter, which would decode each file twice.
+    return decode.asNondeterministic()("content", sheets)
 
 
-def sheet_width(rows: Column) -> Column:
-    """The number of columns of a decoded sheet: up to the last one that holds a cell."""
-    return F.aggregate(rows, F.lit(0), lambda widest, row: F.greatest(widest, F.size(row)))
+def decode_workbooks(
+    workbooks: DataFrame,
+    sheets: Sequence[str] | Column | None = None,
+    decoder: Decoder = decode_any,
+) -> DataFrame:
+    """Turn each workbook's ``content`` into one row per sheet row, blank rows included.
 
+    A row has its ``sheet``, that sheet's ``n_rows`` and ``n_cols``, its ``row_idx``, and ``cells``
+    padded to the sheet's width. No workbook vanishes: one that gives no sheet row keeps a row with
+    a null ``row_idx``, whose ``problem`` says why if the file is unreadable.
 
-def to_sheet_rows(decoded: DataFrame, *keep: str) -> DataFrame:
-    """One row per sheet row, blank ones included, with ``cells`` padded to the sheet's width."""
-    sheets = decoded.select("workbook", *keep, F.inline("sheets"))
-    sized = sheets.withColumn("width", sheet_width(F.col("rows")))
-    rows = sized.select("*", F.posexplode("rows").alias("row_idx", "cells"))
-    padded = F.concat("cells", F.array_repeat(F.lit(""), F.col("width") - F.size("cells")))
-    return rows.select("workbook", "sheet", "row_idx", padded.alias("cells"), *keep)
+    ``sheets`` picks sheets by name, for all workbooks or, as an array column, for each. ``decoder``
+    maps bytes to (name, cells) pairs and raises ``ValueError`` for a file it cannot read.
+    """
+    if not isinstance(sheets, Column):
+        sheets = F.lit(None if sheets is None else list(sheets)).cast("array<string>")
+    others = [name for name in workbooks.columns if name != "content"]
+    width = F.aggregate("rows", F.lit(0), lambda widest, row: F.greatest(widest, F.size(row)))
+    padding = F.array_repeat(F.lit(""), F.col("n_cols") - F.array_size("cells"))
+    return (
+        on_all_cores(workbooks)
+        .withColumn("decoded", _decoded(sheets, decoder))
+        .select(*others, "decoded.problem", F.inline_outer("decoded.sheets"))
+        .withColumns({"n_rows": F.array_size("rows"), "n_cols": width})
+        .select("*", F.posexplode_outer("rows").alias("row_idx", "cells"))
+        .withColumn("cells", F.concat("cells", padding))
+        .drop("rows")
+    )

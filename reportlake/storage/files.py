@@ -20,6 +20,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a wildcard pattern."""
     file_system, location = _locate(spark, pattern)

@@ -15,13 +15,14 @@ from reportlake.storage.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# The zones in the order data moves through them, and the siding for what cannot move on.
+# The zones in the order data moves through them, then those for rejects and for exports.
 WORKLOAD = "WORKLOAD"
 LANDING = "LANDING"
 CURATED = "CURATED"
 FUNCTIONAL = "FUNCTIONAL"
 WAREHOUSE = "WAREHOUSE"
 QUARANTINE = "QUARANTINE"
+EXPORT = "EXPORT"
 
 
 @dataclass

@@ -15,7 +15,7 @@ def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reportlake-"))
     return context.getCheckpointDir()

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from reportlake.schemas import STAR_SCHEMAS
+from reportlake.storage import files
 from reportlake.storage.scratch import scratch_folder
 
 
@@ -39,13 +40,15 @@ class Warehouse:
         self.spark.sql(statement, {"schema": self.schema, "location": self.location})
         folder = self.spark.catalog.getDatabase(self.schema).locationUri
         for dataset, schema in STAR_SCHEMAS.items():
+            location = f"{folder}/{table_name(dataset)}"
+            files.make_folder(self.spark, location)
             columns = ", ".join(
                 f"{column.name} {column.dataType.simpleString()} NOT NULL" for column in schema
             )
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) "
                 "USING parquet LOCATION :location",
-                {"table": self._table(dataset), "location": f"{folder}/{table_name(dataset)}"},
+                {"table": self._table(dataset), "location": location},
             )
 
     def load(self, dataset: str, rows: DataFrame) -> None:

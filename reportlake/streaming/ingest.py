@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reportlake.plans.extraction import (
-    REFUSED_WORKBOOKS,
-    inspect_workbooks,
-    long_reports,
-    refused_workbooks,
-)
-from reportlake.plans.zones import curated_rows
-from reportlake.schemas import PRODUCTS, REPORT_SCHEMA
-from reportlake.sources.delimited import parse_lines
+from reportlake.plans.extraction import inspect_workbooks, long_reports, refused_workbooks
+from reportlake.plans.zones import Datasets, curated_rows
+from reportlake.schemas import REPORT_SCHEMA
 from reportlake.storage.batch_tables import BATCH, AppendTable
 from reportlake.storage.lake import CURATED, LANDING, Lake
 from reportlake.streaming.base import StreamJob, stream_writer
@@ -28,30 +22,41 @@ class WorkbookExtraction(StreamJob):
         super().__init__(spark, path)
         long_schema = StructType([*StructType.fromDDL(_ORIGIN), *REPORT_SCHEMA])
         self._rows = AppendTable(spark, f"{path}/rows", long_schema)
-        self.refused = AppendTable(spark, f"{path}/{REFUSED_WORKBOOKS}", StructType.fromDDL(_REFUSED))
+        self.refused = AppendTable(spark, f"{path}/refused", StructType.fromDDL(_REFUSED))
 
     def prepare(self, arrived: DataFrame) -> DataFrame:
         return inspect_workbooks(arrived)
 
     def store(self, prepared: DataFrame, batch: int) -> None:
         self.refused.append(batch, refused_workbooks(prepared))
-        self._rows.append(batch, long_reports(prepared, keep=["received_at"]))
+        self._rows.append(batch, long_reports(prepared))
 
     def read(self) -> DataFrame:
         return self._rows.read().drop(BATCH)
 
 
-def start_text_ingest(lines: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
-    """Append a stream of lines to each product's LANDING and CURATED dataset, exactly once.
+def start_zone_streams(
+    text: Datasets, lake: Lake, every: str | None = None
+) -> list[StreamingQuery]:
+    """Append each product's stream of report rows to LANDING, and on to CURATED, exactly once.
 
-    Each dataset is a file sink with a checkpoint of its own. The lake's source should be one that
-    no batch run writes to, since a batch run replaces its datasets.
+    ``text`` comes from ``parse_lines`` or ``read_deliveries``. Each dataset is a file sink with its
+    own checkpoint. Use a source that no batch run writes to, since those replace their datasets.
     """
-    landed = {product: parse_lines(lines, product) for product in PRODUCTS}
-    return [
-        stream_writer(rows, lake.path(zone, f"_checkpoints/{product}"), every)
-        .format("parquet")
-        .start(lake.path(zone, product))
-        for zone, products in ((LANDING, landed), (CURATED, curated_rows(landed)))
-        for product, rows in products.items()
-    ]
+
+    def start(zone: str, streams: Datasets) -> list[StreamingQuery]:
+        return [
+            stream_writer(rows, lake.path(zone, f"_checkpoints/{product}"), every)
+            .format("parquet")
+            .start(lake.path(zone, product))
+            for product, rows in streams.items()
+        ]
+
+    landing = start(LANDING, text)
+    if not every:
+        # A query that only catches up sees what is there at its start, so landing goes first.
+        for query in landing:
+            query.awaitTermination()
+    reader = lake.spark.readStream.schema(REPORT_SCHEMA)
+    landed = {product: reader.parquet(lake.path(LANDING, product)) for product in text}
+    return landing + start(CURATED, curated_rows(landed))

@@ -53,7 +53,7 @@ class DailyIntake(StreamJob):
     def store(self, prepared: DataFrame, batch: int) -> None:
         self._receipts.append(batch, prepared)
         logged = self._receipts.read(self._receipts.partitions_of(prepared))
-        sums = [F.sum(name).alias(name) for name in ("n_rows", "n_marker_rows", "n_incomplete_rows")]
+        sums = [F.sum(it).alias(it) for it in ("n_rows", "n_marker_rows", "n_incomplete_rows")]
         n_reports = F.count_distinct("report_id").alias("n_reports")
         self._days.replace(logged.groupBy(*_DAY).agg(n_reports, *sums))
 

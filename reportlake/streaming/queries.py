@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reportlake.operators.star import stack_products
 from reportlake.schemas import PRODUCTS, REPORT_SCHEMA
+from reportlake.sources.delimited import parse_lines
 from reportlake.sources.tables import stream_landed, stream_table
 from reportlake.storage.lake import CURATED, Lake
 from reportlake.storage.scratch import scratch_folder
-from reportlake.streaming.ingest import WorkbookExtraction, start_text_ingest
+from reportlake.streaming.ingest import WorkbookExtraction, start_zone_streams
 from reportlake.streaming.monitoring import DailyIntake, ReportPairing
 from reportlake.streaming.rankings import MarketTotals, StarRefresh
 
@@ -23,8 +24,8 @@ def stream_workbook_extraction(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_workload_to_curated(spark: SparkSession, tables: str) -> DataFrame:
     """The CURATED zone, filled together with LANDING as lines arrive."""
-    lake = Lake.scratch(spark)
-    for query in start_text_ingest(stream_table(spark, tables, "workload_lines"), lake):
+    lake, lines = Lake.scratch(spark), stream_table(spark, tables, "workload_lines")
+    for query in start_zone_streams({name: parse_lines(lines, name) for name in PRODUCTS}, lake):
         query.awaitTermination()
     return stack_products({name: lake.read(CURATED, name, REPORT_SCHEMA) for name in PRODUCTS})
 

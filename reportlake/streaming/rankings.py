@@ -51,7 +51,8 @@ class MarketTotals(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._figures = rankings_table(spark, f"{path}/figures")
-        self._totals = MergeTable(spark, f"{path}/totals", StructType.fromDDL(_TOTALS), "period_month")
+        schema = StructType.fromDDL(_TOTALS)
+        self._totals = MergeTable(spark, f"{path}/totals", schema, "period_month")
 
     def prepare(self, arrived: DataFrame) -> DataFrame:
         return figure_versions(arrived)
@@ -61,9 +62,8 @@ class MarketTotals(StreamJob):
         markets = self._figures.read(months).groupBy(*MARKET_MONTH)
         # A market whose figures are all withdrawn is stored with a count of 0, so that the month is
         # still written and its earlier total goes.
-        self._totals.replace(
-            markets.agg(F.count("monto").alias("n_institutions"), total("monto").alias("total_monto"))
-        )
+        count = F.count("monto").alias("n_institutions")
+        self._totals.replace(markets.agg(count, total("monto").alias("total_monto")))
 
     def read(self) -> DataFrame:
         return self._totals.read().where(F.col("n_institutions") > 0)

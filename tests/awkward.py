@@ -14,7 +14,7 @@ from tests.support import NOON, as_sheet_rows, report_grid, xml_workbook
 NAMES = [
     *["Alfa", "Beta", "Gamma", "Ñandú", "Épsilon"] * 5,
     *["alfa", " ALFA (1)", "Alfas", "Nandu", 'Caja "Sol" | Luna', "Dos\nLíneas", "a\r\nb"],
-    *["Beta ", "\U0001d504lfa", "Ａlfa", "- - -", "...", None],
+    *["Beta\u00a0", "\U0001d504lfa", "Ａlfa", "- - -", "...", "", None],
 ]
 MEASURES = [
     *["1.0", "2.0", "3.0", "8.0", "10.0", "11.0", "50.0", "100.0", "33.3333", "250.005"] * 8,

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reportlake.operators.ordered import GROUP_LIMIT_SETTING
+from reportlake.operators.skew import GROUP_LIMIT_SETTING
 from reportlake.storage.lake import Lake
 from reportlake.storage.warehouse import Warehouse
 from tests import awkward
@@ -24,6 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.maxMetadataStringLength", "10000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -1,10 +1,9 @@
 """Builders for test input, and comparisons of results."""
 
 import datetime
-import io
 import math
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
@@ -166,7 +165,4 @@ def failing_once(touch, where: str):
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
-        with redirect_stdout(io.StringIO()) as printed:
-            rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()

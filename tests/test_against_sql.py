@@ -1,6 +1,7 @@
 """Every query that SQL can state gives DuckDB's answer, on ordinary, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -112,29 +113,40 @@ CHOOSE_PLAN_BY_GROUP_SIZE = [
     analytics.rank_movers,
     incremental.restatement_history,
 ]
+CASES = [
+    (tables, query)
+    for tables in ("small_tables", "awkward_tables", "empty_tables")
+    for query in EXPECTED
+]
 
 
-def each(queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
-
-
-@each(EXPECTED)
-def test_ordinary_tables(spark, small_tables, query):
-    result = query(spark, small_tables)
-    assert assert_matches_sql(result, EXPECTED[query], small_tables) > 0
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+def compare(spark, query, folder: str) -> tuple[int, str]:
+    result = query(spark, folder)
+    return assert_matches_sql(result, EXPECTED[query], folder), physical_plan(result)
 
 
-@each(EXPECTED)
-def test_awkward_tables(spark, awkward_tables, query):
-    assert assert_matches_sql(query(spark, awkward_tables), EXPECTED[query], awkward_tables) > 0
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict:
+    """The outcomes of the selected cases. They run together, as each alone leaves cores idle."""
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["query"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (tables, query): pool.submit(compare, spark, query, request.getfixturevalue(tables))
+            for tables, query in selected
+        }
 
 
-@each([query for query in EXPECTED if query.__module__ != steps.__name__])
-def test_empty_tables(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), EXPECTED[query], empty_tables)
+@pytest.mark.parametrize(("tables", "query"), CASES)
+def test_rows_types_and_plan(comparisons, tables, query):
+    n_rows, plan = comparisons[tables, query].result()
+    assert n_rows > 0 or tables == "empty_tables"
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
-@each(CHOOSE_PLAN_BY_GROUP_SIZE)
+@pytest.mark.parametrize("query", CHOOSE_PLAN_BY_GROUP_SIZE)
 def test_plan_for_large_groups(spark, awkward_tables, every_group_large, query):
     assert_matches_sql(query(spark, awkward_tables), EXPECTED[query], awkward_tables)

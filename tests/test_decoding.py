@@ -40,7 +40,8 @@ def test_numbers_become_their_shortest_text(written, text):
 
 
 def test_rows_and_cells_stand_at_their_index_or_after_the_one_before():
-    cells = text_cell("a", 'ss:Index="2" ss:MergeAcross="1"') + text_cell(" b&amp;&#10;") + "<Cell/>"
+    cells = text_cell("a", 'ss:Index="2" ss:MergeAcross="1"')
+    cells += text_cell(" b&amp;&#10;") + "<Cell/>"
     rows = f'<Row ss:Index="2">{cells}</Row><Row>{text_cell("c")}</Row><Row ss:Index="9"/>'
     assert decoded(workbook_xml(sheet_xml(rows))) == {"s": [[], ["", "a", "", " b&\n", ""], ["c"]]}
 

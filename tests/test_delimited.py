@@ -40,7 +40,7 @@ def lines_frame(spark, lines: list[str]):
 
 
 def test_written_text_reads_back_exactly_and_empty_text_as_null(spark, tmp_path):
-    values = [*texts_over('a"| \\\r\n#', 3), "Ñandú “€”", "\t", "﻿", " ", None]
+    values = [*texts_over('a"| \\\r\n#\0', 3), "Ñandú “€”", "\t", "\ufeff", "\u2028", None]
     rows = [(value, "1", "", None, "x", value) for value in values]
     delimited.write_report(spark.createDataFrame(rows, REPORT_SCHEMA), str(tmp_path))
     expected = Counter(tuple(value or None for value in row) for row in rows)
@@ -55,7 +55,7 @@ def test_every_short_line_splits_the_same_from_a_table_and_from_files(spark, tmp
     frame = lines_frame(spark, lines)
     assert bag(delimited.parse_lines(frame, "depositos")) == expected
     delimited.write_lines(frame, str(tmp_path), "depositos")
-    assert bag(delimited.read_deliveries(spark, str(tmp_path), "depositos")) == expected
+    assert bag(delimited.read_deliveries(spark.read, str(tmp_path), "depositos")) == expected
 
 
 def test_every_short_line_is_judged_by_its_fields(spark):
@@ -81,7 +81,7 @@ def test_delivered_files_are_found_at_any_depth_and_bound_by_position(spark, tmp
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(text.encode())
-    assert set(bag(delimited.read_deliveries(spark, str(tmp_path), "depositos"))) == {
+    assert set(bag(delimited.read_deliveries(spark.read, str(tmp_path), "depositos"))) == {
         ("Alfa", "1", None, None, None, None),
         ("Beta", "1", "2", "3", "4", "5"),
         ("Dos", None, None, None, None, None),
@@ -89,13 +89,13 @@ def test_delivered_files_are_found_at_any_depth_and_bound_by_position(spark, tmp
     }
 
 
-def test_an_export_replaces_all_earlier_folders(spark, tmp_path):
+def test_an_export_replaces_all_earlier_folders(spark, lake):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for label in ("31/12/2021", "31/03/2022"):
             figures = current_figures(landed_frame(spark, [landed_row(periodo=label)]))
-            export_wide(figures, str(tmp_path))
-    (part,) = tmp_path.rglob("part-*")
-    assert part.parent == Path(tmp_path, "tipoproducto=colocaciones", "period_year=2022")
+            export_wide(figures, lake)
+    (part,) = Path(lake.root).rglob("part-*")
+    assert part.parent.parts[-2:] == ("tipoproducto=colocaciones", "period_year=2022")
     header, line = part.read_text().splitlines()
     assert header.startswith("market_id|banco|monto_q1|ranking_q1|monto_q2")
     assert line == "1|Alfa|100.00|1.00||||||"

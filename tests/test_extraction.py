@@ -11,7 +11,7 @@ from reportlake.plans import duckdb_sql, extraction, queries, steps
 from reportlake.plans.zones import read_workload
 from reportlake.quality.queries import validate_workbooks
 from reportlake.sources.tables import TABLE_SCHEMAS, literal_table, read_table
-from reportlake.sources.workbooks import decode_workbooks, to_sheet_rows
+from reportlake.sources.workbooks import decode_workbooks
 from reportlake.storage.lake import QUARANTINE, WORKLOAD
 from reportlake.streaming.queries import stream_workbook_extraction
 from tests import plain_python
@@ -101,8 +101,12 @@ def test_refused_and_unreadable_workbooks_are_named(spark, awkward_tables, lake)
 
 
 def test_text_files_have_a_header_keep_report_order_and_are_replaced(spark, lake):
-    sheets = [as_sheet_rows(f"w{length}", "9649", report_grid(LOANS_LAYOUT, length)) for length in (92, 85, 78)]
-    rows = literal_table(spark, sum(sheets, []), TABLE_SCHEMAS["sheet_rows"]).repartition(5)
+    sheets = [
+        row
+        for length in (92, 85, 78)
+        for row in as_sheet_rows(f"w{length}", "9649", report_grid(LOANS_LAYOUT, length))
+    ]
+    rows = literal_table(spark, sheets, TABLE_SCHEMAS["sheet_rows"]).repartition(5)
     for _ in range(2):
         long = extraction.extract_report(rows, LOANS_LAYOUT, lake)
 
@@ -138,4 +142,4 @@ def test_another_file_format_needs_only_a_decoder(spark):
         return [("words", [(at, at, word) for at, word in enumerate(content.decode().split())])]
 
     decoded = decode_workbooks(workbook_frame(spark, {"w": b"a b"}), decoder=one_word_per_row)
-    assert [row.cells for row in sorted(to_sheet_rows(decoded).collect())] == [["a", ""], ["", "b"]]
+    assert [row.cells for row in decoded.orderBy("row_idx").collect()] == [["a", ""], ["", "b"]]

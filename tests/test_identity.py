@@ -26,7 +26,8 @@ def components(nodes, links) -> dict:
 
 def brute_force_clusters(names: set[str]) -> list[tuple]:
     def key(name: str) -> str:
-        folded = re.sub(r"\([0-9]+\)", "", name.lower().translate(str.maketrans("áéíóúüñ", "aeiouun")))
+        plain = name.lower().translate(str.maketrans("áéíóúüñ", "aeiouun"))
+        folded = re.sub(r"\([0-9]+\)", "", plain)
         return "".join(char for char in folded if char.isalpha() or char in "0123456789")
 
     def near(left: str, right: str) -> bool:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reportlake.models import exits, forecast, institutions, layouts, queries
-from reportlake.operators.figures import current_figures
+from reportlake.operators.figures import FIGURE, current_figures
 from reportlake.sources.tables import read_landed, read_table
 from tests.support import bag, landed_frame, landed_row
 
@@ -14,7 +14,7 @@ NEW = datetime.datetime(2024, 6, 1)
 
 
 def by_key(rows, value: str) -> dict:
-    keys = [name for name in ("tipoproducto", "market_id", "banco", "period_month") if name in rows.columns]
+    keys = [name for name in FIGURE if name in rows.columns]
     return {row[:-1]: row[-1] for row in rows.select(*keys, value).collect()}
 
 
@@ -30,7 +30,8 @@ def test_forecasts_beat_carrying_the_last_balance_forward(spark, small_tables):
     rows = queries.forecast_balances(spark, small_tables).toPandas()
     assert (rows.groupby(["tipoproducto", "market_id", "banco"]).size() == 3).all()
     assert rows.forecast.between(0, 1e12).all()
-    known = rows[["origin_monto", "actual_monto", "forecast"]].astype(float).query("actual_monto > 0")
+    amounts = rows[["origin_monto", "actual_monto", "forecast"]].astype(float)
+    known = amounts.query("actual_monto > 0")
     errors = known.div(known.actual_monto, axis=0).sub(1).abs().median()
     assert len(known) > 1000
     assert errors.forecast < 0.8 * errors.origin_monto
@@ -38,8 +39,8 @@ def test_forecasts_beat_carrying_the_last_balance_forward(spark, small_tables):
 
 def test_forecasts_use_no_later_figure(spark, tiny_tables):
     figures = current_figures(read_landed(spark, tiny_tables))
-    altered = with_other_future(figures, "2024-09-01")
-    assert by_key(forecast.backtest(altered), "forecast") == by_key(forecast.backtest(figures), "forecast")
+    altered = forecast.backtest(with_other_future(figures, "2024-09-01"))
+    assert by_key(altered, "forecast") == by_key(forecast.backtest(figures), "forecast")
 
 
 def test_exit_risk_ranks_leavers_above_stayers(spark, full_tables):
@@ -123,7 +124,8 @@ def test_layouts_of_held_out_forms_are_recovered(spark, request, tables):
     held_out = F.col("sheet").isin("7310", "7311")
     proposed = layouts.propose_layouts(rows, bands.where(~held_out)).drop("confidence")
     sheets = rows.select("workbook", "sheet").distinct()
-    truth, found = bag(sheets.join(bands.where(held_out), "sheet").select(proposed.columns)), bag(proposed)
+    truth = bag(sheets.join(bands.where(held_out), "sheet").select(proposed.columns))
+    found = bag(proposed)
     assert (found & truth).total() >= 0.95 * truth.total() > 0
     assert {section[1] for section in found} == {"7310", "7311", "Hoja1"}
 

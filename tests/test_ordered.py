@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 
 from reportlake.analytics.peers import rivalries
 from reportlake.operators.figures import current_figures
-from reportlake.operators.ordered import (
-    BAND,
-    has_large_group,
-    look_back,
-    with_range_bands,
-    with_rank,
-)
+from reportlake.operators.ordered import BAND, look_back, with_range_bands, with_rank
+from reportlake.operators.skew import by_group_size, has_large_group
 from reportlake.sources.tables import literal_table, read_landed
 from tests.support import bag
 
@@ -66,6 +61,21 @@ def test_a_group_is_large_when_it_would_dominate_its_partition(spark):
     assert not has_large_group(skewed.limit(500), ["key"])
 
 
+def routes(rows) -> dict:
+    routed = by_group_size(rows, ["key"], lambda it, large: it.withColumn("large", F.lit(large)))
+    return dict(routed.groupBy("large").count().collect())
+
+
+def test_only_the_rows_of_large_groups_take_the_plan_for_them(spark):
+    skewed = spark.range(1, 300_001).select(F.greatest("id", F.lit(100_000)).alias("key"))
+    assert routes(skewed) == {True: 100_000, False: 200_000}
+
+
+def test_all_rows_take_that_plan_if_large_groups_are_too_many_to_list(spark, every_group_large):
+    keys = spark.range(6001).select(F.floor(F.col("id") / 3).alias("key"))
+    assert routes(keys) == {True: 6001}
+
+
 def test_current_figures_are_the_same_under_both_plans(spark, awkward_tables):
     landed = read_landed(spark, awkward_tables)
     assert bag(current_figures(landed, True)) == bag(current_figures(landed, False))

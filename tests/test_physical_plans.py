@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reportlake.analytics import queries as analytics
 from reportlake.operators.figures import current_figures
-from reportlake.operators.ordered import with_group_values, with_rank
+from reportlake.operators.grouping import with_group_values
+from reportlake.operators.ordered import with_rank
 from reportlake.plans import queries as plans
 from reportlake.quality import queries as quality
 from reportlake.sources.tables import read_landed

@@ -57,6 +57,12 @@ def test_a_folder_of_workbooks_gives_the_same_tables_on_every_run(
     assert refused.status == "unreadable"
 
 
+def test_a_folder_without_workbooks_is_an_error(spark, lake, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        runs.run_extraction(spark, str(tmp_path), lake.root, lake.source)
+    assert not Path(lake.root).exists()
+
+
 def test_a_load_replaces_the_rows_and_quarantines_those_with_nulls(spark, lake, warehouse):
     deliver(lake, ALFA)
     runs.load_warehouse(lake, warehouse)

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from reportlake.operators.star import stack_products
 from reportlake.plans import duckdb_sql as plans_sql
 from reportlake.schemas import FACT, INSTITUTIONS, PERIODS, PRODUCTS, REPORT_SCHEMA
+from reportlake.sources.delimited import HEADER, parse_lines, read_deliveries
 from reportlake.sources.tables import stream_landed, stream_table
 from reportlake.storage import files
 from reportlake.storage.batch_tables import BATCH
 from reportlake.storage.lake import CURATED, LANDING
 from reportlake.streaming import duckdb_sql
-from reportlake.streaming.ingest import WorkbookExtraction, start_text_ingest
+from reportlake.streaming.ingest import WorkbookExtraction, start_zone_streams
 from reportlake.streaming.monitoring import DailyIntake, ReportPairing
 from reportlake.streaming.rankings import MarketTotals, StarRefresh
 from tests import awkward, plain_python
@@ -106,13 +107,32 @@ def test_text_is_landed_and_curated_once_across_restarts(spark, awkward_tables,
     inbox = tmp_path / "inbox"
     for half in (0, 1):
         arrive(inbox, half, "workload_lines")
-        for query in start_text_ingest(stream_table(spark, str(inbox), "workload_lines"), lake):
+        lines = stream_table(spark, str(inbox), "workload_lines")
+        for query in start_zone_streams({it: parse_lines(lines, it) for it in PRODUCTS}, lake):
             query.awaitTermination()
     for zone, sql in {LANDING: plans_sql.LANDING_ROWS, CURATED: duckdb_sql.CURATED_RECORDS}.items():
         stored = stack_products({name: lake.read(zone, name, REPORT_SCHEMA) for name in PRODUCTS})
         assert_matches_sql(stored, sql, awkward_tables)
 
 
+def test_running_streams_pick_up_files_as_they_are_delivered(spark, lake, tmp_path_factory):
+    inbox = tmp_path_factory.mktemp("inbox")
+    text = {"depositos": read_deliveries(spark.readStream, str(inbox), "depositos")}
+    running = start_zone_streams(text, lake, every="200 milliseconds")
+    try:
+        for count, sender in enumerate(["north", "south"], start=1):
+            upload = inbox / "_upload"
+            upload.write_text(f"{HEADER}\n{sender}|- - -")
+            upload.rename(inbox / f"{sender}_depositos.csv")
+            for query in running:
+                query.processAllAvailable()
+            curated = lake.read(CURATED, "depositos", REPORT_SCHEMA)
+            assert [row.cartera for row in curated.collect()] == ["0"] * count
+    finally:
+        for query in running:
+            query.stop()
+
+
 def test_an_unreadable_correction_withdraws_a_months_last_total(spark, tmp_path):
     job = MarketTotals(spark, str(tmp_path))
     job.process(landed_frame(spark, [landed_row(1)]), 0)

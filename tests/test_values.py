@@ -74,7 +74,7 @@ def test_only_exact_serial_and_typed_labels_are_dated(spark):
 def test_name_keys_ignore_case_accents_marks_and_punctuation(spark):
     expected = {
         "Caja Ñandil S.A. (1)": "cajanandilsa",
-        " CAJA NANDIL\nSA": "cajanandilsa",
+        " CAJA\u00a0NANDIL\nSA": "cajanandilsa",
         "Banco 24 (a) (1 )": "banco24a1",
         "Ça": "ça",
         "(12)": "",
