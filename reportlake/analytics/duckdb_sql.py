@@ -44,7 +44,7 @@ NATIONAL_LEAGUE = f"""{WITH_LANDED}, totals AS (
     SELECT tipoproducto, period_month, banco, {_TOTAL}, count(*) AS n_markets
     FROM active GROUP BY ALL
 )
-SELECT *, 100 * total_monto::DOUBLE / (sum(total_monto) OVER league)::DOUBLE AS share_pct,
+SELECT *, (100 * total_monto)::DOUBLE / (sum(total_monto) OVER league)::DOUBLE AS share_pct,
        rank() OVER (league ORDER BY total_monto DESC) AS national_rank
 FROM totals WINDOW league AS (PARTITION BY tipoproducto, period_month)"""
 
@@ -69,11 +69,14 @@ WINDOW region AS (PARTITION BY tipoproducto, period_month, region_name
 QUALIFY place <= 10"""
 
 _WITH_SHARES = f"""{WITH_LANDED}, shares AS (
-    SELECT *, 100 * monto::DOUBLE / (sum(monto) OVER (PARTITION BY {_MARKET_MONTH}))::DOUBLE AS pct
-    FROM active
+    SELECT *, (100 * monto)::DOUBLE / (sum(monto) OVER market)::DOUBLE AS pct,
+           (100 * monto)::HUGEINT AS cents
+    FROM active WINDOW market AS (PARTITION BY {_MARKET_MONTH})
 ), concentration AS (
-    SELECT {_MARKET_MONTH}, count(*) AS n_institutions, {_TOTAL}, sum(pct * pct) AS hhi,
-           max(pct) AS top1_share, list_sum(max(pct, 3)) AS top3_share
+    SELECT {_MARKET_MONTH}, count(*) AS n_institutions, {_TOTAL},
+           sum(cents * cents)::TEXT::DOUBLE / pow(sum(cents), 2) * 10000 AS hhi,
+           max(pct) AS top1_share,
+           list_sum(max(cents, 3))::DOUBLE / sum(monto)::DOUBLE AS top3_share
     FROM shares GROUP BY ALL
 )"""
 
@@ -122,8 +125,8 @@ FROM runs GROUP BY ALL"""
 
 PEER_BENCHMARKS = f"""{WITH_LANDED}
 SELECT {_SERIES}, period_month, tipo_entidad, monto, count(*) OVER peers AS n_peers,
-       median(monto::DOUBLE) OVER peers AS peer_median,
-       100 * cume_dist() OVER (peers ORDER BY monto) AS peer_percentile
+       median((100 * monto)::DOUBLE) OVER peers / 100 AS peer_median,
+       100 * count(*) OVER (peers ORDER BY monto) / n_peers AS peer_percentile
 FROM active WHERE tipo_entidad IS NOT NULL
 WINDOW peers AS (PARTITION BY tipoproducto, period_month, tipo_entidad)"""
 
@@ -174,9 +177,9 @@ MONTHLY_PANEL = f"""{WITH_LANDED}, months AS (
 )
 SELECT {_SERIES}, m.period_month, monto,
        date_diff('month', f.period_month, m.period_month)::INT AS months_stale,
-       avg(monto) OVER (PARTITION BY {_SERIES} ORDER BY m.period_month ROWS 11 PRECEDING)::DOUBLE
-           AS average_12m
-FROM months m ASOF JOIN figures f USING ({_SERIES}, period_month)"""
+       (sum(100 * monto) OVER recent)::DOUBLE / (100 * count(*) OVER recent) AS average_12m
+FROM months m ASOF JOIN figures f USING ({_SERIES}, period_month)
+WINDOW recent AS (PARTITION BY {_SERIES} ORDER BY m.period_month ROWS 11 PRECEDING)"""
 
 BIGGEST_MOVES = f"""{WITH_LANDED}, ranked AS (
     SELECT *, rank() OVER (PARTITION BY {_MARKET_MONTH} ORDER BY monto DESC)::INT AS market_rank

@@ -23,10 +23,11 @@ def _national_totals(figures: DataFrame) -> DataFrame:
 def national_league(figures: DataFrame) -> DataFrame:
     """Each institution's balance over all markets, its share and its rank, by product and month."""
     totals = materialize(_national_totals(figures), "league")
+    # One row per product and month, so the calendar bounds what is broadcast.
     system = totals.groupBy(*_LEAGUE).agg(F.sum("total_monto").alias("system_monto"))
     ranked = with_rank(totals, _LEAGUE, "total_monto", "national_rank")
     share = percent(F.col("total_monto"), F.col("system_monto"))
-    return attach(ranked, system, _LEAGUE).select(
+    return attach(ranked, F.broadcast(system), _LEAGUE).select(
         *_LEAGUE, "banco", "total_monto", "n_markets", share.alias("share_pct"), "national_rank"
     )
 

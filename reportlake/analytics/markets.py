@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportlake.functions.measures import percent, total
+from reportlake.functions.measures import percent, ratio, total
 from reportlake.functions.periods import month_number
 from reportlake.operators.figures import MARKET, MARKET_MONTH, SERIES, active, neighbour
 from reportlake.operators.grouping import attach, first_per_group, top_per_group
@@ -11,14 +11,16 @@ from reportlake.operators.grouping import attach, first_per_group, top_per_group
 
 def _market_sizes(figures: DataFrame) -> DataFrame:
     """Count, total and Herfindahl index (0 to 10,000) of each market's positive balances."""
-    squares = F.sum(F.pow(F.col("monto").cast("double"), 2))
+    # In whole cents both sums are exact, so the index doesn't depend on the order of the rows.
+    cents = (F.col("monto") * 100).cast("decimal(10,0)")
+    squares, whole = F.sum(cents * cents), F.sum(cents).cast("double")
     return (
         active(figures)
         .groupBy(*MARKET_MONTH)
         .agg(
             F.count("*").alias("n_institutions"),
             total("monto").alias("total_monto"),
-            (squares / F.pow(total("monto").cast("double"), 2) * 10_000).alias("hhi"),
+            (ratio(squares, whole * whole) * 10_000).alias("hhi"),
         )
     )
 

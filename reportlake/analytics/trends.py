@@ -74,5 +74,6 @@ def monthly_panel(figures: DataFrame) -> DataFrame:
     )
     # Whole cents add up exactly, and far faster than wide decimals.
     cents = (F.col("monto") * 100).cast("long")
-    average = F.avg(cents).over(series.rowsBetween(-11, 0)) / 100
+    year = series.rowsBetween(-11, 0)
+    average = F.sum(cents).over(year) / (F.count("*").over(year) * 100)
     return filled.select(*_FIGURE, "months_stale", average.alias("average_12m"))

@@ -16,7 +16,8 @@ from reportlake.plans import runs, steps
 from reportlake.plans.inspection import query_reports
 from reportlake.quality import queries as quality
 from reportlake.schemas import PRODUCTS, REPORT_SCHEMA
-from reportlake.sources.workbooks import stream_workbook_folder
+from reportlake.sources.delimited import read_lines
+from reportlake.sources.workbooks import read_workbook_folder, stream_workbook_folder
 from reportlake.storage.lake import CURATED, Lake
 from reportlake.streaming import queries as streaming
 from reportlake.streaming.ingest import WorkbookExtraction
@@ -29,6 +30,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     and function.__module__ == module.__name__
     and not name.startswith("_")
 }
+_FOLDER_READERS = {"workbook_files": read_workbook_folder, "workload_lines": read_lines}
 
 
 def _load_options(args: argparse.Namespace) -> dict:
@@ -60,6 +62,10 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.refused.read()
 
 
+def _pack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _FOLDER_READERS[args.table](spark, args.folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.tables)
 
@@ -109,6 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "extract workbooks as they arrive", workbooks)
     watch.add_argument("--into", required=True, help="folder for the rows and the checkpoint")
     watch.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
+    pack = command("pack", _pack, "turn a folder of delivered files into an input table")
+    pack.add_argument("table", choices=_FOLDER_READERS)
+    pack.add_argument("folder")
     query = command("query", _query, "run a named query on a folder of tables")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")

@@ -52,7 +52,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of a positive ``whole``."""
-    return ratio(part, whole) * 100
+    return ratio(part * 100, whole)
 
 
 def total(amount: Column | str) -> Column:

@@ -1,25 +1,35 @@
 """Calendar attributes for the period dimension."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlake.functions.periods import is_serial_label, period_date
 from reportlake.operators.grouping import attach
-from reportlake.operators.ordered import BAND, look_back
 from reportlake.operators.star import period_dimension
+from reportlake.storage.scratch import materialize
+
+
+def _numbered(days: DataFrame) -> DataFrame:
+    """Number days within their year, and add the days of earlier years from one count per year."""
+    year = F.year("period_date")
+    per_year = days.groupBy(year.alias("year")).count()
+    years = per_year.agg(F.collect_list(F.struct("year", "count"))).scalar()
+    earlier = F.filter("years", lambda other: other["year"] < year)
+    before = F.aggregate(earlier["count"], F.lit(0).cast("long"), lambda sum_, n: sum_ + n)
+    in_year = F.row_number().over(Window.partitionBy(year).orderBy("period_date"))
+    number = (before + in_year).cast("int").alias("period_no")
+    return days.withColumn("years", years).select("period_date", number)
 
 
 def label_calendar(rows: DataFrame) -> DataFrame:
     """Every period label with the day it names, and a ``period_no`` that sorts labels in time.
 
-    Two labels for one day share their number. Days are numbered year by year, and only one count
-    per year meets in a single task.
+    Two labels for one day share their number.
     """
     label, day = F.col("periodo"), F.col("period_date")
     labels = period_dimension(rows.where(label.isNotNull()))
-    labels = labels.withColumn("period_date", period_date(label))
-    days = labels.select(day).dropna().distinct().withColumn(BAND, F.year(day))
-    numbered = look_back(days, [], ["period_date"], sums={"days_before": F.lit(1)})
+    labels = materialize(labels.withColumn("period_date", period_date(label)), "labels")
+    numbered = _numbered(labels.select(day).dropna().distinct())
     form = F.when(day.isNull(), "undated").when(is_serial_label(label), "serial").otherwise("typed")
     return attach(labels, numbered, ["period_date"], "left").select(
         label,
@@ -28,5 +38,5 @@ def label_calendar(rows: DataFrame) -> DataFrame:
         F.trunc(day, "month").alias("period_month"),
         F.year(day).alias("period_year"),
         F.quarter(day).alias("period_quarter"),
-        (F.col("days_before") + 1).cast("int").alias("period_no"),
+        "period_no",
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reportlake.operators.figures import MARKET_MONTH, dated_rows, figure_versions, latest_versions
-from reportlake.operators.grouping import attach
+from reportlake.operators.grouping import with_group_values
+from reportlake.operators.skew import by_group_size
 from reportlake.storage.batch_tables import MergeTable
 
 _RANKINGS = (
@@ -29,10 +30,14 @@ def upsert_figures(table: MergeTable, landed: DataFrame) -> list:
     return table.merge(figure_versions(landed), latest_versions)
 
 
+def _of_newest_report(rows: DataFrame, large: bool) -> DataFrame:
+    newest = {"newest": F.max_by("report_id", F.struct("received_at", "report_id"))}
+    marked = with_group_values(rows, MARKET_MONTH, newest, large_groups=large)
+    return marked.where(F.col("report_id") == F.col("newest")).drop("newest").distinct()
+
+
 def _ruling_reports(rows: DataFrame) -> DataFrame:
-    newest = F.max_by("report_id", F.struct("received_at", "report_id"))
-    ruling = rows.groupBy(*MARKET_MONTH).agg(newest.alias("report_id"))
-    return attach(rows, ruling, [*MARKET_MONTH, "report_id"], "left_semi").distinct()
+    return by_group_size(rows, MARKET_MONTH, _of_newest_report)
 
 
 def replace_slices(table: MergeTable, reports: DataFrame) -> list:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reportlake.functions.names import type_key
 from reportlake.functions.periods import local_time
-from reportlake.operators.figures import FIGURE, RECENCY, figure_versions
+from reportlake.operators.figures import FIGURE, RECENCY, SERIES, figure_versions
 from reportlake.operators.grouping import commonest
 from reportlake.operators.ordered import look_back, with_range_bands
 from reportlake.operators.skew import by_group_size
@@ -16,7 +16,8 @@ from reportlake.storage.scratch import materialize
 _FIGURE_COLUMNS = ("tipoproducto", "market_id", "banco", "period_month")
 
 
-def _versions(rows: DataFrame, large: bool) -> DataFrame:
+def _versions(landed: DataFrame, large: bool) -> DataFrame:
+    rows = figure_versions(landed).select(*FIGURE, *RECENCY, "monto")
     if large:
         rows = with_range_bands(rows.distinct(), FIGURE, RECENCY)
     # Inside a struct, an unreadable balance is a value too, distinct from "no earlier row".
@@ -45,8 +46,7 @@ def balance_versions(landed: DataFrame) -> DataFrame:
 
     A report that repeats the balance starts no new version, and neither does a row loaded twice.
     """
-    rows = figure_versions(landed).select(*FIGURE, *RECENCY, "monto")
-    return by_group_size(rows, FIGURE, _versions)
+    return by_group_size(landed, SERIES, _versions)
 
 
 def type_spells(landed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """A star schema that grows by batch and always equals what a full rebuild would give."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from reportlake.execution import side_by_side
 from reportlake.functions.periods import period_month
-from reportlake.operators.star import build_star, period_dimension, replace_markers
+from reportlake.operators.star import typed_rows
 from reportlake.schemas import FACT, STAR_SCHEMAS
 from reportlake.storage.batch_tables import AppendTable
 
@@ -43,23 +43,26 @@ class GrowingStar:
         """The batches that are complete in all three datasets."""
         return set.intersection(*(set(table.batches()) for table in self._tables.values()))
 
-    def months_of(self, rows: DataFrame) -> Sequence:
-        """The partitions of the fact on which ``rows`` report."""
-        return self._tables[FACT].partitions_of(_with_month(period_dimension(rows)))
+    def add(
+        self, batch: int, typed: DataFrame, admit: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add to each dataset what it lacks of the typed rows, unless it has this batch already.
 
-    def add(self, batch: int, star: Mapping[str, DataFrame], months: Sequence) -> None:
-        """Add to each dataset the rows it lacks. A dataset that has the batch is left alone."""
+        ``admit`` filters the rows offered to a dataset, once they have only that dataset's columns.
+        """
 
         def add_to(name: str) -> None:
+            table, rows = self._tables[name], typed.select(*STAR_SCHEMAS[name].names)
+            if admit:
+                rows = admit(rows)
             if name == FACT:
-                self._tables[name].append_new(batch, _with_month(star[name]), months)
+                table.append_new(batch, _with_month(rows), table.partitions_of(_with_month(typed)))
             else:
-                self._tables[name].append_new(batch, star[name])
+                table.append_new(batch, rows)
 
         side_by_side(self._spark, add_to, self._tables)
 
     def load(self, batches: Mapping[int, DataFrame]) -> None:
         """Load numbered batches of landed rows in order, starting at the first unfinished one."""
         for batch in sorted(batches.keys() - self.loaded_batches()):
-            landed = batches[batch]
-            self.add(batch, build_star(replace_markers(landed)), self.months_of(landed))
+            self.add(batch, typed_rows(batches[batch]))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reportlake.schemas import DEPOSITS, LOANS, MEASURES
 from reportlake.sources.tables import TABLE_SCHEMAS, literal_table
@@ -79,10 +80,13 @@ STANDARD_LAYOUTS = (DEPOSITS_LAYOUT, LOANS_LAYOUT)
 
 
 def layout_bands(spark: SparkSession, layouts: Iterable[Layout]) -> DataFrame:
-    """Spell layouts out as data, one row per section, like the ``report_layouts`` table."""
+    """Spell layouts out as data, one row per section, like the ``report_layouts`` table.
+
+    The rows come from code and don't grow with the data, so they are marked for broadcast.
+    """
     sections = [(layout, section) for layout in layouts for section in layout.sections]
     rows = [
         (band_id, layout.sheet, layout.product, layout.skip_rows, *section, layout.label_cols)
         for band_id, (layout, section) in enumerate(sections, start=1)
     ]
-    return literal_table(spark, rows, TABLE_SCHEMAS["report_layouts"])
+    return F.broadcast(literal_table(spark, rows, TABLE_SCHEMAS["report_layouts"]))

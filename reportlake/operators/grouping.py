@@ -63,8 +63,3 @@ def with_group_values(
         return rows.withColumns({name: value.over(window) for name, value in values.items()})
     summary = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items()))
     return attach(rows, summary, keys)
-
-
-def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys don't occur in ``others``; null keys match each other."""
-    return attach(rows, others.select(*keys), keys, "left_anti")

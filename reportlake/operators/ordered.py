@@ -29,8 +29,8 @@ def with_range_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     The bands are written out, so that every reader and every retried task sees the same cuts.
     """
-    spread = rows.repartitionByRange(*keys, *order)
-    return materialize(spread.withColumn(BAND, F.spark_partition_id()), "bands")
+    numbered = rows.orderBy(*keys, *order).withColumn(BAND, F.monotonically_increasing_id())
+    return materialize(with_number_bands(numbered, BAND), "bands")
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:

@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reportlake.storage.scratch import materialize
+
 GROUP_LIMIT_SETTING = "spark.reportlake.maxGroupRows"
 
 _DEFAULT_GROUP_LIMIT = 1_000_000
@@ -58,4 +60,6 @@ def by_group_size(
     if not large or len(large) > _MOST_KEYS_LISTED:
         return plan(rows, bool(large))
     is_large = F.xxhash64(*keys).isin(large)
-    return plan(rows.where(~is_large), False).unionByName(plan(rows.where(is_large), True))
+    # Run apart from the rest, the large groups get all cores rather than a share of a union's.
+    of_large = materialize(plan(rows.where(is_large), True), "large-groups")
+    return plan(rows.where(~is_large), False).unionByName(of_large)

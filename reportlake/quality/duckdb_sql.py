@@ -115,7 +115,7 @@ _WITH_ENTRIES = f"""{WITH_LANDED}, entries AS (
 
 WRONG_SHARES = f"""{_WITH_ENTRIES}
 SELECT tipoproducto, report_id, row_no, periodo, banco, monto, participacion,
-       100 * monto::DOUBLE / total::DOUBLE AS computed_share
+       (100 * monto)::DOUBLE / total::DOUBLE AS computed_share
 FROM computed WHERE total > 0 AND abs(participacion * total - 100 * monto) * 100 > total"""
 
 WRONG_RANKS = f"""{_WITH_ENTRIES}

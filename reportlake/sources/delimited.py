@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from reportlake.functions.lines import as_record, is_blank
+from reportlake.operators.ordered import BAND, look_back
 from reportlake.schemas import REPORT_CAPTIONS, REPORT_COLUMNS, REPORT_SCHEMA
 
 SEPARATOR = "|"
@@ -62,6 +63,24 @@ def read_deliveries(
     return files.where(F.col("_metadata.file_path").rlike(rf"{product}\.csv(/part-[^/]*)?\z"))
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every ``.csv`` file below ``folder``, as a ``workload_lines`` table.
+
+    A large file is read in splits. Lines are numbered within their split and then moved on by the
+    number of lines in the splits before.
+    """
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = text.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("_metadata.file_block_start").alias(BAND),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line"),
+    )
+    numbered = look_back(lines, ["file_path"], ["read_order"], sums={"line_no": F.lit(1)})
+    return numbered.select("file_path", F.col("line_no").cast("int"), "received_at", "line")
+
+
 def _is_record_of(product: str) -> Column:
     return (
         F.col("file_path").endswith(f"{product}.csv")

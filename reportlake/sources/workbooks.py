@@ -61,9 +61,12 @@ def stream_workbook_folder(
 
 
 def on_all_cores(workbooks: DataFrame) -> DataFrame:
-    """Decoding costs far more than reading, so a small input is spread out. A large one stays."""
+    """Spread a small input evenly over the cores, as decoding costs far more than moving it.
+
+    Its few partitions may be uneven or empty. A large input has enough of them and stays put.
+    """
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    if workbooks.rdd.getNumPartitions() >= cores:
+    if workbooks.rdd.getNumPartitions() > 2 * cores:
         return workbooks
     return workbooks.repartition(cores, "workbook")
 

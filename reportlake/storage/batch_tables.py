@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from reportlake.operators.grouping import without
 from reportlake.storage import files
 
 BATCH = "batch"
@@ -75,8 +74,14 @@ class AppendTable(_BatchTable):
             self._commit(batch, rows)
 
     def append_new(self, batch: int, rows: DataFrame, partitions: Sequence | None = None) -> None:
-        """Add those rows that the table lacks, looking for them in ``partitions`` only."""
-        self.append(batch, without(rows, self.read(partitions), self.schema.names))
+        """Add, once each, the rows that the table lacks, looking for them in ``partitions`` only.
+
+        One aggregation both removes repeats and finds the rows that are stored already.
+        """
+        columns = self.schema.names
+        both = rows.select(*columns).unionByName(self.read(partitions), allowMissingColumns=True)
+        seen = both.groupBy(*columns).agg(F.max(BATCH).alias(BATCH))
+        self.append(batch, seen.where(F.col(BATCH).isNull()))
 
 
 class MergeTable(_BatchTable):

@@ -3,6 +3,7 @@
 import uuid
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +39,7 @@ class Warehouse:
         if self.location:
             statement += " LOCATION :location"
         self.spark.sql(statement, {"schema": self.schema, "location": self.location})
-        folder = self.spark.catalog.getDatabase(self.schema).locationUri
+        folder = unquote(self.spark.catalog.getDatabase(self.schema).locationUri)
         for dataset, schema in STAR_SCHEMAS.items():
             location = f"{folder}/{table_name(dataset)}"
             files.make_folder(self.spark, location)

@@ -10,7 +10,7 @@ from reportlake.incremental.current import rankings_table
 from reportlake.incremental.star import GrowingStar
 from reportlake.operators.figures import MARKET_MONTH, figure_versions, latest_versions
 from reportlake.operators.required import complete_rows, incomplete_rows
-from reportlake.operators.star import build_star, replace_markers
+from reportlake.operators.star import typed_rows
 from reportlake.schemas import FACT, REPORT_COLUMNS
 from reportlake.storage.batch_tables import BATCH, MergeTable
 from reportlake.streaming.base import StreamJob
@@ -30,16 +30,11 @@ class StarRefresh(StreamJob):
         self.quarantine = GrowingStar(spark, f"{path}/quarantine")
 
     def prepare(self, arrived: DataFrame) -> DataFrame:
-        return replace_markers(arrived.select("tipoproducto", *REPORT_COLUMNS))
+        return typed_rows(arrived.select("tipoproducto", *REPORT_COLUMNS))
 
     def store(self, prepared: DataFrame, batch: int) -> None:
-        star, months = build_star(prepared), self.published.months_of(prepared)
         admits = {self.published: complete_rows, self.quarantine: incomplete_rows}
-
-        def add_to(target: GrowingStar) -> None:
-            target.add(batch, {name: admits[target](rows) for name, rows in star.items()}, months)
-
-        side_by_side(self.spark, add_to, admits)
+        side_by_side(self.spark, lambda star: star.add(batch, prepared, admits[star]), admits)
 
     def read(self) -> DataFrame:
         return self.published.read(FACT).drop(BATCH)

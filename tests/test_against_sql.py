@@ -145,6 +145,7 @@ def test_rows_types_and_plan(comparisons, tables, query):
     n_rows, plan = comparisons[tables, query].result()
     assert n_rows > 0 or tables == "empty_tables"
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specified)", plan), "global window"
 
 
 @pytest.mark.parametrize("query", CHOOSE_PLAN_BY_GROUP_SIZE)

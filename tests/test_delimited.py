@@ -89,6 +89,15 @@ def test_delivered_files_are_found_at_any_depth_and_bound_by_position(spark, tmp
     }
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    lines = [f"line {at}" if at % 7 else "" for at in range(1, 500)]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        found = bag(delimited.read_lines(spark, str(tmp_path)).select("line_no", "line"))
+    assert found == dict.fromkeys(enumerate(lines), 2)
+
+
 def test_an_export_replaces_all_earlier_folders(spark, lake):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for label in ("31/12/2021", "31/03/2022"):

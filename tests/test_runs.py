@@ -112,10 +112,12 @@ def test_a_resumed_run_leaves_finished_files_alone_and_a_new_run_redoes_all(spar
     assert not set(Path(lake.root).rglob("part-*")) & finished
 
 
-def test_a_catalog_that_forgot_its_tables_finds_their_rows_again(spark, lake, warehouse):
+def test_a_catalog_that_forgot_its_tables_finds_their_rows_again(spark, lake, tmp_path):
+    location = tmp_path / "the warehouse"
     deliver(lake, ALFA)
-    runs.load_warehouse(lake, warehouse)
-    again = Warehouse(spark, f"{warehouse.schema}_again", warehouse.location)
+    runs.load_warehouse(lake, Warehouse(spark, "forgotten", str(location)))
+    assert list(location.glob("tbl_bancos/part-*"))
+    again = Warehouse(spark, "found_again", str(location))
     again.create_tables()
     assert published_names(again) == ["Alfa"]
 
@@ -136,9 +138,14 @@ def test_command_line_watches_a_folder(spark, workbook_folder, tmp_path):
     assert spark.read.parquet(str(tmp_path / "live" / "rows")).count() == 244 + 264
 
 
-def test_command_line_lists_and_runs_named_queries(spark, tiny_tables, tmp_path, capsys):
+def test_command_line_packs_deliveries_for_a_named_query(spark, lake, tmp_path, capsys):
+    name = "quarantine_malformed_lines"
     assert cli.main(["list"]) == 0
-    assert "dim_period" in capsys.readouterr().out
-    output = str(tmp_path / "periods")
-    assert cli.main(["query", "dim_period", "--tables", tiny_tables, "--output", output]) == 0
-    assert spark.read.parquet(output).columns == ["periodo"]
+    assert name in capsys.readouterr().out
+
+    deliver(lake, ALFA, "Beta|1.0")
+    table, output = str(tmp_path / "workload_lines.parquet"), str(tmp_path / "faults")
+    assert cli.main(["pack", "workload_lines", lake.zone_path(WORKLOAD), "--output", table]) == 0
+    assert cli.main(["query", name, "--tables", str(tmp_path), "--output", output]) == 0
+    faults = spark.read.parquet(output).drop("file_path")
+    assert list(bag(faults)) == [(2, "too_few_fields", "Beta|1.0")]
