@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from reportlake.operators.figures import MARKET_MONTH, dated_rows, figure_versions, latest_versions
 from reportlake.operators.grouping import with_group_values
 from reportlake.operators.skew import by_group_size
-from reportlake.storage.batch_tables import MergeTable
+from reportlake.storage.batch_tables import MergeTable, Partitions
 
 _RANKINGS = (
     "tipoproducto string, market_id bigint, banco string, period_month date, monto decimal(10,2), "
@@ -25,7 +25,7 @@ def rankings_table(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, StructType.fromDDL(_RANKINGS), "period_month")
 
 
-def upsert_figures(table: MergeTable, landed: DataFrame) -> list:
+def upsert_figures(table: MergeTable, landed: DataFrame) -> Partitions:
     """Insert new figures and update superseded ones; return the months concerned."""
     return table.merge(figure_versions(landed), latest_versions)
 
@@ -40,7 +40,7 @@ def _ruling_reports(rows: DataFrame) -> DataFrame:
     return by_group_size(rows, MARKET_MONTH, _of_newest_report)
 
 
-def replace_slices(table: MergeTable, reports: DataFrame) -> list:
+def replace_slices(table: MergeTable, reports: DataFrame) -> Partitions:
     """Let the newest report on a product, market and month replace all rows stored for them.
 
     Unlike an upsert, this removes an institution that a correction no longer lists. The batch must

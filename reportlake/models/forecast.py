@@ -4,8 +4,6 @@ Growth is measured in whole basis points of the logarithm. That makes exact perc
 few distinct values exist, and makes every sum independent of the order of the rows.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ def _monthly_growth(history: DataFrame) -> DataFrame:
     return paired.withColumns({"growth": points, "month_of_year": F.month("period_month")})
 
 
-def forecast(figures: DataFrame, origin: datetime.date | None, months: int = 3) -> DataFrame:
+def forecast(figures: DataFrame, origin: str | None, months: int = 3) -> DataFrame:
     """The ``months`` after ``origin`` for every series active then, from no later figure."""
     month, start = F.col("period_month"), F.lit(origin).cast("date")
     history = _monthly_growth(active(figures).where(month <= start))

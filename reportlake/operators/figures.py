@@ -4,7 +4,6 @@ Reports overlap by a month, are corrected and are sent twice, so one balance lan
 analysis starts from the one version that counts.
 """
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -64,9 +63,9 @@ def active(figures: DataFrame) -> DataFrame:
     return figures.where(F.col("monto") > 0)
 
 
-def months_before_latest(figures: DataFrame, months: int) -> datetime.date | None:
-    """The month that lies ``months`` before the latest with a figure; None without figures."""
-    return figures.agg(F.add_months(F.max("period_month"), -months)).first()[0]
+def months_before_latest(figures: DataFrame, months: int) -> str | None:
+    """The ISO date of the month ``months`` before the latest figure's; None without figures."""
+    return figures.agg(F.add_months(F.max("period_month"), -months).cast("string")).first()[0]
 
 
 def over_months(keys: Sequence[str]) -> WindowSpec:

@@ -69,9 +69,9 @@ def attach_section_title(sections: DataFrame) -> DataFrame:
 
 def unpivot_periods(rows: DataFrame) -> DataFrame:
     """Repeat each row for every ``label_col`` in ``label_cols``, with that group's ``periodo``."""
-    groups = F.array_distinct(F.array_compact("label_cols"))
-    long = rows.withColumn("label_col", F.explode(groups))
-    return long.withColumn("periodo", cell(F.col("label_col"), "labels"))
+    label_col = F.col("label_col")
+    long = rows.withColumn("label_col", F.explode(F.array_distinct("label_cols")))
+    return long.where(label_col.isNotNull()).withColumn("periodo", cell(label_col, "labels"))
 
 
 def select_by_position(long: DataFrame) -> DataFrame:

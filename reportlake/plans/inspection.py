@@ -1,15 +1,18 @@
 """Ways for people to look at the reports: SQL over named views, previews and a wide export."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportlake.operators.figures import SERIES
-from reportlake.operators.star import stack_products
 from reportlake.plans.zones import Datasets
 from reportlake.schemas import REPORT_COLUMNS
 from reportlake.sources.delimited import read_delimited, write_delimited
+from reportlake.sources.tables import literal_table
 from reportlake.storage.lake import EXPORT, Lake
 
+_PREVIEW = "stage string, tipoproducto string, preview_no int, " + ", ".join(
+    f"{name} string" for name in REPORT_COLUMNS
+)
 _QUARTER_ENDS = {1: 3, 2: 6, 3: 9, 4: 12}
 
 
@@ -23,13 +26,18 @@ def query_reports(spark: SparkSession, curated: Datasets, statement: str) -> Dat
     return spark.sql(statement)
 
 
-def preview_stage(stage: str, products: Datasets, count: int) -> DataFrame:
-    """Any ``count`` rows of each product, numbered from 1. No table is read to its end."""
-    shown = stack_products({product: rows.limit(count) for product, rows in products.items()})
-    number = F.row_number().over(Window.partitionBy("tipoproducto").orderBy(*REPORT_COLUMNS))
-    return shown.select(
-        F.lit(stage).alias("stage"), "tipoproducto", number.alias("preview_no"), *REPORT_COLUMNS
-    )
+def preview_stage(spark: SparkSession, stage: str, products: Datasets, count: int) -> DataFrame:
+    """Any ``count`` rows of each product, numbered from 1.
+
+    The rows are fetched at once, because that stops at the first files which have enough of them. A
+    limit inside a plan would start a task for every split of the table.
+    """
+    shown = [
+        (stage, product, number, *row)
+        for product, rows in products.items()
+        for number, row in enumerate(rows.select(*REPORT_COLUMNS).take(count), start=1)
+    ]
+    return literal_table(spark, shown, _PREVIEW)
 
 
 def wide_rankings(figures: DataFrame) -> DataFrame:

@@ -147,8 +147,8 @@ def sql_over_views(spark: SparkSession, tables: str, statement: str = BOTH_REPOR
 def preview_stages(spark: SparkSession, tables: str) -> DataFrame:
     """Ten landed and five curated rows of each product, to check by eye."""
     landed = read_products(spark, tables)
-    return inspection.preview_stage("landing", landed, 10).unionByName(
-        inspection.preview_stage("curated", zones.curated_rows(landed), 5)
+    return inspection.preview_stage(spark, "landing", landed, 10).unionByName(
+        inspection.preview_stage(spark, "curated", zones.curated_rows(landed), 5)
     )
 
 

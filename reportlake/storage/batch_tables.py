@@ -14,6 +14,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from reportlake.storage import files
 
+Partitions = Sequence[str | None]
+
 BATCH = "batch"
 _COMMITTED = "_COMMITTED"
 
@@ -30,9 +32,10 @@ class _BatchTable:
         markers = files.glob(self.spark, f"{self.path}/{BATCH}=*/{_COMMITTED}")
         return sorted(_batch_of(marker) for marker in markers)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The values of the partition column that occur in ``rows``."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The values of the partition column that occur in ``rows``, as text."""
+        values = rows.select(self.partition_by).distinct()
+        return [row[0] for row in values.select(F.col(self.partition_by).cast("string")).collect()]
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
@@ -45,13 +48,13 @@ class _BatchTable:
         writer.partitionBy(*partitioning).parquet(self._folder(batch))
         files.touch(self.spark, f"{self._folder(batch)}/{_COMMITTED}")
 
-    def _scan(self, folders: Sequence[str], partitions: Sequence | None) -> DataFrame:
+    def _scan(self, folders: Sequence[str], partitions: Partitions | None) -> DataFrame:
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
         if not folders:
             return self.spark.createDataFrame([], schema).where(F.lit(False))
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         if partitions is not None:
-            column = F.col(self.partition_by)
+            column = F.col(self.partition_by).cast("string")
             wanted = column.isin([value for value in partitions if value is not None])
             rows = rows.where(wanted | column.isNull() if None in partitions else wanted)
         return rows.select(*schema.names)
@@ -64,7 +67,7 @@ def _batch_of(path_in_batch: str) -> int:
 class AppendTable(_BatchTable):
     """A table to which each numbered batch adds rows exactly once."""
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions, each with the ``batch`` that added it."""
         return self._scan([self._folder(batch) for batch in self.batches()], partitions)
 
@@ -73,7 +76,7 @@ class AppendTable(_BatchTable):
         if batch not in self.batches():
             self._commit(batch, rows)
 
-    def append_new(self, batch: int, rows: DataFrame, partitions: Sequence | None = None) -> None:
+    def append_new(self, batch: int, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Add, once each, the rows that the table lacks, looking for them in ``partitions`` only.
 
         One aggregation both removes repeats and finds the rows that are stored already.
@@ -87,7 +90,7 @@ class AppendTable(_BatchTable):
 class MergeTable(_BatchTable):
     """A table in which each batch replaces whole partitions and leaves the others alone."""
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The current rows of all partitions, or of some."""
         current = [versions[-1] for versions in self._versions()]
         return self._scan(current, partitions).drop(BATCH)
@@ -96,7 +99,7 @@ class MergeTable(_BatchTable):
         """Make ``rows`` the whole content of every partition in which they fall."""
         self._commit(max(self.batches(), default=-1) + 1, rows)
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list:
+    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> Partitions:
         """Store what ``resolve`` keeps of the old and new rows; return the partitions changed."""
         touched = self.partitions_of(rows)
         self.replace(resolve(self.read(touched).unionByName(rows.select(*self.schema.names))))

@@ -57,6 +57,14 @@ def test_a_correction_replaces_its_slice_and_rewrites_no_other_month(spark, tmp_
     assert bag(table.read().select("report_id", "banco")) == expected
 
 
+def test_a_mistyped_year_is_a_month_like_any_other(spark, tmp_path):
+    table = current.rankings_table(spark, str(tmp_path))
+    for report_id in (2, 1):
+        rows = landed_frame(spark, [landed_row(report_id, periodo="31/12/0202")])
+        assert current.upsert_figures(table, rows) == ["0202-12-01"]
+    assert [row.report_id for row in table.read().collect()] == [2]
+
+
 def test_a_merge_that_stops_before_its_marker_changes_nothing(spark, tmp_path, monkeypatch):
     table = current.rankings_table(spark, str(tmp_path))
     current.upsert_figures(table, landed_frame(spark, [landed_row(cartera="1")]))
