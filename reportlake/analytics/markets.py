@@ -1,44 +1,43 @@
 """The structure of each local market: concentration, mergers, turnover and leadership."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlake.functions.measures import percent, ratio, total
 from reportlake.functions.periods import month_number
 from reportlake.operators.figures import MARKET, MARKET_MONTH, SERIES, active, neighbour
 from reportlake.operators.grouping import attach, first_per_group, top_per_group
+from reportlake.storage.scratch import materialize
 
 
-def _market_sizes(figures: DataFrame) -> DataFrame:
-    """Count, total and Herfindahl index (0 to 10,000) of each market's positive balances."""
+def _market_size() -> list[Column]:
+    """Aggregates of a market's balances: count, total and Herfindahl index (0 to 10,000)."""
     # In whole cents both sums are exact, so the index doesn't depend on the order of the rows.
     cents = (F.col("monto") * 100).cast("decimal(10,0)")
     squares, whole = F.sum(cents * cents), F.sum(cents).cast("double")
-    return (
-        active(figures)
-        .groupBy(*MARKET_MONTH)
-        .agg(
-            F.count("*").alias("n_institutions"),
-            total("monto").alias("total_monto"),
-            (ratio(squares, whole * whole) * 10_000).alias("hhi"),
-        )
-    )
+    return [
+        F.count("*").alias("n_institutions"),
+        total("monto").alias("total_monto"),
+        (ratio(squares, whole * whole) * 10_000).alias("hhi"),
+    ]
 
 
-def concentration(figures: DataFrame) -> DataFrame:
-    """Per product, market and month: the Herfindahl index and the shares of the largest."""
-    largest = (
-        top_per_group(active(figures), MARKET_MONTH, [F.desc("monto")], 3)
-        .groupBy(*MARKET_MONTH)
-        .agg(F.max("monto").alias("top1"), F.sum("monto").alias("top3"))
-    )
-    shares = [
-        percent(F.col(top), F.col("total_monto")).alias(f"{top}_share") for top in ("top1", "top3")
-    ]
-    markets = _market_sizes(figures).join(largest, list(MARKET_MONTH))
-    return markets.select(
-        "tipoproducto", "market_id", "period_month", "n_institutions", "total_monto", "hhi", *shares
-    )
+def concentration(figures: DataFrame, large_markets: bool = True) -> DataFrame:
+    """Per product, market and month: the Herfindahl index and the shares of the largest.
+
+    With ``large_markets=False``, markets are known to be small, and are ranked whole in one pass.
+    """
+    market, balances = ["tipoproducto", "market_id", "period_month"], active(figures)
+    tops = [F.sum(F.when(F.col("place") <= n, F.col("monto"))).alias(f"top{n}") for n in (1, 3)]
+    if large_markets:
+        largest = top_per_group(balances, MARKET_MONTH, [F.desc("monto")], 3)
+        sizes = balances.groupBy(*market).agg(*_market_size())
+        markets = sizes.join(largest.groupBy(*market).agg(*tops), market)
+    else:
+        place = F.row_number().over(Window.partitionBy(*MARKET_MONTH).orderBy(F.desc("monto")))
+        markets = balances.withColumn("place", place).groupBy(*market).agg(*_market_size(), *tops)
+    shares = {f"{top}_share": percent(F.col(top), F.col("total_monto")) for top in ("top1", "top3")}
+    return markets.withColumns(shares).drop("top1", "top3")
 
 
 def _mergers_by_smaller_party(balances: DataFrame, changes: DataFrame) -> DataFrame:
@@ -66,7 +65,8 @@ def _mergers_by_smaller_party(balances: DataFrame, changes: DataFrame) -> DataFr
 
 def merger_effects(figures: DataFrame, changes: DataFrame) -> DataFrame:
     """What each merger adds to the Herfindahl index in the markets that its parties shared."""
-    balances = active(figures).select(*MARKET_MONTH, "banco", "monto")
+    balances = materialize(active(figures).select(*MARKET_MONTH, "banco", "monto"), "balances")
+    sizes = balances.groupBy(*MARKET_MONTH).agg(*_market_size())
     others = balances.withColumnsRenamed({"banco": "other", "monto": "other_monto"})
     overlaps = (
         _mergers_by_smaller_party(balances, changes)
@@ -75,7 +75,7 @@ def merger_effects(figures: DataFrame, changes: DataFrame) -> DataFrame:
     )
     first, second = (percent(F.col(it), F.col("total_monto")) for it in ("monto", "other_monto"))
     target_first = F.col("banco") == F.col("target")
-    return attach(overlaps, _market_sizes(figures), MARKET_MONTH).select(
+    return attach(overlaps, sizes, MARKET_MONTH).select(
         "change_id",
         "tipoproducto",
         "market_id",

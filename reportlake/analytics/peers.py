@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reportlake.functions.measures import percent, ratio
 from reportlake.operators.figures import active
 from reportlake.operators.grouping import attach
-from reportlake.operators.ordered import amount_levels
+from reportlake.operators.ordered import with_rank
 from reportlake.storage.scratch import materialize
 
 _PEERS = ("period_month", "tipo_entidad", "tipoproducto")
@@ -17,25 +17,21 @@ def benchmarks(figures: DataFrame) -> DataFrame:
     """Each positive balance with the exact median of its peers and its percentile among them.
 
     Peers are the figures of one product, month and type in all markets, so there are few groups and
-    each is huge. Both statistics are read off the counts above each distinct balance.
+    each is huge. Both statistics are read off ranks, which no task needs a whole group for.
     """
     columns = ["tipoproducto", "market_id", "banco", "period_month", "tipo_entidad", "monto"]
     typed = active(figures).where(F.col("tipo_entidad").isNotNull()).select(*columns)
     peers = materialize(typed, "peers")
-    sizes = peers.groupBy(*_PEERS).agg(F.count("*").alias("n_peers"))
-    levels = amount_levels(peers, _PEERS, "monto")
+    sizes = materialize(peers.groupBy(*_PEERS).agg(F.count("*").alias("n_peers")), "peers")
+    ranked = attach(with_rank(peers, _PEERS, "monto", "rank"), sizes, _PEERS)
 
-    n_peers, n_above = F.col("n_peers"), F.col("n_above")
-    holds_a_middle = (2 * n_above <= n_peers) & (2 * (n_above + F.col("n_equal")) >= n_peers)
-    medians = (
-        attach(levels, sizes, _PEERS)
-        .where(holds_a_middle)
-        .groupBy(*_PEERS, "n_peers")
-        .agg(F.avg("monto").cast("double").alias("peer_median"))
-    )
-    placed = attach(attach(peers, levels, [*_PEERS, "monto"]), medians, _PEERS)
-    percentile = percent(n_peers - n_above, n_peers)
-    return placed.select(*columns, "n_peers", "peer_median", percentile.alias("peer_percentile"))
+    monto, n_peers, n_above = F.col("monto"), F.col("n_peers"), F.col("rank") - 1
+    upper_middle = F.min(F.when(2 * n_above < n_peers, monto))
+    lower_middle = F.min(F.when(2 * n_above <= n_peers, monto))
+    median = ((upper_middle + lower_middle) / 2).cast("double").alias("peer_median")
+    medians = materialize(ranked.groupBy(*_PEERS).agg(median), "medians")
+    percentile = percent(n_peers - n_above, n_peers).alias("peer_percentile")
+    return attach(ranked, medians, _PEERS).select(*columns, "n_peers", "peer_median", percentile)
 
 
 def rivalries(figures: DataFrame, tile_size: int = 256) -> DataFrame:

@@ -1,5 +1,7 @@
 """The reports on the rankings, run on a folder of input tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reportlake.analytics import estimates, league, markets, peers, ranks, totals, trends
@@ -16,6 +18,13 @@ def _figures(spark: SparkSession, tables: str) -> DataFrame:
     return current_figures(read_landed(spark, tables))
 
 
+def _within_markets(report: Callable, spark: SparkSession, tables: str) -> DataFrame:
+    """Run a report that ranks within markets, telling it whether any market is large."""
+    landed = read_landed(spark, tables)
+    large = has_large_group(landed, MARKET)
+    return report(current_figures(landed, large), large_markets=large)
+
+
 def star_totals_by_type(spark: SparkSession, tables: str) -> DataFrame:
     """The publishable fact's balances by institution type, period and product."""
     landed = read_landed(spark, tables)
@@ -51,7 +60,7 @@ def top_institutions_by_region(spark: SparkSession, tables: str) -> DataFrame:
 
 def market_concentration(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each market a few institutions hold."""
-    return markets.concentration(_figures(spark, tables))
+    return _within_markets(markets.concentration, spark, tables)
 
 
 def merger_concentration_effect(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,9 +112,7 @@ def monthly_balance_panel(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_movers(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty greatest climbs and falls within a year, per product and month."""
-    landed = read_landed(spark, tables)
-    large = has_large_group(landed, MARKET)
-    return ranks.biggest_moves(current_figures(landed, large), large_markets=large)
+    return _within_markets(ranks.biggest_moves, spark, tables)
 
 
 def rank_transitions(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from reportlake.operators.figures import MARKET, MARKET_MONTH, SERIES, active, neighbour
 from reportlake.operators.grouping import top_per_group
 from reportlake.operators.ordered import with_rank
+from reportlake.storage.scratch import materialize
 
 
 def biggest_moves(figures: DataFrame, count: int = 20, large_markets: bool = True) -> DataFrame:
-    """Per product and month, the ``count`` greatest climbs and falls in rank by balance."""
-    ranked = with_rank(active(figures), MARKET_MONTH, "monto", "rank", large_groups=large_markets)
+    """Per product and month, the ``count`` greatest climbs and falls in rank by balance.
+
+    With ``large_markets=False``, markets are known to be small, and one window ranks each.
+    """
+    balances = active(figures).select(*MARKET_MONTH, "banco", "monto")
+    if large_markets:
+        balances = materialize(balances, "balances")
+    ranked = with_rank(balances, MARKET_MONTH, "monto", "rank", large_groups=large_markets)
     rank, gained = F.col("rank").cast("int"), F.col("places_gained")
     moves = (
         ranked.withColumns({"market_rank": rank, "previous_rank": neighbour(rank, -12, SERIES)})

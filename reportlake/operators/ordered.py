@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reportlake.operators.grouping import attach
-from reportlake.operators.skew import harmless_size
+from reportlake.operators.skew import by_group_size, harmless_size
 from reportlake.storage.scratch import materialize
 
 BAND = "_band"
@@ -83,17 +83,10 @@ def look_back(
     return rows.join(carried, partition).withColumns(whole).drop(*carry.values())
 
 
-def amount_levels(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    """One row per group and distinct amount: ``n_equal`` rows have it, ``n_above`` have more.
-
-    Equal amounts are counted before the shuffle, so a value that many rows share costs one row.
-    Bands are about 3% wide, which suits amounts that spread over orders of magnitude.
-    """
-    value = F.col(amount).cast("double")
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _AMOUNT_BANDS_PER_LOG_UNIT)
-    levels = rows.groupBy(*keys, amount).agg(F.count("*").alias("n_equal")).withColumn(BAND, band)
-    above = {"n_above": F.col("n_equal")}
-    return look_back(levels, keys, [amount], sums=above, descending=True).drop(BAND)
+def _with_count_above(counts: DataFrame, keys: Sequence[str], level: str, name: str) -> DataFrame:
+    """From a ``count`` per group and level, the total count of each group's higher levels."""
+    higher = F.sum("count").over(_earlier(keys, [level], descending=True))
+    return counts.select(*keys, level, F.zeroifnull(higher).alias(name))
 
 
 def with_rank(
@@ -101,11 +94,27 @@ def with_rank(
 ) -> DataFrame:
     """Add 1 plus the number of rows in the group with a greater amount, so ties share a rank.
 
+    Groups are cut into bands about 3% wide, which suits amounts that spread over orders of
+    magnitude. A row's rank is its rank in its band plus the number of rows in higher bands. A band
+    that is still too large, because many rows tie, is ranked by its distinct amounts. ``rows`` are
+    read several times, so they should be stored rather than costly to compute.
+
     Pass ``large_groups=False`` when every group is known to be small: one window is then cheaper.
     """
     if not large_groups:
         window = Window.partitionBy(*keys).orderBy(F.desc(amount))
         return rows.withColumn(name, F.rank().over(window).cast("long"))
-    levels = amount_levels(rows, keys, amount)
-    ranks = levels.select(*keys, amount, (F.col("n_above") + 1).alias(name))
-    return attach(rows, ranks, [*keys, amount])
+
+    value, band = F.col(amount).cast("double"), [BAND, *keys]
+    log_scale = F.signum(value) * F.log1p(F.abs(value))
+    banded = rows.withColumn(BAND, F.floor(log_scale * _AMOUNT_BANDS_PER_LOG_UNIT))
+
+    def rank_in_band(part: DataFrame, crowded: bool) -> DataFrame:
+        if not crowded:
+            return with_rank(part, band, amount, name, large_groups=False)
+        above = _with_count_above(part.groupBy(*band, amount).count(), band, amount, name)
+        return attach(part, above.withColumn(name, F.col(name) + 1), [*band, amount])
+
+    higher = _with_count_above(banded.groupBy(*band).count(), keys, BAND, "_higher")
+    ranked = attach(by_group_size(banded, band, rank_in_band), materialize(higher, "bands"), band)
+    return ranked.withColumn(name, F.col(name) + F.col("_higher")).drop(BAND, "_higher")

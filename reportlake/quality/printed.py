@@ -23,9 +23,9 @@ def _checkable_entries(lists: DataFrame, large: bool, printed: str) -> DataFrame
     """The entries, with their list's ``total``, of the lists in which every balance is readable."""
     rows = typed_rows(lists if large else lists.repartition(*_LIST)).select(*_ENTRY, printed)
     entries = first_per_group(rows, [*_LIST, "banco"], ["row_no"])
+    values = {"readable": F.every(F.col("monto").isNotNull()), "total": F.sum("monto")}
     if large:
         entries = materialize(entries, "entries")
-    values = {"readable": F.every(F.col("monto").isNotNull()), "total": F.sum("monto")}
     return with_group_values(entries, _LIST, values, large_groups=large).where("readable")
 
 
@@ -49,6 +49,8 @@ def wrong_ranks(landed: DataFrame) -> DataFrame:
 
     def check(lists: DataFrame, large: bool) -> DataFrame:
         entries = _checkable_entries(lists, large, "ranking").where(F.col("monto") > 0)
+        if large:
+            entries = materialize(entries.select(*_ENTRY, "ranking"), "entries")
         ranked = with_rank(entries, _LIST, "monto", "computed_rank", large_groups=large)
         return ranked.where(F.col("ranking") != F.col("computed_rank")).select(
             *_ENTRY, "ranking", F.col("computed_rank").cast("int")

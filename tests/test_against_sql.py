@@ -110,7 +110,11 @@ CHOOSE_PLAN_BY_GROUP_SIZE = [
     quality.reconcile_section_totals,
     quality.audit_reported_shares,
     quality.audit_reported_ranks,
+    analytics.market_concentration,
+    analytics.national_league_table,
+    analytics.peer_benchmarks,
     analytics.rank_movers,
+    incremental.replace_restated_periods,
     incremental.restatement_history,
 ]
 CASES = [

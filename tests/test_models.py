@@ -5,10 +5,10 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from reportlake.models import exits, forecast, institutions, layouts, queries
+from reportlake.models import duckdb_sql, exits, forecast, institutions, layouts, queries
 from reportlake.operators.figures import FIGURE, current_figures
-from reportlake.sources.tables import read_landed, read_table
-from tests.support import bag, landed_frame, landed_row
+from reportlake.sources.tables import TABLE_SCHEMAS, literal_table, read_landed, read_table
+from tests.support import as_sheet_rows, assert_matches_sql, bag, landed_frame, landed_row
 
 NEW = datetime.datetime(2024, 6, 1)
 
@@ -37,6 +37,26 @@ def test_forecasts_beat_carrying_the_last_balance_forward(spark, small_tables):
     assert errors.forecast < 0.8 * errors.origin_monto
 
 
+def test_forecasts_follow_trend_and_season_and_shrug_off_a_unit_error(spark):
+    def balance(pace: float, month: int) -> float:
+        return 1e5 * (1 + pace) ** month * (1.1 if month % 12 == 11 else 1)
+
+    rows = [
+        landed_row(
+            banco=f"Caja {at}",
+            periodo=f"28/{month % 12 + 1:02}/{2022 + month // 12}",
+            cartera=str(balance((at - 30) / 2000, month) / (1000 if (at, month) == (5, 0) else 1)),
+        )
+        for at in range(61)
+        for month in range(36)
+        if (at + month) % 17
+    ]
+    tested = forecast.backtest(current_figures(landed_frame(spark, rows))).dropna().collect()
+    assert len(tested) > 150
+    for row in tested:
+        assert row.forecast == pytest.approx(float(row.actual_monto), rel=0.01)
+
+
 def test_forecasts_use_no_later_figure(spark, tiny_tables):
     figures = current_figures(read_landed(spark, tiny_tables))
     altered = forecast.backtest(with_other_future(figures, "2024-09-01"))
@@ -117,6 +137,17 @@ def test_peer_groups_are_six_and_tight(spark, small_tables):
     assert distances.min(axis=1).sum() < 0.1 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
+def test_planted_peer_groups_are_found(spark):
+    rows = [
+        landed_row(banco=f"{size}-{at}", cartera=str(10**size * (10 + at) / 10))
+        for size in range(1, 7)
+        for at in range(4)
+    ]
+    grouped = institutions.peer_groups(current_figures(landed_frame(spark, rows))).collect()
+    assert len({row.peer_group for row in grouped}) == 6
+    assert len({(row.banco[0], row.peer_group) for row in grouped}) == 6
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "full_tables"])
 def test_layouts_of_held_out_forms_are_recovered(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -130,17 +161,52 @@ def test_layouts_of_held_out_forms_are_recovered(spark, request, tables):
     assert {section[1] for section in found} == {"7310", "7311", "Hoja1"}
 
 
-@pytest.mark.parametrize(
-    ("query", "outcome"),
-    [
-        (queries.forecast_balances, "forecast >= 0 AND NOT isnan(forecast)"),
-        (queries.predict_market_exit, "risk BETWEEN 0 AND 1"),
-        (queries.classify_institution_type, "confidence BETWEEN 0 AND 1"),
-        (queries.cluster_peer_groups, "peer_group BETWEEN 0 AND 5"),
-        (queries.learn_sheet_layouts, "n_rows > 0"),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_awkward_and_empty_tables(spark, awkward_tables, empty_tables, query, outcome):
-    assert all(row[0] for row in query(spark, awkward_tables).selectExpr(outcome).collect())
-    assert query(spark, empty_tables).isEmpty()
+def form(name: str, skip_rows: int, label_cols: list[int], sizes: list[int]):
+    """One sheet of a report form, and the bands that describe it."""
+
+    def row(text: str = "", *values: str) -> list[str]:
+        cells = ["", text, *[""] * (label_cols[-1] + 1)]
+        for col in label_cols:
+            cells[col : col + len(values)] = values
+        return cells
+
+    grid = [row("Cuadro")] * skip_rows + [row("ENTIDAD", "44561.0"), row("", "Saldo", "%", "No.")]
+    bands = []
+    for size in sizes:
+        title_row = len(grid) - skip_rows
+        bands.append((title_row, name, "depositos", skip_rows, title_row, size, label_cols))
+        members = [row(f"Caja {at}", *["- - -" if at == 3 else "5.0"] * 3) for at in range(size)]
+        grid += [row("CAJAS"), *members, row("TOTAL CAJAS", "9.0"), row()]
+    return as_sheet_rows("workbook", name, grid), bands
+
+
+def test_a_form_with_other_positions_is_recovered_and_notes_are_not_a_form(spark):
+    known, known_bands = form("known", 4, [2, 5, 8], [6, 1, 3])
+    new, new_bands = form("new", 1, [3, 7], [2, 9])
+    notes = as_sheet_rows("workbook", "notes", [["1.0", "A note"], [], ["2.0", "Another"]])
+    rows = literal_table(spark, known + new + notes, TABLE_SCHEMAS["sheet_rows"])
+    bands = literal_table(spark, known_bands, TABLE_SCHEMAS["report_layouts"])
+    proposed = layouts.propose_layouts(rows, bands).drop("workbook", "confidence")
+    assert sorted(map(tuple, proposed.collect())) == [("new", *band[3:]) for band in new_bands]
+
+
+def test_no_layout_is_proposed_without_known_sheets(spark, empty_tables):
+    assert queries.learn_sheet_layouts(spark, empty_tables).isEmpty()
+
+
+SCORED = {
+    queries.forecast_balances: (duckdb_sql.FORECAST_CASES, {"forecast": (0, 1e300)}),
+    queries.predict_market_exit: (duckdb_sql.EXIT_CASES, {"risk": (0, 1)}),
+    queries.classify_institution_type: (duckdb_sql.NEWCOMERS, {"confidence": (0, 1)}),
+    queries.cluster_peer_groups: (duckdb_sql.SIZE_AND_REACH, {"peer_group": (0, 5)}),
+}
+
+
+@pytest.mark.parametrize("tables", ["tiny_tables", "awkward_tables", "empty_tables"])
+@pytest.mark.parametrize("query", SCORED)
+def test_exactly_the_right_rows_are_scored(spark, request, tables, query):
+    folder, (sql, ranges) = request.getfixturevalue(tables), SCORED[query]
+    scored = query(spark, folder)
+    assert_matches_sql(scored.drop("predicted_type", *ranges), sql, folder)
+    for name, (low, high) in ranges.items():
+        assert all(low <= row[name] <= high for row in scored.collect())

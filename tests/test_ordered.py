@@ -52,6 +52,14 @@ def test_ranks_against_counting(spark, large_groups):
         assert rank == 1 + sum(other == key and value > amount for other, value in rows)
 
 
+def test_ranks_when_a_third_of_the_rows_tie(spark):
+    row = F.col("id")
+    amount = F.when(row.between(20_000, 39_999), 20_000).otherwise(row).alias("amount")
+    ranked = with_rank(spark.range(60_000).select(amount), [], "amount", "rank")
+    expected = F.when(F.col("amount") == 20_000, 20_001).otherwise(60_000 - F.col("amount"))
+    assert bag(ranked.select(F.col("rank") == expected)) == {(True,): 60_000}
+
+
 def test_a_group_is_large_when_it_would_dominate_its_partition(spark):
     ids = spark.range(300_000)
     even = ids.select((F.col("id") % 100).alias("key"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from reportlake.analytics import queries as analytics
 from reportlake.operators.figures import current_figures
 from reportlake.operators.grouping import with_group_values
-from reportlake.operators.ordered import with_rank
 from reportlake.plans import queries as plans
 from reportlake.quality import queries as quality
 from reportlake.sources.tables import read_landed
@@ -34,7 +33,8 @@ SPLIT_EVEN_SMALL_SKEW = {
         analytics.balance_growth,
         analytics.entries_and_exits,
         analytics.leader_streaks,
-        analytics.monthly_balance_panel,
+        analytics.market_concentration,
+    analytics.monthly_balance_panel,
     ],
     ids=lambda query: query.__name__,
 )
@@ -47,23 +47,14 @@ def test_versions_are_thinned_before_the_shuffle_when_a_market_is_large(spark, t
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-@pytest.mark.parametrize(
-    "operator",
-    [
-        lambda rows: with_group_values(rows, ["amount"], {"n": F.count("*")}),
-        lambda rows: with_rank(rows, ["league"], "amount", "rank"),
-    ],
-    ids=["group values", "rank"],
-)
-def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, operator):
+def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
     row = F.col("id")
     rows = spark.range(0, 30_000, 1, 8).select(
         F.sha1(row.cast("string")).alias("payload"),
-        (row >= 0).alias("league"),
-        F.when(row % 3 == 0, 1).otherwise(row).alias("amount"),
+        F.when(row % 3 == 0, 1).otherwise(row).alias("key"),
     )
     with session_settings(spark, SPLIT_EVEN_SMALL_SKEW):
-        result = operator(rows)
+        result = with_group_values(rows, ["key"], {"n": F.count("*")})
         assert result.toArrow().num_rows == 30_000
     assert "skew=true" in physical_plan(result)
 
