@@ -7,6 +7,7 @@ from reportlake.functions.measures import percent, ratio
 from reportlake.operators.figures import active
 from reportlake.operators.grouping import attach
 from reportlake.operators.ordered import with_rank
+from reportlake.operators.skew import shuffle_partitions
 from reportlake.storage.scratch import materialize
 
 _PEERS = ("period_month", "tipo_entidad", "tipoproducto")
@@ -34,7 +35,7 @@ def benchmarks(figures: DataFrame) -> DataFrame:
     return attach(ranked, medians, _PEERS).select(*columns, "n_peers", "peer_median", percentile)
 
 
-def rivalries(figures: DataFrame, tile_size: int = 256) -> DataFrame:
+def rivalries(figures: DataFrame, tile_size: int = 128) -> DataFrame:
     """Per product and year, the institutions that meet in a market, and in how many they do.
 
     The meetings are the result, so a crowded market has many. Its institutions are dealt into tiles
@@ -50,17 +51,20 @@ def rivalries(figures: DataFrame, tile_size: int = 256) -> DataFrame:
 
     own, other = F.pmod(F.xxhash64("banco"), F.col("n_tiles")), F.col("other_tile")
     dealt = members.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    meeting = [*market, "tile_a", "tile_b"]
 
     def side(suffix: str, tile_a: Column, tile_b: Column) -> DataFrame:
-        return dealt.select(
+        placed = dealt.select(
             *market,
             tile_a.alias("tile_a"),
             tile_b.alias("tile_b"),
             F.col("banco").alias(f"banco_{suffix}"),
             F.col("n_markets").alias(f"n_markets_{suffix}"),
         )
+        # The work is in the join's output. Going by its small input, Spark would merge the tasks.
+        return placed.repartition(shuffle_partitions(placed), *meeting)
 
-    meetings = side("a", own, other).join(side("b", other, own), [*market, "tile_a", "tile_b"])
+    meetings = side("a", own, other).join(side("b", other, own), meeting)
     shared = F.count("*")
     either = F.max(F.col("n_markets_a") + F.col("n_markets_b")) - shared
     return (

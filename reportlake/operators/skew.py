@@ -24,6 +24,11 @@ def _group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def harmless_size(rows: DataFrame) -> int:
     """A number of rows that one window may always hold."""
     return min(_HARMLESS_ROWS, _group_limit(rows))
@@ -39,8 +44,7 @@ def _large_groups(rows: DataFrame, keys: Sequence[str], at_most: int) -> list[in
     largest = sizes.orderBy(F.desc("size"), "key").take(1 + at_most)
     if not largest:
         return []
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = max(harmless, min(largest[0].size / partitions / 2, _group_limit(rows)))
+    limit = max(harmless, min(largest[0].size / shuffle_partitions(rows) / 2, _group_limit(rows)))
     return [group.key for group in largest[1:] if group.size > limit]
 
 

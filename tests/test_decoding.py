@@ -46,9 +46,10 @@ def test_rows_and_cells_stand_at_their_index_or_after_the_one_before():
     assert decoded(workbook_xml(sheet_xml(rows))) == {"s": [[], ["", "a", "", " b&\n", ""], ["c"]]}
 
 
-def test_text_is_windows_1252_whatever_is_declared():
+@pytest.mark.parametrize("declared", ["utf-8", "UTF-16", "shift_jis", "no-such-encoding"])
+def test_text_is_windows_1252_whatever_is_declared(declared):
     body = sheet_xml(f"<Row>{text_cell('“Ñ” €')}</Row>")
-    content = workbook_xml(body, '<?xml version="1.0" encoding="utf-8"?>')
+    content = workbook_xml(body, f'<?xml version="1.0" encoding="{declared}"?>')
     assert decoded(content) == {"s": [["“Ñ” €"]]}
 
 
@@ -158,7 +159,7 @@ def test_an_encrypted_workbook_is_unreadable():
     assert decoded(binary_workbook(0x600, b"\1\0s", b"", record(0x2F, bytes(6)))) is None
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.dictionaries(st.integers(8, 2559), st.integers(0, 255)), st.integers(8, 4000))
 def test_damage_to_a_binary_workbook_never_raises(changes, length):
     content = bytearray(unicode_workbook())

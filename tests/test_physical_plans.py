@@ -59,6 +59,11 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
     assert "skew=true" in physical_plan(result)
 
 
+def test_the_tiles_of_a_market_are_not_merged_back_into_one_task(spark, tiny_tables):
+    plan = physical_plan(analytics.competitor_overlap(spark, tiny_tables))
+    assert re.search(r"tile_a.*tile_b.*REPARTITION_BY_NUM", plan)
+
+
 def test_filters_and_column_lists_reach_the_scan(spark, tiny_tables):
     assert "EqualTo(sheet,9648)" in physical_plan(plans.extract_deposits(spark, tiny_tables))
     runoffs = physical_plan(analytics.deposit_runoff_alerts(spark, tiny_tables))

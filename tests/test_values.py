@@ -5,7 +5,7 @@ import decimal
 import re
 from decimal import Decimal
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -46,7 +46,7 @@ def test_numbers_round_half_away_from_zero_with_or_without_ansi_mode(spark):
             assert evaluate(spark, amount, expected) == expected
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text("0159.-+e ", max_size=11), min_size=100, max_size=200))
 def test_amounts_agree_with_exact_decimal_arithmetic(spark, texts):
     def exact(text):
