@@ -5,58 +5,57 @@ A sequence of tokens is the BPE encoding of its text exactly when every two neig
 "Formalizing BPE Tokenization", 2023). So no merges need to be replayed. The encoder takes the
 longest token that an Aho-Corasick automaton matches, falls back to shorter ones until one is
 compatible with its neighbour, and steps back when none is. A position that led nowhere is never
-entered again, which makes the time linear in the length of the text.
+entered again, which makes the time linear in the length of the text. The table of compatible pairs
+is filled as pairs turn up, since a corpus needs few of its billions of entries.
 """
 
+import hashlib
 import json
-import struct
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from reportlake.llm.arrays import SLICE_BYTES, Ragged, cut_by_size
+from reportlake.llm.arrays import SLICE_BYTES, Ragged, cut_by_size, text_slices
+from reportlake.llm.corpus import doc_id, whole_text
 from reportlake.llm.tokenizing import TextEncoder, Vocabulary
 
 _NEVER = float("inf")
 _TABLED_PAIRS = 400_000
-_CACHED_PIECES = 200_000
 
 
 class BacktrackingEncoder:
     """Gives the ids that the ``tokenizers`` library gives for a byte-level BPE vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
-        spec = json.loads(vocabulary.definition)
-        ids = spec["model"]["vocab"]
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
-        self._rank = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
-        # For each token, the rank of the merge that makes it and the two tokens that it joins.
-        self._made_by = [(-1, None, None)] * len(vocabulary.spellings.lengths)
+        model = json.loads(vocabulary.definition)["model"]
+        parts = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        ids = model["vocab"]
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in parts]
+        self._rank = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self._compatible = lru_cache(_TABLED_PAIRS)(self._stay_apart)
 
+        # For each token, the rank of the merge that makes it and the two tokens that it joins. A
+        # merge whose parts can never stand side by side makes nothing.
+        self._made_by = {ids[byte]: (-1, None, None) for byte in ByteLevel.alphabet()}
+        for rank, (left, right, merged) in enumerate(merges):
+            reachable = left in self._made_by and right in self._made_by
+            if reachable and self._stay_apart(left, right, until=rank):
+                self._made_by[merged] = (rank, left, right)
+
         self._automaton = ahocorasick.Automaton()
-        for letter in ByteLevel.alphabet():
-            self._automaton.add_word(letter, (ids[letter], 1))
-        for rank, (left, right) in enumerate(pairs):
-            # A merge whose parts can never stand side by side never happens.
-            reachable = left in self._automaton and right in self._automaton
-            if reachable and self._stay_apart(ids[left], ids[right], until=rank):
-                self._made_by[ids[left + right]] = (rank, ids[left], ids[right])
-                self._automaton.add_word(left + right, (ids[left + right], len(left + right)))
+        for token, spelling in enumerate(vocabulary.spellings.to_binary().to_pylist()):
+            if token in self._made_by:
+                self._automaton.add_word(spelling.decode("latin-1"), (token, len(spelling)))
         self._automaton.make_automaton()
-
-        self._special = {added["content"]: added["id"] for added in spec["added_tokens"]}
-        self._around_special = regex.compile(r"(\L<names>)", names=list(self._special))
-        self._splitter = ByteLevel(add_prefix_space=False)
-        self._encode_piece = lru_cache(_CACHED_PIECES)(self._backtrack)
+        self._special = {name.encode(): [token] for name, token in vocabulary.special.items()}
 
     def _stay_apart(self, left: int, right: int, until: float = _NEVER) -> bool:
         """Whether no merge ranked before ``until`` joins anything across these tokens' border.
@@ -76,13 +75,13 @@ class BacktrackingEncoder:
                 return True
         return False
 
-    def _backtrack(self, piece: str) -> bytes:
-        """Encode one piece from its end, where the automaton lists matches longest first."""
-        untried = [[] for _ in range(len(piece) + 1)]
-        for last, match in reversed(list(self._automaton.iter(piece))):
+    def _backtrack(self, word: bytes) -> list[int]:
+        """Encode a word from its end; at each byte the automaton lists the longest match first."""
+        untried = [[] for _ in range(len(word) + 1)]
+        for last, match in reversed(list(self._automaton.iter(word.decode("latin-1")))):
             untried[last + 1].append(match)
 
-        tokens, ends, end = [], [], len(piece)
+        tokens, ends, end = [], [], len(word)
         while end:
             if not untried[end]:
                 tokens.pop()
@@ -93,62 +92,77 @@ class BacktrackingEncoder:
                 tokens.append(token)
                 ends.append(end)
                 end -= length
-        return struct.pack(f"<{len(tokens)}i", *reversed(tokens))
-
-    def _encode_word(self, word: str) -> Iterator[bytes]:
-        for part in self._around_special.split(word) if self._special else [word]:
-            if part in self._special:
-                yield struct.pack("<i", self._special[part])
-            else:
-                for piece, _ in self._splitter.pre_tokenize_str(part):
-                    yield self._encode_piece(piece)
+        return tokens[::-1]
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, as little-endian 32-bit integers."""
-        return [b"".join(self._encode_word(word.decode())) for word in words]
+        """The ids of each word, as 32-bit integers."""
+        encoded = (self._special.get(word) or self._backtrack(word) for word in words)
+        return [array("i", tokens).tobytes() for tokens in encoded]
 
 
-def _spell(ids: Ragged, spellings: Ragged) -> pa.Array:
-    """Look the bytes of each id up in the offset table, passing over ids that it lacks."""
-    known = np.flatnonzero((ids.values >= 0) & (ids.values < len(spellings.offsets) - 1))
-    spelled = spellings.take(ids.values[known]).joined(np.searchsorted(known, ids.offsets))
+def spell(ids: Ragged, vocabulary: Vocabulary) -> pa.Array:
+    """The text of each row of ids, copied from the offset table of the tokens' bytes."""
+    table = vocabulary.spellings
+    known = np.flatnonzero((ids.values >= 0) & (ids.values < len(table.offsets) - 1))
+    spelled = table.take(ids.values[known]).joined(np.searchsorted(known, ids.offsets))
     texts = [text.decode(errors="replace") for text in spelled.to_binary().to_pylist()]
     return pa.array(texts, pa.string())
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of a whole text of any length, as ``array<int>``; none if it is null or empty.
+def _map_encoded(
+    docs: DataFrame, vocabulary: Vocabulary, columns: Callable[[Ragged], dict], schema: str
+) -> DataFrame:
+    """``doc_id`` and the ``columns`` made from the ids of each text."""
 
-    The string of a special token becomes that token, and no token is added. As a plain column
-    expression it treats repeated rows alike and touches no other column.
-    """
-
-    @F.arrow_udf("array<int>")
-    def bpe_encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for texts in columns:
-            encoder = encoder or TextEncoder(BacktrackingEncoder(vocabulary))
-            slices = cut_by_size(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-            yield pa.concat_arrays([encoder.encode(texts[rows]).to_lists() for rows in slices])
+        for batch in text_slices(batches):
+            encoder = encoder or TextEncoder(vocabulary, BacktrackingEncoder)
+            ids = encoder.encode(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], **columns(ids)})
 
-    return bpe_encode(F.coalesce(F.make_valid_utf8(text), F.lit("")))
+    return docs.select(doc_id(), whole_text()).mapInArrow(encode, f"doc_id long, {schema}")
 
 
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text that an array of token ids spells, special tokens included; empty for null.
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id`` and the token ``ids`` of the whole ``text`` of every row, however long.
 
-    Null and unknown ids are passed over, and bytes that are not UTF-8 become U+FFFD.
+    A null or empty text has no ids. The string of a special token becomes that token, and none is
+    added. Null ids and repeated rows are encoded like any other, other columns are ignored, and no
+    rows give no rows.
     """
-    spellings = vocabulary.spellings
+    return _map_encoded(docs, vocabulary, lambda ids: {"ids": ids.to_lists()}, "ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id`` and the ``text`` that the ``ids`` of every row spell, special tokens included.
 
-    def spell_all(lists: pa.Array, slices: Iterable[slice]) -> Iterator[pa.Array]:
-        for rows in slices:
-            yield _spell(Ragged.of_lists(lists[rows], missing=-1), spellings)
+    A null array is the empty text. Null and unknown ids are passed over, and bytes that are not
+    UTF-8 become U+FFFD. Rows and other columns are treated as by :func:`encode_documents`.
+    """
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
+            for rows in cut_by_size(lengths, SLICE_BYTES // 4):
+                texts = spell(Ragged.of_lists(batch["ids"][rows], missing=-1), vocabulary)
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "text": texts})
+
+    return encoded.select(doc_id(), "ids").mapInArrow(decode, "doc_id long, text string")
+
+
+def round_trip_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode and decode again, and keep only digests, to compare with another tokenizer's.
+
+    Returns ``doc_id``, ``n_tokens``, the SHA-256 of the ids as little-endian 32-bit integers
+    (``ids_sha256``), and that of the decoded text (``decoded_sha256``).
+    """
 
-    @F.arrow_udf("string")
-    def bpe_decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in columns:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            yield pa.concat_arrays(list(spell_all(lists, cut_by_size(lengths, SLICE_BYTES // 4))))
+    def round_trip(ids: Ragged) -> dict:
+        rows = np.split(ids.values, ids.offsets[1:-1])
+        digests = [hashlib.sha256(row).hexdigest() for row in rows]
+        return {"n_tokens": ids.lengths, "ids_sha256": digests, "text": spell(ids, vocabulary)}
 
-    return bpe_decode(ids)
+    schema = "n_tokens long, ids_sha256 string, text string"
+    decoded = _map_encoded(docs, vocabulary, round_trip, schema)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

@@ -57,7 +57,7 @@ def cut_pieces(
     def tokenize_and_cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or TextEncoder(library_encoder(vocabulary))
+            encoder = encoder or TextEncoder(vocabulary, library_encoder)
             pieces = _cut(batch["doc_id"], encoder.encode(batch["text"]), capacity, end_id)
             yield pieces if with_ids else pieces.drop_columns("ids")
 

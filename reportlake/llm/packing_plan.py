@@ -5,7 +5,9 @@ length. Its size and cost depend on the capacity of a sequence, not on the corpu
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Mapping
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -31,11 +33,16 @@ class ComplementIndex:
         pairs = np.convolve(singles, singles)[: capacity + 1]
         self._ways = {1: singles, 2: pairs, 3: np.convolve(pairs, singles)[: capacity + 1]}
 
-    def take(self, length: int, count: int) -> None:
-        """Use up pieces, and drop the sums that need this length once it has run out."""
-        self.available[length] -= count
-        if self.available[length]:
-            return
+    def take(self, lengths: tuple[int, ...]) -> Pattern:
+        """Use a combination as often as the available pieces allow."""
+        times = int(min(self.available[length] // lengths.count(length) for length in lengths))
+        for length in lengths:
+            self.available[length] -= times
+            if not self.available[length]:
+                self._drop(length)
+        return Pattern(lengths, times)
+
+    def _drop(self, length: int) -> None:
         singles, pairs, triples = self._ways.values()
         singles[length] = 0
         # The ways that use the length once, twice and three times, by the binomial theorem.
@@ -65,21 +72,32 @@ class ComplementIndex:
                     return found
         return None
 
+    def with_closest_fit(self, length: int) -> tuple[int, ...]:
+        """A piece and, if there is one, the longest other piece that fits beside it."""
+        lengths = np.arange(len(self.available) - length)
+        fitting = np.flatnonzero(self.available[lengths] > (lengths == length))
+        return (length, *fitting[-1:].tolist())
+
 
-def exact_patterns(index: ComplementIndex, capacity: int) -> list[Pattern]:
-    """Use up the pieces, longest first, that up to three others complete to a full sequence."""
-    patterns = []
-    for size in range(4):
-        for length in range(capacity, 0, -1):
-            while index.available[length]:
-                lengths = index.complete((length,), capacity - length, size)
-                if not lengths:
-                    break
-                times = int(min(index.available[each] // lengths.count(each) for each in lengths))
-                for each in lengths:
-                    index.take(each, times)
-                patterns.append(Pattern(lengths, times))
-    return patterns
+def exact_patterns(counts: Mapping[int, int], capacity: int) -> tuple[list[Pattern], Counter]:
+    """Complete pieces, longest first, to full sequences with up to three others; and the residue.
+
+    A first sweep takes only single complements, which can never cost a sequence. In the second, a
+    piece without any complement takes its closest fit into the residue with it. Otherwise that one
+    could end in a sequence of short pieces, and the long piece's gap stay empty.
+    """
+    index, patterns, residue = ComplementIndex(counts, capacity), [], Counter()
+    for most, length in product((1, 3), range(capacity, 0, -1)):
+        while index.available[length]:
+            fills = (index.complete((length,), capacity - length, size) for size in range(most + 1))
+            if lengths := next(filter(None, fills), None):
+                patterns.append(index.take(lengths))
+            elif most == 1:
+                break
+            else:
+                lengths, times = index.take(index.with_closest_fit(length))
+                residue.update({each: times * lengths.count(each) for each in lengths})
+    return patterns, residue
 
 
 def best_fit_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -101,7 +119,5 @@ def best_fit_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that hold exactly ``counts[length]`` pieces of each length from 1 to ``capacity``."""
-    index = ComplementIndex(counts, capacity)
-    exact = exact_patterns(index, capacity)
-    residual = {length: int(index.available[length]) for length in counts}
-    return exact + best_fit_patterns(residual, capacity)
+    exact, residue = exact_patterns(counts, capacity)
+    return exact + best_fit_patterns(residue, capacity)

@@ -1,45 +1,57 @@
 """Byte-level BPE vocabularies, and encoding that pays for each distinct word only once.
 
-A byte-level tokenizer never merges across the point where white space follows another character.
-Texts are therefore cut at such points, the distinct words are encoded, and the ids of the texts
-are gathered from those of their words.
+A byte-level tokenizer cuts a text into *words*, such as runs of letters with the space before them,
+and never merges across those. So the distinct words of a batch are encoded, and the ids of its
+texts are gathered from those of their words.
 """
 
 import json
 import os
+import re
+import sys
 from collections.abc import Callable
+from functools import cache
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.normalizers import Replace
+from tokenizers.pre_tokenizers import ByteLevel
 
-from reportlake.llm.arrays import Ragged, offsets_of
+from reportlake.llm.arrays import Ragged, offsets_of, ranges
 
 # Maps words to their ids, each as a string of little-endian 32-bit integers.
 WordEncoder = Callable[[list[bytes]], list[bytes]]
 
 _CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 1_000
+_WORDS_PER_CALL = 256
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
 _BYTE_OF_LETTER = {0x100 + number: byte for number, byte in enumerate(_UNPRINTABLE)}
 
-# The last two bytes of every white-space character beyond ASCII, the last of which is U+3000.
-_WIDE_SPACE_TAILS = [
-    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
-]
+# The kinds of characters that a byte-level tokenizer keeps apart, and the endings that it cuts off
+# after an apostrophe.
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+_KIND_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
 class Vocabulary(NamedTuple):
-    """A byte-level BPE tokenizer: the text of its file, and the bytes of each token by id."""
+    """A byte-level BPE tokenizer.
+
+    ``definition`` is the text of its file, ``spellings`` the offset table of each id's bytes,
+    ``special`` the ids of its added tokens, and ``kinds`` the kind of every code point.
+    """
 
     definition: str
     spellings: Ragged
+    special: dict[str, int]
+    kinds: np.ndarray
 
 
 def tokenizer_file(name: str) -> str:
@@ -50,6 +62,7 @@ def tokenizer_file(name: str) -> str:
 def _is_plain_byte_bpe(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    trimming = ("single_word", "lstrip", "rstrip")
     return (
         model["type"] == "BPE"
         and not any(map(model.get, extras))
@@ -57,14 +70,21 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and all(
-            added["content"].split() == [added["content"]]
-            and not any(map(added.get, ("single_word", "lstrip", "rstrip")))
-            for added in spec["added_tokens"]
-        )
+        and not any(added[option] for added in spec["added_tokens"] for option in trimming)
     )
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """Ask the library's own regex engine, since others go by other versions of Unicode."""
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for kind, pattern in _KIND_PATTERNS.items():
+        members = Replace(Regex(f"[^{pattern}]+"), "").normalize_str(everything)
+        kinds[list(map(ord, members))] = kind
+    return kinds
+
+
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a ``tokenizers`` JSON file. Executors get its content, so they need not see the path.
 
@@ -78,60 +98,83 @@ def load_vocabulary(path: str) -> Vocabulary:
         number: token.translate(_BYTE_OF_LETTER).encode("latin-1", "replace")
         for token, number in spec["model"]["vocab"].items()
     }
-    spelled |= {added["id"]: added["content"].encode() for added in spec["added_tokens"]}
-    tokens = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
-    return Vocabulary(definition, Ragged.of_bytes(pa.array(tokens, pa.binary())))
+    special = {added["content"]: added["id"] for added in spec["added_tokens"]}
+    spelled |= {number: content.encode() for content, number in special.items()}
+    tokens = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.binary())
+    return Vocabulary(definition, Ragged.of_bytes(tokens), special, _character_kinds())
 
 
 def library_encoder(vocabulary: Vocabulary) -> WordEncoder:
-    """Encode words with the ``tokenizers`` library."""
+    """Encode words with the ``tokenizers`` library, on the one core that a task has."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(vocabulary.definition)
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     token_lengths = vocabulary.spellings.lengths
 
     def encode(words: list[bytes]) -> list[bytes]:
         texts = [word.decode() for word in words]
-        encodings = (
-            tokenizer.encode(
-                texts[at : at + _WORDS_PER_CALL], is_pretokenized=True, add_special_tokens=False
-            )
-            for at in range(0, len(texts), _WORDS_PER_CALL)
+        encodings = tokenizer.encode_batch_fast(
+            [texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL)],
+            is_pretokenized=True,
+            add_special_tokens=False,
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<i4")
-        word_offsets = offsets_of(np.fromiter(map(len, words), np.int64))
-        firsts = np.searchsorted(offsets_of(token_lengths[ids]), word_offsets)
+        offsets = offsets_of(np.fromiter(map(len, words), np.int64))
+        firsts = np.searchsorted(offsets_of(token_lengths[ids]), offsets)
         return Ragged(ids.view(np.uint8), firsts * ids.itemsize).to_binary().to_pylist()
 
     return encode
 
 
-def _word_offsets(texts: Ragged) -> np.ndarray:
-    """Where texts start, and where a space or line feed follows something that is not space."""
-    data = texts.values
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
-    wide = np.flatnonzero(is_cut[1:] & (data >= 0x80))
-    tails = data[wide - 1].astype(np.int64) << 8 | data[wide]
-    is_cut[wide[np.isin(tails, _WIDE_SPACE_TAILS)] + 1] = False
-    is_cut[texts.offsets] = True
-    return np.flatnonzero(is_cut)
+def _word_starts(chars: np.ndarray, kinds: np.ndarray, is_border: np.ndarray) -> np.ndarray:
+    """Whether a word starts at each character. No word reaches across a border."""
+    is_space = kinds == _SPACE
+    starts = is_border.copy()
+    # A run of one kind is a word, but a blank belongs to the run after it.
+    starts[1:-1] |= (kinds[1:] != kinds[:-1]) & (chars[:-1] != ord(" "))
+    starts[:-2] |= is_space[:-1] & ~is_space[1:] & ~is_border[1:-1]
+    apostrophes = np.flatnonzero(starts[:-1] & (chars == ord("'")))
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for ahead, letter in enumerate(ending, 1):
+            found = found[~is_border[found + ahead]]
+            found = found[chars[found + ahead] == ord(letter)]
+        starts[found + 1], starts[found + 1 + len(ending)] = False, True
+    return starts
+
+
+def word_offsets(texts: Ragged, vocabulary: Vocabulary) -> np.ndarray:
+    """The bytes at which words start, and the end of the last. A special token is one word."""
+    joined = texts.values.tobytes().decode()
+    chars = np.frombuffer(joined.encode("utf-32-le"), np.int32)
+    char_offsets = np.flatnonzero(np.append(texts.values & 0xC0 != 0x80, True))
+    names = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True)))
+    found = [match.span() for match in re.finditer(names, joined)] if names else []
+    first, after = np.array(found, np.int64).reshape(-1, 2).T
+
+    is_border = np.zeros(len(char_offsets), bool)
+    is_border[np.concatenate([np.searchsorted(char_offsets, texts.offsets), first, after])] = True
+    starts = _word_starts(chars, vocabulary.kinds.take(chars), is_border)
+    starts[ranges(first + 1, after - first - 1)] = False
+    return char_offsets[starts]
 
 
 class TextEncoder:
     """Encodes columns of texts with a word encoder, remembering a bounded number of words."""
 
-    def __init__(self, encode_words: WordEncoder):
-        self._encode_words = encode_words
+    def __init__(self, vocabulary: Vocabulary, word_encoder: Callable[[Vocabulary], WordEncoder]):
+        self._vocabulary, self._encode_words = vocabulary, word_encoder(vocabulary)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Ragged:
         """One row of ids per text. ``texts`` must be valid UTF-8 and hold no null."""
         content = Ragged.of_bytes(texts)
-        word_offsets = _word_offsets(content)
-        words = Ragged(content.values, word_offsets).to_binary().dictionary_encode()
+        offsets = word_offsets(content, self._vocabulary)
+        words = Ragged(content.values, offsets).to_binary().dictionary_encode()
         ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        first_words = np.searchsorted(word_offsets, content.offsets)
+        first_words = np.searchsorted(offsets, content.offsets)
         return ids.take(words.indices.to_numpy()).joined(first_words)
 
     def _ids_of(self, words: list[bytes]) -> Ragged:
