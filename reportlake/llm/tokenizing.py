@@ -11,7 +11,7 @@ import re
 import sys
 from collections.abc import Callable
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -150,12 +150,14 @@ def word_offsets(texts: Ragged, vocabulary: Vocabulary) -> np.ndarray:
     joined = texts.values.tobytes().decode()
     chars = np.frombuffer(joined.encode("utf-32-le"), np.int32)
     char_offsets = np.flatnonzero(np.append(texts.values & 0xC0 != 0x80, True))
-    names = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True)))
-    found = [match.span() for match in re.finditer(names, joined)] if names else []
+    borders = np.searchsorted(char_offsets, texts.offsets)
+    names = sorted(vocabulary.special, key=len, reverse=True)
+    special = re.compile("|".join(map(re.escape, names)) or "(?!)")
+    found = [it.span() for text in pairwise(borders) for it in special.finditer(joined, *text)]
     first, after = np.array(found, np.int64).reshape(-1, 2).T
 
     is_border = np.zeros(len(char_offsets), bool)
-    is_border[np.concatenate([np.searchsorted(char_offsets, texts.offsets), first, after])] = True
+    is_border[np.concatenate([borders, first, after])] = True
     starts = _word_starts(chars, vocabulary.kinds.take(chars), is_border)
     starts[ranges(first + 1, after - first - 1)] = False
     return char_offsets[starts]
