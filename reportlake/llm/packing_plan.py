@@ -53,25 +53,28 @@ class ComplementIndex:
         triples[3 * length : 3 * length + 1] -= 1
 
     def complete(self, chosen: tuple[int, ...], gap: int, size: int) -> tuple[int, ...] | None:
-        """``chosen`` and ``size`` more available pieces that fill ``gap`` exactly, if there are any.
+        """``chosen`` and ``size`` more available pieces that fill ``gap`` exactly, or ``None``.
 
-        Lengths that share the gap evenly come first, which saves short pieces for narrow gaps.
+        The most plentiful lengths come first, which keeps a wide choice for the gaps that follow.
         """
         if size == 0:
             return chosen if gap == 0 else None
         if not self._ways[size][gap]:
             return None
-        if size == 1:
-            shortest = np.array([gap])
-        else:
-            lengths = np.arange(gap // size, 0, -1)
-            shortest = lengths[self._ways[1][lengths] * self._ways[size - 1][gap - lengths] > 0]
-        for length in shortest.tolist():
+        for length in [gap] if size == 1 else self._shortest_members(gap, size):
             if self.available[length] > chosen.count(length):
                 if found := self.complete((*chosen, length), gap - length, size - 1):
                     return found
         return None
 
+    def _shortest_members(self, gap: int, size: int) -> list[int]:
+        lengths = np.arange(gap // size, 0, -1)
+        lengths = lengths[self._ways[1][lengths] * self._ways[size - 1][gap - lengths] > 0]
+        supply = self.available[lengths]
+        if size == 2:
+            supply = np.minimum(supply, self.available[gap - lengths])
+        return lengths[np.argsort(-supply, kind="stable")].tolist()
+
     def with_closest_fit(self, length: int) -> tuple[int, ...]:
         """A piece and, if there is one, the longest other piece that fits beside it."""
         lengths = np.arange(len(self.available) - length)
@@ -79,20 +82,23 @@ class ComplementIndex:
         return (length, *fitting[-1:].tolist())
 
 
-def exact_patterns(counts: Mapping[int, int], capacity: int) -> tuple[list[Pattern], Counter]:
-    """Complete pieces, longest first, to full sequences with up to three others; and the residue.
+def exact_patterns(
+    counts: Mapping[int, int], capacity: int, largest: int = 3
+) -> tuple[list[Pattern], Counter]:
+    """Fill each piece's gap, longest piece first, with up to ``largest`` others; and the residue.
 
     A first sweep takes only single complements, which can never cost a sequence. In the second, a
     piece without any complement takes its closest fit into the residue with it. Otherwise that one
     could end in a sequence of short pieces, and the long piece's gap stay empty.
     """
     index, patterns, residue = ComplementIndex(counts, capacity), [], Counter()
-    for most, length in product((1, 3), range(capacity, 0, -1)):
+    for is_first_sweep, length in product((True, False), range(capacity, 0, -1)):
+        sizes = range(2 if is_first_sweep else largest + 1)
         while index.available[length]:
-            fills = (index.complete((length,), capacity - length, size) for size in range(most + 1))
+            fills = (index.complete((length,), capacity - length, size) for size in sizes)
             if lengths := next(filter(None, fills), None):
                 patterns.append(index.take(lengths))
-            elif most == 1:
+            elif is_first_sweep:
                 break
             else:
                 lengths, times = index.take(index.with_closest_fit(length))
@@ -118,6 +124,11 @@ def best_fit_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold exactly ``counts[length]`` pieces of each length from 1 to ``capacity``."""
-    exact, residue = exact_patterns(counts, capacity)
-    return exact + best_fit_patterns(residue, capacity)
+    """Patterns that hold exactly ``counts[length]`` pieces of each length from 1 to ``capacity``.
+
+    Where short pieces are scarce, spending two or three of them on one gap costs more than it
+    saves. So a plan is made for each largest size of complement, and the shortest one wins.
+    """
+    attempts = (exact_patterns(counts, capacity, largest) for largest in (3, 2, 1))
+    plans = (exact + best_fit_patterns(residue, capacity) for exact, residue in attempts)
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
