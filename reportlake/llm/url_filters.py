@@ -30,7 +30,7 @@ def _parts(text: Column, separator: str) -> Column:
 
 
 def _with_labels_and_segments(rows: DataFrame, url: str) -> DataFrame:
-    """Add the lower-case ``labels`` of the host and ``segments`` of the path; an IP is one label."""
+    """Add the lower-case host ``labels`` and path ``segments``. An IP address is one label."""
     host, path = (F.regexp_extract(F.lower(url), _URL, group) for group in (1, 2))
     labels = F.when(host.rlike(_IP_ADDRESS), F.array(host)).otherwise(_parts(host, r"\."))
     parsed = rows.withColumns({"labels": labels, "segments": _parts(path, "/")})
@@ -59,15 +59,16 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     Returns ``list_name``, the normalised ``entry``, its ``n_labels`` and ``n_segments``, and the
     ``action`` in force from ``valid_from`` up to, but not at, ``valid_to`` (null: still in force).
 
-    An undated change has always been in force. Of changes to one entry at one time, a block beats a
-    removal, which beats an allowance, and repeats count once. A null list has the empty name.
-    Changes without a host or a known action are ignored, and so are other columns.
+    An undated change has always been in force, and its ``valid_from`` is null. Of changes to one
+    entry at one time, a block beats a removal, which beats an allowance, and repeats count once.
+    A null list has the empty name. Changes without a host or a known action are ignored, and so
+    are other columns.
     """
     known = changes.select(
         F.coalesce(F.col("list_name").cast("string"), F.lit("")).alias("list_name"),
         "pattern",
         F.lower("action").alias("action"),
-        F.coalesce(F.col("dated").cast("timestamp"), F.timestamp_seconds(F.lit(0))).alias("valid_from"),
+        F.col("dated").cast("timestamp").alias("valid_from"),
     ).where(F.col("action").isin(BLOCK, ALLOW, REMOVE))
     strictness = F.array_position(F.lit([ALLOW, REMOVE, BLOCK]), F.col("action"))
     events = (
@@ -82,7 +83,8 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         .agg(F.max_by("action", strictness).alias("action"))
     )
     until_next = {"valid_to": F.col("valid_from")}
-    closed = _carry(materialize(events, "list-changes"), ["valid_from"], until_next, descending=True)
+    events = materialize(events, "list-changes")
+    closed = _carry(events, ["valid_from"], until_next, descending=True)
     return closed.where(F.col("action") != REMOVE)
 
 
@@ -112,8 +114,10 @@ def _ruling_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         F.struct("n_labels", "n_segments", "action", "valid_from", "valid_to").alias("interval"),
     )
     timeline = probes.unionByName(starts, allowMissingColumns=True)
-    timeline = materialize(timeline.withColumn("undated", F.isnull("at")), "timeline")
-    as_of = _carry(timeline, ["undated", "at", "probes", "url"], {"latest": F.col("interval")})
+    # An interval without a start sorts first, and a capture without a time last.
+    comes_last = F.col("probes") & F.isnull("at")
+    timeline = materialize(timeline.withColumn("last", comes_last), "timeline")
+    as_of = _carry(timeline, ["last", "at", "probes", "url"], {"latest": F.col("interval")})
 
     valid_to = F.col("latest.valid_to")
     in_force = F.col("latest").isNotNull() & (valid_to.isNull() | (fetched_at < valid_to))
