@@ -53,7 +53,8 @@ class Bm25(NamedTuple):
     def impacts(self, postings: Postings) -> np.ndarray:
         """What each posting adds to a score, before it is weighted by its term's rarity."""
         damping = self.k1 * (1 - self.b + self.b * postings.doc_lengths / self.mean_length)
-        return postings.frequencies * (self.k1 + 1) / (postings.frequencies + damping[postings.docs])
+        frequencies = postings.frequencies
+        return frequencies * (self.k1 + 1) / (frequencies + damping[postings.docs])
 
 
 class TopHits:

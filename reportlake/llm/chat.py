@@ -29,6 +29,7 @@ from reportlake.operators.ordered import BAND, look_back, with_range_bands
 from reportlake.operators.skew import by_group_size
 
 _ROWS_PER_BATCH = 256
+_REWRITTEN = {"loss": False}
 _SEGMENTS = (
     "conv_id long, segment long, text string, rewrites_history boolean, "
     "turns array<struct<turn: long, role: string, loss: boolean, "
@@ -68,7 +69,8 @@ def _segments(turns: DataFrame, segment_turns: int, context_turns: int) -> DataF
         banded = with_range_bands(part, keys, order) if large else part
         return look_back(banded, keys, order, sums={"position": F.lit(1)}).drop(BAND)
 
-    own, next_one = (F.expr(f"(position + {ahead}) DIV {segment_turns}") for ahead in (0, context_turns))
+    own = F.expr(f"position DIV {segment_turns}")
+    next_one = F.expr(f"(position + {context_turns}) DIV {segment_turns}")
     member = F.struct("position", (F.col("segment") == own).alias("own"), "turn", "role", "text")
     return (
         by_group_size(rows, keys, number)
@@ -109,13 +111,15 @@ def format_conversations(
             template, messages[-len(own) :], messages[: -len(own)]
         )
         located = [
-            turn | (span._asdict() if span else {}) | {"loss": bool(span) and turn["role"] in loss_roles}
+            turn | (span._asdict() | {"loss": turn["role"] in loss_roles} if span else _REWRITTEN)
             for turn, span in zip(own, spans)
         ]
         return segment | {"text": text, "rewrites_history": rewrites, "turns": located}
 
-    segments = _segments(turns, segment_turns, context_turns)
-    return segments.mapInArrow(lambda rows: _batches(map(render, _records(rows)), schema), _SEGMENTS)
+    def render_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(map(render, _records(batches)), schema)
+
+    return _segments(turns, segment_turns, context_turns).mapInArrow(render_all, _SEGMENTS)
 
 
 def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:

@@ -115,7 +115,7 @@ def _merge_at_root(pieces: pa.Table) -> pa.Table:
 
 
 def exchange_rounds(n_nodes: int, fan_in: int) -> list[tuple[int, int]]:
-    """For each round, how many nodes exchange runs and how many digest ranges there are after it."""
+    """For each round, how many nodes exchange runs, and the number of digest ranges after it."""
     if fan_in < 2:
         raise ValueError("At least two runs must meet in a merge.")
     rounds, n_ranges = [], 1

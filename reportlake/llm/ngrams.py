@@ -42,14 +42,14 @@ def extend_column(context: str, word: str) -> Column:
 
 
 def bounded_tokens(texts: pa.Array) -> Ragged:
-    """One row per text: :data:`BOUNDARY`, its words with A-Z lower-cased, and the boundary again."""
+    """One row per text: its words, with A-Z lower-cased, between two of :data:`BOUNDARY`."""
     words, offsets = split_words(texts, LOWER_CASE).hashes()
     tokens = np.insert(words, np.repeat(offsets, 2)[1:-1], BOUNDARY)
     return Ragged(tokens, offsets + 2 * np.arange(len(offsets)))
 
 
 def grams_by_order(tokens: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For n = 1, 2, ..., the n-gram that ends at each token, and whether it lies within its text."""
+    """For n = 1, 2, ..., the n-gram that ends at each token, and whether it is within one text."""
     grams, inside = tokens.values, np.ones(len(tokens.values), bool)
     while True:
         yield grams, inside
@@ -97,7 +97,8 @@ def _partial_counts(candidates: pa.Table, n_shards: int) -> pa.RecordBatch:
     The followers of a context lie side by side, where they compress well, but in several shards,
     so that a frequent context does not load one task.
     """
-    counted = candidates.group_by(["context", "word"], use_threads=False).aggregate([([], "count_all")])
+    groups = candidates.group_by(["context", "word"], use_threads=False)
+    counted = groups.aggregate([([], "count_all")])
     context, word, count = (counted[name].to_numpy() for name in ("context", "word", "count_all"))
     shard = ((context >> 32) + word % _SHARDS_PER_CONTEXT) % n_shards
     order = np.argsort(shard << 32 | context & 0xFFFFFFFF)
@@ -113,7 +114,9 @@ def _partial_counts(candidates: pa.Table, n_shards: int) -> pa.RecordBatch:
     )
 
 
-def count_grams(texts: DataFrame, order: int, shorter: Broadcast | None, min_count: int) -> DataFrame:
+def count_grams(
+    texts: DataFrame, order: int, shorter: Broadcast | None, min_count: int
+) -> DataFrame:
     """The ``gram``, ``context``, ``word`` and ``count`` of all n-grams seen ``min_count`` times.
 
     From order 2 on, ``shorter`` holds the :func:`gram_filter` of the frequent n-grams one shorter.
@@ -123,7 +126,8 @@ def count_grams(texts: DataFrame, order: int, shorter: Broadcast | None, min_cou
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 * SLICE_BYTES):
             tokens = bounded_tokens(batch["text"])
-            yield _partial_counts(_candidates(tokens, order, shorter and shorter.value), n_partitions)
+            candidates = _candidates(tokens, order, shorter and shorter.value)
+            yield _partial_counts(candidates, n_partitions)
 
     return (
         texts.mapInArrow(count, _PARTIAL_COUNTS)

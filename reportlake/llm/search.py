@@ -188,7 +188,7 @@ def search(
     weighted = materialize(_weighted_queries(index, queries), "weighted-queries")
     sizes = {"before": F.array_size("terms").cast("long")}
     numbered = look_back(with_number_bands(weighted, "query_row"), [], ["query_row"], sums=sizes)
-    blocks = numbered.select(*weighted.columns, F.floor(F.col("before") / block_terms).alias("block"))
+    blocks = numbered.withColumn("block", F.floor(F.col("before") / block_terms))
     blocks = materialize(blocks, "query-blocks")
     n_blocks = 1 + (blocks.agg(F.max("block")).first()[0] or 0)
     model = Bm25(k1, b, index.mean_length)

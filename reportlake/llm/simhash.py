@@ -71,7 +71,7 @@ def find_near_copies(
     rows = materialize(fingerprint_documents(docs, shingle_words), "fingerprints")
     points = materialize(rows.select("fingerprint").distinct(), "distinct-fingerprints")
     components = connected_components(link_fingerprints(points, max_distance, shard_size))
-    linked = attach(rows, components.withColumnRenamed("node", "fingerprint"), points.columns, "left")
+    linked = attach(rows, components.toDF("fingerprint", "component"), ["fingerprint"], "left")
     grouped = linked.withColumn("component", F.coalesce("component", "fingerprint"))
 
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), *DOCUMENT_KEY)

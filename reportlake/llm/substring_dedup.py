@@ -96,7 +96,8 @@ def repeated_chunks(docs: DataFrame, max_chunk_words: int) -> DataFrame:
     # However frequent a chunk is, only its first occurrence in each batch competes for being the
     # first of all. The others are known to be repeats, and spread out by their document.
     contest = F.coalesce("digest", F.xxhash64(*DOCUMENT_KEY))
-    in_corpus = Window.partitionBy("contest").orderBy(F.asc_nulls_last("doc_id"), "text_key", "start")
+    earliest_first = F.asc_nulls_last("doc_id"), "text_key", "start"
+    in_corpus = Window.partitionBy("contest").orderBy(*earliest_first)
     return (
         chunks.withColumns({"contest": contest, "known": F.isnull("digest")})
         .withColumn("repeats", F.col("known") | (F.rank().over(in_corpus) > 1))
@@ -106,7 +107,7 @@ def repeated_chunks(docs: DataFrame, max_chunk_words: int) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, min_words: int, max_chunk_words: int) -> DataFrame:
-    """For each document that has any, its ``passages``: runs of repeated chunks, counted in words."""
+    """For each document that has any, its ``passages``: runs of repeated chunks, in words."""
     chunks = repeated_chunks(docs, max_chunk_words).repartition(*DOCUMENT_KEY).distinct()
     so_far = F.sum("words").over(Window.partitionBy(*DOCUMENT_KEY).orderBy("start"))
     return (

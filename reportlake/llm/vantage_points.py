@@ -150,7 +150,7 @@ def _plant(points: DataFrame, radius: int, shard_size: int) -> DataFrame:
 
     Random fingerprints are nearly equidistant, so visitors multiply by about 1.7 per level. Where
     that would make more than ``radius + 1`` copies, the bits are cut into that many blocks instead.
-    Near fingerprints agree on a whole block, so they meet in the tree that this block's value picks.
+    Near fingerprints agree on a whole block, so they meet in the tree that its value picks.
     """
     n_shards = -(-points.count() // shard_size)
     trees = [F.lit(0).cast("long")]
