@@ -20,10 +20,20 @@ def by_arrival_year(landed: DataFrame) -> dict[int, DataFrame]:
     return {year: batch(year) for year in years}
 
 
+def _by_ranges(landed: DataFrame, name: str, count: int) -> list[DataFrame]:
+    column, column_type = F.col(name), landed.schema[name].dataType
+    quantiles = F.percentile_approx(column, [at / count for at in range(1, count + 1)])
+    # The cuts travel as text, so that no time zone can shift one.
+    cuts = (landed.agg(quantiles.cast("array<string>")).first()[0] or [])[:-1]
+    reached = [F.lit(False), *(column <= F.lit(cut).cast(column_type) for cut in cuts), F.lit(True)]
+    return [landed.where(upper & ~lower) for lower, upper in pairwise(reached)]
+
+
+def by_arrival(landed: DataFrame, count: int) -> list[DataFrame]:
+    """``count`` batches of about equal size, in order of arrival, so each touches few months."""
+    return _by_ranges(landed, "received_at", count)
+
+
 def by_report(landed: DataFrame, count: int) -> list[DataFrame]:
     """``count`` batches of whole reports and of about equal size, as ranges of ``report_id``."""
-    report = F.col("report_id")
-    quantiles = F.percentile_approx(report, [at / count for at in range(1, count + 1)])
-    cuts = (landed.agg(quantiles).first()[0] or [])[:-1]
-    reached = [F.lit(False), *(report <= cut for cut in cuts), F.lit(True)]
-    return [landed.where(upper & ~lower) for lower, upper in pairwise(reached)]
+    return _by_ranges(landed, "report_id", count)

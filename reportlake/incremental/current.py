@@ -1,7 +1,7 @@
 """Stored tables of what is reported now, into which corrections and late reports are merged.
 
-Both are partitioned by month, and a merge rewrites only the months in its batch. Recency is decided
-by the rows themselves, so batches may come in any order and more than once.
+A merge writes only the rows of its batch; which rows count is settled on reading and compacting.
+Recency is decided by the rows themselves, so batches may come in any order and more than once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from reportlake.operators.figures import MARKET_MONTH, dated_rows, figure_versions, latest_versions
 from reportlake.operators.grouping import with_group_values
 from reportlake.operators.skew import by_group_size
-from reportlake.storage.batch_tables import MergeTable, Partitions
+from reportlake.storage.batch_tables import BATCH, MergeTable
 
 _RANKINGS = (
     "tipoproducto string, market_id bigint, banco string, period_month date, monto decimal(10,2), "
@@ -20,14 +20,14 @@ _RANKINGS = (
 )
 
 
-def rankings_table(spark: SparkSession, path: str) -> MergeTable:
-    """A table of typed, dated rows for :func:`upsert_figures` or :func:`replace_slices`."""
-    return MergeTable(spark, path, StructType.fromDDL(_RANKINGS), "period_month")
+def figures_table(spark: SparkSession, path: str, partition_by: str | None = None) -> MergeTable:
+    """A table of the latest version of each figure, for :func:`upsert_figures`."""
+    return MergeTable(spark, path, StructType.fromDDL(_RANKINGS), latest_versions, partition_by)
 
 
-def upsert_figures(table: MergeTable, landed: DataFrame) -> Partitions:
-    """Insert new figures and update superseded ones; return the months concerned."""
-    return table.merge(figure_versions(landed), latest_versions)
+def upsert_figures(table: MergeTable, landed: DataFrame) -> None:
+    """Insert new figures and update superseded ones."""
+    table.merge(figure_versions(landed))
 
 
 def _of_newest_report(rows: DataFrame, large: bool) -> DataFrame:
@@ -37,13 +37,18 @@ def _of_newest_report(rows: DataFrame, large: bool) -> DataFrame:
 
 
 def _ruling_reports(rows: DataFrame) -> DataFrame:
-    return by_group_size(rows, MARKET_MONTH, _of_newest_report)
+    return by_group_size(rows.drop(BATCH), MARKET_MONTH, _of_newest_report)
 
 
-def replace_slices(table: MergeTable, reports: DataFrame) -> Partitions:
+def slices_table(spark: SparkSession, path: str) -> MergeTable:
+    """A table of the newest report per product, market and month, for :func:`replace_slices`."""
+    return MergeTable(spark, path, StructType.fromDDL(_RANKINGS), _ruling_reports)
+
+
+def replace_slices(table: MergeTable, reports: DataFrame) -> None:
     """Let the newest report on a product, market and month replace all rows stored for them.
 
     Unlike an upsert, this removes an institution that a correction no longer lists. The batch must
-    hold whole reports. Returns the months concerned.
+    hold whole reports.
     """
-    return table.merge(dated_rows(reports), _ruling_reports)
+    table.merge(dated_rows(reports))

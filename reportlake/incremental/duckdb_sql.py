@@ -17,6 +17,14 @@ FROM dated
 QUALIFY report_id = first(report_id) OVER (PARTITION BY tipoproducto, market_id, period_month
                                            ORDER BY received_at DESC, report_id DESC)"""
 
+RETAINED_HISTORY = f"""{WITH_LANDED}, retired AS (
+    SELECT tipoproducto, own.report_id, own.row_no FROM dated own JOIN dated later USING ({_FIGURE})
+    WHERE later.received_at < TIMESTAMP '2024-01-01'
+      AND (later.received_at, later.report_id, later.row_no)
+          > (own.received_at, own.report_id, own.row_no)
+)
+SELECT DISTINCT * FROM landed ANTI JOIN retired USING (tipoproducto, report_id, row_no)"""
+
 _IN_TIME = f"WINDOW in_time AS (PARTITION BY {_FIGURE} ORDER BY received_at, report_id, row_no)"
 
 BALANCE_VERSIONS = f"""{WITH_LANDED}, starts AS (

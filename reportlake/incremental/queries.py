@@ -8,7 +8,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportlake.incremental import batches, current, history
+from reportlake.incremental import archive, batches, current, history
 from reportlake.incremental.star import GrowingStar
 from reportlake.schemas import FACT, FACT_COLUMNS
 from reportlake.sources.tables import read_landed
@@ -28,21 +28,35 @@ def incremental_star_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def upsert_current_rankings(spark: SparkSession, tables: str, n_batches: int = 3) -> DataFrame:
     """The latest row for every figure, after merging the reports in batch by batch."""
-    table = current.rankings_table(spark, scratch_folder(spark, "rankings"))
-    for batch in batches.by_report(read_landed(spark, tables), n_batches):
+    table = current.figures_table(spark, scratch_folder(spark, "rankings"))
+    for batch in batches.by_arrival(read_landed(spark, tables), n_batches):
         current.upsert_figures(table, batch)
     return table.read().drop("row_no")
 
 
 def replace_restated_periods(spark: SparkSession, tables: str, n_batches: int = 3) -> DataFrame:
     """The rows of the newest report on each product, market and month, loaded batch by batch."""
-    table = current.rankings_table(spark, scratch_folder(spark, "rankings"))
+    table = current.slices_table(spark, scratch_folder(spark, "rankings"))
     for batch in batches.by_report(read_landed(spark, tables), n_batches):
         current.replace_slices(table, batch)
     origin = ["tipoproducto", "report_id", "row_no", "market_id", "period_month", "banco"]
     return table.read().select(*origin, "monto", "participacion", "ranking", "tipo_entidad")
 
 
+def compact_report_history(
+    spark: SparkSession,
+    tables: str,
+    horizon: datetime.datetime = LAST_PUBLICATION,
+    n_batches: int = 3,
+) -> DataFrame:
+    """The archive of landed rows, without the versions that were superseded before ``horizon``."""
+    table = archive.archive_table(spark, scratch_folder(spark, "archive"))
+    for number, batch in enumerate(batches.by_arrival(read_landed(spark, tables), n_batches)):
+        table.append(number, batch)
+    archive.compact_archive(table, horizon)
+    return table.read()
+
+
 def restatement_history(spark: SparkSession, tables: str) -> DataFrame:
     """Store and return every version of every balance."""
     versions = history.balance_versions(read_landed(spark, tables))

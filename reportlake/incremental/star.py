@@ -55,10 +55,7 @@ class GrowingStar:
             table, rows = self._tables[name], typed.select(*STAR_SCHEMAS[name].names)
             if admit:
                 rows = admit(rows)
-            if name == FACT:
-                table.append_new(batch, _with_month(rows), table.partitions_of(_with_month(typed)))
-            else:
-                table.append_new(batch, rows)
+            table.append_new(batch, _with_month(rows) if name == FACT else rows)
 
         side_by_side(self._spark, add_to, self._tables)
 

@@ -1,119 +1,172 @@
 """Parquet tables that change batch by batch and stay readable when a batch fails.
 
-Overwriting Parquet in place loses data if the job stops halfway. Here a batch writes a folder of
-its own, ``batch=<n>``, and counts only once a marker file is in it. A table takes one writer at a
-time. Its partition column must have few values, such as calendar months.
+Nothing is overwritten. A batch writes what it holds into a folder of its own, a *piece*, which
+counts only once a marker file is in it. Whenever eight pieces of one generation have gathered,
+they are merged into one of the next. So the number of pieces, and the number of times that a row
+is written, grow with the logarithm of the number of batches.
+
+A table takes one writer at a time, and batch numbers must ascend. Its partition column, if it has
+one, must have few values, such as calendar months.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from reportlake.execution import persisted
+from reportlake.operators.grouping import attach, first_per_group
 from reportlake.storage import files
 
-Partitions = Sequence[str | None]
+Rule = Callable[[DataFrame], DataFrame]
 
 BATCH = "batch"
-_COMMITTED = "_COMMITTED"
 
+_PIECE = "piece"
+_PIECES_PER_MERGE = 8
+_MAX_FILE_ROWS = 5_000_000
 
-@dataclass(frozen=True)
-class _BatchTable:
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition_by: str | None = None
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches that were written completely, in ascending order."""
-        markers = files.glob(self.spark, f"{self.path}/{BATCH}=*/{_COMMITTED}")
-        return sorted(_batch_of(marker) for marker in markers)
+class _Piece(NamedTuple):
+    first: int
+    last: int
+    generation: int
+    folder: str
 
-    def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The values of the partition column that occur in ``rows``, as text."""
-        values = rows.select(self.partition_by).distinct()
-        return [row[0] for row in values.select(F.col(self.partition_by).cast("string")).collect()]
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{BATCH}={batch}"
+def newest_batch(keys: Sequence[str]) -> Rule:
+    """The rule that a key's row is the one from the latest batch."""
+    return lambda rows: first_per_group(rows, keys, [F.desc(BATCH)])
 
-    def _commit(self, batch: int, rows: DataFrame) -> None:
-        partitioning = [self.partition_by] if self.partition_by else []
-        # Rebalancing gathers each partition into few files, yet splits one that is large.
-        balanced = rows.select(*self.schema.names).hint("rebalance", *partitioning)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partitioning).parquet(self._folder(batch))
-        files.touch(self.spark, f"{self._folder(batch)}/{_COMMITTED}")
 
-    def _scan(self, folders: Sequence[str], partitions: Partitions | None) -> DataFrame:
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        if not folders:
-            return self.spark.createDataFrame([], schema).where(F.lit(False))
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if partitions is not None:
-            column = F.col(self.partition_by).cast("string")
-            wanted = column.isin([value for value in partitions if value is not None])
-            rows = rows.where(wanted | column.isNull() if None in partitions else wanted)
-        return rows.select(*schema.names)
+class AppendTable:
+    """A table to which each numbered batch adds rows exactly once."""
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._partitioning = [partition_by] if partition_by else []
+        self._folders = files.CommittedFolders(spark, path, f"{_PIECE}=*")
 
-def _batch_of(path_in_batch: str) -> int:
-    return int(path_in_batch.split("/")[-2].removeprefix(f"{BATCH}="))
+    def batches(self) -> list[int]:
+        """The numbers of the batches that are in the table, in ascending order."""
+        return [batch for it in self._pieces() for batch in range(it.first, it.last + 1)]
 
+    def read(self) -> DataFrame:
+        """All rows, each with the ``batch`` that added it."""
+        return self._current(self._scan(self._pieces()))
 
-class AppendTable(_BatchTable):
-    """A table to which each numbered batch adds rows exactly once."""
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in all its columns.
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """All rows, or those of some partitions, each with the ``batch`` that added it."""
-        return self._scan([self._folder(batch) for batch in self.batches()], partitions)
+        ``wanted`` must hold the partition column, and should be persisted: it is computed here, so
+        Spark knows its size and, if it is small, filters the stored rows without a shuffle.
+        """
+        stored = self._scan(self._pieces())
+        for name in self._partitioning:
+            column = F.col(name).cast("string")
+            values = [row[0] for row in wanted.select(name).distinct().select(column).collect()]
+            listed = column.isin([value for value in values if value is not None])
+            stored = stored.where(listed | column.isNull() if None in values else listed)
+        if not self._partitioning:
+            wanted.count()
+        return self._current(attach(stored, wanted, wanted.columns, "left_semi"))
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add a batch's rows, unless that batch is in the table already."""
-        if batch not in self.batches():
-            self._commit(batch, rows)
+        if not any(piece.first <= batch <= piece.last for piece in self._pieces()):
+            self._write(batch, batch, 0, rows.withColumn(BATCH, F.lit(batch)))
+        while len(newest := self._pieces()[-_PIECES_PER_MERGE:]) == _PIECES_PER_MERGE:
+            if newest[0].generation > newest[-1].generation:
+                break
+            self._merge(newest, self._current)
+
+    def append_new(self, batch: int, rows: DataFrame) -> None:
+        """Add, once each, the rows that the table lacks."""
+        offered = rows.select(*self.schema.names).distinct()
+        if not self._pieces():
+            return self.append(batch, offered)
+        with persisted(offered):
+            known = self.read_matching(offered)
+            return self.append(batch, attach(offered, known, offered.columns, "left_anti"))
+
+    def compact(self, keep: Rule = lambda rows: rows) -> None:
+        """Merge all pieces into one, which holds what ``keep`` leaves of the table's rows."""
+        if pieces := self._pieces():
+            self._merge(pieces, lambda stored: keep(self._current(stored)))
 
-    def append_new(self, batch: int, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Add, once each, the rows that the table lacks, looking for them in ``partitions`` only.
+    def superseded_folders(self) -> list[str]:
+        """Folders that no new reader needs, for a retention job to remove.
 
-        One aggregation both removes repeats and finds the rows that are stored already.
+        A table object removes the pieces that it replaces only if it wrote them itself.
         """
-        columns = self.schema.names
-        both = rows.select(*columns).unionByName(self.read(partitions), allowMissingColumns=True)
-        seen = both.groupBy(*columns).agg(F.max(BATCH).alias(BATCH))
-        self.append(batch, seen.where(F.col(BATCH).isNull()))
-
-
-class MergeTable(_BatchTable):
-    """A table in which each batch replaces whole partitions and leaves the others alone."""
-
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The current rows of all partitions, or of some."""
-        current = [versions[-1] for versions in self._versions()]
-        return self._scan(current, partitions).drop(BATCH)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of every partition in which they fall."""
-        self._commit(max(self.batches(), default=-1) + 1, rows)
-
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> Partitions:
-        """Store what ``resolve`` keeps of the old and new rows; return the partitions changed."""
-        touched = self.partitions_of(rows)
-        self.replace(resolve(self.read(touched).unionByName(rows.select(*self.schema.names))))
-        return touched
+        return sorted(set(self._folders.all()) - {piece.folder for piece in self._pieces()})
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def _pieces(self) -> list[_Piece]:
+        """The complete pieces that no later one replaces, oldest first."""
+        complete = [
+            _Piece(*map(int, folder.rsplit("=", 1)[1].split("_")[:3]), folder)
+            for folder in self._folders.committed()
+        ]
+        live: list[_Piece] = []
+        for piece in sorted(complete, key=lambda piece: (piece.first, -piece.generation)):
+            if not live or piece.first > live[-1].last:
+                live.append(piece)
+        return live
+
+    def _scan(self, pieces: Sequence[_Piece]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(BATCH, LongType())])
+        if not pieces:
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(piece.folder for piece in pieces)).select(*schema.names)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new reader needs, for a retention job to remove."""
-        return [folder for versions in self._versions() for folder in versions[:-1]]
-
-    def _versions(self) -> list[list[str]]:
-        committed = set(self.batches())
-        folders = files.glob(self.spark, f"{self.path}/{BATCH}=*/{self.partition_by}=*")
-        versions: dict[str, list[str]] = {}
-        for folder in sorted(folders, key=_batch_of):
-            if _batch_of(folder) in committed:
-                versions.setdefault(folder.rsplit("/", 1)[1], []).append(folder)
-        return list(versions.values())
+    def _write(self, first: int, last: int, generation: int, rows: DataFrame) -> None:
+        batch = F.col(BATCH) if BATCH in rows.columns else F.lit(last)
+        stored = rows.select(*self.schema.names, batch.cast("long").alias(BATCH))
+        # Rebalancing gathers each partition into few files, yet splits one that is large.
+        writer = stored.hint("rebalance", *self._partitioning).write
+        writer = writer.partitionBy(*self._partitioning).option("maxRecordsPerFile", _MAX_FILE_ROWS)
+        name = f"{_PIECE}={first}_{last}_{generation}_{uuid.uuid4().hex}"
+        self._folders.write(name, writer.parquet)
+
+    def _merge(self, pieces: Sequence[_Piece], rule: Rule) -> None:
+        generation = 1 + max(piece.generation for piece in pieces)
+        self._write(pieces[0].first, pieces[-1].last, generation, rule(self._scan(pieces)))
+        for piece in pieces:
+            self._folders.retire(piece.folder)
+
+
+class MergeTable(AppendTable):
+    """A table whose batches hold only changes, which ``resolve`` combines when they are read.
+
+    ``resolve`` gets stored rows with their ``batch``, and returns the rows that count. It must give
+    the same for its own result, since merged pieces keep only that.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        resolve: Rule,
+        partition_by: str | None = None,
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self._resolve = resolve
+
+    def merge(self, rows: DataFrame) -> None:
+        """Store, as the next batch, those of ``rows`` that count among themselves."""
+        batch = max((piece.last for piece in self._pieces()), default=-1) + 1
+        offered = rows.select(*self.schema.names, F.lit(batch).alias(BATCH))
+        self.append(batch, self._current(offered))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return self._resolve(stored).select(*self.schema.names)

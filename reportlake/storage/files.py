@@ -1,7 +1,12 @@
 """Marker files and listings, on whichever file system the session can reach."""
 
+from collections.abc import Callable
+from posixpath import basename, dirname
+
 from pyspark.sql import SparkSession
 
+_COMMITTED = "_COMMITTED"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,3 +35,43 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a wildcard pattern."""
     file_system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+class CommittedFolders:
+    """The folders in ``parent`` that match ``pattern``, each complete once it holds a marker.
+
+    Only folders that this very object has made are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, pattern: str):
+        self.parent = parent
+        self._spark, self._pattern = spark, f"{parent}/{pattern}"
+        self._made: dict[str, str] = {}
+
+    def all(self) -> list[str]:
+        """All folders, complete or not, by name."""
+        return sorted(glob(self._spark, self._pattern))
+
+    def committed(self) -> list[str]:
+        """The complete folders, by name."""
+        return sorted(map(dirname, glob(self._spark, f"{self._pattern}/{_COMMITTED}")))
+
+    def write(self, name: str, fill: Callable[[str], None]) -> str:
+        """Have ``fill`` write a new folder, mark it and return it. If that fails, nothing stays."""
+        folder = f"{self.parent}/{name}"
+        if exists(self._spark, folder):
+            raise FileExistsError(folder)
+        self._made[name] = folder
+        try:
+            fill(folder)
+            touch(self._spark, f"{folder}/{_COMMITTED}")
+        except Exception:
+            self.retire(folder)
+            raise
+        return folder
+
+    def retire(self, folder: str) -> None:
+        """Remove a folder if this object made it, and leave it alone otherwise."""
+        if own := self._made.pop(basename(folder), None):
+            file_system, location = _locate(self._spark, own)
+            file_system.delete(location, True)

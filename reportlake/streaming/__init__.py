@@ -2,6 +2,7 @@
 
 Reports come up to a year late and none may be dropped, so no watermark could ever expire state.
 These jobs therefore keep none in Spark's state store: what they know is in their Parquet tables,
-of which a micro-batch reads only the partitions it touches. Every write can be repeated without
-harm, so a job that is stopped and started again neither loses nor doubles input.
+of which a micro-batch reads only the partitions it touches, and to which it adds only what it
+changes. Every write can be repeated without harm, so a job that is stopped and started again
+neither loses nor doubles input.
 """

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from reportlake.functions.measures import MARKER
 from reportlake.operators.required import any_null
 from reportlake.schemas import DEPOSITS, LOANS, MEASURES, REPORT_COLUMNS
-from reportlake.storage.batch_tables import AppendTable, MergeTable
+from reportlake.storage.batch_tables import AppendTable, MergeTable, newest_batch
 from reportlake.streaming.base import StreamJob
 
 _DAY = ("received_month", "tipoproducto", "received_on")
@@ -19,7 +19,7 @@ _FAULT_TYPES = "n_marker_rows bigint, n_incomplete_rows bigint"
 _RECEIPTS = f"{_DAY_TYPES}, report_id bigint, n_rows bigint, {_FAULT_TYPES}"
 _DAYS = f"{_DAY_TYPES}, n_rows bigint, n_reports bigint, {_FAULT_TYPES}"
 _PAIRS = (
-    "bucket int, report_id bigint, loans_at timestamp_ntz, deposits_at timestamp_ntz, "
+    "report_id bigint, loans_at timestamp_ntz, deposits_at timestamp_ntz, "
     "status string, completed_at timestamp_ntz"
 )
 
@@ -35,7 +35,7 @@ class DailyIntake(StreamJob):
         super().__init__(spark, path)
         receipts, days = StructType.fromDDL(_RECEIPTS), StructType.fromDDL(_DAYS)
         self._receipts = AppendTable(spark, f"{path}/receipts", receipts, "received_month")
-        self._days = MergeTable(spark, f"{path}/days", days, "received_month")
+        self._days = MergeTable(spark, f"{path}/days", days, newest_batch(_DAY))
 
     def prepare(self, arrived: DataFrame) -> DataFrame:
         day = F.col("received_at").cast("date")
@@ -52,10 +52,10 @@ class DailyIntake(StreamJob):
 
     def store(self, prepared: DataFrame, batch: int) -> None:
         self._receipts.append(batch, prepared)
-        logged = self._receipts.read(self._receipts.partitions_of(prepared))
+        logged = self._receipts.read_matching(prepared.select(*_DAY))
         sums = [F.sum(it).alias(it) for it in ("n_rows", "n_marker_rows", "n_incomplete_rows")]
         n_reports = F.count_distinct("report_id").alias("n_reports")
-        self._days.replace(logged.groupBy(*_DAY).agg(n_reports, *sums))
+        self._days.append(batch, logged.groupBy(*_DAY).agg(n_reports, *sums))
 
     def read(self) -> DataFrame:
         return self._days.read().drop("received_month")
@@ -65,7 +65,7 @@ def _with_status(arrivals: DataFrame) -> DataFrame:
     loans, deposits = F.min("loans_at"), F.min("deposits_at")
     complete = loans.isNotNull() & deposits.isNotNull()
     waiting = F.when(loans.isNull(), "awaiting_loans").otherwise("awaiting_deposits")
-    return arrivals.groupBy("bucket", "report_id").agg(
+    return arrivals.groupBy("report_id").agg(
         loans.alias("loans_at"),
         deposits.alias("deposits_at"),
         F.when(complete, "complete").otherwise(waiting).alias("status"),
@@ -74,21 +74,17 @@ def _with_status(arrivals: DataFrame) -> DataFrame:
 
 
 class ReportPairing(StreamJob):
-    """When each report's two files first arrived, and whether it is complete or still waits.
+    """When each report's two files first arrived, and whether it is complete or still waits."""
 
-    Reports are spread over ``buckets`` partitions, a number that must stay the same for a path.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._buckets = buckets
-        self._reports = MergeTable(spark, f"{path}/reports", StructType.fromDDL(_PAIRS), "bucket")
+        schema = StructType.fromDDL(_PAIRS)
+        self._reports = MergeTable(spark, f"{path}/reports", schema, _with_status)
 
     def prepare(self, arrived: DataFrame) -> DataFrame:
         product, received_at = F.col("tipoproducto"), F.col("received_at")
         return _with_status(
             arrived.select(
-                F.pmod(F.hash("report_id"), F.lit(self._buckets)).alias("bucket"),
                 "report_id",
                 F.when(product == LOANS, received_at).alias("loans_at"),
                 F.when(product == DEPOSITS, received_at).alias("deposits_at"),
@@ -96,7 +92,7 @@ class ReportPairing(StreamJob):
         )
 
     def store(self, prepared: DataFrame, batch: int) -> None:
-        self._reports.merge(prepared, _with_status)
+        self._reports.append(batch, prepared)
 
     def read(self) -> DataFrame:
-        return self._reports.read().drop("bucket")
+        return self._reports.read()

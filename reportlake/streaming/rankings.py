@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reportlake.execution import side_by_side
+from reportlake.execution import persisted, side_by_side
 from reportlake.functions.measures import total
-from reportlake.incremental.current import rankings_table
+from reportlake.incremental.current import figures_table
 from reportlake.incremental.star import GrowingStar
 from reportlake.operators.figures import MARKET_MONTH, figure_versions, latest_versions
 from reportlake.operators.required import complete_rows, incomplete_rows
 from reportlake.operators.star import typed_rows
 from reportlake.schemas import FACT, REPORT_COLUMNS
-from reportlake.storage.batch_tables import BATCH, MergeTable
+from reportlake.storage.batch_tables import BATCH, MergeTable, newest_batch
 from reportlake.streaming.base import StreamJob
 
 _TOTALS = (
@@ -45,20 +45,20 @@ class MarketTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._figures = rankings_table(spark, f"{path}/figures")
+        self._figures = figures_table(spark, f"{path}/figures", "period_month")
         schema = StructType.fromDDL(_TOTALS)
-        self._totals = MergeTable(spark, f"{path}/totals", schema, "period_month")
+        self._totals = MergeTable(spark, f"{path}/totals", schema, newest_batch(MARKET_MONTH))
 
     def prepare(self, arrived: DataFrame) -> DataFrame:
-        return figure_versions(arrived)
+        return latest_versions(figure_versions(arrived))
 
     def store(self, prepared: DataFrame, batch: int) -> None:
-        months = self._figures.merge(prepared, latest_versions)
-        markets = self._figures.read(months).groupBy(*MARKET_MONTH)
-        # A market whose figures are all withdrawn is stored with a count of 0, so that the month is
-        # still written and its earlier total goes.
-        count = F.count("monto").alias("n_institutions")
-        self._totals.replace(markets.agg(count, total("monto").alias("total_monto")))
+        self._figures.append(batch, prepared)
+        # A market whose figures are all withdrawn gets a count of 0, so its earlier total goes.
+        sums = F.count("monto").alias("n_institutions"), total("monto").alias("total_monto")
+        with persisted(prepared.select(*MARKET_MONTH).distinct()) as touched:
+            markets = self._figures.read_matching(touched).groupBy(*MARKET_MONTH)
+            self._totals.append(batch, markets.agg(*sums))
 
     def read(self) -> DataFrame:
         return self._totals.read().where(F.col("n_institutions") > 0)

@@ -164,5 +164,10 @@ def failing_once(touch, where: str):
     return touch_or_fail
 
 
+def stored_rows(folder: Path) -> Counter:
+    """The number of rows in each Parquet file below a folder."""
+    return Counter({part: pq.read_metadata(part).num_rows for part in folder.rglob("part-*")})
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,19 +1,29 @@
 """Stored tables under batches that come out of order, come twice, or fail."""
 
 import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reportlake.incremental import batches, current, duckdb_sql
+from reportlake.execution import persisted
+from reportlake.incremental import archive, batches, current, duckdb_sql
 from reportlake.incremental.star import GrowingStar
 from reportlake.operators.star import build_star, replace_markers
 from reportlake.schemas import FACT
-from reportlake.sources.tables import read_landed
+from reportlake.sources.tables import literal_table, read_landed
 from reportlake.storage import files
-from reportlake.storage.batch_tables import BATCH
-from tests.support import assert_matches_sql, bag, failing_once, landed_frame, landed_row
+from reportlake.storage.batch_tables import BATCH, AppendTable, MergeTable, newest_batch
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    failing_once,
+    landed_frame,
+    landed_row,
+    physical_plan,
+    session_settings,
+    stored_rows,
+)
 
 LATER = datetime.datetime(2024, 5, 1)
 
@@ -22,7 +32,8 @@ def test_batches_hold_every_row_once(spark, awkward_tables):
     landed = read_landed(spark, awkward_tables)
     by_report = batches.by_report(landed, 3)
     assert len(by_report) == 3
-    for parts in (by_report, batches.by_arrival_year(landed).values()):
+    by_year = batches.by_arrival_year(landed).values()
+    for parts in (by_report, batches.by_arrival(landed, 3), by_year):
         rows = [bag(part) for part in parts]
         assert all(rows)
         assert sum(rows[1:], rows[0]) == bag(landed)
@@ -30,14 +41,14 @@ def test_batches_hold_every_row_once(spark, awkward_tables):
 
 def test_upserts_in_any_order_and_repeated(spark, awkward_tables, tmp_path):
     landed = read_landed(spark, awkward_tables)
-    table = current.rankings_table(spark, str(tmp_path))
+    table = current.figures_table(spark, str(tmp_path))
     for remainder in (2, 0, 1, 2):
         current.upsert_figures(table, landed.where(F.col("row_no") % 3 == remainder))
     assert_matches_sql(table.read().drop("row_no"), duckdb_sql.LATEST_FIGURES, awkward_tables)
 
 
-def test_a_correction_replaces_its_slice_and_rewrites_no_other_month(spark, tmp_path):
-    table = current.rankings_table(spark, str(tmp_path))
+def test_a_correction_replaces_its_slice_and_leaves_the_others(spark, tmp_path):
+    table = current.slices_table(spark, str(tmp_path))
     original = [
         landed_row(1, 0, banco="Alfa"),
         landed_row(1, 1, banco="Beta"),
@@ -47,9 +58,7 @@ def test_a_correction_replaces_its_slice_and_rewrites_no_other_month(spark, tmp_
     correction = [landed_row(0, 0, received_at=LATER, banco="Alfa")]
     for rows in (original, correction):
         current.replace_slices(table, landed_frame(spark, rows))
-    assert [Path(folder).parts[-2:] for folder in table.superseded_folders()] == [
-        ("batch=0", "period_month=2021-12-01")
-    ]
+    assert stored_rows(tmp_path).total() == len(original) + len(correction)
     expected = {(0, "Alfa"): 1, (1, "Beta"): 1, (2, "Gamma"): 1}
     assert bag(table.read().select("report_id", "banco")) == expected
 
@@ -58,17 +67,18 @@ def test_a_correction_replaces_its_slice_and_rewrites_no_other_month(spark, tmp_
 
 
 def test_a_mistyped_year_is_a_month_like_any_other(spark, tmp_path):
-    table = current.rankings_table(spark, str(tmp_path))
+    table = current.figures_table(spark, str(tmp_path), "period_month")
     for report_id in (2, 1):
         rows = landed_frame(spark, [landed_row(report_id, periodo="31/12/0202")])
-        assert current.upsert_figures(table, rows) == ["0202-12-01"]
-    assert [row.report_id for row in table.read().collect()] == [2]
+        current.upsert_figures(table, rows)
+    month = spark.sql("SELECT DATE '0202-12-01' AS period_month")
+    assert [row.report_id for row in table.read_matching(month).collect()] == [2]
 
 
 def test_a_merge_that_stops_before_its_marker_changes_nothing(spark, tmp_path, monkeypatch):
-    table = current.rankings_table(spark, str(tmp_path))
+    table = current.figures_table(spark, str(tmp_path))
     current.upsert_figures(table, landed_frame(spark, [landed_row(cartera="1")]))
-    monkeypatch.setattr(files, "touch", failing_once(files.touch, "batch=1"))
+    monkeypatch.setattr(files, "touch", failing_once(files.touch, "piece=1_"))
     lost = [landed_row(2, cartera="2"), landed_row(2, 1, periodo="31/01/2022")]
     with pytest.raises(OSError):
         current.upsert_figures(table, landed_frame(spark, lost))
@@ -81,15 +91,89 @@ def test_a_merge_that_stops_before_its_marker_changes_nothing(spark, tmp_path, m
 def test_a_star_load_goes_on_at_the_unfinished_batch(spark, awkward_tables, tmp_path, monkeypatch):
     landed = read_landed(spark, awkward_tables)
     years = batches.by_arrival_year(landed)
-    monkeypatch.setattr(files, "touch", failing_once(files.touch, f"{FACT}/batch=2024"))
+    monkeypatch.setattr(files, "touch", failing_once(files.touch, f"{FACT}/piece=2024_"))
     with pytest.raises(OSError):
         GrowingStar(spark, str(tmp_path)).load(years)
 
     star = GrowingStar(spark, str(tmp_path))
     assert star.loaded_batches() == {2022, 2023}
-    finished = set(tmp_path.glob("*/batch=202[23]/**/part-*"))
+    finished = set(tmp_path.glob("*/piece=202[23]_*/**/part-*"))
+    assert finished
     star.load(years)
     star.load({2030: years[2023]})
-    assert set(tmp_path.glob("*/batch=202[23]/**/part-*")) == finished
+    assert set(tmp_path.glob("*/piece=202[23]_*/**/part-*")) == finished
     for name, rebuilt in build_star(replace_markers(landed)).items():
         assert bag(star.read(name).drop(BATCH)) == bag(rebuilt)
+
+
+@pytest.mark.parametrize(
+    ("make_table", "load"),
+    [
+        (current.figures_table, current.upsert_figures),
+        (current.slices_table, current.replace_slices),
+    ],
+)
+def test_one_more_report_writes_no_more_rows_than_it_has(
+    spark, small_tables, tmp_path, make_table, load
+):
+    landed, table = read_landed(spark, small_tables), make_table(spark, str(tmp_path))
+    load(table, landed)
+    before = stored_rows(tmp_path)
+    report = landed.where(F.col("report_id") == landed.first().report_id)
+    load(table, report.withColumn("report_id", F.lit(10**12)))
+    assert 0 < (stored_rows(tmp_path) - before).total() <= report.count() < before.total() / 20
+
+
+def test_pieces_stay_few_over_many_batches(spark, tmp_path):
+    schema = "key int, value int"
+    table = MergeTable(spark, str(tmp_path), StructType.fromDDL(schema), newest_batch(["key"]))
+    for batch in range(26):
+        table.append(batch, literal_table(spark, [(batch % 3, batch)], schema))
+        assert len(list(tmp_path.iterdir())) == sum(divmod(batch + 1, 8))
+    table.append(3, literal_table(spark, [(9, 9)], schema))
+    assert table.batches() == list(range(26))
+    assert dict(table.read().collect()) == {0: 24, 1: 25, 2: 23}
+
+
+def test_pieces_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path):
+    rows = spark.range(3)
+    AppendTable(spark, str(tmp_path), rows.schema).append(0, rows)
+    (earlier,) = tmp_path.iterdir()
+    table = AppendTable(spark, str(tmp_path), rows.schema)
+    table.append(1, rows)
+    table.compact()
+    assert table.superseded_folders() == [f"file:{earlier}"]
+    assert bag(table.read()) == {(value, batch): 1 for value in range(3) for batch in (0, 1)}
+
+
+def test_a_small_batch_finds_its_stored_rows_without_shuffling_them(spark, tmp_path):
+    stored = spark.range(50_000)
+    table = AppendTable(spark, str(tmp_path), stored.schema)
+    table.append(0, stored)
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}),
+        persisted(stored.where(F.col("id") < 5)) as wanted,
+    ):
+        found = table.read_matching(wanted)
+        assert "Exchange hashpartitioning" not in physical_plan(found) and found.count() == 5
+
+
+def test_an_archive_survives_a_failed_compaction_and_goes_on_after_one(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
+    horizon, table = datetime.datetime(2024, 1, 1), archive.archive_table(spark, str(tmp_path))
+    first, second, third = batches.by_report(read_landed(spark, awkward_tables), 3)
+    for number, batch in enumerate([third, first, third]):
+        table.append(number, batch)
+    before = stored_rows(tmp_path), bag(table.read())
+    monkeypatch.setattr(files, "touch", failing_once(files.touch, "piece=0_2_"))
+    with pytest.raises(OSError):
+        archive.compact_archive(table, horizon)
+    assert (stored_rows(tmp_path), bag(table.read())) == before
+
+    archive.compact_archive(table, horizon)
+    table.append(3, second.unionByName(first))
+    for _ in range(2):
+        archive.compact_archive(table, horizon)
+        n_rows = assert_matches_sql(table.read(), duckdb_sql.RETAINED_HISTORY, awkward_tables)
+        assert list(stored_rows(tmp_path).values()) == [n_rows]
