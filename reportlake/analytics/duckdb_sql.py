@@ -130,6 +130,19 @@ SELECT {_SERIES}, period_month, tipo_entidad, monto, count(*) OVER peers AS n_pe
 FROM active WHERE tipo_entidad IS NOT NULL
 WINDOW peers AS (PARTITION BY tipoproducto, period_month, tipo_entidad)"""
 
+LEADING_RIVALS = f"""{WITH_LANDED}, compared AS (
+    SELECT f.tipoproducto, f.market_id, f.banco, f.period_month, f.monto,
+           count(r.banco) AS n_rivals,
+           first(r.banco ORDER BY r.monto DESC, r.banco) AS leading_rival,
+           f.monto::DOUBLE / max(r.monto)::DOUBLE AS relative_share
+    FROM active f LEFT JOIN active r
+         ON r.tipoproducto = f.tipoproducto AND r.market_id = f.market_id
+        AND r.period_month = f.period_month AND r.banco <> f.banco
+    GROUP BY 1, 2, 3, 4, 5
+)
+SELECT *, count(*) OVER own AS n_markets, (sum(n_rivals) OVER own)::BIGINT AS rival_encounters
+FROM compared WINDOW own AS (PARTITION BY tipoproducto, banco, period_month)"""
+
 RIVALRIES = f"""{WITH_LANDED}, footprints AS (
     SELECT *, count(*) OVER (PARTITION BY tipoproducto, period_year, banco) AS size
     FROM (SELECT DISTINCT {_SERIES}, year(period_month)::INT AS period_year FROM active)

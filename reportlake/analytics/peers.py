@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportlake.functions.measures import percent, ratio
-from reportlake.operators.figures import active
-from reportlake.operators.grouping import attach
+from reportlake.operators.figures import MARKET_MONTH, active
+from reportlake.operators.grouping import attach, top_per_group, with_group_values
 from reportlake.operators.ordered import with_rank
 from reportlake.operators.skew import shuffle_partitions
 from reportlake.storage.scratch import materialize
@@ -24,7 +24,7 @@ def benchmarks(figures: DataFrame) -> DataFrame:
     typed = active(figures).where(F.col("tipo_entidad").isNotNull()).select(*columns)
     peers = materialize(typed, "peers")
     sizes = materialize(peers.groupBy(*_PEERS).agg(F.count("*").alias("n_peers")), "peers")
-    ranked = attach(with_rank(peers, _PEERS, "monto", "rank"), sizes, _PEERS)
+    ranked = materialize(attach(with_rank(peers, _PEERS, "monto", "rank"), sizes, _PEERS), "ranks")
 
     monto, n_peers, n_above = F.col("monto"), F.col("n_peers"), F.col("rank") - 1
     upper_middle = F.min(F.when(2 * n_above < n_peers, monto))
@@ -35,12 +35,38 @@ def benchmarks(figures: DataFrame) -> DataFrame:
     return attach(ranked, medians, _PEERS).select(*columns, "n_peers", "peer_median", percentile)
 
 
+def leading_rivals(figures: DataFrame) -> DataFrame:
+    """Each positive balance against the largest other one in its market, and its holder's reach.
+
+    The leading rival is the market's leader, or for the leader itself the runner-up, and rivals are
+    counted rather than paired. So the work is linear, however crowded a market is.
+    """
+    columns = ["tipoproducto", "market_id", "banco", "period_month", "monto"]
+    balances = materialize(active(figures).select(*columns), "balances")
+    leaders = top_per_group(balances, MARKET_MONTH, [F.desc("monto"), "banco"], 2)
+    podiums = leaders.groupBy(*MARKET_MONTH).agg(
+        F.sort_array(F.collect_list(F.struct("place", "banco", "monto"))).alias("podium")
+    )
+    sizes = balances.groupBy(*MARKET_MONTH).agg((F.count("*") - 1).alias("n_rivals"))
+    rival = F.get("podium", (F.col("banco") == F.col("podium")[0].banco).cast("int"))
+    compared = attach(balances, podiums.join(sizes, list(MARKET_MONTH)), MARKET_MONTH).select(
+        *columns,
+        "n_rivals",
+        rival.banco.alias("leading_rival"),
+        ratio(F.col("monto"), rival.monto).alias("relative_share"),
+    )
+    reach = {"n_markets": F.count("*"), "rival_encounters": F.sum("n_rivals")}
+    institution = ["banco", "period_month", "tipoproducto"]
+    return with_group_values(materialize(compared, "rivals"), institution, reach)
+
+
 def rivalries(figures: DataFrame, tile_size: int = 128) -> DataFrame:
     """Per product and year, the institutions that meet in a market, and in how many they do.
 
     The meetings are the result, so a crowded market has many. Its institutions are dealt into tiles
     of about ``tile_size``, and each two tiles meet under a join key of their own, which spreads
-    that market over the cluster. An ordinary market is one tile and is not replicated.
+    that market over the cluster. An ordinary market is one tile and is not replicated. The result
+    still grows with the square of a market; :func:`leading_rivals` is the linear alternative.
     """
     market = ["market_id", *_FIELD]
     yearly = active(figures).withColumn("period_year", F.year("period_month"))

@@ -84,6 +84,11 @@ def peer_benchmarks(spark: SparkSession, tables: str) -> DataFrame:
     return peers.benchmarks(_figures(spark, tables))
 
 
+def leading_rivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Each institution's largest rival in every market, and how many rivals it meets in all."""
+    return peers.leading_rivals(_figures(spark, tables))
+
+
 def competitor_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Which institutions work in the same markets, and how closely their markets coincide."""
     return peers.rivalries(_figures(spark, tables))

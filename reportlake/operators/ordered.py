@@ -96,8 +96,9 @@ def with_rank(
 
     Groups are cut into bands about 3% wide, which suits amounts that spread over orders of
     magnitude. A row's rank is its rank in its band plus the number of rows in higher bands. A band
-    that is still too large, because many rows tie, is ranked by its distinct amounts. ``rows`` are
-    read several times, so they should be stored rather than costly to compute.
+    that is still too large, because many rows tie or lie close, is ranked by its distinct amounts,
+    which are cut up again by their number. ``rows`` are read several times, so they should be
+    stored rather than costly to compute.
 
     Pass ``large_groups=False`` when every group is known to be small: one window is then cheaper.
     """
@@ -105,16 +106,20 @@ def with_rank(
         window = Window.partitionBy(*keys).orderBy(F.desc(amount))
         return rows.withColumn(name, F.rank().over(window).cast("long"))
 
-    value, band = F.col(amount).cast("double"), [BAND, *keys]
+    value, band = F.col(amount).cast("double"), ["_magnitude", *keys]
     log_scale = F.signum(value) * F.log1p(F.abs(value))
-    banded = rows.withColumn(BAND, F.floor(log_scale * _AMOUNT_BANDS_PER_LOG_UNIT))
+    banded = rows.withColumn("_magnitude", F.floor(log_scale * _AMOUNT_BANDS_PER_LOG_UNIT))
 
     def rank_in_band(part: DataFrame, crowded: bool) -> DataFrame:
         if not crowded:
             return with_rank(part, band, amount, name, large_groups=False)
-        above = _with_count_above(part.groupBy(*band, amount).count(), band, amount, name)
-        return attach(part, above.withColumn(name, F.col(name) + 1), [*band, amount])
-
-    higher = _with_count_above(banded.groupBy(*band).count(), keys, BAND, "_higher")
+        # As a struct, a key that holds a null is still equal to itself.
+        counts = part.groupBy(F.struct(*band).alias("_key"), amount).count()
+        even = with_range_bands(counts, ["_key"], [amount])
+        above = look_back(even, ["_key"], [amount], sums={name: F.col("count")}, descending=True)
+        ranks = above.select("_key.*", amount, (F.col(name) + 1).alias(name))
+        return attach(part, ranks, [*band, amount])
+
+    higher = _with_count_above(banded.groupBy(*band).count(), keys, "_magnitude", "_higher")
     ranked = attach(by_group_size(banded, band, rank_in_band), materialize(higher, "bands"), band)
-    return ranked.withColumn(name, F.col(name) + F.col("_higher")).drop(BAND, "_higher")
+    return ranked.withColumn(name, F.col(name) + F.col("_higher")).drop("_magnitude", "_higher")

@@ -60,6 +60,21 @@ def test_ranks_when_a_third_of_the_rows_tie(spark):
     assert bag(ranked.select(F.col("rank") == expected)) == {(True,): 60_000}
 
 
+def test_distinct_amounts_that_lie_close_are_ranked_in_small_windows(spark, monkeypatch):
+    band_sizes = []
+
+    def measuring(rows, *arguments, **options):
+        band_sizes.extend(row["count"] for row in rows.groupBy(BAND).count().collect())
+        return look_back(rows, *arguments, **options)
+
+    monkeypatch.setattr("reportlake.operators.ordered.look_back", measuring)
+    amount = (1_000_000 + F.col("id") / 100).cast("decimal(10,2)")
+    rows = spark.range(200_000).withColumns({"amount": amount, "key": F.lit(None).cast("string")})
+    ranked = with_rank(rows, ["key"], "amount", "rank")
+    assert ranked.where(F.col("rank") == 200_000 - F.col("id")).count() == 200_000
+    assert sum(band_sizes) == 200_000 and max(band_sizes) <= 5_000
+
+
 def test_a_group_is_large_when_it_would_dominate_its_partition(spark):
     ids = spark.range(300_000)
     even = ids.select((F.col("id") % 100).alias("key"))
