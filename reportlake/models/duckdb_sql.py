@@ -33,3 +33,11 @@ SELECT banco, ln(1 + coalesce(avg(monto) FILTER (tipoproducto = 'colocaciones'),
        ln(1 + coalesce(avg(monto) FILTER (tipoproducto = 'depositos'), 0)) AS log_deposits,
        ln(count(DISTINCT market_id)) AS log_markets
 FROM active GROUP BY banco"""
+
+VANISHED_NAMES = f"""{WITH_LANDED}, notices AS (
+    SELECT banco, kind AS notice_kind, sucesor AS notice_name
+    FROM institution_changes WHERE effective_on >= DATE '2024-01-01'
+    QUALIFY row_number() OVER (PARTITION BY banco ORDER BY effective_on DESC, change_id DESC) = 1
+)
+FROM (SELECT banco, max(period_month) AS last_month FROM active GROUP BY banco)
+LEFT JOIN notices USING (banco) WHERE last_month < (SELECT max(period_month) FROM active)"""

@@ -5,7 +5,7 @@ import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,17 @@ from reportlake.execution import side_by_side
 from reportlake.functions.names import name_words, type_key
 from reportlake.functions.periods import local_time
 from reportlake.operators.figures import active
-from reportlake.operators.grouping import commonest
+from reportlake.operators.grouping import attach, commonest
 from reportlake.operators.star import typed_rows
 from reportlake.schemas import DEPOSITS, LOANS
+from reportlake.sources.tables import literal_table
 from reportlake.storage.scratch import materialize
 
 _SIZE_FEATURES = ["log_loans", "log_deposits", "log_markets"]
 
+# Words are hashed to weights, so every word counts; past the most slots, more of them share one.
+_SLOTS_PER_WORD, _FEWEST_SLOTS, _MOST_SLOTS = 4, 2**12, 2**20
+
 
 def _size_and_reach() -> list[Column]:
     """Aggregates over a name's rows: the logarithms of its mean balances and number of markets."""
@@ -63,9 +67,11 @@ def type_newcomers(landed: DataFrame, since: datetime.datetime) -> DataFrame:
         certainty = F.lit(float(first is not None)).alias("confidence")
         return newcomers.select("banco", "actual_type", only_type, certainty)
 
+    n_words = known.select(F.explode("words")).distinct().count()
+    n_slots = min(_MOST_SLOTS, max(_FEWEST_SLOTS, _SLOTS_PER_WORD * n_words))
     stages = [
         StringIndexer(inputCol="actual_type", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="terms", minDF=2, vocabSize=4096, binary=True),
+        HashingTF(inputCol="words", outputCol="terms", numFeatures=n_slots, binary=True),
         VectorAssembler(inputCols=["terms", *_SIZE_FEATURES], outputCol="features"),
         LogisticRegression(regParam=0.001, standardization=False, maxIter=40, tol=1e-4),
     ]
@@ -81,11 +87,15 @@ def type_newcomers(landed: DataFrame, since: datetime.datetime) -> DataFrame:
 def peer_groups(figures: DataFrame, n_groups: int = 6, n_starts: int = 4) -> DataFrame:
     """Cluster institutions on size of loans, size of deposits and reach, by k-means.
 
-    One start can end in a poor local optimum, so the tightest of ``n_starts`` is kept.
+    One start can end in a poor local optimum, so the tightest of ``n_starts`` is kept. With no more
+    distinct points than groups, each point is a group of its own.
     """
     points = materialize(active(figures).groupBy("banco").agg(*_size_and_reach()), "points")
-    if points.isEmpty():
-        return points.withColumn("peer_group", F.lit(0))
+    distinct = points.select(*_SIZE_FEATURES).distinct().take(n_groups + 1)
+    if len(distinct) <= n_groups:
+        groups = [(*point, number) for number, point in enumerate(sorted(distinct))]
+        schema = ", ".join([*(f"{name} double" for name in _SIZE_FEATURES), "peer_group int"])
+        return attach(points, literal_table(figures.sparkSession, groups, schema), _SIZE_FEATURES)
     vectors = VectorAssembler(inputCols=_SIZE_FEATURES, outputCol="features").transform(points)
     fits = side_by_side(
         figures.sparkSession,

@@ -4,12 +4,13 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportlake.models import exits, forecast, institutions, layouts
+from reportlake.models import exits, forecast, institutions, layouts, renames
 from reportlake.operators.figures import current_figures
 from reportlake.schemas import LOANS
 from reportlake.sources.tables import read_landed, read_table
 
 NEWCOMERS_SINCE = datetime.datetime(2024, 1, 1)
+NOTICES_SINCE = datetime.date(2024, 1, 1)
 
 
 def forecast_balances(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,6 +36,14 @@ def cluster_peer_groups(spark: SparkSession, tables: str) -> DataFrame:
     return institutions.peer_groups(current_figures(read_landed(spark, tables)))
 
 
+def detect_renames(
+    spark: SparkSession, tables: str, since: datetime.date = NOTICES_SINCE
+) -> DataFrame:
+    """The likely new name of each vanished one, next to what a notice from ``since`` on says."""
+    notices = read_table(spark, tables, "institution_changes")
+    return renames.propose_renames(current_figures(read_landed(spark, tables)), notices, since)
+
+
 def learn_sheet_layouts(spark: SparkSession, tables: str) -> DataFrame:
     """A proposed layout for every report sheet that the layouts table doesn't describe."""
     rows = read_table(spark, tables, "sheet_rows")

@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from reportlake.models import duckdb_sql, exits, forecast, institutions, layouts, queries
+from reportlake.models import duckdb_sql, exits, forecast, institutions, layouts, queries, renames
 from reportlake.operators.figures import FIGURE, current_figures
 from reportlake.sources.tables import TABLE_SCHEMAS, literal_table, read_landed, read_table
 from tests.support import as_sheet_rows, assert_matches_sql, bag, landed_frame, landed_row
@@ -120,6 +120,21 @@ def test_a_newcomers_own_title_plays_no_part(spark):
     }
 
 
+def test_a_rare_word_counts_however_many_commoner_ones_there_are(spark):
+    common = [" ".join(f"w{10 * at + word}" for word in range(10)) for at in range(500)]
+    rows = [
+        landed_row(banco=f"{name} {'.' * copy}", tipo_entidad=["BANCOS", "CAJAS"][copy % 2])
+        for name in common
+        for copy in range(4)
+    ]
+    for word, title in {"zarzal": "CAJAS", "yunque": "BANCOS"}.items():
+        rows += [landed_row(banco=f"w0 {word}{'.' * copy}", tipo_entidad=title) for copy in (1, 2)]
+        rows.append(landed_row(banco=f"w0 {word}", tipo_entidad=title, received_at=NEW))
+    landed = landed_frame(spark, rows)
+    typed = institutions.type_newcomers(landed, queries.NEWCOMERS_SINCE).collect()
+    assert [row.predicted_type == row.actual_type for row in typed] == [True, True]
+
+
 @pytest.mark.parametrize("known_type", ["BANCOS", None])
 def test_typing_with_one_known_type_or_none(spark, known_type):
     rows = [landed_row(tipo_entidad=known_type), landed_row(banco="Nueva", received_at=NEW)]
@@ -148,6 +163,37 @@ def test_planted_peer_groups_are_found(spark):
     assert len({(row.banco[0], row.peer_group) for row in grouped}) == 6
 
 
+@pytest.mark.parametrize(
+    ("balances", "groups"), [("1", [0]), ("15", [0, 1]), ("5115", [1, 0, 0, 1])]
+)
+def test_a_few_institutions_each_get_a_group(spark, balances, groups):
+    rows = [landed_row(banco=str(at), cartera=balance) for at, balance in enumerate(balances)]
+    grouped = institutions.peer_groups(current_figures(landed_frame(spark, rows)))
+    assert [row.peer_group for row in sorted(grouped.collect())] == groups
+
+
+def test_renames_are_found_before_their_notices(spark, full_tables):
+    rows = queries.detect_renames(spark, full_tables).dropna(subset="notice_kind").collect()
+    targets = [row for row in rows if row.notice_kind == "rename" and row.notice_name]
+    hits = sum(row.proposed_name == row.notice_name for row in targets)
+    assert hits >= 0.8 * len(targets) >= 40
+    assert hits >= 0.85 * sum(row.proposed_name is not None for row in rows)
+
+
+def test_proposals_depend_neither_on_later_notices_nor_on_the_plan(spark, small_tables, request):
+    figures = current_figures(read_landed(spark, small_tables))
+    notices = read_table(spark, small_tables, "institution_changes")
+
+    def proposals(known) -> dict:
+        proposed = renames.propose_renames(figures, known, queries.NOTICES_SINCE)
+        return dict(proposed.select("banco", "proposed_name").collect())
+
+    expected = proposals(notices)
+    request.getfixturevalue("every_group_large")
+    assert any(expected.values())
+    assert proposals(notices.where(F.col("effective_on") < queries.NOTICES_SINCE)) == expected
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "full_tables"])
 def test_layouts_of_held_out_forms_are_recovered(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -180,7 +226,10 @@ def form(name: str, skip_rows: int, label_cols: list[int], sizes: list[int]):
     return as_sheet_rows("workbook", name, grid), bands
 
 
-def test_a_form_with_other_positions_is_recovered_and_notes_are_not_a_form(spark):
+@pytest.mark.parametrize("long_sheets", [False, True])
+def test_a_form_with_other_positions_is_recovered_and_notes_are_none(spark, request, long_sheets):
+    if long_sheets:
+        request.getfixturevalue("every_group_large")
     known, known_bands = form("known", 4, [2, 5, 8], [6, 1, 3])
     new, new_bands = form("new", 1, [3, 7], [2, 9])
     notes = as_sheet_rows("workbook", "notes", [["1.0", "A note"], [], ["2.0", "Another"]])
@@ -199,6 +248,7 @@ SCORED = {
     queries.predict_market_exit: (duckdb_sql.EXIT_CASES, {"risk": (0, 1)}),
     queries.classify_institution_type: (duckdb_sql.NEWCOMERS, {"confidence": (0, 1)}),
     queries.cluster_peer_groups: (duckdb_sql.SIZE_AND_REACH, {"peer_group": (0, 5)}),
+    queries.detect_renames: (duckdb_sql.VANISHED_NAMES, {}),
 }
 
 
@@ -207,6 +257,6 @@ SCORED = {
 def test_exactly_the_right_rows_are_scored(spark, request, tables, query):
     folder, (sql, ranges) = request.getfixturevalue(tables), SCORED[query]
     scored = query(spark, folder)
-    assert_matches_sql(scored.drop("predicted_type", *ranges), sql, folder)
+    assert_matches_sql(scored.drop("predicted_type", "proposed_name", *ranges), sql, folder)
     for name, (low, high) in ranges.items():
         assert all(low <= row[name] <= high for row in scored.collect())
