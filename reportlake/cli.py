@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from reportlake.analytics import queries as analytics
@@ -17,10 +19,10 @@ from reportlake.plans.inspection import query_reports
 from reportlake.quality import queries as quality
 from reportlake.schemas import PRODUCTS, REPORT_SCHEMA
 from reportlake.sources.delimited import read_lines
-from reportlake.sources.workbooks import read_workbook_folder, stream_workbook_folder
+from reportlake.sources.workbooks import read_workbook_folder
 from reportlake.storage.lake import CURATED, Lake
 from reportlake.streaming import queries as streaming
-from reportlake.streaming.ingest import WorkbookExtraction
+from reportlake.streaming.ingest import FolderWatch
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -34,11 +36,17 @@ _FOLDER_READERS = {"workbook_files": read_workbook_folder, "workload_lines": rea
 
 
 def _load_options(args: argparse.Namespace) -> dict:
-    return {"warehouse_location": args.location, "run_id": args.run_id, "strict": args.strict}
+    return {
+        "warehouse_location": args.location,
+        "run_id": args.run_id,
+        "strict": args.strict,
+        "allow_missing": args.allow_missing,
+    }
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return runs.run_extraction(spark, args.workbooks, args.lake, args.source)
+    places = (args.workbooks, args.lake, args.source)
+    return runs.run_extraction(spark, *places, allow_missing=args.allow_missing)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -57,8 +65,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = WorkbookExtraction(spark, args.into)
-    job.start(stream_workbook_folder(spark, args.workbooks), args.every).awaitTermination()
+    job = FolderWatch(spark, args.into, args.workbooks)
+    job.poll()
+    while args.every:
+        time.sleep(args.every.total_seconds())
+        job.poll()
     return job.refused.read()
 
 
@@ -92,6 +103,11 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="root of the lake, as a path or URI")
     lake.add_argument("--source", required=True, help="name of the source inside each zone")
 
+    replacing = argparse.ArgumentParser(add_help=False, parents=[lake])
+    replacing.add_argument(
+        "--allow-missing", action="store_true", help="go on although a product has no file"
+    )
+
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--schema", required=True, help="catalog schema of the three tables")
     warehouse.add_argument("--location", help="where the schema's files go if it is new")
@@ -107,14 +123,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command("extract", _extract, "extract workbooks into the WORKLOAD zone", workbooks, lake)
-    command("load", _load, "take WORKLOAD text through to the warehouse", lake, warehouse)
-    command("run", _run, "extract, then load", workbooks, lake, warehouse)
+    command("extract", _extract, "extract workbooks into the WORKLOAD zone", workbooks, replacing)
+    command("load", _load, "take WORKLOAD text through to the warehouse", replacing, warehouse)
+    command("run", _run, "extract, then load", workbooks, replacing, warehouse)
     sql = command("sql", _sql, "run SQL over tb_colocaciones and tb_depositos", lake)
     sql.add_argument("statement")
     watch = command("watch", _watch, "extract workbooks as they arrive", workbooks)
     watch.add_argument("--into", required=True, help="folder for the rows and the checkpoint")
-    watch.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
+    watch.add_argument(
+        "--every", type=pd.Timedelta, help="such as '5 minutes'; without it, stop once caught up"
+    )
     pack = command("pack", _pack, "turn a folder of delivered files into an input table")
     pack.add_argument("table", choices=_FOLDER_READERS)
     pack.add_argument("folder")

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from reportlake.functions.cells import cell
 from reportlake.layouts import NAME_COL
-from reportlake.schemas import MEASURES
+from reportlake.schemas import MEASURES, REPORT_COLUMNS
 
 SHEET = ["workbook", "sheet"]
 PICKED = [f"picked_{at}" for at in range(1 + len(MEASURES))]
 
+_REPORT_ORDER = ("band_id", "label_col", "row_idx")
+
 
 def refused_sheets(rows: DataFrame, bands: DataFrame) -> DataFrame:
     """The sheets that cannot hold their layout, with the ``reason``.
@@ -107,5 +109,14 @@ def reshape(rows: DataFrame, bands: DataFrame, refused: DataFrame | None = None)
 
 def with_report_order(long: DataFrame) -> DataFrame:
     """Number each sheet's long rows from 0, as ``row_no``: by section, then period, then row."""
-    order = Window.partitionBy(*SHEET).orderBy("band_id", "label_col", "row_idx")
+    order = Window.partitionBy(*SHEET).orderBy(*_REPORT_ORDER)
     return long.withColumn("row_no", F.row_number().over(order) - 1)
+
+
+def gather_reports(long: DataFrame) -> DataFrame:
+    """One row per sheet with its long ``lines``, as many as its layout has, in report order.
+
+    Stored like this, a report keeps its order however it is read back.
+    """
+    line = F.struct(*_REPORT_ORDER, *REPORT_COLUMNS)
+    return long.groupBy(*SHEET).agg(F.sort_array(F.collect_list(line)).alias("lines"))

@@ -66,11 +66,13 @@ SELECT {_ROW}, label_col, banco AS picked_0, cartera AS picked_1, participacion
 FROM long"""
 NAMED_CELLS = f"""{_WITH_LONG}
 SELECT {_ROW}, label_col, banco, cartera, participacion, ranking FROM long"""
-STACKED_SECTIONS = f"{_WITH_LONG} SELECT tipoproducto, {REPORT} FROM long"
-REPORT_LINE_NUMBERS = f"{_WITH_LONG} SELECT {_ROW}, label_col, row_no FROM long"
+STACKED_SECTIONS = f"{_WITH_LONG} SELECT tipoproducto, {REPORT} FROM accepted"
+REPORT_LINE_NUMBERS = f"{_WITH_LONG} SELECT {_ROW}, label_col, row_no FROM accepted"
 
 LONG_DEPOSITS = f"{_WITH_LONG} SELECT workbook, row_no, {REPORT} FROM accepted WHERE sheet = '9648'"
 LONG_LOANS = f"{_WITH_LONG} SELECT workbook, row_no, {REPORT} FROM accepted WHERE sheet = '9649'"
+LONG_BY_POSITION = f"{_WITH_LONG} SELECT {_ROW}, label_col, {REPORT} FROM accepted"
+REFUSED_SHEETS = f"{_WITH_LONG} SELECT DISTINCT workbook, sheet FROM refused"
 LONG_BY_LAYOUT = f"""{_with_long_rows("FROM report_layouts")}
 SELECT workbook, band_id, row_idx, label_col, tipoproducto, {REPORT} FROM accepted"""
 
@@ -90,7 +92,8 @@ FROM headed LEFT JOIN label_rows USING (workbook, sheet)"""
 # Opens a query with the records of the delivered lines.
 WITH_RECORDS = rf"""
 WITH split AS (
-    SELECT regexp_extract(file_path, '(colocaciones|depositos)\.csv$', 1) AS tipoproducto,
+    SELECT file_path,
+           regexp_extract(file_path, '(colocaciones|depositos)\.csv$', 1) AS tipoproducto,
            [nullif(CASE WHEN starts_with(field, '"')
                         THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
                         ELSE field END, '')
@@ -98,10 +101,10 @@ WITH split AS (
     FROM workload_lines WHERE line_no <> 0 AND trim(line, ' ') <> '' AND tipoproducto <> ''
 ), records AS (
     SELECT tipoproducto, fields[1] AS banco, fields[2] AS cartera, fields[3] AS participacion,
-           fields[4] AS ranking, fields[5] AS periodo, fields[6] AS tipo_entidad
+           fields[4] AS ranking, fields[5] AS periodo, fields[6] AS tipo_entidad, file_path
     FROM split
 ), typed AS (
-    SELECT tipoproducto, {TYPED_REPORT} FROM records
+    SELECT file_path, tipoproducto, {TYPED_REPORT} FROM records
 ), fact AS (
     SELECT DISTINCT {FACT} FROM typed
 )"""
@@ -119,9 +122,26 @@ _STAR_SIZES = f""", bancos AS (
             (SELECT count(*) FROM fact WHERE {NO_NULLS}))
 )"""
 
-LANDING_ROWS = f"{WITH_RECORDS} FROM records"
+LANDING_ROWS = f"{WITH_RECORDS} SELECT * EXCLUDE file_path FROM records"
 FACT_PUBLISHED_FROM_TEXT = f"{WITH_RECORDS} FROM fact WHERE {NO_NULLS}"
 
+DELIVERY_CONTRIBUTIONS = f"""{WITH_RECORDS}, files AS (
+    SELECT DISTINCT file_path, string_split(file_path, '/')[-1] AS name,
+           coalesce(array_to_string(string_split(file_path, '/')[:-2], '/'), '') AS delivery
+    FROM workload_lines
+), deliveries AS (
+    SELECT delivery, bool_or(name = 'colocaciones.csv') AS has_loans,
+           bool_or(name = 'depositos.csv') AS has_deposits
+    FROM files GROUP BY delivery
+), loaded AS (
+    SELECT delivery, {FACT} FROM typed JOIN files USING (file_path) JOIN deliveries USING (delivery)
+    WHERE has_loans AND has_deposits AND name = tipoproducto || '.csv'
+)
+SELECT *, (SELECT count(*) FROM loaded WHERE delivery = d.delivery) AS landed_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM loaded WHERE {NO_NULLS})
+        WHERE delivery = d.delivery) AS published_rows
+FROM deliveries d"""
+
 DATASETS_AFTER_RESTART = f"""{WITH_RECORDS}{_STAR_SIZES}
 SELECT *, (SELECT count(*) FROM records WHERE tipoproducto = dataset) AS n_rows
 FROM (VALUES ('LANDING', 'colocaciones', false), ('LANDING', 'depositos', false),
@@ -153,6 +173,28 @@ SELECT 'tbl_' || dataset AS table_name, n_complete AS rows_loaded,
 FROM sizes"""
 LOADED_ROWS = f"SELECT table_name, rows_loaded FROM ({LOADED_AND_REJECTED})"
 
+
+def _load_attempts(dataset: str, columns: str, total: str) -> str:
+    def measured(rows: str, condition: str) -> str:
+        offered = f"(SELECT DISTINCT {columns} FROM {rows}) WHERE {condition}"
+        return f"(SELECT count(*) AS n, ({total})::DECIMAL(20, 2) AS total FROM {offered})"
+
+    return f"""
+    SELECT 'tbl_{dataset}' AS table_name, attempt_no,
+           attempt_no IN (1, 4) OR (attempt_no = 3 AND whole.n = clean.n) AS succeeded,
+           [early.n, clean.n, whole.n, clean.n][attempt_no] AS rows_offered,
+           if(succeeded AND attempt_no > 1, clean.n, early.n) AS rows_held,
+           if(succeeded AND attempt_no > 1, clean.total, early.total) AS total_monto
+    FROM (VALUES (1), (2), (3), (4)) attempts(attempt_no),
+         {measured("typed WHERE received_at < TIMESTAMP '2024-01-01'", NO_NULLS)} early,
+         {measured("typed", NO_NULLS)} clean, {measured("typed", "true")} whole"""
+
+
+TABLES_AFTER_EACH_LOAD = f"""{WITH_LANDED}
+{_load_attempts("bancos", "banco, tipo_entidad", "NULL")}
+UNION ALL {_load_attempts("periodo", "periodo", "NULL")}
+UNION ALL {_load_attempts("colocaciones_depositos", FACT, "coalesce(sum(monto), 0)")}"""
+
 REQUIRED_COLUMN_NULLS = f"""{WITH_LANDED}{_STAR_SIZES}, filled AS (
     SELECT 'bancos' AS dataset, count(COLUMNS(*)) FROM bancos
     UNION ALL BY NAME SELECT 'periodo' AS dataset, count(COLUMNS(*)) FROM periods

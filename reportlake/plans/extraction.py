@@ -6,16 +6,23 @@ in a dataset of the QUARANTINE zone.
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportlake.execution import persisted, side_by_side
 from reportlake.layouts import STANDARD_LAYOUTS, Layout, layout_bands
-from reportlake.operators.reshape import SHEET, refused_sheets, reshape, with_report_order
+from reportlake.operators.reshape import (
+    SHEET,
+    gather_reports,
+    refused_sheets,
+    reshape,
+    with_report_order,
+)
 from reportlake.schemas import REPORT_COLUMNS
 from reportlake.sources.delimited import write_report
-from reportlake.sources.workbooks import decode_workbooks
+from reportlake.sources.workbooks import decode_sheets, decode_workbooks, fill_sheets
 from reportlake.storage.lake import QUARANTINE, WORKLOAD, Lake
 from reportlake.storage.scratch import materialize
 
@@ -28,7 +35,8 @@ REFUSED_SHEETS = "refused_sheets"
 _EXTRACTABLE = ("ok", "cut_short")
 
 
-def _report(lake: Lake, dataset: str, refused: DataFrame) -> DataFrame:
+def report_refused(lake: Lake, dataset: str, refused: DataFrame) -> DataFrame:
+    """Store a list of what was refused in the QUARANTINE zone, and warn unless it is empty."""
     listed = lake.write(QUARANTINE, dataset, refused)
     if count := listed.count():
         logger.warning("%d refused; they are named in %s", count, lake.path(QUARANTINE, dataset))
@@ -38,22 +46,25 @@ def _report(lake: Lake, dataset: str, refused: DataFrame) -> DataFrame:
 def scan_sheets(workbooks: DataFrame, lake: Lake, sheets: Sequence[str] | None = None) -> DataFrame:
     """The rows of all sheets, or of the named ones. Unreadable workbooks are reported."""
     rows = materialize(decode_workbooks(workbooks.select("workbook", "content"), sheets), "sheets")
-    _report(lake, UNREADABLE_WORKBOOKS, rows.select("workbook", "problem").dropna())
+    report_refused(lake, UNREADABLE_WORKBOOKS, rows.select("workbook", "problem").dropna())
     return rows.select(*SHEET, "row_idx", "cells").where(F.col("row_idx").isNotNull())
 
 
+def by_file_name(layouts: Sequence[Layout], value: Callable[[Layout], object]) -> Column:
+    """A property of the layout that a workbook's file name calls for; null for other names."""
+    path = F.col("workbook")
+    return F.coalesce(*(F.when(path.endswith(it.file_name), value(it)) for it in layouts))
+
+
 def inspect_workbooks(
     workbooks: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOUTS
 ) -> DataFrame:
     """Decode the sheet that each workbook's file name calls for, and add the workbook's ``status``.
 
-    A sheet that is ``cut_short`` ends inside its last section and can still be extracted.
+    A sheet that is ``cut_short`` ends inside its last section and can still be extracted. Rows and
+    cells come as far as the layouts reach.
     """
-
-    def expected(value: Callable[[Layout], object]) -> Column:
-        path = F.col("workbook")
-        return F.coalesce(*(F.when(path.endswith(it.file_name), value(it)) for it in layouts))
-
+    expected = partial(by_file_name, layouts)
     sheet = expected(lambda layout: layout.sheet)
     status = (
         F.when(sheet.isNull(), "unknown_report")
@@ -64,7 +75,9 @@ def inspect_workbooks(
         .when(F.col("n_rows") <= expected(lambda layout: max(layout.data_rows)), "cut_short")
         .otherwise("ok")
     )
-    return decode_workbooks(workbooks, F.array(sheet)).withColumn("status", status)
+    sheets = decode_sheets(workbooks, F.array(sheet)).withColumn("status", status)
+    height = 1 + max(row for it in layouts for row in (*it.title_rows, *it.data_rows))
+    return fill_sheets(sheets, height, max(layout.width for layout in layouts))
 
 
 def workbook_statuses(inspected: DataFrame) -> DataFrame:
@@ -84,24 +97,44 @@ def long_reports(inspected: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYO
     return with_report_order(reshape(rows, layout_bands(inspected.sparkSession, layouts)))
 
 
-def _write_workload(long: DataFrame, product: str, lake: Lake) -> None:
+def _in_report_order(long: DataFrame) -> DataFrame:
     # A sheet's rows share a partition already, so each workbook is one unbroken run of lines.
-    ordered = long.sortWithinPartitions(*SHEET, "row_no")
+    return long.sortWithinPartitions(*SHEET, "row_no")
+
+
+def _write_workload(ordered: DataFrame, product: str, lake: Lake) -> None:
     lake.once(WORKLOAD, product, lambda: write_report(ordered, lake.path(WORKLOAD, product)))
 
 
+def _require_every_product(inspected: DataFrame, layouts: Sequence[Layout]) -> None:
+    extractable = inspected.where(F.col("status").isin(*_EXTRACTABLE))
+    found = extractable.agg(F.collect_set(by_file_name(layouts, lambda it: it.product))).first()[0]
+    if missing := sorted({layout.product for layout in layouts}.difference(found)):
+        raise FileNotFoundError(f"No workbook of {' or '.join(missing)} can be extracted")
+
+
 def extract_workbooks(
-    workbooks: DataFrame, lake: Lake, layouts: Sequence[Layout] = STANDARD_LAYOUTS
+    workbooks: DataFrame,
+    lake: Lake,
+    layouts: Sequence[Layout] = STANDARD_LAYOUTS,
+    *,
+    allow_missing: bool = False,
 ) -> DataFrame:
-    """Replace each product's WORKLOAD text, decoding every file once; return the refused files."""
+    """Replace each product's WORKLOAD text, decoding every file once; return the refused files.
+
+    Unless ``allow_missing`` is set, a product without any sound workbook is an error, raised before
+    any text is replaced.
+    """
     inspected = inspect_workbooks(workbooks.select("workbook", "content"), layouts)
 
     def write(product: str) -> None:
         own = [layout for layout in layouts if layout.product == product]
-        _write_workload(long_reports(inspected, own), product, lake)
+        _write_workload(_in_report_order(long_reports(inspected, own)), product, lake)
 
     with persisted(inspected):
-        refused = _report(lake, REFUSED_WORKBOOKS, refused_workbooks(inspected))
+        refused = report_refused(lake, REFUSED_WORKBOOKS, refused_workbooks(inspected))
+        if not allow_missing:
+            _require_every_product(inspected, layouts)
         side_by_side(lake.spark, write, {layout.product for layout in layouts})
     return refused
 
@@ -110,14 +143,16 @@ def extract_report(rows: DataFrame, layout: Layout, lake: Lake) -> DataFrame:
     """Replace one product's WORKLOAD text from decoded sheet rows; return the numbered rows."""
     own = rows.where(F.col("sheet") == layout.sheet)
     bands = layout_bands(lake.spark, [layout])
-    refused = _report(lake, f"{REFUSED_SHEETS}_{layout.product}", refused_sheets(own, bands))
-    long = with_report_order(reshape(own, bands, refused))
+    refused = report_refused(lake, f"{REFUSED_SHEETS}_{layout.product}", refused_sheets(own, bands))
+    reports = materialize(gather_reports(reshape(own, bands, refused)), "reports")
+    lines = reports.select("workbook", F.posexplode("lines").alias("row_no", "line"))
+    long = lines.select("workbook", "row_no", *(f"line.{name}" for name in REPORT_COLUMNS))
     _write_workload(long, layout.product, lake)
-    return long.select("workbook", "row_no", *REPORT_COLUMNS)
+    return long
 
 
 def extract_with_layouts(rows: DataFrame, bands: DataFrame, lake: Lake) -> DataFrame:
     """The long rows of every sheet that a table of layouts describes, traced to band and cell."""
-    refused = _report(lake, REFUSED_SHEETS, refused_sheets(rows, bands))
+    refused = report_refused(lake, REFUSED_SHEETS, refused_sheets(rows, bands))
     origin = ["workbook", "band_id", "row_idx", "label_col", "tipoproducto"]
     return reshape(rows, bands, refused).select(*origin, *REPORT_COLUMNS)

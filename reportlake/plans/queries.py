@@ -3,13 +3,33 @@
 Each call works in a new lake and warehouse in scratch space and returns what it stored there.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reportlake.functions.periods import local_time
+from reportlake.incremental.queries import LAST_PUBLICATION
 from reportlake.layouts import DEPOSITS_LAYOUT, LOANS_LAYOUT
 from reportlake.operators.figures import current_figures
 from reportlake.operators.outline import reshape_by_titles
-from reportlake.operators.star import institution_dimension, period_dimension, stack_products
-from reportlake.plans import extraction, inspection, publishing, recovery, runs, zones
+from reportlake.operators.star import (
+    build_star,
+    institution_dimension,
+    period_dimension,
+    replace_markers,
+    stack_products,
+)
+from reportlake.plans import (
+    deliveries,
+    extraction,
+    inspection,
+    lineage,
+    publishing,
+    recovery,
+    runs,
+    zones,
+)
 from reportlake.schemas import FACT, INSTITUTIONS, PERIODS, PRODUCTS
 from reportlake.sources.delimited import LINE_END
 from reportlake.sources.tables import read_landed, read_products, read_table
@@ -18,6 +38,9 @@ from reportlake.storage.warehouse import Warehouse
 
 BOTH_REPORTS = "SELECT * FROM tb_colocaciones UNION SELECT * FROM tb_depositos"
 
+# A new lake has nothing to lose, so a product may be missing from it.
+_RESTORED_TEXT = {"line_end": LINE_END, "allow_missing": True}
+
 
 def _lake_with_text(spark: SparkSession, tables: str) -> Lake:
     lake = Lake.scratch(spark)
@@ -27,7 +50,8 @@ def _lake_with_text(spark: SparkSession, tables: str) -> Lake:
 
 def _lake_with_extracts(spark: SparkSession, tables: str) -> Lake:
     lake = Lake.scratch(spark)
-    extraction.extract_workbooks(read_table(spark, tables, "workbook_files"), lake)
+    workbooks = read_table(spark, tables, "workbook_files")
+    extraction.extract_workbooks(workbooks, lake, allow_missing=True)
     return lake
 
 
@@ -45,7 +69,7 @@ def _published_fact(lake: Lake) -> DataFrame:
         lake.source,
         warehouse.schema,
         warehouse_location=warehouse.location,
-        line_end=LINE_END,
+        **_RESTORED_TEXT,
     )
     return warehouse.read(FACT)
 
@@ -87,7 +111,7 @@ def zone_workload(spark: SparkSession, tables: str) -> DataFrame:
 
 def zone_landing(spark: SparkSession, tables: str) -> DataFrame:
     """The LANDING zone: delivered text read under the declared schema."""
-    return stack_products(zones.land(_lake_with_text(spark, tables), LINE_END))
+    return stack_products(zones.land(_lake_with_text(spark, tables), **_RESTORED_TEXT))
 
 
 def zone_curated(spark: SparkSession, tables: str) -> DataFrame:
@@ -135,7 +159,33 @@ def workbooks_to_warehouse(spark: SparkSession, tables: str) -> DataFrame:
 def resume_stopped_run(spark: SparkSession, tables: str) -> DataFrame:
     """What a run that was stopped in the CURATED zone keeps and redoes when it starts again."""
     lake = _lake_with_text(spark, tables)
-    return recovery.recovery_drill(lake, Warehouse.scratch(spark), LINE_END)
+    return recovery.recovery_drill(lake, Warehouse.scratch(spark), **_RESTORED_TEXT)
+
+
+def recover_failed_loads(
+    spark: SparkSession, tables: str, cut_off: datetime.datetime = LAST_PUBLICATION
+) -> DataFrame:
+    """What each table holds after a good load, one that breaks off, one with nulls, and a retry."""
+    old = read_landed(spark, tables).where(F.col("received_at") < local_time(cut_off))
+    earlier = Lake.scratch(spark).write_all(FUNCTIONAL, build_star(replace_markers(old)))
+    star = publishing.read_star(_lake_with_star(spark, tables))
+    return recovery.failed_load_drill(earlier, star, Warehouse.scratch(spark))
+
+
+def load_complete_deliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """What each delivery gives the warehouse when only those with both reports are loaded."""
+    lines = read_table(spark, tables, "workload_lines")
+    lake, warehouse = Lake.scratch(spark), Warehouse.scratch(spark)
+    warehouse.create_tables()
+    checked = deliveries.load_complete(lines, lake, warehouse)
+    refused = deliveries.lines_of(lines, checked.where(~F.col("complete")))
+    deliveries.load_complete(refused, lake, warehouse)
+    return deliveries.contributions(lines, checked, warehouse.read(FACT))
+
+
+def trace_fact_lineage(spark: SparkSession, tables: str) -> DataFrame:
+    """Store and return, for every extracted row, its cell and whether it was published."""
+    return lineage.trace_fact(read_table(spark, tables, "workbook_files"), Lake.scratch(spark))
 
 
 def sql_over_views(spark: SparkSession, tables: str, statement: str = BOTH_REPORTS) -> DataFrame:

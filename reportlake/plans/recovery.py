@@ -1,19 +1,24 @@
-"""A recovery drill: stop a run in the middle of a dataset, start it again, and see what it redid.
+"""Recovery drills: break runs and loads on purpose, and see what survives and what is redone.
 
-Run it on a new cluster or file system before relying on resumable runs there.
+Run them on a new cluster or file system before relying on resumable runs there.
 """
 
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportlake.execution import side_by_side
+from reportlake.functions.measures import total
+from reportlake.operators.required import complete_rows
 from reportlake.plans.runs import load_warehouse
-from reportlake.schemas import DEPOSITS, PRODUCTS, REPORT_SCHEMA, STAR_SCHEMAS
+from reportlake.plans.zones import Datasets
+from reportlake.schemas import DEPOSITS, FACT, PRODUCTS, REPORT_SCHEMA, STAR_SCHEMAS
 from reportlake.sources.tables import literal_table
 from reportlake.storage.lake import CURATED, FUNCTIONAL, LANDING, WAREHOUSE, Lake
-from reportlake.storage.warehouse import Warehouse
+from reportlake.storage.warehouse import Warehouse, table_name
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +29,10 @@ _DATASETS = [
     *((zone, name) for zone in (FUNCTIONAL, WAREHOUSE) for name in STAR_SCHEMAS),
 ]
 _OUTCOME = "zone_name string, dataset string, rewritten boolean, n_rows bigint"
+_ATTEMPTS = (
+    "table_name string, attempt_no int, succeeded boolean, rows_offered bigint, rows_held bigint, "
+    "total_monto decimal(20,2)"
+)
 
 
 class _Stopped(Exception):
@@ -40,19 +49,19 @@ class _StoppingLake(Lake):
         raise _Stopped(f"stopped while writing {zone}/{dataset}")
 
 
-def recovery_drill(lake: Lake, warehouse: Warehouse, line_end: str | None = None) -> DataFrame:
+def recovery_drill(lake: Lake, warehouse: Warehouse, **options) -> DataFrame:
     """Drill on a lake that holds only WORKLOAD text; return one row per dataset.
 
     ``rewritten`` says whether the restart wrote the dataset, and ``n_rows`` is its final size. The
-    restart shares nothing with the stopped run but the files.
+    restart shares nothing with the stopped run but the files. ``options`` are those of a run.
     """
     place = (lake.spark, lake.root, lake.source, _RUN_ID)
     try:
-        load_warehouse(_StoppingLake(*place), warehouse, line_end=line_end)
+        load_warehouse(_StoppingLake(*place), warehouse, **options)
     except _Stopped as stop:
         logger.info("Recovery drill: %s", stop)
     restarted = Lake(*place)
-    load_warehouse(restarted, warehouse, line_end=line_end)
+    load_warehouse(restarted, warehouse, **options)
 
     def outcome(entry: tuple[str, str]) -> tuple[str, str, bool, int]:
         zone, name = entry
@@ -62,3 +71,39 @@ def recovery_drill(lake: Lake, warehouse: Warehouse, line_end: str | None = None
 
     outcomes = side_by_side(lake.spark, outcome, _DATASETS)
     return literal_table(lake.spark, list(outcomes.values()), _OUTCOME)
+
+
+def _breaking_off(rows: DataFrame) -> DataFrame:
+    """``rows`` and then, as the last task of whatever writes them, one that cannot be computed."""
+    failure = F.raise_error(F.lit("load broken off by the drill"))
+    fields = (failure.cast(column.dataType).alias(column.name) for column in rows.schema)
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(*fields))
+
+
+def failed_load_drill(earlier: Datasets, star: Datasets, warehouse: Warehouse) -> DataFrame:
+    """Load each table four times, and return what it held after each attempt.
+
+    The attempts offer the clean rows of ``earlier``; those of ``star``, but break off; all of
+    ``star``, nulls included; and its clean rows again.
+    """
+    warehouse.create_tables()
+
+    def loads(name: str, rows: DataFrame) -> bool:
+        try:
+            warehouse.load(name, rows)
+        except (PySparkException, Py4JJavaError):
+            logger.info("Load drill: a load of %s failed", table_name(name))
+            return False
+        return True
+
+    def drill(name: str) -> list[tuple]:
+        clean, outcomes = complete_rows(star[name]), []
+        amount = total("monto") if name == FACT else F.lit(None)
+        for number, rows in enumerate([complete_rows(earlier[name]), clean, star[name], clean], 1):
+            succeeded = loads(name, _breaking_off(rows) if number == 2 else rows)
+            held = warehouse.read(name).agg(F.count("*"), amount).first()
+            outcomes.append((table_name(name), number, succeeded, rows.count(), *held))
+        return outcomes
+
+    drilled = side_by_side(warehouse.spark, drill, STAR_SCHEMAS).values()
+    return literal_table(warehouse.spark, [row for rows in drilled for row in rows], _ATTEMPTS)

@@ -2,6 +2,9 @@
 
 Give a run a ``run_id`` to make it resumable: started again with the same id, it keeps the datasets
 it had completed and redoes the rest. A new id, or none, rebuilds everything.
+
+A run stops, before it replaces anything, if one of the two products has no file at all. Pass
+``allow_missing`` to publish that product as empty instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +18,15 @@ from reportlake.storage.warehouse import Warehouse
 
 
 def load_warehouse(
-    lake: Lake, warehouse: Warehouse, *, strict: bool = False, line_end: str | None = None
+    lake: Lake,
+    warehouse: Warehouse,
+    *,
+    strict: bool = False,
+    line_end: str | None = None,
+    allow_missing: bool = False,
 ) -> DataFrame:
     """Take WORKLOAD text through all zones into the warehouse; return the publishing report."""
-    model(lake, curate(lake, land(lake, line_end)))
+    model(lake, curate(lake, land(lake, line_end, allow_missing=allow_missing)))
     return publish_if_complete(lake, warehouse) if strict else publish(lake, warehouse)
 
 
@@ -29,10 +37,12 @@ def run_extraction(
     source: str,
     *,
     run_id: str | None = None,
+    allow_missing: bool = False,
 ) -> DataFrame:
     """Extract a folder of workbooks into WORKLOAD; return the refused workbooks."""
     workbooks = read_workbook_folder(spark, workbook_folder)
-    return extract_workbooks(workbooks, Lake(spark, lake_root, source, run_id))
+    lake = Lake(spark, lake_root, source, run_id)
+    return extract_workbooks(workbooks, lake, allow_missing=allow_missing)
 
 
 def run_lake(
@@ -45,6 +55,7 @@ def run_lake(
     run_id: str | None = None,
     strict: bool = False,
     line_end: str | None = None,
+    allow_missing: bool = False,
 ) -> DataFrame:
     """Publish a source's WORKLOAD text; return each table's loaded and rejected rows.
 
@@ -52,7 +63,9 @@ def run_lake(
     """
     lake = Lake(spark, lake_root, source, run_id)
     warehouse = Warehouse(spark, warehouse_schema, warehouse_location)
-    return load_warehouse(lake, warehouse, strict=strict, line_end=line_end)
+    return load_warehouse(
+        lake, warehouse, strict=strict, line_end=line_end, allow_missing=allow_missing
+    )
 
 
 def run_all(
@@ -63,8 +76,10 @@ def run_all(
     warehouse_schema: str,
     *,
     run_id: str | None = None,
+    allow_missing: bool = False,
     **options,
 ) -> DataFrame:
     """Extract a folder of workbooks and publish it. ``options`` are those of :func:`run_lake`."""
-    run_extraction(spark, workbook_folder, lake_root, source, run_id=run_id)
-    return run_lake(spark, lake_root, source, warehouse_schema, run_id=run_id, **options)
+    shared = {"run_id": run_id, "allow_missing": allow_missing}
+    run_extraction(spark, workbook_folder, lake_root, source, **shared)
+    return run_lake(spark, lake_root, source, warehouse_schema, **shared, **options)

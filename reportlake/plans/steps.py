@@ -16,6 +16,7 @@ from reportlake.schemas import (
     FACT,
     FACT_COLUMNS,
     INSTITUTIONS,
+    LOANS,
     PRODUCTS,
     REPORT_COLUMNS,
     STAR_SCHEMAS,
@@ -37,6 +38,11 @@ def _institution_rows(spark: SparkSession, tables: str) -> DataFrame:
     return reshape.institution_rows(*_rows_and_bands(spark, tables))
 
 
+def _long_rows(spark: SparkSession, tables: str) -> DataFrame:
+    rows, bands = _rows_and_bands(spark, tables)
+    return reshape.reshape(rows, bands, reshape.refused_sheets(rows, bands))
+
+
 def _curated(spark: SparkSession, tables: str) -> DataFrame:
     return star.replace_markers(read_landed(spark, tables))
 
@@ -89,13 +95,13 @@ def rename_positional(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def union_all_sections(spark: SparkSession, tables: str) -> DataFrame:
-    """All periods of all sections of all standard sheets as one long table, repeats kept."""
-    return reshape.reshape(*_rows_and_bands(spark, tables)).select("tipoproducto", *REPORT_COLUMNS)
+    """All periods of all sections of the accepted sheets as one long table, repeats kept."""
+    return _long_rows(spark, tables).select("tipoproducto", *REPORT_COLUMNS)
 
 
 def report_order(spark: SparkSession, tables: str) -> DataFrame:
     """The line of its report on which each row and period is written."""
-    long = reshape.with_report_order(reshape.reshape(*_rows_and_bands(spark, tables)))
+    long = reshape.with_report_order(_long_rows(spark, tables))
     return long.select(*_ROW, "label_col", "row_no")
 
 
@@ -115,9 +121,10 @@ def scan_delimited(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sink_parquet_overwrite(spark: SparkSession, tables: str) -> DataFrame:
-    """The LANDING zone after it was written twice: the second write replaces the first."""
+    """The LANDING zone written with the reports' first rows, then replaced by all their rows."""
     lake, landed = Lake.scratch(spark), read_products(spark, tables)
-    lake.write_all(LANDING, landed)
+    first_rows = {name: rows.where(F.col("row_no") == 0) for name, rows in landed.items()}
+    lake.write_all(LANDING, first_rows)
     return star.stack_products(lake.write_all(LANDING, landed))
 
 
@@ -178,10 +185,10 @@ def table_create(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def table_truncate_load(spark: SparkSession, tables: str) -> DataFrame:
-    """The fact table after it was loaded twice: each load replaces all rows."""
+    """The fact table loaded with the loans, then with both products: a load replaces all rows."""
     warehouse, fact = Warehouse.scratch(spark), complete_rows(scan_parquet_glob(spark, tables))
     warehouse.create_tables()
-    warehouse.load(FACT, fact)
+    warehouse.load(FACT, fact.where(F.col("tipoproducto") == LOANS))
     warehouse.load(FACT, fact)
     return warehouse.read(FACT)
 

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame
 from reportlake.execution import side_by_side
 from reportlake.operators.star import build_star, replace_markers, stack_products
 from reportlake.schemas import PRODUCTS, REPORT_COLUMNS, REPORT_SCHEMA
-from reportlake.sources.delimited import read_delimited, read_deliveries, write_lines
+from reportlake.sources.delimited import (
+    has_deliveries,
+    read_delimited,
+    read_deliveries,
+    write_lines,
+)
 from reportlake.storage import files
 from reportlake.storage.lake import CURATED, FUNCTIONAL, LANDING, WORKLOAD, Lake
 
@@ -22,15 +27,30 @@ def restore_workload(lines: DataFrame, lake: Lake) -> None:
 
 def read_workload(lake: Lake, product: str, line_end: str | None = None) -> DataFrame:
     """A product's WORKLOAD text: the files that senders delivered, and what extraction wrote."""
-    delivered = read_deliveries(lake.spark.read, lake.zone_path(WORKLOAD), product, line_end)
+    delivered = read_deliveries(lake.spark, lake.zone_path(WORKLOAD), product, line_end)
     extracted = lake.path(WORKLOAD, product)
     if not files.exists(lake.spark, extracted):
         return delivered
     return delivered.unionByName(read_delimited(lake.spark, extracted, REPORT_SCHEMA))
 
 
-def land(lake: Lake, line_end: str | None = None) -> Datasets:
-    """WORKLOAD to LANDING: the same six text columns, as Parquet."""
+def _has_workload(lake: Lake, product: str) -> bool:
+    """Whether a file was delivered, if only with a header, or extraction gave a row."""
+    spark, extracted = lake.spark, lake.path(WORKLOAD, product)
+    if files.exists(spark, extracted) and read_delimited(spark, extracted, REPORT_SCHEMA).take(1):
+        return True
+    zone = lake.zone_path(WORKLOAD)
+    return files.exists(spark, zone) and has_deliveries(spark, zone, product)
+
+
+def land(lake: Lake, line_end: str | None = None, *, allow_missing: bool = False) -> Datasets:
+    """WORKLOAD to LANDING: the same six text columns, as Parquet.
+
+    Unless ``allow_missing`` is set, a product without any file is an error, raised before anything
+    is replaced: an absent or misnamed file must not empty the zones and tables.
+    """
+    if not allow_missing and (missing := [it for it in PRODUCTS if not _has_workload(lake, it)]):
+        raise FileNotFoundError(f"{lake.zone_path(WORKLOAD)} has no file of {' or '.join(missing)}")
     text = {product: read_workload(lake, product, line_end) for product in PRODUCTS}
     return lake.write_all(LANDING, text)
 

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlake.functions.periods import period_date, period_month
+from reportlake.layouts import STANDARD_LAYOUTS
 from reportlake.operators.grouping import with_group_values
+from reportlake.plans.extraction import by_file_name
 from reportlake.schemas import PRODUCTS, REPORT_COLUMNS
+from reportlake.sources.workbooks import decode_sheets
 from reportlake.storage.scratch import materialize
 
 _FILE = ("tipoproducto", "report_id")
@@ -47,6 +50,35 @@ def resent_files(landed: DataFrame) -> DataFrame:
     )
 
 
+def repeated_workbooks(workbooks: DataFrame) -> DataFrame:
+    """The workbooks whose report sheet has the same filled cells as an earlier one, with the first.
+
+    Sheets are compared by a SHA-256 taken where they are decoded, so no cell is shuffled.
+    """
+    sheet = by_file_name(STANDARD_LAYOUTS, lambda layout: layout.sheet)
+    rows = F.filter("rows", lambda row: F.array_size(row.runs) > 0)
+    filled = F.transform(rows, lambda row: row.dropFields("next_idx"))
+    digests = (
+        decode_sheets(workbooks.where(sheet.isNotNull()), F.array(sheet))
+        .where(F.array_size(rows) > 0)
+        .select(
+            "workbook",
+            by_file_name(STANDARD_LAYOUTS, lambda layout: layout.product).alias("tipoproducto"),
+            "received_at",
+            F.unhex(F.sha2(F.to_json(filled), 256)).alias("digest"),
+        )
+    )
+    first = {"first": F.min(F.struct("received_at", "workbook"))}
+    marked = with_group_values(materialize(digests, "digests"), ["digest", "tipoproducto"], first)
+    return marked.where(F.col("workbook") != F.col("first.workbook")).select(
+        "workbook",
+        "tipoproducto",
+        "received_at",
+        F.col("first.workbook").alias("first_workbook"),
+        F.col("first.received_at").alias("first_received_at"),
+    )
+
+
 def missing_months(landed: DataFrame, markets: DataFrame) -> DataFrame:
     """Each unbroken stretch of months in which a market has no row for a product.
 

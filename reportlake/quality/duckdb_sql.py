@@ -11,6 +11,7 @@ from reportlake.operators.duckdb_sql import (
     readable,
     unmarked,
 )
+from reportlake.plans.duckdb_sql import LONG_BY_POSITION, LONG_BY_TITLES, REFUSED_SHEETS
 
 LAYOUT_DRIFT = f"""{WITH_ROLES}, placed AS (
     SELECT *, row_idx BETWEEN 7 AND 20 OR row_idx IN (24, 25, 29, 33, 34, 35)
@@ -158,3 +159,48 @@ ARRIVAL_DELAYS = f"""{WITH_LANDED}, files AS (
 SELECT tipoproducto, market_id, count(*) AS n_reports, sum(editions)::BIGINT AS n_editions,
        median(delay::DOUBLE) AS median_delay, max(delay)::INT AS max_delay
 FROM reports GROUP BY ALL"""
+
+_GIVEN = ", ".join(f"coalesce(p.{name}, t.{name}) AS {name}" for name in REPORT.split(", ")[:-1])
+
+EXTRACTION_DIFFERENCES = f"""
+SELECT workbook, sheet, row_idx, label_col,
+       CASE WHEN refused THEN 'sheet_refused' WHEN p.banco IS NULL THEN 'titles_only'
+            WHEN t.banco IS NULL THEN 'position_only'
+            WHEN p.tipo_entidad IS DISTINCT FROM t.tipo_entidad THEN 'type_differs'
+       END AS disagreement,
+       {_GIVEN}, p.tipo_entidad AS tipo_by_position, t.tipo_entidad AS tipo_by_titles
+FROM ({LONG_BY_POSITION}) p
+FULL JOIN ({LONG_BY_TITLES}) t USING (workbook, sheet, row_idx, label_col)
+LEFT JOIN (SELECT *, true AS refused FROM ({REFUSED_SHEETS})) USING (workbook, sheet)
+WHERE disagreement IS NOT NULL"""
+
+ORPHANED_FACT_ROWS = f"""{WITH_LANDED}
+FROM (FROM fact WHERE {NO_NULLS})
+ANTI JOIN (FROM landed WHERE tipo_entidad IS NOT NULL) USING (banco)"""
+
+
+def _mended(name: str, marks: str, scale: int) -> str:
+    bare = f"trim(regexp_replace(trim({unmarked(name)}, ' '), '({marks})$', ''), ' ')"
+    whole, fraction = f"split_part({bare}, '.', 1)", f"{bare}[instr({bare}, '.'):]"
+    text = rf"""
+    CASE WHEN NOT contains({bare}, '.') THEN regexp_replace({bare}, ',([0-9][0-9]?)$', '.\1')
+         WHEN regexp_full_match({whole}, '[+-]?[0-9]{{1,3}}(,[0-9]{{3}})*')
+         THEN replace({whole}, ',', '') || {fraction} ELSE {bare} END"""
+    return decimal(text, scale=scale)
+
+
+_LOST = " OR ".join(
+    f"({name} IS NOT NULL AND {decimal(unmarked(name), scale=scale)} IS NULL)"
+    for name, scale in [("cartera", 2), ("participacion", 4), ("ranking", 2)]
+)
+
+MENDED_MEASURES = f"""{WITH_LANDED}, mended AS (
+    SELECT DISTINCT *, {_mended("cartera", "[(]p[)]", 2)} AS amount,
+           {_mended("participacion", "[(]p[)]|%", 4)} AS part,
+           {_mended("ranking", "[(]p[)]", 2)} AS place
+    FROM landed WHERE {_LOST}
+)
+SELECT tipoproducto, report_id, row_no, banco, amount AS monto, part AS participacion,
+       place AS ranking, periodo, tipo_entidad,
+       list_count([amount, part, place]) = list_count([cartera, participacion, ranking]) AS repaired
+FROM mended"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from reportlake.functions.measures import MARKER, is_number, replace_marker, to_decimal, total
-from reportlake.operators.required import any_null
-from reportlake.operators.star import typed_rows
+from reportlake.operators.required import any_null, complete_rows
+from reportlake.operators.star import ranking_fact, replace_markers, typed_rows
 from reportlake.schemas import FACT_COLUMNS, MEASURE_TYPES
+from reportlake.storage.scratch import materialize
 
 _KINDS = ("null", "marker", "mixed", "number", "overflow", "unreadable")
 _ANY_MEASURE = DecimalType(12, 4)
@@ -79,3 +80,10 @@ def zone_counts(landed: DataFrame) -> DataFrame:
         total(F.col("monto")).alias("fact_monto"),
         total(F.when(publishable, F.col("monto"))).alias("publishable_monto"),
     )
+
+
+def orphans(landed: DataFrame) -> DataFrame:
+    """The publishable fact rows whose name never has a type, and so has no dimension row."""
+    names = landed.groupBy("banco").agg(F.count("tipo_entidad").alias("n_typed"))
+    untyped = materialize(names.where(F.col("n_typed") == 0).select("banco"), "untyped-names")
+    return complete_rows(ranking_fact(replace_markers(landed.join(untyped, "banco", "left_semi"))))

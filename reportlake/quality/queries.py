@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reportlake.plans.extraction import inspect_workbooks, workbook_statuses
-from reportlake.quality import deliveries, lines, measures, printed, sampling, sheets
+from reportlake.quality import deliveries, lines, measures, printed, repairs, sampling, sheets
 from reportlake.sources.tables import read_landed, read_table
 from reportlake.storage.lake import QUARANTINE, Lake
 
@@ -19,6 +19,11 @@ def detect_layout_drift(spark: SparkSession, tables: str) -> DataFrame:
     return sheets.layout_drift(read_table(spark, tables, "sheet_rows"))
 
 
+def extraction_disagreements(spark: SparkSession, tables: str) -> DataFrame:
+    """The long rows on which extraction by position and extraction by titles differ."""
+    return sheets.disagreements(read_table(spark, tables, "sheet_rows"))
+
+
 def reconcile_section_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Every total printed in a sheet against the sum of the rows it covers."""
     return sheets.section_totals(read_table(spark, tables, "sheet_rows"))
@@ -41,6 +46,16 @@ def quarantine_cast_losses(spark: SparkSession, tables: str) -> DataFrame:
     return Lake.scratch(spark).write(QUARANTINE, "cast_losses", losses)
 
 
+def repair_measures(spark: SparkSession, tables: str) -> DataFrame:
+    """Store and return the rows that typing loses, mended where only their notation is at fault."""
+    return repairs.repair_measures(read_landed(spark, tables), Lake.scratch(spark))
+
+
+def star_orphans(spark: SparkSession, tables: str) -> DataFrame:
+    """Published fact rows whose name is missing from the published institution dimension."""
+    return measures.orphans(read_landed(spark, tables))
+
+
 def reconcile_zone_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Where rows and amounts go between landing and the warehouse, per product and period."""
     return measures.zone_counts(read_landed(spark, tables))
@@ -61,6 +76,11 @@ def resent_reports(spark: SparkSession, tables: str) -> DataFrame:
     return deliveries.resent_files(read_landed(spark, tables))
 
 
+def duplicate_workbooks(spark: SparkSession, tables: str) -> DataFrame:
+    """Workbooks whose report sheet repeats another's, each with the first delivery of it."""
+    return deliveries.repeated_workbooks(read_table(spark, tables, "workbook_files"))
+
+
 def reporting_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """The stretches of months that a market has not reported for a product."""
     markets = read_table(spark, tables, "markets")

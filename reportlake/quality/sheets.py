@@ -8,11 +8,13 @@ from pyspark.sql.types import DecimalType
 
 from reportlake.functions.cells import GRAND_TOTAL, INSTITUTION, TITLE, TOTAL, cell
 from reportlake.functions.measures import replace_marker, to_decimal
-from reportlake.layouts import LABEL_COLS, NAME_COL, STANDARD_LAYOUTS, Layout
+from reportlake.layouts import LABEL_COLS, NAME_COL, STANDARD_LAYOUTS, Layout, layout_bands
+from reportlake.operators.grouping import attach
 from reportlake.operators.ordered import look_back, with_number_bands
-from reportlake.operators.outline import with_roles
-from reportlake.operators.reshape import SHEET
+from reportlake.operators.outline import reshape_by_titles, with_roles
+from reportlake.operators.reshape import SHEET, refused_sheets, reshape
 from reportlake.operators.skew import by_group_size
+from reportlake.schemas import REPORT_COLUMNS
 from reportlake.storage.scratch import materialize
 
 # Totals outgrow the type of a single balance.
@@ -91,3 +93,30 @@ def section_totals(rows: DataFrame) -> DataFrame:
     before, which is the difference between the running tallies at the two.
     """
     return by_group_size(with_roles(rows), SHEET, _check_totals)
+
+
+def disagreements(rows: DataFrame) -> DataFrame:
+    """The places where extraction by position and by titles give different long rows, and how."""
+    place = [*SHEET, "row_idx", "label_col"]
+    values = F.struct(*(name for name in REPORT_COLUMNS if name != "tipo_entidad"))
+
+    def side(long: DataFrame, name: str) -> DataFrame:
+        title = F.col("tipo_entidad").alias(f"tipo_by_{name}")
+        return long.select(*place, values.alias(name), title)
+
+    bands = layout_bands(rows.sparkSession, STANDARD_LAYOUTS)
+    refused = materialize(refused_sheets(rows, bands), "refused-sheets")
+    both = side(reshape(rows, bands, refused), "position").join(
+        side(reshape_by_titles(rows), "titles"), place, "full"
+    )
+    disagreement = (
+        F.when(F.col("position").isNull(), "titles_only")
+        .when(F.col("titles").isNull(), "position_only")
+        .when(~F.col("tipo_by_position").eqNullSafe(F.col("tipo_by_titles")), "type_differs")
+    )
+    explained = F.when(F.col("reason").isNotNull(), "sheet_refused").otherwise(disagreement)
+    return (
+        attach(both.where(disagreement.isNotNull()), refused, SHEET, "left")
+        .withColumns({"disagreement": explained, "given": F.coalesce("position", "titles")})
+        .select(*place, "disagreement", "given.*", "tipo_by_position", "tipo_by_titles")
+    )

@@ -1,8 +1,9 @@
-"""From one workbook's bytes to rows of text. This is the only Python that runs on executors."""
+"""From one workbook's bytes to its filled cells, as text. This runs on executors."""
 
 import struct
 from collections import defaultdict
 from collections.abc import Callable, Container, Iterable
+from itertools import pairwise
 from xml.etree.ElementTree import ParseError
 
 from reportlake.sources import spreadsheet_binary, spreadsheet_xml
@@ -13,8 +14,8 @@ Decoder = Callable[[bytes], Iterable[tuple[str, Iterable[Cell]]]]
 # Senders' files are Windows-1252, whatever they declare.
 ENCODING = "cp1252"
 
-# The size of a spreadsheet's grid. A cell beyond it means that the file is damaged.
-_GRID_ROWS, _GRID_COLUMNS = 1_048_576, 16_384
+# What a sheet row can hold in Spark: its number is a 32-bit integer, and its cells are one array.
+_STORABLE_ROWS, _STORABLE_COLUMNS = 2**31 - 1, 2**27
 
 
 def decode_any(content: bytes) -> Iterable[tuple[str, Iterable[Cell]]]:
@@ -28,23 +29,40 @@ def cell_text(value: str | float) -> str:
     return value if isinstance(value, str) else repr(value)
 
 
-def _without_gaps(items: dict, filler, limit: int) -> list:
-    last = max(items, default=-1)
-    if min(items, default=0) < 0 or last >= limit:
-        raise ValueError("a cell lies off the grid")
-    return [items.get(at, filler) for at in range(last + 1)]
+def _runs(texts: dict[int, str]) -> list[dict]:
+    """A row's neighbouring filled cells, each run with the ``gap`` of empty ones before it."""
+    runs, position = [], 0
+    for at, text in sorted(texts.items()):
+        if text:
+            if at > position or not runs:
+                runs.append({"gap": at - position, "cells": []})
+            runs[-1]["cells"].append(text)
+            position = at + 1
+    return runs
 
 
-def _rows(cells: Iterable[Cell]) -> list[list[str]]:
-    filled: dict[int, dict[int, str]] = defaultdict(dict)
+def _sheet(cells: Iterable[Cell]) -> dict:
+    """A sheet's size, and its first and its filled rows, each with the ``next_idx`` after it."""
+    texts: dict[int, dict[int, str]] = defaultdict(dict)
     for row_at, col_at, value in cells:
-        filled[row_at][col_at] = cell_text(value)
-    rows = {at: _without_gaps(row, "", _GRID_COLUMNS) for at, row in filled.items()}
-    return _without_gaps(rows, [], _GRID_ROWS)
+        texts[row_at][col_at] = cell_text(value)
+    if not texts:
+        return {"n_rows": 0, "n_cols": 0, "rows": []}
+    n_rows, n_cols = max(texts) + 1, max(map(max, texts.values())) + 1
+    lowest = min(min(texts), *map(min, texts.values()))
+    if lowest < 0 or n_rows > _STORABLE_ROWS or n_cols > _STORABLE_COLUMNS:
+        raise ValueError("a cell has an impossible position")
+
+    filled = {0: []} | {at: runs for at in sorted(texts) if (runs := _runs(texts[at]))}
+    rows = [
+        {"row_idx": at, "next_idx": following, "runs": filled[at]}
+        for at, following in pairwise([*filled, n_rows])
+    ]
+    return {"n_rows": n_rows, "n_cols": n_cols, "rows": rows}
 
 
 def read_workbook(content: bytes, wanted: Container[str] | None, decoder: Decoder) -> dict:
-    """The wanted sheets, each row ending at its last cell, or the ``problem`` with the file.
+    """The wanted sheets, without their empty rows and cells, or the ``problem`` with the file.
 
     Of sheets that share a name, the first counts.
     """
@@ -52,7 +70,7 @@ def read_workbook(content: bytes, wanted: Container[str] | None, decoder: Decode
     try:
         for name, cells in decoder(content):
             if name not in found and (wanted is None or name in wanted):
-                found[name] = {"sheet": name, "rows": _rows(cells)}
+                found[name] = {"sheet": name, **_sheet(cells)}
     except (ValueError, LookupError, ParseError, struct.error) as error:
         return {"problem": f"{type(error).__name__}: {error}", "sheets": []}
     return {"problem": None, "sheets": list(found.values())}

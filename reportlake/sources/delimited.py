@@ -5,11 +5,11 @@ exactly. What senders deliver is read one record per line, so that one stray quo
 rather than the rest of the file, and so that a large file splits over many tasks.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from reportlake.functions.lines import as_record, is_blank
@@ -23,6 +23,11 @@ HEADER = SEPARATOR.join(REPORT_CAPTIONS)
 _DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Written text may hold line breaks, so a file is one task when it is read. This bounds that task.
+ROWS_PER_FILE = 100_000
+# Delivered files up to this size are read in one piece, and larger ones in splits.
+WHOLE_FILE_BYTES = 16 << 20
+
 
 def write_delimited(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace ``path`` with UTF-8 files that each start with the column names."""
@@ -30,6 +35,7 @@ def write_delimited(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
         rows.write.mode("overwrite")
         .partitionBy(*partition_by)
         .options(**_DIALECT, **_UNTRIMMED, partitionOverwriteMode="static")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path, header=True, emptyValue="", lineSep=LINE_END)
     )
 
@@ -45,22 +51,65 @@ def write_report(rows: DataFrame, path: str) -> None:
     write_delimited(rows.select(*REPORT_COLUMNS).toDF(*REPORT_CAPTIONS), path)
 
 
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Turn each ``line`` that is not blank into the six report columns; other columns stay.
+
+    Short lines are padded with nulls, long ones cut, and an open quote ends with its line.
+    """
+    record = as_record(F.col("line"), len(REPORT_COLUMNS))
+    fields = F.from_csv(record, REPORT_SCHEMA.simpleString(), _DIALECT)
+    parsed = lines.where(~is_blank(F.col("line"))).withColumn("line", fields)
+    return parsed.select("*", "line.*").drop("line")
+
+
+def _is_file_of(product: str) -> Column:
+    return F.col("_metadata.file_path").rlike(rf"{product}\.csv(/part-[^/]*)?\z")
+
+
+def _lines_after_first(whole_files: DataFrame, line_end: str | None) -> DataFrame:
+    lines = F.split("value", re.escape(line_end) if line_end else r"\r\n?|\n")
+    numbered = whole_files.select(F.posexplode(lines).alias("line_no", "line"))
+    return numbered.where(F.col("line_no") > 0).select("line")
+
+
+def _split_lines_after_first(lines: DataFrame) -> DataFrame:
+    """Only a file's first split holds its header, so only that is put in order to find it."""
+    in_first_split = F.col("_metadata.file_block_start") == 0
+    opening = lines.where(in_first_split).select(
+        "value", "_metadata.file_path", F.monotonically_increasing_id().alias("read_order")
+    )
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy("read_order"))
+    headless = opening.withColumn("place", place).where(F.col("place") > 1).select("value")
+    return headless.unionByName(lines.where(~in_first_split).select("value")).toDF("line")
+
+
+def has_deliveries(spark: SparkSession, folder: str, product: str) -> bool:
+    """Whether :func:`read_deliveries` finds a file that is not empty."""
+    files = spark.read.text(folder, recursiveFileLookup=True)
+    return not files.where(_is_file_of(product)).isEmpty()
+
+
 def read_deliveries(
-    reader: DataFrameReader | DataStreamReader,
-    folder: str,
-    product: str,
-    line_end: str | None = None,
+    spark: SparkSession, folder: str, product: str, line_end: str | None = None
 ) -> DataFrame:
     """Read every ``*<product>.csv`` below ``folder``, be it a file or a folder of part files.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``. The first line of a file is its header.
-    Short lines are padded with nulls and long ones cut. Unless ``line_end`` is given, LF, CRLF and
-    CR all end a line.
+    The first line of a file is its header, whatever it holds, and the others are read by
+    :func:`parse_records`. Unless ``line_end`` is given, LF, CRLF and CR all end a line.
     """
-    files = reader.options(**_DIALECT).csv(
-        folder, REPORT_SCHEMA, header=True, lineSep=line_end, recursiveFileLookup=True
-    )
-    return files.where(F.col("_metadata.file_path").rlike(rf"{product}\.csv(/part-[^/]*)?\z"))
+    own, small = _is_file_of(product), F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    split = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
+    lines = _lines_after_first(whole.where(own & small), line_end)
+    return parse_records(lines.unionByName(_split_lines_after_first(split.where(own & ~small))))
+
+
+def stream_deliveries(
+    spark: SparkSession, folder: str, product: str, line_end: str | None = None
+) -> DataFrame:
+    """:func:`read_deliveries` for files as they arrive. Each is read in one piece."""
+    whole = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    return parse_records(_lines_after_first(whole.where(_is_file_of(product)), line_end))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,33 +130,24 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("file_path", F.col("line_no").cast("int"), "received_at", "line")
 
 
-def _is_record_of(product: str) -> Column:
-    return (
-        F.col("file_path").endswith(f"{product}.csv")
-        & (F.col("line_no") != 0)
-        & ~is_blank(F.col("line"))
-    )
-
-
-def _records(lines: DataFrame, product: str) -> DataFrame:
-    record = as_record(F.col("line"), len(REPORT_COLUMNS))
-    return lines.where(_is_record_of(product)).select(record.alias("record"))
+def _body_lines(lines: DataFrame, product: str) -> DataFrame:
+    return lines.where(F.col("file_path").endswith(f"{product}.csv") & (F.col("line_no") != 0))
 
 
-def parse_lines(lines: DataFrame, product: str) -> DataFrame:
+def parse_lines(lines: DataFrame, product: str, *kept: str) -> DataFrame:
     """Read a product's rows out of a table or stream of ``file_path``, ``line_no`` and ``line``."""
-    fields = F.from_csv("record", REPORT_SCHEMA.simpleString(), _DIALECT)
-    return _records(lines, product).select(fields.alias("fields")).select("fields.*")
+    return parse_records(_body_lines(lines, product).select(*kept, "line"))
 
 
 def write_lines(lines: DataFrame, folder: str, product: str) -> None:
     """Turn a product's archived lines back into a delivery that :func:`read_deliveries` finds.
 
-    Lines are packed into part files as they lie, without a shuffle, so neither millions of tiny
-    files nor one giant file come back. Each part file gets a header of its own.
+    Lines are packed into part files unchanged and as they lie, without a shuffle, so neither
+    millions of tiny files nor one giant file come back. Each part file gets a header of its own.
     """
     # Row ids count up in their low 33 bits, starting afresh in each partition.
-    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
-    text = F.concat_ws(LINE_END, F.when(opens_file, HEADER), "record")
-    writer = _records(lines, product).select(text).write.option("maxRecordsPerFile", 0)
-    writer.mode("overwrite").text(f"{folder}/{product}.csv", lineSep=LINE_END)
+    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) % ROWS_PER_FILE == 0
+    text = F.concat_ws(LINE_END, F.when(opens_file, HEADER), "line")
+    writer = _body_lines(lines, product).select(text).write.mode("overwrite")
+    writer = writer.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.text(f"{folder}/{product}.csv", lineSep=LINE_END)

@@ -1,7 +1,6 @@
 """A corpus of workbooks as DataFrames: files, decoded sheets and sheet rows."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -12,52 +11,41 @@ from pyspark.sql.types import StructType
 
 from reportlake.sources import decoding, spreadsheet_binary, spreadsheet_xml
 from reportlake.sources.decoding import Decoder, decode_any, read_workbook
-from reportlake.sources.tables import literal_table
+from reportlake.sources.listing import Folder
 
-_WORKBOOK_FILES = "*.[xX][lL][sS]"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_DECODED = "problem string, sheets array<struct<sheet: string, rows: array<array<string>>>>"
+_DECODED = """
+    problem string,
+    sheets array<struct<sheet: string, n_rows: int, n_cols: int, rows: array<struct<
+        row_idx: int, next_idx: int, runs: array<struct<gap: int, cells: array<string>>>>>>>"""
+_ROWS_PER_CHUNK = 10_000
 
 # The decoders travel with each task, so executors need not have this package installed.
 for _module in (decoding, spreadsheet_binary, spreadsheet_xml):
     cloudpickle.register_pickle_by_value(_module)
 
 
-def _as_workbooks(files: DataFrame) -> DataFrame:
-    received_at = F.col("modificationTime").cast("timestamp_ntz").alias("received_at")
-    return files.select(F.col("path").alias("workbook"), received_at, "content")
+def list_workbooks(folder: Folder) -> DataFrame:
+    """The listing of all ``.XLS`` files in a folder and below, empty ones included."""
+    return folder.list_files().where(F.lower("path").endswith(".xls"))
 
 
-def _as_listed(uri: str) -> str:
-    """A file's URI in the form that the ``path`` column has."""
-    scheme, authority, path, *_ = urlsplit(uri)
-    return unquote(f"{scheme}://{authority}{path}" if authority else f"{scheme}:{path}")
+def read_listed_workbooks(folder: Folder, listed: DataFrame) -> DataFrame:
+    """Listed files as ``workbook``, ``received_at`` and ``content``."""
+    received_at = F.col("modified").cast("timestamp_ntz").alias("received_at")
+    files = folder.with_content(listed)
+    return files.select(F.col("path").alias("workbook"), received_at, "content")
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_workbook_folder(spark: SparkSession, location: str) -> DataFrame:
     """All ``.XLS`` files below a folder, as ``workbook``, ``received_at`` and ``content``.
 
-    Spark's file scan passes over empty files. They are deliveries that must be reported too, so
-    they are added from the scan's own listing of names. A folder without any workbook is an
-    error, since extracting it would empty the lake and then the warehouse.
+    A folder without any workbook is an error, since extracting it would empty the lake.
     """
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=_WORKBOOK_FILES)
-    names = [(_as_listed(uri),) for uri in files.inputFiles()]
-    if not names:
-        raise FileNotFoundError(f"No .XLS workbook was found below {folder}")
-    listed = literal_table(spark, names, "path string")
-    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
-    return _as_workbooks(files.unionByName(empty, allowMissingColumns=True))
-
-
-def stream_workbook_folder(
-    spark: SparkSession, folder: str, files_per_batch: int = 100_000
-) -> DataFrame:
-    """The ``.XLS`` files below a folder as they arrive. A stream doesn't see empty files."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    options = {"pathGlobFilter": _WORKBOOK_FILES, "maxFilesPerTrigger": files_per_batch}
-    return _as_workbooks(reader.load(folder, recursiveFileLookup=True, **options))
+    folder = Folder(spark, location)
+    listed = list_workbooks(folder)
+    if listed.isEmpty():
+        raise FileNotFoundError(f"No .XLS workbook was found below {location}")
+    return read_listed_workbooks(folder, listed)
 
 
 def on_all_cores(workbooks: DataFrame) -> DataFrame:
@@ -87,16 +75,15 @@ def _decoded(sheets: Column, decoder: Decoder) -> Column:
     return decode.asNondeterministic()("content", sheets)
 
 
-def decode_workbooks(
+def decode_sheets(
     workbooks: DataFrame,
     sheets: Sequence[str] | Column | None = None,
     decoder: Decoder = decode_any,
 ) -> DataFrame:
-    """Turn each workbook's ``content`` into one row per sheet row, blank rows included.
+    """Turn each workbook's ``content`` into one row per ``sheet``, with its filled ``rows`` only.
 
-    A row has its ``sheet``, that sheet's ``n_rows`` and ``n_cols``, its ``row_idx``, and ``cells``
-    padded to the sheet's width. No workbook vanishes: one that gives no sheet row keeps a row with
-    a null ``row_idx``, whose ``problem`` says why if the file is unreadable.
+    No workbook vanishes: one that gives no sheet keeps a row with a null ``sheet``, whose
+    ``problem`` says why if the file is unreadable.
 
     ``sheets`` picks sheets by name, for all workbooks or, as an array column, for each. ``decoder``
     maps bytes to (name, cells) pairs and raises ``ValueError`` for a file it cannot read.
@@ -104,14 +91,48 @@ def decode_workbooks(
     if not isinstance(sheets, Column):
         sheets = F.lit(None if sheets is None else list(sheets)).cast("array<string>")
     others = [name for name in workbooks.columns if name != "content"]
-    width = F.aggregate("rows", F.lit(0), lambda widest, row: F.greatest(widest, F.size(row)))
-    padding = F.array_repeat(F.lit(""), F.col("n_cols") - F.array_size("cells"))
+    decoded = on_all_cores(workbooks).withColumn("decoded", _decoded(sheets, decoder))
+    return decoded.select(*others, "decoded.problem", F.inline_outer("decoded.sheets"))
+
+
+def fill_sheets(
+    sheets: DataFrame, height: int | None = None, width: int | None = None
+) -> DataFrame:
+    """One row per ``row_idx`` of each decoded sheet, with ``cells`` as wide as the sheet.
+
+    Blank rows are made in chunks, so a stray cell far down costs no memory. A caller that reads
+    only a sheet's first ``height`` rows and ``width`` columns can spare the rest.
+    """
+    end, n_cells = F.least("next_idx", F.lit(height)), F.least("n_cols", F.lit(width))
+
+    def blanks(count: Column) -> Column:
+        return F.array_repeat(F.lit(""), F.least(count, n_cells))
+
+    filled = F.flatten(F.transform("runs", lambda run: F.concat(blanks(run.gap), run.cells)))
+    chunk = F.col("chunk")
+    chunks = F.sequence("row_idx", end - 1, F.lit(_ROWS_PER_CHUNK))
+    in_chunk = F.sequence(chunk, chunk + F.least(end - chunk, F.lit(_ROWS_PER_CHUNK)) - 1)
+    own = F.when(F.col("at") == F.col("row_idx"), F.col("filled")).otherwise(F.array())
+    cells = F.slice(F.concat(own, blanks(n_cells - F.array_size(own))), F.lit(1), n_cells)
     return (
-        on_all_cores(workbooks)
-        .withColumn("decoded", _decoded(sheets, decoder))
-        .select(*others, "decoded.problem", F.inline_outer("decoded.sheets"))
-        .withColumns({"n_rows": F.array_size("rows"), "n_cols": width})
-        .select("*", F.posexplode_outer("rows").alias("row_idx", "cells"))
-        .withColumn("cells", F.concat("cells", padding))
-        .drop("rows")
+        sheets.select("*", F.inline_outer("rows"))
+        .where(F.col("row_idx").isNull() | (F.col("row_idx") < end))
+        .withColumn("filled", filled)
+        .withColumn("chunk", F.explode_outer(chunks))
+        .withColumn("at", F.explode_outer(in_chunk))
+        .select(*sheets.drop("rows").columns, F.col("at").alias("row_idx"), cells.alias("cells"))
     )
+
+
+def decode_workbooks(
+    workbooks: DataFrame,
+    sheets: Sequence[str] | Column | None = None,
+    decoder: Decoder = decode_any,
+) -> DataFrame:
+    """Turn each workbook's ``content`` into one row per sheet row, blank rows included.
+
+    A row has its ``sheet``, that sheet's ``n_rows`` and ``n_cols``, its ``row_idx`` and its
+    ``cells``. A workbook that gives no sheet row keeps a row with a null ``row_idx``. The arguments
+    are those of :func:`decode_sheets`.
+    """
+    return fill_sheets(decode_sheets(workbooks, sheets, decoder))

@@ -1,29 +1,40 @@
-"""The warehouse: the star's three typed tables in a schema of the Spark catalog."""
+"""The warehouse: the star's three typed tables in a schema of the Spark catalog.
+
+A load writes a new folder and then points the table at it. So a table keeps its earlier rows while
+it loads, and after a load that fails.
+"""
 
 import uuid
-from dataclasses import dataclass
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reportlake.schemas import STAR_SCHEMAS
 from reportlake.storage import files
 from reportlake.storage.scratch import scratch_folder
 
+_NEVER_LOADED = "empty"
+
 
 def table_name(dataset: str) -> str:
     """The table in which a dataset of the star is published."""
     return f"tbl_{dataset}"
 
 
-@dataclass(frozen=True)
+def _required(dataset: str, column: StructField) -> Column:
+    refusal = F.raise_error(F.lit(f"{table_name(dataset)}.{column.name} must not be null"))
+    return F.coalesce(F.col(column.name).cast(column.dataType), refusal).alias(column.name)
+
+
 class Warehouse:
     """A catalog schema. ``location`` says where its files go if it has to be created."""
 
-    spark: SparkSession
-    schema: str
-    location: str | None = None
+    def __init__(self, spark: SparkSession, schema: str, location: str | None = None):
+        self.spark, self.schema, self.location = spark, schema, location
+        self._loads: dict[str, files.CommittedFolders] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -33,15 +44,15 @@ class Warehouse:
     def create_tables(self) -> None:
         """Create the schema and the three tables, as far as they are absent.
 
-        Each table names its own folder, so a catalog that has forgotten it finds its rows again.
+        A catalog that has forgotten a table finds the rows of its last complete load again.
         """
         statement = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)"
         if self.location:
             statement += " LOCATION :location"
         self.spark.sql(statement, {"schema": self.schema, "location": self.location})
-        folder = unquote(self.spark.catalog.getDatabase(self.schema).locationUri)
         for dataset, schema in STAR_SCHEMAS.items():
-            location = f"{folder}/{table_name(dataset)}"
+            loads = self._loads_of(dataset)
+            location = max(loads.committed(), default=f"{loads.parent}/{_NEVER_LOADED}")
             files.make_folder(self.spark, location)
             columns = ", ".join(
                 f"{column.name} {column.dataType.simpleString()} NOT NULL" for column in schema
@@ -53,13 +64,30 @@ class Warehouse:
             )
 
     def load(self, dataset: str, rows: DataFrame) -> None:
-        """Replace all rows of a table. Columns are matched by name."""
-        columns = self.read(dataset).columns
-        rows.select(*columns).write.insertInto(self._table(dataset), overwrite=True)
+        """Replace all rows of a table, or none. Columns are matched by name; a null is an error."""
+        loads = self._loads_of(dataset)
+        checked = rows.select(*(_required(dataset, column) for column in STAR_SCHEMAS[dataset]))
+        number = 1 + max((int(folder.split("-")[-2]) for folder in loads.committed()), default=0)
+        folder = loads.write(f"load-{number:08}-{uuid.uuid4().hex}", checked.write.parquet)
+        self.spark.sql(
+            "ALTER TABLE IDENTIFIER(:table) SET LOCATION :location",
+            {"table": self._table(dataset), "location": folder},
+        )
 
     def read(self, dataset: str) -> DataFrame:
         """The rows that a table holds."""
         return self.spark.table(self._table(dataset))
 
+    def superseded_folders(self, dataset: str) -> list[str]:
+        """A table's earlier loads, for a retention job to remove once no reader needs them."""
+        return self._loads_of(dataset).committed()[:-1]
+
+    def _loads_of(self, dataset: str) -> files.CommittedFolders:
+        if dataset not in self._loads:
+            root = unquote(self.spark.catalog.getDatabase(self.schema).locationUri)
+            parent = f"{root}/{table_name(dataset)}"
+            self._loads[dataset] = files.CommittedFolders(self.spark, parent, "load-*")
+        return self._loads[dataset]
+
     def _table(self, dataset: str) -> str:
         return f"{self.schema}.{table_name(dataset)}"

@@ -1,18 +1,22 @@
 """Streams into the lake: workbooks to long rows, and lines of text to LANDING and CURATED."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reportlake.plans.extraction import inspect_workbooks, long_reports, refused_workbooks
 from reportlake.plans.zones import Datasets, curated_rows
 from reportlake.schemas import REPORT_SCHEMA
+from reportlake.sources.listing import Folder
+from reportlake.sources.workbooks import list_workbooks, read_listed_workbooks
 from reportlake.storage.batch_tables import BATCH, AppendTable
 from reportlake.storage.lake import CURATED, LANDING, Lake
 from reportlake.streaming.base import StreamJob, stream_writer
 
 _ORIGIN = "workbook string, row_no int, received_at timestamp_ntz, tipoproducto string"
 _REFUSED = "workbook string, status string, problem string"
+_SEEN = "path string, length bigint, modified timestamp"
 
 
 class WorkbookExtraction(StreamJob):
@@ -35,13 +39,40 @@ class WorkbookExtraction(StreamJob):
         return self._rows.read().drop(BATCH)
 
 
+class FolderWatch(WorkbookExtraction):
+    """Extracts the workbooks that turn up in a folder, each once, and reports empty files too.
+
+    The files seen so far are a table, so neither they nor the folder's listing are ever held in one
+    place. A batch's files are recorded before they are read, so a retry takes the same ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, folder: str):
+        super().__init__(spark, path)
+        self._folder = Folder(spark, folder)
+        self._seen = AppendTable(spark, f"{path}/seen", StructType.fromDDL(_SEEN))
+
+    def poll(self) -> None:
+        """Finish a batch that was interrupted, and take in the files that are new."""
+        batch = max(self._seen.batches(), default=-1)
+        if batch > max(self._rows.batches(), default=-1):
+            self._extract(batch)
+        new = list_workbooks(self._folder).join(self._seen.read(), "path", "left_anti")
+        if not new.isEmpty():
+            self._seen.append(batch + 1, new)
+            self._extract(batch + 1)
+
+    def _extract(self, batch: int) -> None:
+        listed = self._seen.read().where(F.col(BATCH) == batch)
+        self.process(read_listed_workbooks(self._folder, listed), batch)
+
+
 def start_zone_streams(
     text: Datasets, lake: Lake, every: str | None = None
 ) -> list[StreamingQuery]:
     """Append each product's stream of report rows to LANDING, and on to CURATED, exactly once.
 
-    ``text`` comes from ``parse_lines`` or ``read_deliveries``. Each dataset is a file sink with its
-    own checkpoint. Use a source that no batch run writes to, since those replace their datasets.
+    ``text`` comes from ``parse_lines`` or ``stream_deliveries``. Each dataset is a file sink with
+    its own checkpoint. Use a source that no batch run writes to: those replace their datasets.
     """
 
     def start(zone: str, streams: Datasets) -> list[StreamingQuery]:

@@ -20,6 +20,7 @@ MEASURES = [
     *["1.0", "2.0", "3.0", "8.0", "10.0", "11.0", "50.0", "100.0", "33.3333", "250.005"] * 8,
     *["- - -", " - - - ", "5- - -", "- - - -", "---", "0", "-1.005", " 12 ", "5e-05", "1.5E2"],
     *["99999999.99", "99999999.995", "1e30", "1,234.5", "nan", "5%", "1_000", "", ".5", None],
+    *["-1,234,567.8 (p)", "12,34.5", "1,234", "12,5", " 7,25 % ", "1(p)(p)", "- - -(p)", "1.5,0"],
 ]
 TYPES = [*["BANCOS", "CAJAS"] * 6, "bancos", "BANCOS ", "Crédito", "", None]
 ODD_LABELS = ["31/12/2021", "01/02/2022", "31/06/2023", "dic-22 (p)", " 44561.0", "44561", "", None]
@@ -55,6 +56,7 @@ def _landed(rng: random.Random) -> list[tuple]:
         rows += report
         for copy_id in range(1, rng.choice([1, 1, 1, 2, 3])):
             rows += [(report_id + 1000 * copy_id, *row[1:]) for row in report]
+    rows.append((500, 0, 1, NOON, "Never typed", "1.0", "2.0", "3.0", "44561.0", None))
     rows += rng.sample(rows, 60)
     rng.shuffle(rows)
     return rows
@@ -87,6 +89,7 @@ def _lines(rng: random.Random) -> list[tuple]:
     damaged = [
         *["", "   ", HEADER, "Alfa", "Alfa|1.0", "|||||", "||||||", '"', 'Alfa|"', '"open|1.0|2.0'],
         *['"open""', 'end"|1.0|2.0|3.0|44561.0|X', 'a|1|2|3|44561.0|X|"open', "a\rb|1|2|3|4|5"],
+        *["\t", " \t ", "\t|1.0", "\0"],
         "Alfa|1.0|2.0|3.0|44561.0|X" + "|more" * 25_000,
         '"' + 'long ""note"" ' * 5_000 + '"|1.0|2.0|3.0|44561.0|X',
     ]
@@ -96,8 +99,9 @@ def _lines(rng: random.Random) -> list[tuple]:
         return "|".join(field or "" for field in fields)
 
     paths = ["a/colocaciones.csv", "b/old_colocaciones.csv", "a/depositos.csv", "a/otros.csv"]
-    rows = [("c/depositos.csv", 0, NOON, HEADER)]
-    for path, first in zip(paths, [HEADER, "", sound(), HEADER]):
+    paths += ["a/old_depositos.csv", "b/depositos.csv", "depositos.csv"]
+    rows = [(path, 0, NOON, HEADER) for path in ("c/depositos.csv", "colocaciones.csv")]
+    for path, first in zip(paths, [HEADER, "", sound(), *[HEADER] * 4]):
         body = [sound() for _ in range(40)] + damaged
         rng.shuffle(body)
         rows += [(path, at, NOON, line) for at, line in enumerate([first, *body])]
@@ -111,6 +115,8 @@ def _workbooks() -> list[tuple]:
     contents = {
         "a/RankingDepositos.XLS": whole,
         "copy/RankingDepositos.XLS": whole,
+        "padded/RankingDepositos.XLS": xml_workbook({"9648": [*deposits, [""] * 16]}),
+        "shifted/RankingDepositos.XLS": xml_workbook({"9648": [[], *deposits]}),
         "cut/RankingDepositos.XLS": whole[:-20],
         "empty/RankingDepositos.XLS": b"",
         "swapped/RankingColocaciones.XLS": whole,

@@ -59,6 +59,35 @@ def status(path: str, sheets: dict | None) -> tuple:
     return next((fault for fault, applies in faults.items() if applies), "ok"), *size
 
 
+def sections(full_length: int) -> list[tuple[int, int]]:
+    """Each section's title row, and the row after its last institution."""
+    return [(6, 21), (23, 26), (28, 30), (32, 36), (38, 76), (78, full_length)]
+
+
+def balance_cells(tables: str) -> list[str]:
+    """The address of the balance of each of :func:`long_rows`."""
+    return [
+        f"{letter}{row + 1}"
+        for path, _, sheets in workbooks(tables)
+        if (found := status(path, sheets))[0] in ("ok", "cut_short")
+        for title, end in sections(FORMS[path.rsplit("/", 1)[-1]][2])
+        for letter in "CFIL"
+        for row in range(title + 1, min(end, found[1]))
+    ]
+
+
+def repeated_workbooks(tables: str) -> list[tuple]:
+    first, repeats = {}, []
+    for path, received_at, sheets in sorted(workbooks(tables), key=lambda file: (file[1], file[0])):
+        product, name, _ = FORMS.get(path.rsplit("/", 1)[-1], [None] * 3)
+        grid = (sheets or {}).get(name, [])
+        cells = [(r, c, text) for r, row in enumerate(grid) for c, text in enumerate(row) if text]
+        original = first.setdefault((product, *cells), (path, received_at))
+        if cells and original[0] != path:
+            repeats.append((path, product, received_at, *original))
+    return repeats
+
+
 def long_rows(tables: str) -> list[tuple]:
     """Workbook, row number, arrival and product, followed by the six report columns."""
     result = []
@@ -69,7 +98,7 @@ def long_rows(tables: str) -> list[tuple]:
         grid = sheets[name]
         report = [
             (row[1], *row[col : col + 3], grid[4][col], grid[title][1])
-            for title, end in [(6, 21), (23, 26), (28, 30), (32, 36), (38, 76), (78, full_length)]
+            for title, end in sections(full_length)
             for col in (2, 5, 8, 11)
             for row in grid[title + 1 : end]
         ]

@@ -34,6 +34,8 @@ EXPECTED = {
     plans.publish_star_strict: plans_sql.STRICT_VERDICT,
     plans.lake_to_warehouse: plans_sql.FACT_PUBLISHED_FROM_TEXT,
     plans.resume_stopped_run: plans_sql.DATASETS_AFTER_RESTART,
+    plans.recover_failed_loads: plans_sql.TABLES_AFTER_EACH_LOAD,
+    plans.load_complete_deliveries: plans_sql.DELIVERY_CONTRIBUTIONS,
     plans.sql_over_views: plans_sql.DISTINCT_CURATED_ROWS,
     plans.export_wide_rankings: plans_sql.WIDE_RANKINGS,
     steps.skip_preamble: plans_sql.GRID_ROWS,
@@ -71,6 +73,9 @@ EXPECTED = {
     quality.resent_reports: quality_sql.RESENT_FILES,
     quality.reporting_gaps: quality_sql.MISSING_MONTHS,
     quality.delivery_delays: quality_sql.ARRIVAL_DELAYS,
+    quality.extraction_disagreements: quality_sql.EXTRACTION_DIFFERENCES,
+    quality.repair_measures: quality_sql.MENDED_MEASURES,
+    quality.star_orphans: quality_sql.ORPHANED_FACT_ROWS,
     identity.institution_type_conflicts: identity_sql.TYPE_CONFLICTS,
     identity.institution_name_variants: identity_sql.NAME_VARIANTS,
     identity.resolve_successors: identity_sql.FINAL_NAMES,
@@ -86,6 +91,7 @@ EXPECTED = {
     analytics.entries_and_exits: analytics_sql.TURNOVER,
     analytics.leader_streaks: analytics_sql.LEADERSHIP_RUNS,
     analytics.peer_benchmarks: analytics_sql.PEER_BENCHMARKS,
+    analytics.leading_rivals: analytics_sql.LEADING_RIVALS,
     analytics.competitor_overlap: analytics_sql.RIVALRIES,
     analytics.balance_growth: analytics_sql.GROWTH,
     analytics.deposit_runoff_alerts: analytics_sql.DEPOSIT_RUNOFFS,
@@ -97,6 +103,7 @@ EXPECTED = {
     incremental.upsert_current_rankings: incremental_sql.LATEST_FIGURES,
     incremental.replace_restated_periods: incremental_sql.RULING_REPORT_ROWS,
     incremental.restatement_history: incremental_sql.BALANCE_VERSIONS,
+    incremental.compact_report_history: incremental_sql.RETAINED_HISTORY,
     incremental.institution_type_history: incremental_sql.TYPE_SPELLS,
     incremental.publication_change_set: incremental_sql.CHANGES_SINCE_2024,
     streaming.stream_workload_to_curated: streaming_sql.CURATED_RECORDS,
@@ -116,6 +123,7 @@ CHOOSE_PLAN_BY_GROUP_SIZE = [
     analytics.rank_movers,
     incremental.replace_restated_periods,
     incremental.restatement_history,
+    incremental.compact_report_history,
 ]
 CASES = [
     (tables, query)

@@ -10,9 +10,18 @@ from reportlake.sources.decoding import decode_any, read_workbook
 from tests.support import workbook_xml, xml_workbook
 
 
+def grid(sheet: dict) -> list[list[str]]:
+    """A decoded sheet's rows, each up to its last filled cell."""
+    rows = [[] for _ in range(sheet["n_rows"])]
+    for row in sheet["rows"]:
+        for run in row["runs"]:
+            rows[row["row_idx"]] += [""] * run["gap"] + run["cells"]
+    return rows
+
+
 def decoded(content: bytes, wanted=None) -> dict | None:
     result = read_workbook(content, wanted, decode_any)
-    return None if result["problem"] else {it["sheet"]: it["rows"] for it in result["sheets"]}
+    return None if result["problem"] else {it["sheet"]: grid(it) for it in result["sheets"]}
 
 
 def sheet_xml(rows: str, name: str = "s") -> str:
@@ -43,7 +52,9 @@ def test_rows_and_cells_stand_at_their_index_or_after_the_one_before():
     cells = text_cell("a", 'ss:Index="2" ss:MergeAcross="1"')
     cells += text_cell(" b&amp;&#10;") + "<Cell/>"
     rows = f'<Row ss:Index="2">{cells}</Row><Row>{text_cell("c")}</Row><Row ss:Index="9"/>'
-    assert decoded(workbook_xml(sheet_xml(rows))) == {"s": [[], ["", "a", "", " b&\n", ""], ["c"]]}
+    content = workbook_xml(sheet_xml(rows))
+    assert decoded(content) == {"s": [[], ["", "a", "", " b&\n"], ["c"]]}
+    assert read_workbook(content, None, decode_any)["sheets"][0]["n_cols"] == 5
 
 
 @pytest.mark.parametrize("declared", ["utf-8", "UTF-16", "shift_jis", "no-such-encoding"])
@@ -66,10 +77,10 @@ def test_sheets_are_picked_by_name_and_the_first_of_a_name_counts():
         b"",
         xml_workbook({"s": [["a"]]})[:-3],
         xml_workbook({"s": [["~"]]}).replace(b"~", b"\x81"),
-        workbook_xml(sheet_xml(f'<Row ss:Index="2000000000">{text_cell("a")}</Row>')),
+        workbook_xml(sheet_xml(f'<Row ss:Index="3000000000">{text_cell("a")}</Row>')),
         workbook_xml(sheet_xml(f'<Row ss:Index="x">{text_cell("a")}</Row>')),
     ],
-    ids=["empty", "cut off", "undecodable", "off the grid", "bad index"],
+    ids=["empty", "cut off", "undecodable", "no such row", "bad index"],
 )
 def test_a_damaged_file_is_a_problem_not_an_error(content):
     assert decoded(content) is None
@@ -141,7 +152,7 @@ def test_binary_workbooks_give_the_same_kind_of_rows():
             ["añ", "", "ab“c"],
             ["44561.0", "7.0", "-12.34", "1.5", "1.0"],
             [],
-            ["0.25", "ok", "1", "", ""],
+            ["0.25", "ok", "1"],
         ]
     }
 

@@ -4,12 +4,18 @@ from collections import Counter
 from itertools import product
 from pathlib import Path
 
+import pytest
+
 from reportlake.operators.figures import current_figures
 from reportlake.plans.inspection import export_wide
+from reportlake.plans.runs import run_lake
+from reportlake.plans.zones import land, restore_workload
 from reportlake.quality.lines import malformed_lines
-from reportlake.schemas import REPORT_SCHEMA
+from reportlake.schemas import PRODUCTS, REPORT_SCHEMA
 from reportlake.sources import delimited
 from reportlake.sources.tables import TABLE_SCHEMAS, literal_table
+from reportlake.storage.lake import LANDING, WORKLOAD, Lake
+from reportlake.streaming.ingest import start_zone_streams
 from tests.support import NOON, bag, landed_frame, landed_row, session_settings
 
 
@@ -48,14 +54,14 @@ def test_written_text_reads_back_exactly_and_empty_text_as_null(spark, tmp_path)
 
 
 def test_every_short_line_splits_the_same_from_a_table_and_from_files(spark, tmp_path):
-    lines = [line for line in texts_over('a"| ', 6) if line.strip(" ") and split(line)]
+    lines = [line for line in texts_over('a"| \t', 6) if line.strip(" ") and split(line)]
     expected = Counter(
         tuple(field or None for field in [*split(line)[0], *[""] * 6][:6]) for line in lines
     )
     frame = lines_frame(spark, lines)
     assert bag(delimited.parse_lines(frame, "depositos")) == expected
     delimited.write_lines(frame, str(tmp_path), "depositos")
-    assert bag(delimited.read_deliveries(spark.read, str(tmp_path), "depositos")) == expected
+    assert bag(delimited.read_deliveries(spark, str(tmp_path), "depositos")) == expected
 
 
 def test_every_short_line_is_judged_by_its_fields(spark):
@@ -81,7 +87,7 @@ def test_delivered_files_are_found_at_any_depth_and_bound_by_position(spark, tmp
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(text.encode())
-    assert set(bag(delimited.read_deliveries(spark.read, str(tmp_path), "depositos"))) == {
+    assert set(bag(delimited.read_deliveries(spark, str(tmp_path), "depositos"))) == {
         ("Alfa", "1", None, None, None, None),
         ("Beta", "1", "2", "3", "4", "5"),
         ("Dos", None, None, None, None, None),
@@ -89,6 +95,48 @@ def test_delivered_files_are_found_at_any_depth_and_bound_by_position(spark, tmp
     }
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["in one piece", "in splits"])
+def test_an_unrepaired_file_lands_alike_by_every_route(
+    spark, lake, warehouse, monkeypatch, whole_file_bytes
+):
+    lines = ["", "first|1", "\t", "  ", '"open|2', "a|b|c|d|e|f" + "|x" * 25_000, "last"]
+    rows = [("first", "1"), ("\t",), ("open|2",), tuple("abcdef"), ("last",)]
+    expected = Counter((*row, *[None] * 6)[:6] for row in rows)
+    folder = Path(lake.zone_path(WORKLOAD))
+    folder.mkdir(parents=True)
+    for name in PRODUCTS:
+        (folder / f"{name}.csv").write_text("\n".join(lines))
+
+    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", whole_file_bytes)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        run_lake(spark, lake.root, lake.source, warehouse.schema)
+    assert bag(lake.read(LANDING, "depositos", REPORT_SCHEMA)) == expected
+
+    archived = delimited.read_lines(spark, str(folder))
+    restored = Lake.scratch(spark)
+    restore_workload(archived, restored)
+    assert bag(land(restored)["depositos"]) == expected
+    assert bag(delimited.parse_lines(archived, "depositos")) == expected
+
+    streamed = Lake.scratch(spark)
+    arriving = {"depositos": delimited.stream_deliveries(spark, str(folder), "depositos")}
+    for query in start_zone_streams(arriving, streamed):
+        query.awaitTermination()
+    assert bag(streamed.read(LANDING, "depositos", REPORT_SCHEMA)) == expected
+
+
+def test_written_files_are_bounded_and_each_has_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "ROWS_PER_FILE", 7)
+    frame = lines_frame(spark, [f"name {at}" for at in range(100)])
+    rows = delimited.parse_lines(frame, "depositos")
+    delimited.write_lines(frame, str(tmp_path), "depositos")
+    delimited.write_report(rows, str(tmp_path / "report"))
+    assert max(len(part.read_text().splitlines()) for part in tmp_path.rglob("part-*")) == 1 + 7
+    assert bag(delimited.read_deliveries(spark, str(tmp_path), "depositos")) == bag(rows)
+    read_back = delimited.read_delimited(spark, str(tmp_path / "report"), REPORT_SCHEMA)
+    assert bag(read_back) == bag(rows)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"line {at}" if at % 7 else "" for at in range(1, 500)]
     for name in ("a.csv", "b.csv"):

@@ -9,7 +9,7 @@ import pytest
 from reportlake.layouts import DEPOSITS_LAYOUT, LOANS_LAYOUT, Layout, Section
 from reportlake.plans import duckdb_sql, extraction, queries, steps
 from reportlake.plans.zones import read_workload
-from reportlake.quality.queries import validate_workbooks
+from reportlake.quality.queries import duplicate_workbooks, validate_workbooks
 from reportlake.sources.tables import TABLE_SCHEMAS, literal_table, read_table
 from reportlake.sources.workbooks import decode_workbooks
 from reportlake.storage.lake import QUARANTINE, WORKLOAD
@@ -21,6 +21,7 @@ from tests.support import (
     assert_matches_sql,
     bag,
     report_grid,
+    run_sql,
     write_tables,
     xml_workbook,
 )
@@ -70,6 +71,49 @@ def test_fact_published_from_workbooks(spark, tables, tmp_path):
     assert_matches_sql(published, duckdb_sql.PUBLISHED_FACT, write_tables(tmp_path, **landed))
 
 
+def test_every_extracted_row_is_traced_to_its_cell_and_its_fate(spark, tables, tmp_path):
+    rows = plain_python.long_rows(tables)
+    landed = {"colocaciones": [], "depositos": []}
+    for at, (product, *report) in enumerate(as_text(rows)):
+        landed[product].append((0, at, 0, NOON, *report))
+    folder = write_tables(tmp_path, **landed)
+    typed = run_sql(f"{duckdb_sql.FACT_WITH_REPEATS} ORDER BY row_no", folder)
+    traced = [
+        (row[2], row[0], int(cell[1:]), cell, tuple(fact.values()))
+        for row, cell, fact in zip(rows, plain_python.balance_cells(tables), typed.to_pylist())
+    ]
+    expected, seen = Counter(), set()
+    for received_at, workbook, _, cell, fact in sorted(traced):
+        outcome = "rejected" if None in fact else "merged" if fact in seen else "published"
+        expected[workbook, cell, received_at, *fact, outcome] += 1
+        seen.add(fact)
+    assert bag(queries.trace_fact_lineage(spark, tables)) == expected
+
+
+def test_repeated_workbooks(spark, tables):
+    expected = Counter(plain_python.repeated_workbooks(tables))
+    assert bag(duplicate_workbooks(spark, tables)) == expected
+
+
+def test_a_stray_cell_far_out_discards_nothing(spark, lake):
+    def with_stray_cell(sheets: dict, row: int, col: int):
+        cell = f'<Cell ss:Index="{col}"><Data ss:Type="String">far</Data></Cell>'
+        stray = f'<Row ss:Index="{row}">{cell}</Row></Table>'.encode()
+        content = xml_workbook(sheets).replace(b"</Table>", stray)
+        return workbook_frame(spark, {DEPOSITS_LAYOUT.file_name: content})
+
+    wide = decode_workbooks(with_stray_cell({"s": [["near"]]}, 2, 20_000)).orderBy("row_idx")
+    blanks = [""] * 19_999
+    assert [row.cells for row in wide.collect()] == [["near", *blanks], [*blanks, "far"]]
+    tall = decode_workbooks(with_stray_cell({"s": [["near"]]}, 1_100_000, 1))
+    assert tall.select("row_idx").distinct().count() == tall.count() == 1_100_000
+    assert tall.where("cells[0] = 'far'").first().row_idx == 1_099_999
+
+    vast = with_stray_cell({"9648": report_grid(DEPOSITS_LAYOUT)}, 2_000_000_000, 100_000_000)
+    extraction.extract_workbooks(vast, lake, [DEPOSITS_LAYOUT])
+    assert read_workload(lake, "depositos").count() == 244
+
+
 def test_status_changes_exactly_at_the_layouts_edges(spark):
     grids = {length: report_grid(DEPOSITS_LAYOUT, length) for length in (0, 78, 79, 82, 83)}
     grids["narrow"] = [row[:13] for row in grids[83]]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from reportlake.analytics import queries as analytics
 from reportlake.operators.figures import current_figures
 from reportlake.operators.grouping import with_group_values
+from reportlake.plans import extraction
 from reportlake.plans import queries as plans
 from reportlake.quality import queries as quality
 from reportlake.sources.tables import read_landed
-from reportlake.storage.scratch import SCRATCH_SETTING, scratch_folder
+from reportlake.storage.scratch import SCRATCH_SETTING, materialize, scratch_folder
 from tests.support import physical_plan, session_settings
 
 SPLIT_EVEN_SMALL_SKEW = {
@@ -26,7 +27,6 @@ SPLIT_EVEN_SMALL_SKEW = {
 @pytest.mark.parametrize(
     "query",
     [
-        plans.extract_loans,
         plans.extract_by_titles,
         quality.reconcile_section_totals,
         quality.audit_reported_ranks,
@@ -34,7 +34,7 @@ SPLIT_EVEN_SMALL_SKEW = {
         analytics.entries_and_exits,
         analytics.leader_streaks,
         analytics.market_concentration,
-    analytics.monthly_balance_panel,
+        analytics.monthly_balance_panel,
     ],
     ids=lambda query: query.__name__,
 )
@@ -64,8 +64,24 @@ def test_the_tiles_of_a_market_are_not_merged_back_into_one_task(spark, tiny_tab
     assert re.search(r"tile_a.*tile_b.*REPARTITION_BY_NUM", plan)
 
 
-def test_filters_and_column_lists_reach_the_scan(spark, tiny_tables):
-    assert "EqualTo(sheet,9648)" in physical_plan(plans.extract_deposits(spark, tiny_tables))
+def test_a_report_is_filtered_at_the_scan_and_reshaped_once(spark, tiny_tables, monkeypatch):
+    stored = []
+
+    def recording(rows, purpose):
+        stored.append(physical_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(extraction, "materialize", recording)
+    assert "Exchange" not in physical_plan(plans.extract_deposits(spark, tiny_tables))
+    (reshaping,) = stored
+    assert "EqualTo(sheet,9648)" in reshaping and reshaping.count("Exchange hashpartitioning") == 1
+
+
+def test_benchmarks_are_read_off_stored_ranks(spark, tiny_tables):
+    assert "Window" not in physical_plan(analytics.peer_benchmarks(spark, tiny_tables))
+
+
+def test_column_lists_reach_the_scan(spark, tiny_tables):
     runoffs = physical_plan(analytics.deposit_runoff_alerts(spark, tiny_tables))
     (columns,) = re.findall(r"ReadSchema: (.*)", runoffs)
     assert "cartera" in columns and "participacion" not in columns

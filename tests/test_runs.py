@@ -3,15 +3,18 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reportlake import cli
 from reportlake.layouts import DEPOSITS_LAYOUT, LOANS_LAYOUT
 from reportlake.plans import runs
 from reportlake.schemas import FACT, INSTITUTIONS, PERIODS, STAR_SCHEMAS
 from reportlake.sources.delimited import HEADER
+from reportlake.storage import files
 from reportlake.storage.lake import FUNCTIONAL, QUARANTINE, WAREHOUSE, WORKLOAD, Lake
 from reportlake.storage.warehouse import Warehouse
-from tests.support import bag, report_grid, xml_workbook
+from reportlake.streaming.ingest import FolderWatch
+from tests.support import bag, failing_once, report_grid, xml_workbook
 
 ALFA = "Alfa|1500.25|60.01|1.0|44561.0|BANCOS"
 BETA = "Beta|- - -|- - -|- - -|44592.0|CAJAS"
@@ -22,6 +25,7 @@ def deliver(lake: Lake, *lines: str) -> None:
     folder = Path(lake.zone_path(WORKLOAD))
     folder.mkdir(parents=True, exist_ok=True)
     (folder / "depositos.csv").write_text("\n".join([HEADER, *lines]), "utf-8")
+    (folder / "colocaciones.csv").write_text(HEADER, "utf-8")
 
 
 def published_names(warehouse: Warehouse) -> list[str]:
@@ -87,6 +91,51 @@ def test_a_strict_load_changes_all_tables_or_none(lake, warehouse):
     assert {name: bag(warehouse.read(name)) for name in STAR_SCHEMAS} == before
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_misnamed_file_stops_a_run_before_anything_is_replaced(lake, warehouse, strict):
+    deliver(lake, ALFA)
+    runs.load_warehouse(lake, warehouse)
+    stored = set(Path(lake.root).rglob("part-*"))
+    delivered = Path(lake.zone_path(WORKLOAD), "depositos.csv")
+    delivered.rename(delivered.with_name("Depositos.CSV"))
+    with pytest.raises(FileNotFoundError, match="no file of depositos"):
+        runs.load_warehouse(lake, warehouse, strict=strict)
+    assert set(Path(lake.root).rglob("part-*")) == stored
+    assert published_names(warehouse) == ["Alfa"]
+
+    runs.load_warehouse(lake, warehouse, strict=strict, allow_missing=True)
+    assert published_names(warehouse) == []
+
+
+def test_extraction_stops_if_a_product_has_no_sound_workbook(spark, workbook_folder, lake):
+    next(workbook_folder.rglob(LOANS_LAYOUT.file_name)).write_bytes(b"")
+    with pytest.raises(FileNotFoundError, match="colocaciones"):
+        runs.run_extraction(spark, str(workbook_folder), lake.root, lake.source)
+    assert not Path(lake.zone_path(WORKLOAD)).exists()
+
+
+@pytest.mark.parametrize("last", ["raise_error('disk full')", "NULL"])
+def test_a_load_that_fails_or_holds_a_null_leaves_the_earlier_rows(spark, warehouse, last):
+    warehouse.create_tables()
+    warehouse.load(PERIODS, spark.sql("SELECT 'earlier' AS periodo"))
+    offered = spark.range(100).select(F.expr(f"if(id < 99, 'later', {last})").alias("periodo"))
+    with pytest.raises(Exception, match="disk full|tbl_periodo.periodo must not be null"):
+        warehouse.load(PERIODS, offered)
+    forgetful = Warehouse(spark, f"{warehouse.schema}_anew", warehouse.location)
+    forgetful.create_tables()
+    assert bag(warehouse.read(PERIODS)) == bag(forgetful.read(PERIODS)) == {("earlier",): 1}
+
+    warehouse.load(PERIODS, spark.sql("SELECT 'retried' AS periodo"))
+    assert bag(warehouse.read(PERIODS)) == {("retried",): 1}
+    assert len(warehouse.superseded_folders(PERIODS)) == 1
+
+
+def test_a_stray_file_beside_the_parts_is_not_read(spark, lake):
+    stored = lake.write(FUNCTIONAL, PERIODS, spark.sql("SELECT 'only' AS periodo"))
+    Path(lake.path(FUNCTIONAL, PERIODS), "notes.txt").write_text("not Parquet")
+    assert bag(lake.read_parts(FUNCTIONAL, PERIODS, stored.schema)) == {("only",): 1}
+
+
 def test_a_resumed_run_leaves_finished_files_alone_and_a_new_run_redoes_all(spark, lake, warehouse):
     class FailingWarehouse(Warehouse):
         def load(self, dataset, rows):
@@ -116,7 +165,7 @@ def test_a_catalog_that_forgot_its_tables_finds_their_rows_again(spark, lake, tm
     location = tmp_path / "the warehouse"
     deliver(lake, ALFA)
     runs.load_warehouse(lake, Warehouse(spark, "forgotten", str(location)))
-    assert list(location.glob("tbl_bancos/part-*"))
+    assert list(location.glob("tbl_bancos/*/part-*"))
     again = Warehouse(spark, "found_again", str(location))
     again.create_tables()
     assert published_names(again) == ["Alfa"]
@@ -138,6 +187,26 @@ def test_command_line_watches_a_folder(spark, workbook_folder, tmp_path):
     assert spark.read.parquet(str(tmp_path / "live" / "rows")).count() == 244 + 264
 
 
+def test_a_watch_takes_each_file_once_through_a_failure_and_names_empty_ones(
+    spark, workbook_folder, tmp_path, monkeypatch
+):
+    def poll() -> FolderWatch:
+        watch = FolderWatch(spark, str(tmp_path / "live"), str(workbook_folder))
+        watch.poll()
+        return watch
+
+    monkeypatch.setattr(files, "touch", failing_once(files.touch, "rows/piece=0_"))
+    with pytest.raises(OSError):
+        poll()
+    late = workbook_folder / "_late" / DEPOSITS_LAYOUT.file_name
+    late.parent.mkdir()
+    late.write_bytes(xml_workbook({"9648": report_grid(DEPOSITS_LAYOUT)}))
+    watch = poll()
+    assert watch.read().count() == 244 + 264 + 244
+    empty = str(workbook_folder / DEPOSITS_LAYOUT.file_name)
+    assert bag(watch.refused.read().select("workbook", "status")) == {(empty, "unreadable"): 1}
+
+
 def test_command_line_packs_deliveries_for_a_named_query(spark, lake, tmp_path, capsys):
     name = "quarantine_malformed_lines"
     assert cli.main(["list"]) == 0

@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from reportlake.operators.star import stack_products
 from reportlake.plans import duckdb_sql as plans_sql
 from reportlake.schemas import FACT, INSTITUTIONS, PERIODS, PRODUCTS, REPORT_SCHEMA
-from reportlake.sources.delimited import HEADER, parse_lines, read_deliveries
-from reportlake.sources.tables import stream_landed, stream_table
+from reportlake.sources.delimited import HEADER, parse_lines, stream_deliveries
+from reportlake.sources.tables import read_landed, stream_landed, stream_table
 from reportlake.storage import files
 from reportlake.storage.batch_tables import BATCH
 from reportlake.storage.lake import CURATED, LANDING
@@ -25,6 +26,7 @@ from tests.support import (
     failing_once,
     landed_frame,
     landed_row,
+    stored_rows,
     write_table,
 )
 
@@ -38,7 +40,7 @@ def arrive(inbox: Path, half: int, *names: str) -> None:
 
 def run_with_a_failure(make_job, make_stream, inbox, names, last_write, monkeypatch):
     """Take in one delivery, fail at the last write of the next, and start again."""
-    monkeypatch.setattr(files, "touch", failing_once(files.touch, f"{last_write}/batch=1"))
+    monkeypatch.setattr(files, "touch", failing_once(files.touch, f"{last_write}/piece=1_"))
     arrive(inbox, 0, *names)
     first = bag(make_job().catch_up(make_stream()))
     arrive(inbox, 1, *names)
@@ -117,7 +119,7 @@ def test_text_is_landed_and_curated_once_across_restarts(spark, awkward_tables,
 
 def test_running_streams_pick_up_files_as_they_are_delivered(spark, lake, tmp_path_factory):
     inbox = tmp_path_factory.mktemp("inbox")
-    text = {"depositos": read_deliveries(spark.readStream, str(inbox), "depositos")}
+    text = {"depositos": stream_deliveries(spark, str(inbox), "depositos")}
     running = start_zone_streams(text, lake, every="200 milliseconds")
     try:
         for count, sender in enumerate(["north", "south"], start=1):
@@ -139,3 +141,15 @@ def test_an_unreadable_correction_withdraws_a_months_last_total(spark, tmp_path)
     assert job.read().count() == 1
     job.process(landed_frame(spark, [landed_row(2, cartera="n/d")]), 1)
     assert job.read().isEmpty()
+
+
+@pytest.mark.parametrize("job_class", [MarketTotals, DailyIntake, ReportPairing, StarRefresh])
+def test_one_more_report_writes_about_what_it_holds(spark, small_tables, tmp_path, job_class):
+    landed = read_landed(spark, small_tables)
+    job = job_class(spark, str(tmp_path))
+    job.process(landed, 0)
+    before = stored_rows(tmp_path)
+    report = landed.where(F.col("report_id") == landed.first().report_id)
+    job.process(report.withColumns({"report_id": F.lit(10**12), "cartera": F.lit("7")}), 1)
+    written = (stored_rows(tmp_path) - before).total()
+    assert 0 < written <= min(report.count() + 8, before.total() / 20)
