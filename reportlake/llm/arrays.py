@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -103,3 +103,5 @@ def text_slices(
     for batch in batches:
         for rows in cut_by_size(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+        # Workers are reused, so what one operator has freed would otherwise burden the next.
+        pa.default_memory_pool().release_unused()

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportlake.llm.arrays import SLICE_BYTES, Ragged, run_starts, text_slices
+from reportlake.llm.arrays import Ragged, run_starts, text_slices
 from reportlake.llm.words import LOWER_CASE, split_words
 from reportlake.operators.skew import shuffle_partitions
 
@@ -26,6 +26,7 @@ _ROTATION = 17
 _FILTER_CELLS = 1 << 21
 _FILTER_SHIFTS = (40, 46, 52, 58)
 _SHARDS_PER_CONTEXT = 16
+_COUNTED_BYTES = 8 << 20
 _PARTIAL_COUNTS = "shard int, context array<long>, word array<long>, count array<int>"
 
 
@@ -124,7 +125,7 @@ def count_grams(
     n_partitions = shuffle_partitions(texts)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2 * SLICE_BYTES):
+        for batch in text_slices(batches, _COUNTED_BYTES):
             tokens = bounded_tokens(batch["text"])
             candidates = _candidates(tokens, order, shorter and shorter.value)
             yield _partial_counts(candidates, n_partitions)

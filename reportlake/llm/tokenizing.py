@@ -113,14 +113,14 @@ def library_encoder(vocabulary: Vocabulary) -> WordEncoder:
     tokenizer.no_padding()
     token_lengths = vocabulary.spellings.lengths
 
+    def ids_of(words: list[bytes]) -> list[int]:
+        texts = [[word.decode() for word in words]]
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return tokenizer.encode_batch_fast(texts, **options)[0].ids
+
     def encode(words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        encodings = tokenizer.encode_batch_fast(
-            [texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL)],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<i4")
+        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(ids_of, calls)), "<i4")
         offsets = offsets_of(np.fromiter(map(len, words), np.int64))
         firsts = np.searchsorted(offsets_of(token_lengths[ids]), offsets)
         return Ragged(ids.view(np.uint8), firsts * ids.itemsize).to_binary().to_pylist()
