@@ -49,6 +49,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id(), text_key(), F.struct("*").alias("row"))
 
 
+def join_documents(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join :func:`keyed_rows` with a table that has at most one row per document.
+
+    Findings grow with the corpus, so they are never broadcast. They are far smaller than the texts,
+    though, so they are hashed partition by partition, and no text has to be sorted.
+    """
+    return attach(rows, findings.hint("shuffle_hash"), DOCUMENT_KEY, how)
+
+
 def keep_chosen(docs: DataFrame, decisions: DataFrame, chosen: str) -> DataFrame:
     """One row of ``docs`` for each document that ``decisions`` marks in the column ``chosen``.
 
@@ -60,9 +69,9 @@ def keep_chosen(docs: DataFrame, decisions: DataFrame, chosen: str) -> DataFrame
     )
     affected = materialize(tally.where(~F.col("stays") | (F.col("rows") > 1)), "decisions")
     rows = keyed_rows(docs)
-    kept = attach(rows, affected, DOCUMENT_KEY, "left_anti")
+    kept = join_documents(rows, affected, "left_anti")
     repeated = affected.where("stays")
     if not repeated.isEmpty():
-        copies = attach(rows, repeated, DOCUMENT_KEY, "left_semi")
+        copies = join_documents(rows, repeated, "left_semi")
         kept = kept.unionByName(first_per_group(copies, DOCUMENT_KEY, [F.to_json("row")]))
     return kept.select("row.*")

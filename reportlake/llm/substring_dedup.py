@@ -23,9 +23,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from reportlake.llm.arrays import hash_spans, run_starts, text_slices
-from reportlake.llm.corpus import DOCUMENT_KEY, doc_id, keyed_rows, text_key, whole_text
+from reportlake.llm.corpus import (
+    DOCUMENT_KEY,
+    doc_id,
+    join_documents,
+    keyed_rows,
+    text_key,
+    whole_text,
+)
 from reportlake.llm.words import VERBATIM, Words, split_words
-from reportlake.operators.grouping import attach
 from reportlake.storage.scratch import materialize
 
 _GEAR_BITS = 16
@@ -149,7 +155,7 @@ def _edit(docs: DataFrame, min_words: int, max_chunk_words: int) -> DataFrame:
     passages = materialize(repeated_passages(docs, min_words, max_chunk_words), "passages")
     affected_text = F.when(F.col("passages").isNotNull(), whole_text("row.text"))
     return (
-        attach(keyed_rows(docs), passages, DOCUMENT_KEY, "left")
+        join_documents(keyed_rows(docs), passages, "left")
         .withColumn("edit", cut_out(affected_text, "passages"))
         .select(
             "row",
