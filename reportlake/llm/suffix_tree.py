@@ -19,7 +19,6 @@ from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +37,16 @@ from reportlake.operators.grouping import attach, union_all
 from reportlake.storage.scratch import materialize
 
 _DISCOUNT = 0.75
-_SUMS = ("known", "log_count", "step")
-_WALKED = "doc_id long, n_tokens long, known double, log_count double, step double, rest array<long>"
+_DIRECTORY_BITS = 22
+_WALKED = "doc_id long, n_tokens long, known long, log_count double, step double, rest array<long>"
 
 
 class SuffixTree(NamedTuple):
     """A trained model.
 
-    ``grams`` has each n-gram's ``count``, and three numbers that every occurrence adds to the sums
-    of its text: 1 (``known``) and log10(count + 1) (``log_count``) if it is a word, and its
-    ``step``.
+    ``grams`` has a ``count`` and a ``value`` for each key ``gram``. The value of an n-gram is its
+    step. The root (``at_root``) is keyed by the complement of each word's hash, and its values are
+    log10(count + 1).
     """
 
     grams: DataFrame
@@ -107,10 +106,10 @@ def _steps(levels: list[DataFrame], penalty: float) -> Iterator[DataFrame]:
             contexts = contexts.join(parents.distinct(), "context", "left")
             retained |= F.col("needed").isNotNull()
         children = materialize(contexts.where(retained), "tree-contexts")
-        yield children.select("context", "seen", "backoff").toDF("gram", "count", "step")
+        yield children.select("context", "seen", "backoff").toDF("gram", "count", "value")
         followers = attach(level, children.select("context", "backoff"), ["context"])
         step = F.log10(F.col("p") / F.col("q")) - F.col("backoff")
-        yield followers.select("gram", "count", step.alias("step"))
+        yield followers.select("gram", "count", step.alias("value"))
 
 
 def train_suffix_tree(
@@ -131,14 +130,15 @@ def train_suffix_tree(
     for depth in range(1, max_depth + 1):
         levels.append(_grow(texts, levels[-1], depth + 1, min_count))
 
-    root = {"known": F.lit(1.0), "log_count": F.log10(F.col("count") + 1), "step": F.lit(0.0)}
-    not_a_word = {"known": F.lit(0.0), "log_count": F.lit(0.0)}
-    steps = (part.withColumns(not_a_word) for part in _steps(levels[1:], penalty))
-    grams = (
-        union_all([words.withColumns(root), *steps])
-        .groupBy("gram")
-        .agg(F.max("count").alias("count"), *(F.sum(name).alias(name) for name in _SUMS))
+    root = words.select(
+        F.bitwise_not("gram").alias("gram"),
+        "count",
+        F.log10(F.col("count") + 1).alias("value"),
+        F.lit(True).alias("at_root"),
     )
+    steps = union_all(_steps(levels[1:], penalty)).groupBy("gram")
+    steps = steps.agg(F.max("count").alias("count"), F.sum("value").alias("value"))
+    grams = root.unionByName(steps.withColumn("at_root", F.lit(False)))
     return SuffixTree(materialize(grams, "suffix-tree"), max_depth, n_tokens, n_words)
 
 
@@ -153,67 +153,101 @@ def _split_by_count(grams: DataFrame, at_most: int) -> tuple[DataFrame, DataFram
     return grams.where(band >= lowest), grams.where(band < lowest)
 
 
-def _walk(
-    texts: pa.Array, max_depth: int, index: pd.Index, values: np.ndarray, others: np.ndarray
-) -> dict[str, np.ndarray | pa.Array]:
-    """Each text's sums over the n-grams in ``index``, and the ``rest`` that ``others`` may hold."""
-    tokens = bounded_tokens(texts)
-    text = tokens.owners
+def _bucket(keys: np.ndarray) -> np.ndarray:
+    return (keys >> (64 - _DIRECTORY_BITS)) + (1 << (_DIRECTORY_BITS - 1))
+
+
+def _collect_table(grams: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys, their values, and a directory of where the keys of each leading bits start."""
+    collected = grams.select("gram", "value").toArrow().sort_by("gram")
+    keys = np.append(collected["gram"].to_numpy(), np.iinfo(np.int64).max)
+    sizes = np.bincount(_bucket(keys), minlength=1 << _DIRECTORY_BITS).astype(np.int32)
+    return keys, collected["value"].to_numpy(), np.cumsum(sizes, dtype=np.int32) - sizes
+
+
+def _places(keys: np.ndarray, directory: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The first key no smaller than each wanted one. Hashes spread evenly, so it is near."""
+    places = directory.take(_bucket(wanted))
+    behind = np.flatnonzero(keys.take(places) < wanted)
+    while len(behind):
+        places[behind] += 1
+        behind = behind[keys[places[behind]] < wanted[behind]]
+    return places
+
+
+def _walk(texts: pa.Array, max_depth: int, table: tuple, others: np.ndarray) -> dict:
+    """Each text's sums over the keys in ``table``, and the ``rest`` that ``others`` may hold."""
+    (keys, values, directory), tokens = table, bounded_tokens(texts)
+    text, rest, rest_text = tokens.owners, [], []
     predicted = np.ones(len(text), bool)
     predicted[tokens.offsets[:-1]] = False
 
-    sums, rest, rest_text = np.zeros((len(_SUMS), len(texts))), [], []
-    for grams, inside in islice(grams_by_order(tokens), max_depth + 1):
+    def look_up(grams: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         grams, owner = grams[inside & predicted], text[inside & predicted]
-        rows = index.get_indexer(grams)
-        found, missing = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
-        for total, value in zip(sums, values):
-            total += np.bincount(owner[found], value[rows[found]], len(texts))
+        places = _places(keys, directory, grams)
+        is_found = keys.take(places) == grams
+        found, missing = np.flatnonzero(is_found), np.flatnonzero(~is_found)
         missing = missing[may_hold(others, grams[missing])]
         rest.append(grams[missing])
         rest_text.append(owner[missing])
+        sums = np.bincount(owner[found], values[places[found]], len(texts)).astype(float)
+        return np.bincount(owner[found], minlength=len(texts)), sums
 
+    known, log_count = look_up(~tokens.values, predicted)
+    step = sum(look_up(*order)[1] for order in islice(grams_by_order(tokens), max_depth + 1))
     owner = np.concatenate(rest_text)
     by_text = np.concatenate(rest)[np.argsort(owner, kind="stable")]
-    rest = Ragged(by_text, offsets_of(np.bincount(owner, minlength=len(texts)))).to_lists()
-    return {"n_tokens": tokens.lengths - 1, **dict(zip(_SUMS, sums)), "rest": rest}
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree, *, broadcast_grams: int = 1_000_000) -> DataFrame:
+    return {
+        "n_tokens": tokens.lengths - 1,
+        "known": known,
+        "log_count": log_count,
+        "step": step,
+        "rest": Ragged(by_text, offsets_of(np.bincount(owner, minlength=len(texts)))).to_lists(),
+    }
+
+
+def score_texts(
+    docs: DataFrame, tree: SuffixTree, *, broadcast_grams: int = 4_000_000
+) -> DataFrame:
     """Score every whole ``text``, of any length; a null or empty one is just its end token.
 
     Returns, for every row, ``doc_id``, ``n_tokens``, how many of them were seen in training
     (``n_known``), and the text's log10 probability under the root alone (``base_score``) and under
     the whole tree (``score``). A tree trained on nothing gives both as 0. Null ids and repeated
     rows are scored like any other, other columns are ignored, and no rows give no rows.
-    ``broadcast_grams`` bounds the broadcast, at 32 bytes each, and has no effect on the result.
+    ``broadcast_grams`` bounds the broadcast, at 16 bytes each, and has no effect on the result.
     """
     frequent, others = _split_by_count(tree.grams, broadcast_grams)
-    columns = [column.to_numpy() for column in frequent.select("gram", *_SUMS).toArrow().columns]
-    shared = docs.sparkSession.sparkContext.broadcast((columns, gram_filter(others)))
+    context = docs.sparkSession.sparkContext
+    table = context.broadcast(_collect_table(frequent))
+    cells = context.broadcast(gram_filter(others))
     max_depth = tree.max_depth
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (grams, *values), cells = shared.value
-        index = pd.Index(grams)
         for batch in text_slices(batches):
-            walked = _walk(batch["text"], max_depth, index, values, cells)
+            walked = _walk(batch["text"], max_depth, table.value, cells.value)
             yield pa.record_batch({"doc_id": batch["doc_id"], **walked})
 
     walked = docs.select(doc_id(), whole_text()).mapInArrow(walk, _WALKED)
     walked = materialize(walked.withColumn("row_id", F.monotonically_increasing_id()), "walks")
+    at_root, value = F.col("at_root"), F.col("value")
+    more = {
+        "known": F.count_if(at_root),
+        "log_count": F.sum(F.when(at_root, value)),
+        "step": F.sum(F.when(~at_root, value)),
+    }
     joined = (
         walked.select("row_id", F.explode("rest").alias("gram"))
         .join(others, "gram")
         .groupBy("row_id")
-        .agg(*(F.sum(name).alias(f"more_{name}") for name in _SUMS))
+        .agg(*(total.alias(f"more_{name}") for name, total in more.items()))
     )
-    known, log_count, step = (F.col(name) + F.zeroifnull(f"more_{name}") for name in _SUMS)
+    known, log_count, step = (F.col(name) + F.zeroifnull(f"more_{name}") for name in more)
     base = log_count - F.col("n_tokens") * math.log10(tree.n_tokens + tree.n_words + 1)
     return walked.join(joined, "row_id", "left").select(
         "doc_id",
         "n_tokens",
-        known.cast("long").alias("n_known"),
+        known.alias("n_known"),
         base.alias("base_score"),
         (base + step).alias("score"),
     )
