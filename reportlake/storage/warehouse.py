@@ -8,6 +8,7 @@ import uuid
 from typing import Self
 from urllib.parse import unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -69,10 +70,15 @@ class Warehouse:
         checked = rows.select(*(_required(dataset, column) for column in STAR_SCHEMAS[dataset]))
         number = 1 + max((int(folder.split("-")[-2]) for folder in loads.committed()), default=0)
         folder = loads.write(f"load-{number:08}-{uuid.uuid4().hex}", checked.write.parquet)
-        self.spark.sql(
-            "ALTER TABLE IDENTIFIER(:table) SET LOCATION :location",
-            {"table": self._table(dataset), "location": folder},
-        )
+        try:
+            self.spark.sql(
+                "ALTER TABLE IDENTIFIER(:table) SET LOCATION :location",
+                {"table": self._table(dataset), "location": folder},
+            )
+        except PySparkException:
+            # Otherwise a catalog that forgets the table would take this for its last load.
+            loads.retire(folder)
+            raise
 
     def read(self, dataset: str) -> DataFrame:
         """The rows that a table holds."""

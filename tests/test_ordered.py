@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from reportlake.analytics.peers import rivalries
+from reportlake.analytics.peers import leading_rivals, rivalries
 from reportlake.operators.figures import current_figures
 from reportlake.operators.ordered import BAND, look_back, with_range_bands, with_rank
 from reportlake.operators.skew import by_group_size, has_large_group
@@ -107,3 +107,15 @@ def test_current_figures_are_the_same_under_both_plans(spark, awkward_tables):
 def test_tiling_a_market_loses_and_doubles_no_meeting(spark, awkward_tables):
     figures = current_figures(read_landed(spark, awkward_tables))
     assert bag(rivalries(figures, tile_size=2)) == bag(rivalries(figures))
+
+
+def test_a_market_of_300_000_names_gives_one_row_per_name(spark):
+    figures = spark.range(1, 300_001).selectExpr(
+        "'depositos' AS tipoproducto",
+        "1 AS market_id",
+        "string(id) AS banco",
+        "DATE '2024-01-01' AS period_month",
+        "id AS monto",
+    )
+    found = leading_rivals(figures).groupBy("leading_rival", "rival_encounters").count()
+    assert set(bag(found)) == {("300000", 299_999, 299_999), ("299999", 299_999, 1)}
