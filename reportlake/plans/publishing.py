@@ -1,10 +1,12 @@
 """Publishing: from the FUNCTIONAL zone to the warehouse tables.
 
-Plain Parquet tables have no transaction that spans them. So all three datasets are checked before
-any table changes, and loads read only stored FUNCTIONAL files, from which they can be repeated.
+Plain Parquet tables have no transaction that spans them. So all three datasets are checked and
+written before any table changes, and loads read only stored FUNCTIONAL files, from which they can
+be repeated.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +41,10 @@ def star_null_counts(star: Datasets) -> DataFrame:
 
 def _load(lake: Lake, warehouse: Warehouse, star: Datasets) -> None:
     warehouse.create_tables()
-    for name in STAR_SCHEMAS:
-        lake.once(WAREHOUSE, name, lambda name=name: warehouse.load(name, star[name]))
+    pending = {name: star[name] for name in STAR_SCHEMAS if not lake.is_complete(WAREHOUSE, name)}
+    with warehouse.staged(pending) as folders:
+        for name, folder in folders.items():
+            lake.once(WAREHOUSE, name, partial(warehouse.switch, name, folder))
 
 
 def publish(lake: Lake, warehouse: Warehouse) -> DataFrame:

@@ -135,7 +135,9 @@ class AppendTable:
         writer = stored.hint("rebalance", *self._partitioning).write
         writer = writer.partitionBy(*self._partitioning).option("maxRecordsPerFile", _MAX_FILE_ROWS)
         name = f"{_PIECE}={first}_{last}_{generation}_{uuid.uuid4().hex}"
-        self._folders.write(name, writer.parquet)
+        with self._folders.new(name) as folder:
+            writer.parquet(folder)
+            self._folders.commit(folder)
 
     def _merge(self, pieces: Sequence[_Piece], rule: Rule) -> None:
         generation = 1 + max(piece.generation for piece in pieces)

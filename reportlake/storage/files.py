@@ -1,6 +1,7 @@
 """Marker files and listings, on whichever file system the session can reach."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from posixpath import basename, dirname
 
 from pyspark.sql import SparkSession
@@ -56,19 +57,23 @@ class CommittedFolders:
         """The complete folders, by name."""
         return sorted(map(dirname, glob(self._spark, f"{self._pattern}/{_COMMITTED}")))
 
-    def write(self, name: str, fill: Callable[[str], None]) -> str:
-        """Have ``fill`` write a new folder, mark it and return it. If that fails, nothing stays."""
+    @contextmanager
+    def new(self, name: str) -> Iterator[str]:
+        """A folder to fill and :meth:`commit`. It goes again if the block fails before that."""
         folder = f"{self.parent}/{name}"
         if exists(self._spark, folder):
             raise FileExistsError(folder)
         self._made[name] = folder
         try:
-            fill(folder)
-            touch(self._spark, f"{folder}/{_COMMITTED}")
+            yield folder
         except Exception:
-            self.retire(folder)
+            if not exists(self._spark, f"{folder}/{_COMMITTED}"):
+                self.retire(folder)
             raise
-        return folder
+
+    def commit(self, folder: str) -> None:
+        """Mark a folder as complete."""
+        touch(self._spark, f"{folder}/{_COMMITTED}")
 
     def retire(self, folder: str) -> None:
         """Remove a folder if this object made it, and leave it alone otherwise."""

@@ -74,9 +74,13 @@ class Lake:
             self.spark, lambda name: self.write(zone, name, datasets[name]), datasets
         )
 
+    def is_complete(self, zone: str, dataset: str) -> bool:
+        """Whether this run has completed the dataset before."""
+        return bool(self.run_id) and files.exists(self.spark, self._record(zone, dataset))
+
     def once(self, zone: str, dataset: str, write: Callable[[], None]) -> None:
         """Call ``write`` unless this run has completed the dataset before."""
-        if self.run_id and files.exists(self.spark, self._record(zone, dataset)):
+        if self.is_complete(zone, dataset):
             logger.info("%s/%s is complete in run %s; keeping it", zone, dataset, self.run_id)
             return
         write()

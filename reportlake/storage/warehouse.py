@@ -5,6 +5,8 @@ it loads, and after a load that fails.
 """
 
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from typing import Self
 from urllib.parse import unquote
 
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from reportlake.execution import side_by_side
 from reportlake.schemas import STAR_SCHEMAS
 from reportlake.storage import files
 from reportlake.storage.scratch import scratch_folder
@@ -66,10 +69,31 @@ class Warehouse:
 
     def load(self, dataset: str, rows: DataFrame) -> None:
         """Replace all rows of a table, or none. Columns are matched by name; a null is an error."""
+        with self.staged({dataset: rows}) as folders:
+            self.switch(dataset, folders[dataset])
+
+    @contextmanager
+    def staged(self, star: Mapping[str, DataFrame]) -> Iterator[dict[str, str]]:
+        """Write new rows for several tables at once, and give the folders to :meth:`switch` to."""
+
+        def new_folder(dataset: str) -> str:
+            loads = self._loads_of(dataset)
+            number = 1 + max((int(it.split("-")[-2]) for it in loads.committed()), default=0)
+            return cleanup.enter_context(loads.new(f"load-{number:08}-{uuid.uuid4().hex}"))
+
+        def write(dataset: str) -> None:
+            columns = (_required(dataset, column) for column in STAR_SCHEMAS[dataset])
+            star[dataset].select(*columns).write.parquet(folders[dataset])
+
+        with ExitStack() as cleanup:
+            folders = {dataset: new_folder(dataset) for dataset in star}
+            side_by_side(self.spark, write, star)
+            yield folders
+
+    def switch(self, dataset: str, folder: str) -> None:
+        """Make a staged folder the content of its table."""
         loads = self._loads_of(dataset)
-        checked = rows.select(*(_required(dataset, column) for column in STAR_SCHEMAS[dataset]))
-        number = 1 + max((int(folder.split("-")[-2]) for folder in loads.committed()), default=0)
-        folder = loads.write(f"load-{number:08}-{uuid.uuid4().hex}", checked.write.parquet)
+        loads.commit(folder)
         try:
             self.spark.sql(
                 "ALTER TABLE IDENTIFIER(:table) SET LOCATION :location",
@@ -89,10 +113,12 @@ class Warehouse:
         return self._loads_of(dataset).committed()[:-1]
 
     def _loads_of(self, dataset: str) -> files.CommittedFolders:
-        if dataset not in self._loads:
+        if not self._loads:
             root = unquote(self.spark.catalog.getDatabase(self.schema).locationUri)
-            parent = f"{root}/{table_name(dataset)}"
-            self._loads[dataset] = files.CommittedFolders(self.spark, parent, "load-*")
+            self._loads = {
+                name: files.CommittedFolders(self.spark, f"{root}/{table_name(name)}", "load-*")
+                for name in STAR_SCHEMAS
+            }
         return self._loads[dataset]
 
     def _table(self, dataset: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reportlake import cli
 from reportlake.layouts import DEPOSITS_LAYOUT, LOANS_LAYOUT
-from reportlake.plans import runs
+from reportlake.plans import runs, zones
 from reportlake.schemas import FACT, INSTITUTIONS, PERIODS, STAR_SCHEMAS
 from reportlake.sources.delimited import HEADER
 from reportlake.storage import files
@@ -130,6 +130,19 @@ def test_a_load_that_fails_or_holds_a_null_leaves_the_earlier_rows(spark, wareho
     assert len(warehouse.superseded_folders(PERIODS)) == 1
 
 
+def test_no_table_changes_unless_all_three_could_be_written(lake, warehouse):
+    deliver(lake, ALFA)
+    runs.load_warehouse(lake, warehouse)
+    before = {name: bag(warehouse.read(name)) for name in STAR_SCHEMAS}
+    deliver(lake, BETA)
+    star = zones.model(lake, zones.curate(lake, zones.land(lake)))
+    broken = star | {FACT: star[FACT].withColumn("banco", F.lit(None))}
+    with pytest.raises(Exception, match="banco must not be null"), warehouse.staged(broken):
+        pass
+    assert {name: bag(warehouse.read(name)) for name in STAR_SCHEMAS} == before
+    assert len(files.glob(lake.spark, f"{warehouse.location}/*/load-*/_SUCCESS")) == len(before)
+
+
 def test_a_stray_file_beside_the_parts_is_not_read(spark, lake):
     stored = lake.write(FUNCTIONAL, PERIODS, spark.sql("SELECT 'only' AS periodo"))
     Path(lake.path(FUNCTIONAL, PERIODS), "notes.txt").write_text("not Parquet")
@@ -138,10 +151,10 @@ def test_a_stray_file_beside_the_parts_is_not_read(spark, lake):
 
 def test_a_resumed_run_leaves_finished_files_alone_and_a_new_run_redoes_all(spark, lake, warehouse):
     class FailingWarehouse(Warehouse):
-        def load(self, dataset, rows):
+        def switch(self, dataset, folder):
             if dataset == PERIODS:
                 raise ConnectionError("catalog lost")
-            super().load(dataset, rows)
+            super().switch(dataset, folder)
 
     def run(run_id: str, target: Warehouse) -> list:
         attempt = Lake(spark, lake.root, lake.source, run_id)
