@@ -56,10 +56,18 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
     Short lines are padded with nulls, long ones cut, and an open quote ends with its line.
     """
-    record = as_record(F.col("line"), len(REPORT_COLUMNS))
-    fields = F.from_csv(record, REPORT_SCHEMA.simpleString(), _DIALECT)
-    parsed = lines.where(~is_blank(F.col("line"))).withColumn("line", fields)
-    return parsed.select("*", "line.*").drop("line")
+    line, width = F.col("line"), len(REPORT_COLUMNS)
+    quoted = F.from_csv(as_record(line, width), REPORT_SCHEMA.simpleString(), _DIALECT)
+    # Nearly all lines hold no quote, and those need only be split.
+    parts = (F.nullif(F.get("parts", at), F.lit("")) for at in range(width))
+    plain = (part.alias(name) for part, name in zip(parts, REPORT_COLUMNS))
+    return (
+        lines.where(~is_blank(line))
+        .withColumn("parts", F.split(line, re.escape(SEPARATOR), width + 1))
+        .withColumn("line", F.when(line.contains('"'), quoted).otherwise(F.struct(*plain)))
+        .select("*", "line.*")
+        .drop("line", "parts")
+    )
 
 
 def _is_file_of(product: str) -> Column:
@@ -99,9 +107,11 @@ def read_deliveries(
     """
     own, small = _is_file_of(product), F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
     whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    split = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
     lines = _lines_after_first(whole.where(own & small), line_end)
-    return parse_records(lines.unionByName(_split_lines_after_first(split.where(own & ~small))))
+    large = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True).where(own & ~small)
+    if not large.isEmpty():
+        lines = lines.unionByName(_split_lines_after_first(large))
+    return parse_records(lines)
 
 
 def stream_deliveries(

@@ -1,6 +1,6 @@
 """Listing and reading folders of files on the executors.
 
-Spark's own file sources keep every file name on the driver, and pass over empty files and over
+Spark's own file sources keep every file name in one process, and pass over empty files and over
 folders whose names start with ``_`` or ``.``. Here a tree is listed level by level into a table,
 through Arrow's file systems: local or mounted paths, S3, GCS, Azure and HDFS.
 """
