@@ -25,8 +25,7 @@ BOUNDARY = xxhash.xxh64_intdigest(b" ") >> 1
 _ROTATION = 17
 _FILTER_CELLS = 1 << 21
 _FILTER_SHIFTS = (40, 46, 52, 58)
-_SHARDS_PER_CONTEXT = 16
-_COUNTED_BYTES = 8 << 20
+_COUNTED_AT_ONCE = 2_000_000
 _PARTIAL_COUNTS = "shard int, context array<long>, word array<long>, count array<int>"
 
 
@@ -79,8 +78,8 @@ def may_hold(cells: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return found.astype(bool)
 
 
-def _candidates(tokens: Ragged, order: int, shorter: np.ndarray | None) -> pa.Table:
-    """The ``context`` and ``word`` of every occurrence of an n-gram that may be frequent."""
+def _candidates(tokens: Ragged, order: int, shorter: np.ndarray | None) -> np.ndarray:
+    """Two rows: the context and the word of each occurrence of an n-gram that may be frequent."""
     predicted = np.ones(len(tokens.values), bool)
     predicted[tokens.offsets[:-1]] = False
     contexts = np.zeros_like(tokens.values)
@@ -89,28 +88,41 @@ def _candidates(tokens: Ragged, order: int, shorter: np.ndarray | None) -> pa.Ta
         frequent = inside & may_hold(shorter, contexts)
         predicted &= frequent & np.roll(frequent, 1)
     at = np.flatnonzero(predicted)
-    return pa.table({"context": contexts[at - 1], "word": tokens.values[at]})
+    return np.stack([contexts[at - 1], tokens.values[at]])
 
 
-def _partial_counts(candidates: pa.Table, n_shards: int) -> pa.RecordBatch:
-    """The counts of one batch, as one row of arrays per shard.
+def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join candidates into as many as are counted at once."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(it.shape[1] for it in held) >= _COUNTED_AT_ONCE:
+            joined, held = np.hstack(held), []
+            yield joined
+    if held:
+        yield np.hstack(held)
 
-    The followers of a context lie side by side, where they compress well, but in several shards,
+
+def _partial_counts(candidates: np.ndarray, n_shards: int, spread: int) -> pa.RecordBatch:
+    """The counts of some candidates, as one row of arrays per shard.
+
+    The followers of a context lie side by side, where they compress well, but in ``spread`` shards,
     so that a frequent context does not load one task.
     """
-    groups = candidates.group_by(["context", "word"], use_threads=False)
-    counted = groups.aggregate([([], "count_all")])
-    context, word, count = (counted[name].to_numpy() for name in ("context", "word", "count_all"))
-    shard = ((context >> 32) + word % _SHARDS_PER_CONTEXT) % n_shards
-    order = np.argsort(shard << 32 | context & 0xFFFFFFFF)
-    shard, starts = shard[order], run_starts(shard[order])
-    offsets = np.append(starts, len(order))
+    context, word = candidates
+    shard = ((context >> 32) + word % spread) % n_shards
+    # Should two n-grams agree in these bits, their counts merely leave in more than one part.
+    order = np.argsort(shard << 42 | (context & 0x1FFFFF) << 21 | word >> 43 & 0x1FFFFF)
+    firsts = run_starts(context[order], word[order])
+    distinct, counts = order[firsts], np.diff(firsts, append=len(order)).astype(np.int32)
+    starts = run_starts(shard[distinct])
+    offsets = np.append(starts, len(distinct))
     return pa.record_batch(
         {
-            "shard": shard[starts].astype(np.int32),
-            "context": Ragged(context[order], offsets).to_lists(),
-            "word": Ragged(word[order], offsets).to_lists(),
-            "count": Ragged(count[order].astype(np.int32), offsets).to_lists(),
+            "shard": shard[distinct[starts]].astype(np.int32),
+            "context": Ragged(context[distinct], offsets).to_lists(),
+            "word": Ragged(word[distinct], offsets).to_lists(),
+            "count": Ragged(counts, offsets).to_lists(),
         }
     )
 
@@ -123,12 +135,13 @@ def count_grams(
     From order 2 on, ``shorter`` holds the :func:`gram_filter` of the frequent n-grams one shorter.
     """
     n_partitions = shuffle_partitions(texts)
+    # All words follow the one empty context, so that needs every shard.
+    spread = n_partitions if order == 1 else max(8, n_partitions // 8)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _COUNTED_BYTES):
-            tokens = bounded_tokens(batch["text"])
-            candidates = _candidates(tokens, order, shorter and shorter.value)
-            yield _partial_counts(candidates, n_partitions)
+        tokens = (bounded_tokens(batch["text"]) for batch in text_slices(batches))
+        parts = (_candidates(part, order, shorter and shorter.value) for part in tokens)
+        return (_partial_counts(part, n_partitions, spread) for part in _gathered(parts))
 
     return (
         texts.mapInArrow(count, _PARTIAL_COUNTS)
