@@ -20,11 +20,12 @@ import numpy as np
 
 from reportlake.llm.arrays import offsets_of, ranges, run_starts
 
-BLOCK_DOCS = 32
 SCORE_DECIMALS = 6
 
+# A dense list has many postings in a block, so it keeps a maximum for each small part of one.
+_BLOCK_DOCS, _PART_DOCS = 256, 8
 _DENSE_SHARE = 1 / 8
-_FIRST_WAVE_BLOCKS = 4
+_FIRST_WAVE_BLOCKS = 1
 _WAVE_GROWTH = 8
 _SLACK = 10.0**-SCORE_DECIMALS
 
@@ -84,13 +85,13 @@ class BlockMaxShard:
     def __init__(self, postings: Postings, model: Bm25):
         self._postings, self._impacts = postings, model.impacts(postings)
         n_docs, n_terms = len(postings.doc_ids), len(postings.terms)
-        self._n_blocks = -(-n_docs // BLOCK_DOCS)
+        self._n_blocks = -(-n_docs // _BLOCK_DOCS)
 
         # A cell is the part of one list that lies in one block.
         term = np.repeat(np.arange(n_terms, dtype=np.int32), postings.list_lengths)
-        cells = run_starts(term, postings.docs // BLOCK_DOCS)
+        cells = run_starts(term, postings.docs // _BLOCK_DOCS)
         self._cell_offsets = np.append(cells, len(term))
-        self._cell_block = postings.docs[cells] // BLOCK_DOCS
+        self._cell_block = postings.docs[cells] // _BLOCK_DOCS
         self._cell_max = np.maximum.reduceat(self._impacts, cells)
         self._first_cells = offsets_of(np.bincount(term[cells], minlength=n_terms))
         self._list_max = np.maximum.reduceat(self._cell_max, self._first_cells[:-1])
@@ -98,11 +99,11 @@ class BlockMaxShard:
         # Dense lists are also laid out by document, so that a pivot finds its impacts directly.
         is_dense = postings.list_lengths > _DENSE_SHARE * n_docs
         self._dense_column = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
-        self._dense = np.zeros((self._n_blocks * BLOCK_DOCS, is_dense.sum()))
+        self._dense = np.zeros((self._n_blocks * _BLOCK_DOCS, is_dense.sum()))
         held = np.flatnonzero(is_dense[term])
         self._dense[postings.docs[held], self._dense_column[term[held]]] = self._impacts[held]
-        by_block = self._dense.reshape(self._n_blocks, BLOCK_DOCS, self._dense.shape[1])
-        self._dense_max = by_block.max(axis=1)
+        parts = np.arange(0, len(self._dense), _PART_DOCS)
+        self._dense_max = np.maximum.reduceat(self._dense, parts)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, hits: TopHits) -> int:
         """Improve ``hits`` for a query of distinct, weighted terms; return the number of pivots."""
@@ -115,14 +116,14 @@ class BlockMaxShard:
         columns = self._dense_column[lists]
         dense_weights = np.zeros(self._dense.shape[1])
         dense_weights[columns[columns >= 0]] = weights[columns >= 0]
-        dense_bound = self._dense_max @ dense_weights
+        dense_bound = (self._dense_max @ dense_weights).reshape(self._n_blocks, -1)
 
         sparse = lists[columns < 0]
         n_cells = self._first_cells[sparse + 1] - self._first_cells[sparse]
         cells = ranges(self._first_cells[sparse], n_cells)
         cell_weights, cell_block = np.repeat(weights[columns < 0], n_cells), self._cell_block[cells]
         sparse_bound = np.bincount(cell_block, cell_weights * self._cell_max[cells], self._n_blocks)
-        block_bound = dense_bound + sparse_bound
+        block_bound = dense_bound.max(axis=1) + sparse_bound
 
         waiting, wave, n_pivots = np.argsort(-block_bound), _FIRST_WAVE_BLOCKS, 0
         while len(waiting := waiting[block_bound[waiting] > hits.threshold]):
@@ -131,9 +132,10 @@ class BlockMaxShard:
             is_live[blocks] = True
             live = np.flatnonzero(is_live[cell_block])
             partial = self._accumulate(cells[live], cell_weights[live])
-            bound = partial.reshape(-1, BLOCK_DOCS)[blocks] + dense_bound[blocks, None]
+            bound = np.repeat(dense_bound[blocks], _PART_DOCS, axis=1)
+            bound += partial.reshape(-1, _BLOCK_DOCS)[blocks]
             block, within = np.nonzero(bound > hits.threshold)
-            pivots = blocks[block] * BLOCK_DOCS + within
+            pivots = blocks[block] * _BLOCK_DOCS + within
             pivots = pivots[pivots < len(self._postings.doc_ids)]
             scores = partial[pivots] + self._dense[pivots] @ dense_weights
             hits.offer(scores, self._postings.doc_ids[pivots])
