@@ -43,8 +43,12 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 1,024 tokens; null text is empty."""
-    return pack_documents(docs, production_vocabulary(), end_id=END_OF_DOCUMENT, capacity=1024)
+    """Every piece of every document, with its token ids and its place in a sequence of 1,024.
+
+    A null or empty text is just its end token.
+    """
+    vocabulary = production_vocabulary()
+    return pack_documents(docs, vocabulary, end_id=END_OF_DOCUMENT, capacity=1024, with_ids=True)
 
 
 STAGES = [
