@@ -50,10 +50,16 @@ class BacktrackingEncoder:
             if reachable and self._stay_apart(left, right, until=rank):
                 self._made_by[merged] = (rank, left, right)
 
+        spellings = vocabulary.spellings.to_binary().to_pylist()
+        tokens = {spellings[token].decode("latin-1"): token for token in self._made_by}
+        self._lengths = list(map(len, spellings))
         self._automaton = ahocorasick.Automaton()
-        for token, spelling in enumerate(vocabulary.spellings.to_binary().to_pylist()):
-            if token in self._made_by:
-                self._automaton.add_word(spelling.decode("latin-1"), (token, len(spelling)))
+        # For each token, the longest other one that it ends with, which is the next to try.
+        self._shorter: list[int | None] = [None] * len(spellings)
+        for spelling, token in tokens.items():
+            self._automaton.add_word(spelling, token)
+            endings = (spelling[at:] for at in range(1, len(spelling)))
+            self._shorter[token] = next((tokens[it] for it in endings if it in tokens), None)
         self._automaton.make_automaton()
         self._special = {name.encode(): [token] for name, token in vocabulary.special.items()}
 
@@ -77,21 +83,21 @@ class BacktrackingEncoder:
 
     def _backtrack(self, word: bytes) -> list[int]:
         """Encode a word from its end; at each byte the automaton lists the longest match first."""
-        untried = [[] for _ in range(len(word) + 1)]
-        for last, match in reversed(list(self._automaton.iter(word.decode("latin-1")))):
-            untried[last + 1].append(match)
-
-        tokens, ends, end = [], [], len(word)
-        while end:
-            if not untried[end]:
-                tokens.pop()
-                end = ends.pop()
+        untried: list[int | None] = [None] * len(word)
+        for last, token in self._automaton.iter(word.decode("latin-1")):
+            if untried[last] is None:
+                untried[last] = token
+
+        tokens, last = [], len(word) - 1
+        while last >= 0:
+            token = untried[last]
+            if token is None:
+                last += self._lengths[tokens.pop()]
                 continue
-            token, length = untried[end].pop()
+            untried[last] = self._shorter[token]
             if not tokens or self._compatible(token, tokens[-1]):
                 tokens.append(token)
-                ends.append(end)
-                end -= length
+                last -= self._lengths[token]
         return tokens[::-1]
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
