@@ -36,6 +36,8 @@ from reportlake.storage.scratch import materialize
 
 _GEAR_BITS = 16
 _GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(2 * 256), "<u2")
+_REMEMBERED_CHUNKS = 65_536
+_LAST_ID = np.iinfo(np.int64).max
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _CHUNKS = "doc_id long, text_key long, start int, words int, digest long"
 _EDITED = "text string, removed array<struct<start: long, end: long>>"
@@ -69,8 +71,37 @@ def chunk_offsets(words: Words, window: int) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _chunk_rows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The chunks of the distinct documents; one that repeats within the batch has no digest."""
+class FrequentChunks:
+    """The chunks that a task has seen most often, each with the smallest id that has it.
+
+    Among equally frequent ones, those of the latest batch stay. This only keeps hot keys out of the
+    shuffle, which still finds every repeat of a forgotten chunk.
+    """
+
+    def __init__(self, capacity: int = _REMEMBERED_CHUNKS):
+        self._capacity = capacity
+        self._digests = self._first_ids = self._counts = np.zeros(0, np.int64)
+
+    def repeats(self, digests: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        """Take in a batch of chunks, earliest first, and tell which certainly occur earlier."""
+        distinct, firsts, group = np.unique(
+            np.append(digests, self._digests), return_index=True, return_inverse=True
+        )
+        new, held = np.split(group, [len(digests)])
+        first_ids = np.full(len(distinct), _LAST_ID)
+        first_ids[held] = self._first_ids
+        repeats = (first_ids[new] < doc_ids) | (firsts[new] < np.arange(len(new)))
+
+        np.minimum.at(first_ids, new, doc_ids)
+        counts = np.bincount(new, minlength=len(distinct))
+        counts[held] += self._counts
+        kept = np.argsort(firsts - (counts << 32))[: self._capacity]
+        self._digests, self._first_ids, self._counts = distinct[kept], first_ids[kept], counts[kept]
+        return repeats
+
+
+def _chunk_rows(batch: pa.RecordBatch, window: int, frequent: FrequentChunks) -> pa.RecordBatch:
+    """The chunks of the distinct documents; one that is known to be a repeat has no digest."""
     batch = batch.sort_by([(name, "ascending") for name in DOCUMENT_KEY])
     key = (batch["doc_id"].is_null(), batch["doc_id"].fill_null(0), batch["text_key"])
     batch = batch.take(run_starts(*(part.to_numpy(zero_copy_only=False) for part in key)))
@@ -79,9 +110,8 @@ def _chunk_rows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     cuts = chunk_offsets(words, window)
     borders = words.spelled.offsets[cuts]
     digests = hash_spans(words.spelled.values, borders[:-1], borders[1:])
-    seen = np.ones(len(digests), bool)
-    seen[np.unique(digests, return_index=True)[1]] = False
     text = np.searchsorted(words.offsets, cuts[:-1], side="right") - 1
+    seen = frequent.repeats(digests, batch["doc_id"].fill_null(_LAST_ID).to_numpy()[text])
     return pa.record_batch(
         {
             **{name: batch[name].take(text) for name in DOCUMENT_KEY},
@@ -96,11 +126,12 @@ def repeated_chunks(docs: DataFrame, max_chunk_words: int) -> DataFrame:
     """The document key, first word (``start``) and number of ``words`` of each repeated chunk."""
 
     def chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_chunk_rows(batch, max_chunk_words) for batch in text_slices(batches))
+        frequent = FrequentChunks()
+        return (_chunk_rows(batch, max_chunk_words, frequent) for batch in text_slices(batches))
 
     chunks = docs.select(doc_id(), text_key(), whole_text()).mapInArrow(chunk, _CHUNKS)
-    # However frequent a chunk is, only its first occurrence in each batch competes for being the
-    # first of all. The others are known to be repeats, and spread out by their document.
+    # A frequent chunk competes for being the first of all only where its task has seen no earlier
+    # one. Its other occurrences are known to be repeats, and spread out by their document.
     contest = F.coalesce("digest", F.xxhash64(*DOCUMENT_KEY))
     earliest_first = F.asc_nulls_last("doc_id"), "text_key", "start"
     in_corpus = Window.partitionBy("contest").orderBy(*earliest_first)

@@ -3,9 +3,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from reportlake.llm import queries
 from reportlake.llm.substring_dedup import (
+    FrequentChunks,
     chunk_offsets,
     drop_repeated_passages,
     find_repeated_passages,
@@ -13,6 +15,7 @@ from reportlake.llm.substring_dedup import (
 )
 from reportlake.llm.words import VERBATIM, split_words
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, with_clashing_columns
+from tests.support import session_settings
 
 GEAR = [int(gear_hashes(np.array([byte], np.uint8))[0]) for byte in range(256)]
 
@@ -83,6 +86,38 @@ def test_an_insertion_moves_only_the_cuts_near_it():
     assert (before[before > 20] + 2).tolist() == after[after > 22].tolist()
 
 
+def test_a_hot_chunk_competes_once_per_task_however_many_batches_hold_it():
+    frequent, hot, competing = FrequentChunks(capacity=16), -1, 0
+    for batch in range(200):
+        digests = np.append(np.arange(10) + 10 * batch, hot)
+        repeats = frequent.repeats(digests, np.full(len(digests), batch))
+        competing += np.count_nonzero(~repeats[digests == hot])
+    assert competing == 1
+
+
+@pytest.mark.parametrize("capacity", [0, 3, 1_000])
+def test_the_earliest_chunk_always_competes_in_any_order_of_batches(capacity):
+    chance, frequent = np.random.default_rng(capacity), FrequentChunks(capacity)
+    chunks = []
+    for size in [0, *chance.integers(0, 30, 60)]:
+        digests, doc_ids = chance.integers(0, 20, size), np.sort(chance.integers(-50, 50, size))
+        chunks += zip(digests, doc_ids, frequent.repeats(digests, doc_ids))
+    for digest in range(20):
+        _, _, is_repeat = min(chunk for chunk in chunks if chunk[0] == digest)
+        assert not is_repeat
+
+
+def test_shared_passages_match_brute_force_over_many_unordered_batches(spark):
+    shared = [prose(-1 - number, 70) for number in range(3)]
+    rows = [(at, f"{prose(at + 0.25, at % 40)} {shared[at % 3]}") for at in range(300)]
+    random.Random(1).shuffle(rows)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = find_repeated_passages(documents(spark, rows + rows[:100], 2)).collect()
+    expected = brute_force(rows)
+    assert len(found) == 400
+    assert all(row.text.encode().split() == expected[row.doc_id] for row in found)
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows() + [(12, "echo " * 5_000)]))
     edited = drop_repeated_passages(docs)
