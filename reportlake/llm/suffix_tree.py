@@ -176,25 +176,34 @@ def _places(keys: np.ndarray, directory: np.ndarray, wanted: np.ndarray) -> np.n
 
 
 def _walk(texts: pa.Array, max_depth: int, table: tuple, others: np.ndarray) -> dict:
-    """Each text's sums over the keys in ``table``, and the ``rest`` that ``others`` may hold."""
+    """Each text's sums over the keys in ``table``, and the ``rest`` that ``others`` may hold.
+
+    The tree holds the suffixes of all its n-grams, so a token's walk ends at the first n-gram that
+    is in neither.
+    """
     (keys, values, directory), tokens = table, bounded_tokens(texts)
     text, rest, rest_text = tokens.owners, [], []
-    predicted = np.ones(len(text), bool)
-    predicted[tokens.offsets[:-1]] = False
 
-    def look_up(grams: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        grams, owner = grams[inside & predicted], text[inside & predicted]
+    def look_up(grams: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number of keys found and sum of values, and the tokens that may walk on."""
+        grams, owner = grams[at], text[at]
         places = _places(keys, directory, grams)
-        is_found = keys.take(places) == grams
-        found, missing = np.flatnonzero(is_found), np.flatnonzero(~is_found)
+        goes_on = keys.take(places) == grams
+        found, missing = np.flatnonzero(goes_on), np.flatnonzero(~goes_on)
         missing = missing[may_hold(others, grams[missing])]
+        goes_on[missing] = True
         rest.append(grams[missing])
         rest_text.append(owner[missing])
         sums = np.bincount(owner[found], values[places[found]], len(texts)).astype(float)
-        return np.bincount(owner[found], minlength=len(texts)), sums
-
-    known, log_count = look_up(~tokens.values, predicted)
-    step = sum(look_up(*order)[1] for order in islice(grams_by_order(tokens), max_depth + 1))
+        return np.bincount(owner[found], minlength=len(texts)), sums, at[goes_on]
+
+    predicted = np.delete(np.arange(len(text)), tokens.offsets[:-1])
+    known, log_count, walking = look_up(~tokens.values, predicted)
+    # A word can be a follower without being a context itself, so this lookup ends no walk.
+    _, step, _ = look_up(tokens.values, walking)
+    for grams, inside in islice(grams_by_order(tokens), 1, max_depth + 1):
+        _, deeper, walking = look_up(grams, walking[inside[walking]])
+        step += deeper
     owner = np.concatenate(rest_text)
     by_text = np.concatenate(rest)[np.argsort(owner, kind="stable")]
     return {

@@ -3,9 +3,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from reportlake.llm import queries
+from reportlake.llm import queries, suffix_tree
 from reportlake.llm.suffix_tree import score_texts, train_suffix_tree
 from tests.llm.corpora import documents, odd_rows, stored_rows, with_clashing_columns
 
@@ -105,6 +107,20 @@ def test_odd_rows_score_the_same_by_broadcast_and_by_join(spark, trained, broadc
         assert str(row.doc_id) == wanted[0] and row[1:] == pytest.approx(wanted[1:], rel=1e-9)
 
 
+def test_a_walk_ends_where_it_leaves_the_tree(trained, monkeypatch):
+    tree, misses = trained[0], []
+
+    def holds_nothing(_, grams):
+        misses.append(len(grams))
+        return np.zeros(len(grams), bool)
+
+    monkeypatch.setattr(suffix_tree, "may_hold", holds_nothing)
+    texts = pa.array([" ".join(f"unseen{at}" for at in range(100))])
+    suffix_tree._walk(texts, tree.max_depth, suffix_tree._collect_table(tree.grams), None)
+    # One miss for each unseen word, and one for the last of them followed by the end.
+    assert sum(misses) == 101
+
+
 def test_contexts_are_as_long_as_they_need_to_be(trained):
     _, plain = trained
     assert {(b"a", b"b"), (b"x", b"b"), (b"b",)} <= plain.retained
