@@ -1,7 +1,7 @@
 """Helpers for jobs that take more than one Spark action."""
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -26,6 +26,15 @@ def side_by_side(
     return {item: future.result() for item, future in futures.items()}
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a Spark action beside the block, which ends only when it has, and raises its failure."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(action))
+        yield future
+    future.result()
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several writes read them. Lost blocks are recomputed."""

@@ -6,12 +6,13 @@ be repeated.
 """
 
 import logging
+from concurrent.futures import Future
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportlake.execution import side_by_side
+from reportlake.execution import meanwhile, side_by_side
 from reportlake.operators.grouping import union_all
 from reportlake.operators.required import complete_rows, incomplete_rows, null_counts
 from reportlake.plans.zones import Datasets
@@ -39,10 +40,13 @@ def star_null_counts(star: Datasets) -> DataFrame:
     )
 
 
-def _load(lake: Lake, warehouse: Warehouse, star: Datasets) -> None:
+def _load(lake: Lake, warehouse: Warehouse, star: Datasets, after: Future | None = None) -> None:
+    """Write the new rows, and switch the tables to them once ``after`` has succeeded too."""
     warehouse.create_tables()
     pending = {name: star[name] for name in STAR_SCHEMAS if not lake.is_complete(WAREHOUSE, name)}
     with warehouse.staged(pending) as folders:
+        if after:
+            after.result()
         for name, folder in folders.items():
             lake.once(WAREHOUSE, name, partial(warehouse.switch, name, folder))
 
@@ -50,8 +54,10 @@ def _load(lake: Lake, warehouse: Warehouse, star: Datasets) -> None:
 def publish(lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Quarantine the rows that hold a null, load the rest, and return both counts per table."""
     star = read_star(lake)
-    rejected = lake.write_all(QUARANTINE, {name: incomplete_rows(star[name]) for name in star})
-    _load(lake, warehouse, {name: complete_rows(star[name]) for name in star})
+    incomplete = {name: incomplete_rows(star[name]) for name in star}
+    with meanwhile(lake.spark, partial(lake.write_all, QUARANTINE, incomplete)) as quarantine:
+        _load(lake, warehouse, {name: complete_rows(star[name]) for name in star}, after=quarantine)
+    rejected = quarantine.result()
 
     def audit(name: str) -> tuple[str, int, int]:
         counts = table_name(name), warehouse.read(name).count(), rejected[name].count()

@@ -105,8 +105,7 @@ def extract_by_titles(spark: SparkSession, tables: str) -> DataFrame:
 
 def zone_workload(spark: SparkSession, tables: str) -> DataFrame:
     """The WORKLOAD text extracted from the delivered workbooks."""
-    lake = _lake_with_extracts(spark, tables)
-    return stack_products({product: zones.read_workload(lake, product) for product in PRODUCTS})
+    return stack_products(zones.read_workloads(_lake_with_extracts(spark, tables)))
 
 
 def zone_landing(spark: SparkSession, tables: str) -> DataFrame:

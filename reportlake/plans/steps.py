@@ -116,7 +116,7 @@ def scan_delimited(spark: SparkSession, tables: str) -> DataFrame:
     """Delivered text as the declared schema reads it, before it is stored."""
     lake = Lake.scratch(spark)
     zones.restore_workload(read_table(spark, tables, "workload_lines"), lake)
-    text = {product: zones.read_workload(lake, product, LINE_END) for product in PRODUCTS}
+    text = zones.read_workloads(lake, LINE_END)
     return star.stack_products(text)
 
 

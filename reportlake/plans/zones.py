@@ -1,6 +1,7 @@
 """The moves from zone to zone. Each replaces its output and returns it, by dataset, as stored."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +35,11 @@ def read_workload(lake: Lake, product: str, line_end: str | None = None) -> Data
     return delivered.unionByName(read_delimited(lake.spark, extracted, REPORT_SCHEMA))
 
 
+def read_workloads(lake: Lake, line_end: str | None = None) -> Datasets:
+    """Every product's WORKLOAD text. Their files are listed at the same time."""
+    return side_by_side(lake.spark, partial(read_workload, lake, line_end=line_end), PRODUCTS)
+
+
 def _has_workload(lake: Lake, product: str) -> bool:
     """Whether a file was delivered, if only with a header, or extraction gave a row."""
     spark, extracted = lake.spark, lake.path(WORKLOAD, product)
@@ -51,8 +57,7 @@ def land(lake: Lake, line_end: str | None = None, *, allow_missing: bool = False
     """
     if not allow_missing and (missing := [it for it in PRODUCTS if not _has_workload(lake, it)]):
         raise FileNotFoundError(f"{lake.zone_path(WORKLOAD)} has no file of {' or '.join(missing)}")
-    text = {product: read_workload(lake, product, line_end) for product in PRODUCTS}
-    return lake.write_all(LANDING, text)
+    return lake.write_all(LANDING, read_workloads(lake, line_end))
 
 
 def curated_rows(landed: Datasets) -> Datasets:

@@ -143,6 +143,22 @@ def test_no_table_changes_unless_all_three_could_be_written(lake, warehouse):
     assert len(files.glob(lake.spark, f"{warehouse.location}/*/load-*/_SUCCESS")) == len(before)
 
 
+def test_no_table_changes_unless_the_rejected_rows_could_be_stored(spark, lake, warehouse):
+    class FullQuarantine(Lake):
+        def write(self, zone, dataset, rows):
+            if zone == QUARANTINE:
+                raise OSError("disk full")
+            return super().write(zone, dataset, rows)
+
+    deliver(lake, ALFA)
+    runs.load_warehouse(lake, warehouse)
+    deliver(lake, BETA, TOO_LARGE)
+    with pytest.raises(OSError, match="disk full"):
+        runs.load_warehouse(FullQuarantine(spark, lake.root, lake.source), warehouse)
+    assert published_names(warehouse) == ["Alfa"]
+    assert len(files.glob(spark, f"{warehouse.location}/*/load-*")) == len(STAR_SCHEMAS)
+
+
 def test_a_stray_file_beside_the_parts_is_not_read(spark, lake):
     stored = lake.write(FUNCTIONAL, PERIODS, spark.sql("SELECT 'only' AS periodo"))
     Path(lake.path(FUNCTIONAL, PERIODS), "notes.txt").write_text("not Parquet")
