@@ -1,13 +1,14 @@
 """Which vanished names carry on under a new one, by logistic regression on earlier notices.
 
 A renamed institution turns up again in the same markets, soon after, with about the same balances.
-So the candidates for a vanished name are the newcomers whose balance lies next to its last one in
-one of its markets. That is a few per figure, however many names come and go in a market.
+So the candidates for a vanished name are all newcomers whose balance is like its last one in one of
+its markets, however many those are, and the nearest on either side, however unlike. Each pair is
+then compared in all the series that its two names share.
 """
 
 import datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from reportlake.functions.names import type_key
 from reportlake.functions.periods import month_number
-from reportlake.operators.figures import FIGURE, MARKET_MONTH, active
-from reportlake.operators.grouping import attach, first_per_group
+from reportlake.operators.figures import FIGURE, MARKET, MARKET_MONTH, SERIES, active
+from reportlake.operators.grouping import attach, first_per_group, with_group_values
 from reportlake.operators.ordered import look_back, with_range_bands
-from reportlake.operators.skew import by_group_size
+from reportlake.operators.skew import by_group_size, harmless_size, shuffle_partitions
 from reportlake.storage.scratch import materialize
 
 _FEATURES = ["distance", "pause", "same_type", "overlap", "old_life", "new_life"]
@@ -29,17 +30,48 @@ _LONGEST_PAUSE_MONTHS = 3
 _DISTANCE_LIMIT = 0.5
 # A misspelling lasts for the months of one report; a longer life says no more than this one.
 _SETTLED_MONTHS = 6
+# A crowded band is joined in tiles of about so many endings by so many beginnings.
+_TILE_ROWS = 500
+
+
+def _alike(events: DataFrame) -> DataFrame:
+    """The names of each ending and of every beginning within the distance limit of its balance.
+
+    Bands are as wide as the limit, so an ending looks in its own and the two next to it. Each side
+    of a band is salted by its row count, and copied to every salt of the other side.
+    """
+    band, begins, banco = F.floor(F.col("size") / _DISTANCE_LIMIT), F.col("begins"), F.col("banco")
+    bands = F.when(begins, F.array(band)).otherwise(F.sequence(band - 1, band + 1))
+    rows = events.select(*FIGURE, "size", "begins", F.explode(bands).alias("band"))
+    tile_rows, sides = min(_TILE_ROWS, harmless_size(rows)), {"old": ~begins, "new": begins}
+    salts = {f"{side}_salts": F.ceil(F.count_if(own) / tile_rows) for side, own in sides.items()}
+    rows = with_group_values(rows, [*MARKET_MONTH, "band"], salts)
+    rows = rows.where("old_salts > 0 AND new_salts > 0")
+    tile = [*MARKET_MONTH, "band", "old_salt", "new_salt"]
+
+    def tiled(side: str, other: str) -> DataFrame:
+        return (
+            rows.where(sides[side])
+            .withColumn(f"{side}_salt", F.pmod(F.xxhash64(banco), F.col(f"{side}_salts")))
+            .withColumn(f"{other}_salt", F.explode(F.expr(f"sequence(0, {other}_salts - 1)")))
+            .select(*tile, banco.alias(f"{side}_name"), F.col("size").alias(f"{side}_size"))
+            .repartition(shuffle_partitions(rows), *tile)
+        )
+
+    near = F.abs(F.col("old_size") - F.col("new_size")) <= _DISTANCE_LIMIT
+    pairs = tiled("old", "new").join(tiled("new", "old"), tile)
+    return pairs.where(near).select("old_name", "new_name")
 
 
 def _neighbours(rows: DataFrame, large: bool) -> DataFrame:
-    """For each ending, the beginnings just below and just above its balance."""
+    """The names of each ending and of the beginnings just below and just above its balance."""
     order = ["size", "begins", "banco"]
     rows = with_range_bands(rows, MARKET_MONTH, order) if large else rows
-    newcomer = F.when(F.col("begins"), F.struct("banco", "size", "type"))
+    newcomer = F.when(F.col("begins"), F.col("banco"))
     for name, descending in (("below", False), ("above", True)):
         rows = look_back(rows, MARKET_MONTH, order, lasts={name: newcomer}, descending=descending)
-    new = F.explode(F.array_compact(F.array("below", "above"))).alias("new")
-    return rows.where(~F.col("begins")).select("banco", "size", "type", "pause", new)
+    new = F.explode(F.array_compact(F.array("below", "above"))).alias("new_name")
+    return rows.where(~F.col("begins")).select(F.col("banco").alias("old_name"), new)
 
 
 def _life(lives: DataFrame, side: str, latest: Column) -> DataFrame:
@@ -50,6 +82,40 @@ def _life(lives: DataFrame, side: str, latest: Column) -> DataFrame:
         F.col("banco").alias(f"{side}_name"),
         F.least(months, F.lit(_SETTLED_MONTHS)).alias(f"{side}_life"),
         F.col("n_series").alias(f"{side}_series"),
+        month_number("last_month" if side == "old" else "first_month").alias(f"{side}_month"),
+    )
+
+
+def _compare_series(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add each pair's ``shared_series``, and its mean ``distance`` and ``same_type``.
+
+    The means are over the series that hold both the old name's last month and the new one's first.
+    """
+    month, figure = F.col("period_month"), F.struct("size", "type")
+    ends = [
+        F.max(F.when(month == F.col(f"{end}_month"), figure)).alias(end)
+        for end in ("first", "last")
+    ]
+    series = materialize(rows.groupBy(*SERIES).agg(F.struct(*ends).alias("ends")), "series")
+    # Going by the name with fewer series spares each pair the markets of a nationwide bank.
+    old_is_narrow = F.col("old_series") <= F.col("new_series")
+
+    def either(if_narrow: str, if_wide: str) -> Column:
+        return F.when(old_is_narrow, F.col(if_narrow)).otherwise(F.col(if_wide))
+
+    names = {"narrow": either("old_name", "new_name"), "wide": either("new_name", "old_name")}
+    shared = pairs.withColumns(names)
+    for name, keys in (("narrow", ()), ("wide", MARKET)):
+        own = series.withColumnsRenamed({"banco": name, "ends": f"{name}_ends"})
+        shared = attach(shared, own, [name, *keys])
+    old = either("narrow_ends.last", "wide_ends.last")
+    new = either("wide_ends.first", "narrow_ends.first")
+    meet = old.isNotNull() & new.isNotNull()
+    distance = F.least(F.abs(old["size"] - new["size"]), F.lit(_DISTANCE_LIMIT))
+    return shared.groupBy(*pairs.columns).agg(
+        F.count("*").alias("shared_series"),
+        F.avg(F.when(meet, distance)).alias("distance"),
+        F.avg(F.when(meet, old["type"].eqNullSafe(new["type"]).cast("double"))).alias("same_type"),
     )
 
 
@@ -64,20 +130,27 @@ def _candidates(balances: DataFrame, lives: DataFrame, latest: Column) -> DataFr
         .withColumn("period_month", F.add_months(month, pause))
     )
     events = materialize(beginnings.unionByName(endings).withColumn("begins", pause == 0), "events")
-    distance = F.least(F.abs(F.col("size") - F.col("new.size")), F.lit(_DISTANCE_LIMIT))
-    pairs = (
-        by_group_size(events, MARKET_MONTH, _neighbours)
-        .groupBy(F.col("banco").alias("old_name"), F.col("new.banco").alias("new_name"), "pause")
-        .agg(
-            F.count("*").alias("shared_series"),
-            F.avg(distance).alias("distance"),
-            F.avg(F.col("type").eqNullSafe(F.col("new.type")).cast("double")).alias("same_type"),
-        )
-    )
+    pairs = _alike(events).unionByName(by_group_size(events, MARKET_MONTH, _neighbours)).distinct()
     for side in ("old", "new"):
         pairs = attach(pairs, _life(lives, side, latest), [f"{side}_name"])
+    pairs = _compare_series(pairs, rows)
     overlap = F.col("shared_series") / F.greatest("old_series", "new_series")
-    return pairs.withColumn("overlap", overlap)
+    return pairs.withColumns({"overlap": overlap, "pause": F.col("new_month") - F.col("old_month")})
+
+
+def _fit(cases: DataFrame, weight: Column) -> PipelineModel:
+    stages = [
+        VectorAssembler(inputCols=_FEATURES, outputCol="features"),
+        LogisticRegression(regParam=0.01, tol=1e-4, weightCol="weight"),
+    ]
+    return Pipeline(stages=stages).fit(materialize(cases.withColumn("weight", weight), "cases"))
+
+
+def _likeliest(pairs: DataFrame, model: PipelineModel, keys: list[str]) -> DataFrame:
+    """The pair of each group to which the model gives the greatest ``chance``."""
+    chance = vector_to_array(F.col("probability"))[1].alias("chance")
+    scored = model.transform(pairs).select(*pairs.columns, chance)
+    return first_per_group(scored, keys, [F.desc("chance"), "new_name"])
 
 
 def _proposals(pairs: DataFrame, notices: DataFrame) -> DataFrame:
@@ -85,6 +158,10 @@ def _proposals(pairs: DataFrame, notices: DataFrame) -> DataFrame:
 
     The model learns from the candidates of the names that have a notice. Until those include both
     renames and others, nothing is proposed.
+
+    In a crowded market the wrong candidates would drown the renames. So one fit ranks all
+    candidates, with the wrong ones of a name weighing one together. A second, which learns to tell
+    renames from each name's likeliest wrong candidate, gives the chance of the winner.
     """
     renames = notices.where(F.col("kind") == "rename").select("banco", "sucesor")
     renames = renames.toDF("old_name", "new_name").distinct()
@@ -95,17 +172,14 @@ def _proposals(pairs: DataFrame, notices: DataFrame) -> DataFrame:
     )
     known = materialize(known, "known-renames")
     n_cases, n_renames = known.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    chance = F.lit(0.0)
-    if 0 < n_renames < n_cases:
-        stages = [
-            VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-            LogisticRegression(regParam=0.01, tol=1e-4),
-        ]
-        pairs = Pipeline(stages=stages).fit(known).transform(pairs)
-        chance = vector_to_array(F.col("probability"))[1]
-    likely = pairs.select("old_name", "new_name", chance.alias("chance")).where("chance > 0.5")
-    best = first_per_group(likely, ["old_name"], [F.desc("chance"), "new_name"])
-    return best.drop("chance").toDF("banco", "proposed_name")
+    proposal = F.col("old_name").alias("banco"), F.col("new_name").alias("proposed_name")
+    if not 0 < n_renames < n_cases:
+        return pairs.select(*proposal).limit(0)
+    outcome = ["old_name", "label"]
+    ranking = _fit(with_group_values(known, outcome, {"n": F.count("*")}), 1 / F.col("n"))
+    deciding = _fit(_likeliest(known, ranking, outcome), F.lit(1.0))
+    best = _likeliest(pairs, ranking, ["old_name"]).drop("chance")
+    return _likeliest(best, deciding, ["old_name"]).where("chance > 0.5").select(*proposal)
 
 
 def propose_renames(figures: DataFrame, notices: DataFrame, since: datetime.date) -> DataFrame:
