@@ -2,12 +2,15 @@
 
 Rendering every prefix is quadratic, and a conversation can be of any length. So long ones are cut
 into segments, which are rendered apart from each other, each after the last turns of the one
-before.
+before. That is exact for ChatML, which renders each turn alone. For any other template the segments
+are held against one rendering of the whole conversation, and if they differ from it, or history was
+rewritten, the conversation is rendered from its true prefixes.
 """
 
 import hashlib
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby, islice
+from contextlib import suppress
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from reportlake.llm.chat_templates import (
     Message,
+    Rendering,
+    Span,
     Template,
     chatml,
     parse_chatml,
@@ -82,6 +87,47 @@ def _segments(turns: DataFrame, segment_turns: int, context_turns: int) -> DataF
     )
 
 
+def _messages(segment: dict, own: bool = True) -> list[Message]:
+    return [Message(turn["role"], turn["text"]) for turn in segment["turns"] if turn["own"] == own]
+
+
+def _render_apart(template: Template, segment: dict) -> Rendering:
+    return render_incrementally(template, _messages(segment), _messages(segment, own=False))
+
+
+def _cut(whole: Rendering, segment_turns: int) -> Iterator[Rendering]:
+    """Cut a rendering into segments, each from the first of its turns that still has a span."""
+    firsts = range(0, len(whole.spans), segment_turns)
+    borders = [next(filter(None, whole.spans[first:])).start for first in firsts[1:]]
+    for first, (start, end) in zip(firsts, pairwise([0, *borders, len(whole.text)])):
+        own = whole.spans[first : first + segment_turns]
+        spans = [span and Span(*(position - start for position in span)) for span in own]
+        yield Rendering(whole.text[start:end], spans, whole.rewrites_history)
+
+
+def _render_checked(template: Template, segments: list[dict]) -> list[Rendering]:
+    """Render all segments of a conversation so that they add up, however far the template looks."""
+    if len(segments) == 1:
+        return [_render_apart(template, segments[0])]
+    messages = [message for segment in segments for message in _messages(segment)]
+    # A template may refuse turns without their opening. Any other error comes again below.
+    with suppress(Exception):
+        parts = [_render_apart(template, segment) for segment in segments]
+        add_up = "".join(part.text for part in parts) == template(messages)
+        if add_up and not any(part.rewrites_history for part in parts):
+            return parts
+    return list(_cut(render_incrementally(template, messages), len(segments[0]["turns"])))
+
+
+def _located(segment: dict, rendering: Rendering, loss_roles: Collection[str]) -> dict:
+    text, spans, rewrites = rendering
+    located = [
+        turn | (span._asdict() | {"loss": turn["role"] in loss_roles} if span else _REWRITTEN)
+        for turn, span in zip(filter(itemgetter("own"), segment["turns"]), spans)
+    ]
+    return segment | {"text": text, "rewrites_history": rewrites, "turns": located}
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template = chatml,
@@ -96,30 +142,32 @@ def format_conversations(
     ``text``, whether the template ``rewrites_history``, and its ``turns``. Each of those has its
     span and that of its text, and says whether the ``loss`` applies there. A turn whose text was
     rewritten later has null spans and no loss. The segments add up to the rendering of the whole
-    conversation if the template looks back at most ``context_turns`` turns.
+    conversation. With a template other than ChatML a conversation must fit in one task, and takes
+    quadratic time if the template rewrites history or looks back over ``context_turns`` turns.
 
     Turns go by ``turn``, null last, and ties by role and text. Repeated rows are all rendered, a
     null role or text is empty, and texts may be of any length. Rows without ``conv_id`` form one
     conversation. Other columns are ignored, and no rows give no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(_SEGMENTS))
-
-    def render(segment: dict) -> dict:
-        messages = [Message(turn["role"], turn["text"]) for turn in segment["turns"]]
-        own = [turn for turn in segment["turns"] if turn["own"]]
-        text, spans, rewrites = render_incrementally(
-            template, messages[-len(own) :], messages[: -len(own)]
-        )
-        located = [
-            turn | (span._asdict() | {"loss": turn["role"] in loss_roles} if span else _REWRITTEN)
-            for turn, span in zip(own, spans)
-        ]
-        return segment | {"text": text, "rewrites_history": rewrites, "turns": located}
+    segments = _segments(turns, segment_turns, context_turns)
+    is_local = template is chatml
+    if not is_local:
+        segments = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+
+    def render(records: Iterator[dict]) -> Iterator[dict]:
+        if is_local:
+            groups = ([segment] for segment in records)
+        else:
+            groups = (list(group) for _, group in groupby(records, itemgetter("conv_id")))
+        for group in groups:
+            for segment, rendering in zip(group, _render_checked(template, group), strict=True):
+                yield _located(segment, rendering, loss_roles)
 
     def render_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(map(render, _records(batches)), schema)
+        return _batches(render(_records(batches)), schema)
 
-    return _segments(turns, segment_turns, context_turns).mapInArrow(render_all, _SEGMENTS)
+    return segments.mapInArrow(render_all, _SEGMENTS)
 
 
 def _digest(conv_id: int | None, segments: Iterable[dict]) -> dict:

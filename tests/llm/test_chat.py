@@ -127,5 +127,40 @@ def test_the_segments_of_a_long_conversation_add_up(spark, every_group_large, n_
     assert learned == [text for _, text in messages[1::2]]
 
 
+def counting(messages):
+    return "".join(f"{at}. {chatml([message])}" for at, message in enumerate(messages))
+
+
+def forgetting_after(n_turns):
+    def template(messages):
+        earlier = [Message(role, re.sub("<think>.*</think>", "", text)) for role, text in messages]
+        return chatml([*earlier[:-n_turns], *messages[-n_turns:]])
+
+    return template
+
+
+def needing_its_opening(messages):
+    if messages[0].role != "system":
+        raise ValueError("no system turn")
+    return chatml(messages)
+
+
+@pytest.mark.parametrize(
+    "template", [chatml, counting, forgetting_after(1), forgetting_after(11), needing_its_opening]
+)
+def test_a_template_may_reach_across_borders(spark, template):
+    messages = [Message("system", "Be brief."), *DIALOGUE[1:], *DIALOGUE * 4]
+    rows = [(key, at, *message) for key in (1, None) for at, message in enumerate(messages)]
+    found = format_conversations(turns(spark, rows), template, segment_turns=8).collect()
+    whole = render_incrementally(template, messages)
+    answers = list(filter(None, located_texts(whole)[1::2]))
+    for key in (1, None):
+        segments = sorted((it for it in found if it.conv_id == key), key=lambda it: it.segment)
+        assert [len(segment.turns) for segment in segments] == [8, 8, 4]
+        assert "".join(segment.text for segment in segments) == template(messages)
+        assert [text for segment in segments for text in learned_texts(segment)] == answers
+        assert {segment.rewrites_history for segment in segments} == {whole.rewrites_history}
+
+
 def test_no_rows_give_no_rows(spark):
     assert read_back_digests(format_conversations(turns(spark, []))).count() == 0
