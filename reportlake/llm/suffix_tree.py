@@ -2,7 +2,7 @@
 
 Each node is a context, and its parent is that context without its oldest word (Ron, Singer and
 Tishby, "The Power of Amnesia", 1996). The root predicts every training word, with add-one
-smoothing. Any other node lists the followers that it has seen often enough, at a discounted
+smoothing. Any other node lists the followers that it has seen, by default all, at a discounted
 frequency, and shares the rest of its probability as its parent would. A context is retained if its
 followers diverge significantly from its parent's prediction, or if a longer one that ends with it
 is retained. A token is predicted by the longest retained suffix of the tokens before it.
@@ -113,7 +113,7 @@ def _steps(levels: list[DataFrame], penalty: float) -> Iterator[DataFrame]:
 
 
 def train_suffix_tree(
-    docs: DataFrame, *, max_depth: int = 3, min_count: int = 8, penalty: float = 1.0
+    docs: DataFrame, *, max_depth: int = 3, min_count: int = 1, penalty: float = 1.0
 ) -> SuffixTree:
     """Learn contexts of up to ``max_depth`` tokens from every whole ``text``.
 

@@ -21,7 +21,7 @@ def tokens(text: str | None) -> tuple[bytes, ...]:
 class PlainTree:
     """The model, spelled out: it walks to the longest retained suffix and backs off from there."""
 
-    def __init__(self, texts, max_depth=3, min_count=8):
+    def __init__(self, texts, max_depth=3, min_count=1):
         self.max_depth = max_depth
         self.counts = Counter(
             row[end - n : end]
@@ -75,9 +75,13 @@ def patterned(seed: int) -> str:
     return " ".join(random.Random(seed).choices(phrases, [3, 3, 5, 5, 5, 1], k=30))
 
 
+def training_rows() -> list[tuple]:
+    return [(100 + at, patterned(at)) for at in range(150)] + odd_rows()
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
-    rows = [(100 + at, patterned(at)) for at in range(150)] + odd_rows()
+    rows = training_rows()
     tree = train_suffix_tree(with_clashing_columns(documents(spark, rows)))
     return tree, PlainTree([text for _, text in rows])
 
@@ -121,12 +125,29 @@ def test_a_walk_ends_where_it_leaves_the_tree(trained, monkeypatch):
     assert sum(misses) == 101
 
 
-def test_contexts_are_as_long_as_they_need_to_be(trained):
-    _, plain = trained
+def test_contexts_are_as_long_as_they_need_to_be():
+    plain = PlainTree([text for _, text in training_rows()], min_count=8)
     assert {(b"a", b"b"), (b"x", b"b"), (b"b",)} <= plain.retained
     assert not {(b"p", b"a", b"b"), (b"q", b"p")} & plain.retained
 
 
+def test_rare_followers_leave_the_telling_contexts_apart_from_the_others():
+    plain = PlainTree([text for _, text in training_rows()])
+    assert {(b"a", b"b"), (b"x", b"b"), (b"b",)} <= plain.retained
+    assert (b"p", b"a", b"b") not in plain.retained
+    # This one stays, but only as the suffix of a rare context that diverges by chance.
+    assert not plain.diverges((b"q", b"p"))
+
+
+@pytest.mark.parametrize("n_documents", [1, 2])
+def test_a_phrase_of_few_documents_is_learned(spark, n_documents):
+    texts = [patterned(at) for at in range(20)] + ["amber heron wades upstream"] * n_documents
+    tree = train_suffix_tree(documents(spark, list(enumerate(texts))))
+    found = score_texts(documents(spark, [(1, texts[-1])]), tree).first()
+    assert found.score == pytest.approx(PlainTree(texts).score(texts[-1])[-1], rel=1e-9)
+    assert found.score > found.base_score + 5
+
+
 def test_every_state_gives_a_distribution(trained):
     _, plain = trained
     for state in [(), (END,), (b"b",), (b"a", b"b")]:
