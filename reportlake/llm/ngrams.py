@@ -1,12 +1,13 @@
-"""Exact counts of the frequent word n-grams of a corpus, one order at a time.
+"""Exact counts of the word n-grams of a corpus, one order at a time, and tables of them.
 
 A word is its 64-bit hash, and an n-gram is the hash that :func:`extend` makes of its *context*
-(all words but the last) and its last word. An n-gram can be frequent only if both shorter n-grams
-in it are, so each order counts only what a filter of the orders before it lets through.
+(all words but the last) and its last word. Each order counts the followers of those contexts that
+a filter lets through.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ BOUNDARY = xxhash.xxh64_intdigest(b" ") >> 1
 _ROTATION = 17
 _FILTER_CELLS = 1 << 21
 _FILTER_SHIFTS = (40, 46, 52, 58)
+_FEWEST_DIRECTORY_BITS, _MOST_DIRECTORY_BITS = 14, 22
 _COUNTED_AT_ONCE = 2_000_000
 _PARTIAL_COUNTS = "shard int, context array<long>, word array<long>, count array<int>"
 
@@ -78,29 +80,91 @@ def may_hold(cells: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return found.astype(bool)
 
 
+def _bucket(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> (64 - bits)) + (1 << (bits - 1))
+
+
+class GramTable(NamedTuple):
+    """Sorted keys, their values, and a directory of where the keys of each leading bits start."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    directory: np.ndarray
+
+    @classmethod
+    def of_sorted(cls, keys: np.ndarray, values: np.ndarray) -> "GramTable":
+        """The table of ascending keys. One more is added, at which every search ends."""
+        bits = min(_MOST_DIRECTORY_BITS, max(_FEWEST_DIRECTORY_BITS, len(keys).bit_length()))
+        keys = np.append(keys, np.iinfo(np.int64).max)
+        sizes = np.bincount(_bucket(keys, bits), minlength=1 << bits).astype(np.int32)
+        return cls(keys, values, np.cumsum(sizes, dtype=np.int32) - sizes)
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> "GramTable":
+        """The table of keys in any order."""
+        order = np.argsort(keys)
+        return cls.of_sorted(keys[order], values[order])
+
+    @classmethod
+    def of_set(cls, keys: Iterable[int]) -> "GramTable":
+        """A table that only tells whether it holds a key."""
+        keys = np.fromiter(keys, np.int64)
+        return cls.of(keys, keys)
+
+    def __reduce__(self) -> tuple:
+        """Every executor keeps a broadcast on disk, so a table travels packed."""
+        keys = self.keys[:-1].view(np.uint8).reshape(-1, 8).T
+        parts = (pa.compress(it.tobytes(), "zstd", asbytes=True) for it in (keys, self.values))
+        return _unpacked_table, (len(self.values), self.values.dtype, *parts)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys it holds, and the values of those. Hashes spread evenly, so each is near."""
+        places = self.directory.take(_bucket(wanted, len(self.directory).bit_length() - 1))
+        behind = np.flatnonzero(self.keys.take(places) < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self.keys[places[behind]] < wanted[behind]]
+        found = self.keys.take(places) == wanted
+        return found, self.values.take(places[found])
+
+    def get(self, wanted: np.ndarray) -> np.ndarray:
+        """The value of each key, or 0 if it holds none."""
+        found, values = self.find(wanted)
+        result = np.zeros(len(wanted), values.dtype)
+        result[found] = values
+        return result
+
+
+def _unpacked_table(size: int, value_type: np.dtype, keys: bytes, values: bytes) -> GramTable:
+    digits = np.frombuffer(pa.decompress(keys, 8 * size, "zstd", asbytes=True), np.uint8)
+    values = pa.decompress(values, value_type.itemsize * size, "zstd", asbytes=True)
+    keys = digits.reshape(8, size).T.flatten().view(np.int64)
+    return GramTable.of_sorted(keys, np.frombuffer(values, value_type))
+
+
 def _candidates(tokens: Ragged, order: int, shorter: np.ndarray | None) -> np.ndarray:
-    """Two rows: the context and the word of each occurrence of an n-gram that may be frequent."""
+    """Two rows: the context and the word of each occurrence of an n-gram that may be wanted."""
     predicted = np.ones(len(tokens.values), bool)
     predicted[tokens.offsets[:-1]] = False
     contexts = np.zeros_like(tokens.values)
     if order > 1:
         contexts, inside = next(islice(grams_by_order(tokens), order - 2, None))
-        frequent = inside & may_hold(shorter, contexts)
-        predicted &= frequent & np.roll(frequent, 1)
+        predicted &= np.roll(inside & may_hold(shorter, contexts), 1)
     at = np.flatnonzero(predicted)
     return np.stack([contexts[at - 1], tokens.values[at]])
 
 
-def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join candidates into as many as are counted at once."""
-    held = []
+def gathered(parts: Iterable, size: Callable, enough: float) -> Iterator[list]:
+    """Consecutive parts whose sizes add up to ``enough``. Each list is emptied for the next."""
+    held, total = [], 0
     for part in parts:
         held.append(part)
-        if sum(it.shape[1] for it in held) >= _COUNTED_AT_ONCE:
-            joined, held = np.hstack(held), []
-            yield joined
+        if (total := total + size(part)) >= enough:
+            yield held
+            held.clear()
+            total = 0
     if held:
-        yield np.hstack(held)
+        yield held
 
 
 def _partial_counts(candidates: np.ndarray, n_shards: int, spread: int) -> pa.RecordBatch:
@@ -132,7 +196,8 @@ def count_grams(
 ) -> DataFrame:
     """The ``gram``, ``context``, ``word`` and ``count`` of all n-grams seen ``min_count`` times.
 
-    From order 2 on, ``shorter`` holds the :func:`gram_filter` of the frequent n-grams one shorter.
+    From order 2 on, ``shorter`` holds the :func:`gram_filter` of the contexts to count after. The
+    followers of a few other contexts may be returned as well.
     """
     n_partitions = shuffle_partitions(texts)
     # All words follow the one empty context, so that needs every shard.
@@ -141,7 +206,8 @@ def count_grams(
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = (bounded_tokens(batch["text"]) for batch in text_slices(batches))
         parts = (_candidates(part, order, shorter and shorter.value) for part in tokens)
-        return (_partial_counts(part, n_partitions, spread) for part in _gathered(parts))
+        for held in gathered(parts, lambda part: part.shape[1], _COUNTED_AT_ONCE):
+            yield _partial_counts(np.hstack(held), n_partitions, spread)
 
     return (
         texts.mapInArrow(count, _PARTIAL_COUNTS)

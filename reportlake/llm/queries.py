@@ -44,7 +44,7 @@ def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's log10 probability, as learned with a seventh of the documents held out."""
     docs, held_out = read_corpus(spark, tables), in_fold(7, 2)
-    tree = train_suffix_tree(docs.where(~held_out))
+    tree = train_suffix_tree(docs, where=~held_out)
     return score_texts(docs, tree).select(
         "doc_id",
         held_out.alias("held_out"),

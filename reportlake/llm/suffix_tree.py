@@ -7,10 +7,11 @@ frequency, and shares the rest of its probability as its parent would. A context
 followers diverge significantly from its parent's prediction, or if a longer one that ends with it
 is retained. A token is predicted by the longest retained suffix of the tokens before it.
 
-The tree is a table that grows with the corpus. It stores, on each n-gram, by how much the step from
-a parent down to its child changes the log probability, so that walking down to the longest suffix
-is adding up steps. A bounded number of the most frequent n-grams is broadcast. The others, among
-which no key is hot, are reached by a join.
+The tree holds, on each n-gram, by how much the step from a parent down to its child changes the log
+probability, so that walking down to the longest suffix is adding up steps. Its trunk, the root and
+the few very frequent contexts, is a table. A bounded number of the most frequent n-grams in it is
+broadcast. The others, among which no key is hot, are reached by a join. All other contexts are in
+:mod:`reportlake.llm.branches`.
 """
 
 import math
@@ -20,12 +21,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reportlake.llm.arrays import Ragged, offsets_of, text_slices
+from reportlake.llm.branches import (
+    CODED_WORDS,
+    DISCOUNT,
+    Branches,
+    Growth,
+    Routes,
+    wanted_from_trunk,
+)
 from reportlake.llm.corpus import doc_id, whole_text
 from reportlake.llm.ngrams import (
+    GramTable,
     bounded_tokens,
     count_grams,
     extend_column,
@@ -33,40 +43,57 @@ from reportlake.llm.ngrams import (
     grams_by_order,
     may_hold,
 )
-from reportlake.operators.grouping import attach, union_all
+from reportlake.operators.grouping import union_all
+from reportlake.operators.skew import harmless_size, shuffle_partitions
+from reportlake.sources.tables import literal_table
 from reportlake.storage.scratch import materialize
 
-_DISCOUNT = 0.75
-_DIRECTORY_BITS = 22
+_BROADCAST_GRAMS = 4_000_000
 _WALKED = "doc_id long, n_tokens long, known long, log_count double, step double, rest array<long>"
 
 
 class SuffixTree(NamedTuple):
     """A trained model.
 
-    ``grams`` has a ``count`` and a ``value`` for each key ``gram``. The value of an n-gram is its
+    ``trunk`` has a ``count`` and a ``value`` for each key ``gram``. The value of an n-gram is its
     step. The root (``at_root``) is keyed by the complement of each word's hash, and its values are
-    log10(count + 1).
+    log10(count + 1). It was learned from the rows of ``corpus`` for which ``trains`` holds.
     """
 
-    grams: DataFrame
+    trunk: DataFrame
+    branches: Branches
     max_depth: int
     n_tokens: int
     n_words: int
+    corpus: DataFrame
+    trains: Column
+
+    @property
+    def grams(self) -> DataFrame:
+        """The whole tree in the form of ``trunk``, at up to ``max_depth`` rows per token."""
+        steps = self.branches.steps().withColumn("at_root", F.lit(False))
+        return _added_up(self.trunk.unionByName(steps))
+
 
+def _added_up(steps: DataFrame) -> DataFrame:
+    """One row for each n-gram, which may be both a follower and a context."""
+    totals = F.max("count").alias("count"), F.sum("value").alias("value")
+    return steps.groupBy("gram", "at_root").agg(*totals).select(*steps.columns)
 
-def _grow(texts: DataFrame, above: DataFrame, order: int, min_count: int) -> DataFrame:
-    """The frequent n-grams of one order, with the probabilities ``p`` and, at the parent, ``q``."""
-    above = above.where(F.col("count") >= min_count)
-    shorter = texts.sparkSession.sparkContext.broadcast(gram_filter(above))
-    contexts = above.select("gram", "suffix", "count").toDF("context", "parent", "seen")
-    level = attach(count_grams(texts, order, shorter, min_count), contexts, ["context"])
-    level = level.withColumn("suffix", extend_column("parent", "word")).drop("word")
-    level = attach(level, above.select("gram", "p").toDF("suffix", "q"), ["suffix"])
-    level = level.withColumn("p", (F.col("count") - _DISCOUNT) / F.col("seen"))
+
+def _grow(
+    texts: DataFrame, above: DataFrame, frequent: DataFrame, order: int, min_count: int
+) -> DataFrame:
+    """The followers of ``frequent`` contexts, with probability ``p`` and, at the parent, ``q``."""
+    shorter = texts.sparkSession.sparkContext.broadcast(gram_filter(frequent))
+    contexts = frequent.select("gram", "suffix", "count").toDF("context", "parent", "seen")
+    level = count_grams(texts, order, shorter, min_count).join(F.broadcast(contexts), "context")
+    keys = {"gram": extend_column("context", "word"), "suffix": extend_column("parent", "word")}
+    parents = above.select("gram", "p").toDF("above", "q")
+    level = level.join(parents, keys["suffix"] == F.col("above")).drop("gram", "above")
     stored = materialize(level, "tree-level")
     shorter.unpersist()
-    return stored
+    return stored.withColumns({**keys, "p": (F.col("count") - DISCOUNT) / F.col("seen")})
 
 
 def _test_contexts(level: DataFrame, penalty: float) -> DataFrame:
@@ -95,25 +122,40 @@ def _test_contexts(level: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _steps(levels: list[DataFrame], penalty: float) -> Iterator[DataFrame]:
-    """Prune from the leaves up, and give the steps of each retained context and its followers."""
-    children = None
-    for level in reversed(levels):
-        contexts = _test_contexts(level, penalty)
-        retained = F.col("diverges")
-        if children is not None:
-            parents = children.select(F.col("parent").alias("context"), F.lit(True).alias("needed"))
-            contexts = contexts.join(parents.distinct(), "context", "left")
-            retained |= F.col("needed").isNotNull()
-        children = materialize(contexts.where(retained), "tree-contexts")
-        yield children.select("context", "seen", "backoff").toDF("gram", "count", "value")
-        followers = attach(level, children.select("context", "backoff"), ["context"])
-        step = F.log10(F.col("p") / F.col("q")) - F.col("backoff")
-        yield followers.select("gram", "count", step.alias("value"))
+def _retained(contexts: list[Row], branches: Branches) -> list[Row]:
+    """Prune the trunk's tested contexts, of which there is one per shard and depth at most."""
+    parents = {row.context: row.parent for row in contexts}
+
+    def with_suffixes(kept: set[int]) -> set[int]:
+        while more := {parents[context] for context in kept} & parents.keys() - kept:
+            kept = kept | more
+        return kept
+
+    kept = with_suffixes({row.context for row in contexts if row.diverges})
+    kept = with_suffixes(kept | branches.needing(parents.keys() - kept))
+    return [row for row in contexts if row.context in kept]
+
+
+def _steps(followers: DataFrame, retained: list[Row]) -> DataFrame:
+    """The steps of each retained context of the trunk and of its followers."""
+    rows = [(row.context, row.seen, row.backoff) for row in retained]
+    schema = "context long, seen long, backoff double"
+    contexts = literal_table(followers.sparkSession, rows, schema)
+    step = F.log10(F.col("p") / F.col("q")) - F.col("backoff")
+    listed = followers.join(F.broadcast(contexts.drop("seen")), "context")
+    steps = listed.select("gram", "count", step.alias("value")).union(contexts)
+    return _added_up(steps.withColumn("at_root", F.lit(False)))
 
 
 def train_suffix_tree(
-    docs: DataFrame, *, max_depth: int = 3, min_count: int = 1, penalty: float = 1.0
+    docs: DataFrame,
+    *,
+    where: Column | None = None,
+    max_depth: int = 3,
+    min_count: int = 1,
+    penalty: float = 1.0,
+    shard_tokens: int = 600_000,
+    broadcast_grams: int = _BROADCAST_GRAMS,
 ) -> SuffixTree:
     """Learn contexts of up to ``max_depth`` tokens from every whole ``text``.
 
@@ -121,25 +163,52 @@ def train_suffix_tree(
     counts as empty. A follower is listed from ``min_count`` occurrences on, and a greater
     ``penalty`` retains fewer contexts. Repeated rows count again. Words are told apart by a 64-bit
     hash, which is exact in practice up to some billion distinct words.
+
+    ``where`` picks the rows to learn from. Scoring this very ``docs`` then takes half the shuffle
+    that it takes with a tree of ``docs.where(...)``.
+
+    A task grows the branches of about ``shard_tokens`` tokens, and ``broadcast_grams`` bounds the
+    broadcast; neither has an effect on the result. Branches are grown from ``docs`` whenever the
+    tree is used, so ``docs`` must keep giving the same rows.
     """
-    texts = docs.select(whole_text())
+    trains = F.lit(True) if where is None else where.eqNullSafe(True)
+    texts = docs.where(trains).select(whole_text())
     words = materialize(count_grams(texts, 1, None, 1).select("gram", "count"), "tree-root")
     n_words, n_tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     add_one = (F.col("count") + 1) / (n_tokens + n_words + 1)
     levels = [words.withColumns({"suffix": F.lit(0).cast("long"), "p": add_one})]
+    n_shards = max(shuffle_partitions(texts), math.ceil(n_tokens / shard_tokens))
+    too_many = max(2 * n_tokens // n_shards, harmless_size(texts), min_count)
     for depth in range(1, max_depth + 1):
-        levels.append(_grow(texts, levels[-1], depth + 1, min_count))
-
-    root = words.select(
+        frequent = levels[-1].where(F.col("count") >= too_many)
+        if frequent.isEmpty():
+            break
+        levels.append(_grow(texts, levels[-1], frequent, depth + 1, min_count))
+    contexts = [row for level in levels[1:] for row in _test_contexts(level, penalty).collect()]
+
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    coded, _ = _split_by_count(words, min(CODED_WORDS, broadcast_grams))
+    coded = coded.toArrow().sort_by([("count", "descending")])["gram"].to_numpy()
+    routes = broadcast(Routes.of(max_depth, n_shards, (row.context for row in contexts), coded))
+    followers = union_all(level.select("gram", "count", "p") for level in levels)
+    frequent, others = _split_by_count(followers, broadcast_grams)
+    probabilities, inherited = broadcast(_collect_table(frequent, "p")), None
+    if not others.isEmpty():
+        wanted = wanted_from_trunk(texts, routes, probabilities)
+        inherited = materialize(wanted.join(others.drop("count"), "gram"), "tree-inherited")
+    growth = Growth(routes, probabilities, min_count, penalty)
+    branches = Branches(texts, inherited, growth, n_shards)
+
+    trunk = words.select(
         F.bitwise_not("gram").alias("gram"),
         "count",
         F.log10(F.col("count") + 1).alias("value"),
         F.lit(True).alias("at_root"),
     )
-    steps = union_all(_steps(levels[1:], penalty)).groupBy("gram")
-    steps = steps.agg(F.max("count").alias("count"), F.sum("value").alias("value"))
-    grams = root.unionByName(steps.withColumn("at_root", F.lit(False)))
-    return SuffixTree(materialize(grams, "suffix-tree"), max_depth, n_tokens, n_words)
+    if contexts:
+        steps = _steps(union_all(levels[1:]), _retained(contexts, branches))
+        trunk = trunk.unionByName(materialize(steps, "suffix-tree"))
+    return SuffixTree(trunk, branches, max_depth, n_tokens, n_words, docs, trains)
 
 
 def _split_by_count(grams: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame]:
@@ -153,48 +222,36 @@ def _split_by_count(grams: DataFrame, at_most: int) -> tuple[DataFrame, DataFram
     return grams.where(band >= lowest), grams.where(band < lowest)
 
 
-def _bucket(keys: np.ndarray) -> np.ndarray:
-    return (keys >> (64 - _DIRECTORY_BITS)) + (1 << (_DIRECTORY_BITS - 1))
-
+def _collect_table(grams: DataFrame, value: str = "value") -> GramTable:
+    collected = grams.select("gram", value).toArrow()
+    return GramTable.of(collected["gram"].to_numpy(), collected[value].to_numpy())
 
-def _collect_table(grams: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted keys, their values, and a directory of where the keys of each leading bits start."""
-    collected = grams.select("gram", "value").toArrow().sort_by("gram")
-    keys = np.append(collected["gram"].to_numpy(), np.iinfo(np.int64).max)
-    sizes = np.bincount(_bucket(keys), minlength=1 << _DIRECTORY_BITS).astype(np.int32)
-    return keys, collected["value"].to_numpy(), np.cumsum(sizes, dtype=np.int32) - sizes
 
-
-def _places(keys: np.ndarray, directory: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The first key no smaller than each wanted one. Hashes spread evenly, so it is near."""
-    places = directory.take(_bucket(wanted))
-    behind = np.flatnonzero(keys.take(places) < wanted)
-    while len(behind):
-        places[behind] += 1
-        behind = behind[keys[places[behind]] < wanted[behind]]
-    return places
-
-
-def _walk(texts: pa.Array, max_depth: int, table: tuple, others: np.ndarray) -> dict:
+def _walk(
+    texts: pa.Array,
+    max_depth: int,
+    table: GramTable,
+    others: np.ndarray,
+    tokens: Ragged | None = None,
+) -> dict:
     """Each text's sums over the keys in ``table``, and the ``rest`` that ``others`` may hold.
 
     The tree holds the suffixes of all its n-grams, so a token's walk ends at the first n-gram that
-    is in neither.
+    is in neither. A caller that has the texts' ``tokens`` can spare splitting them again.
     """
-    (keys, values, directory), tokens = table, bounded_tokens(texts)
+    tokens = tokens or bounded_tokens(texts)
     text, rest, rest_text = tokens.owners, [], []
 
     def look_up(grams: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's number of keys found and sum of values, and the tokens that may walk on."""
         grams, owner = grams[at], text[at]
-        places = _places(keys, directory, grams)
-        goes_on = keys.take(places) == grams
+        goes_on, values = table.find(grams)
         found, missing = np.flatnonzero(goes_on), np.flatnonzero(~goes_on)
         missing = missing[may_hold(others, grams[missing])]
         goes_on[missing] = True
         rest.append(grams[missing])
         rest_text.append(owner[missing])
-        sums = np.bincount(owner[found], values[places[found]], len(texts)).astype(float)
+        sums = np.bincount(owner[found], values, len(texts)).astype(float)
         return np.bincount(owner[found], minlength=len(texts)), sums, at[goes_on]
 
     predicted = np.delete(np.arange(len(text)), tokens.offsets[:-1])
@@ -216,7 +273,7 @@ def _walk(texts: pa.Array, max_depth: int, table: tuple, others: np.ndarray) ->
 
 
 def score_texts(
-    docs: DataFrame, tree: SuffixTree, *, broadcast_grams: int = 4_000_000
+    docs: DataFrame, tree: SuffixTree, *, broadcast_grams: int = _BROADCAST_GRAMS
 ) -> DataFrame:
     """Score every whole ``text``, of any length; a null or empty one is just its end token.
 
@@ -226,18 +283,29 @@ def score_texts(
     rows are scored like any other, other columns are ignored, and no rows give no rows.
     ``broadcast_grams`` bounds the broadcast, at 16 bytes each, and has no effect on the result.
     """
-    frequent, others = _split_by_count(tree.grams, broadcast_grams)
+    # A tree that is sure to fit goes to the texts whole, so that no token has to be shuffled.
+    fits = tree.max_depth * tree.n_tokens + 2 * tree.n_words <= broadcast_grams
+    grams = materialize(tree.grams, "whole-tree") if fits else tree.trunk
+    frequent, others = _split_by_count(grams, broadcast_grams)
     context = docs.sparkSession.sparkContext
     table = context.broadcast(_collect_table(frequent))
     cells = context.broadcast(gram_filter(others))
     max_depth = tree.max_depth
 
-    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            walked = _walk(batch["text"], max_depth, table.value, cells.value)
-            yield pa.record_batch({"doc_id": batch["doc_id"], **walked})
+    def walk(batch: pa.RecordBatch, tokens: Ragged | None = None) -> pa.RecordBatch:
+        walked = _walk(batch["text"], max_depth, table.value, cells.value, tokens)
+        return pa.record_batch({"doc_id": batch["doc_id"], **walked})
+
+    def walk_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(walk, text_slices(batches))
 
-    walked = docs.select(doc_id(), whole_text()).mapInArrow(walk, _WALKED)
+    if fits:
+        walked = docs.select(doc_id(), whole_text()).mapInArrow(walk_all, _WALKED)
+    else:
+        own = docs is tree.corpus
+        trains = tree.trains if own else F.lit(False)
+        texts = docs.select(doc_id(), whole_text(), trains.alias("trains"))
+        walked = tree.branches.walk_on(texts, walk, _WALKED, own=own)
     walked = materialize(walked.withColumn("row_id", F.monotonically_increasing_id()), "walks")
     at_root, value = F.col("at_root"), F.col("value")
     more = {

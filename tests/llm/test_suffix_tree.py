@@ -9,6 +9,8 @@ import pytest
 
 from reportlake.llm import queries, suffix_tree
 from reportlake.llm.suffix_tree import score_texts, train_suffix_tree
+from reportlake.storage import scratch
+from tests import support
 from tests.llm.corpora import documents, odd_rows, stored_rows, with_clashing_columns
 
 END = b" "
@@ -111,6 +113,34 @@ def test_odd_rows_score_the_same_by_broadcast_and_by_join(spark, trained, broadc
         assert str(row.doc_id) == wanted[0] and row[1:] == pytest.approx(wanted[1:], rel=1e-9)
 
 
+@pytest.mark.parametrize(("min_count", "broadcast_grams"), [(1, 12), (3, 1_000)])
+def test_a_deep_trunk_and_its_branches_make_one_tree(
+    spark, every_group_large, min_count, broadcast_grams
+):
+    # Made-up bits, each the sum of the two before it, so that only two words together tell much.
+    bits = [" ".join(("011" * 12)[at % 3 :] if at % 4 else "0" * 35) for at in range(24)]
+    texts = [patterned(at) for at in range(15)] + bits + ["", None]
+    rows = list(enumerate([*texts, patterned(1_000), "never seen 0 1 a b q"]))
+    settings = {"min_count": min_count, "shard_tokens": 100, "broadcast_grams": broadcast_grams}
+    docs = documents(spark, rows)
+    tree = train_suffix_tree(docs, where=docs.doc_id < len(texts), **settings)
+    plain = PlainTree(texts, min_count=min_count)
+    scored = score_texts(docs, tree, broadcast_grams=broadcast_grams)
+    for row, (_, text) in zip(sorted(scored.collect()), rows, strict=True):
+        assert row[1:] == pytest.approx(plain.score(text), rel=1e-9)
+
+
+def test_a_large_tree_is_never_stored_node_by_node(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_scratch_root", lambda _: str(tmp_path))
+    words = [f"w{at}" for at in range(200)]
+    texts = [" ".join(random.Random(at).choices(words, k=500)) for at in range(20)]
+    docs, plain = documents(spark, list(enumerate(texts))), PlainTree(texts)
+    scored = sorted(score_texts(docs, train_suffix_tree(docs), broadcast_grams=1_000).collect())
+    expected = [plain.score(text)[-1] for text in texts]
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-9)
+    assert support.stored_rows(tmp_path).total() < plain.n_tokens / 10
+
+
 def test_a_walk_ends_where_it_leaves_the_tree(trained, monkeypatch):
     tree, misses = trained[0], []
 
