@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +22,9 @@ from reportlake.storage.scratch import materialize
 
 _SIZE_FEATURES = ["log_loans", "log_deposits", "log_markets"]
 
-# Words are hashed to weights, so every word counts; past the most slots, more of them share one.
-_SLOTS_PER_WORD, _FEWEST_SLOTS, _MOST_SLOTS = 4, 2**12, 2**20
+# Words are hashed to slots, each with a weight per type. The optimiser keeps some thirty copies of
+# all weights in one process, so the words that find no room vote instead (see ``_with_votes``).
+_SLOTS_PER_WORD, _FEWEST_SLOTS, _MOST_WEIGHTS = 4, 2**12, 2**19
 
 
 def _size_and_reach() -> list[Column]:
@@ -51,6 +52,36 @@ def _profiles(landed: DataFrame) -> DataFrame:
     )
 
 
+def _with_votes(
+    profiles: DataFrame, is_known: Column, types: list[str], n_common: int
+) -> DataFrame:
+    """Leave the ``n_common`` commonest words in ``words``, and turn all others into ``votes``.
+
+    A word gives each type that type's share of the other known names with the word. A name's own
+    type is left out, so votes tell as much of a known name as they will of a newcomer.
+    """
+    own, word = F.when(is_known, F.col("actual_type")), F.explode(F.array_distinct("words"))
+    uses = profiles.select("banco", own.alias("own"), word.alias("word"))
+    is_own = [F.col("own").eqNullSafe(name).cast("int") for name in types]
+    counts = F.count("*").alias("names"), F.array(*map(F.sum, is_own)).alias("by_type")
+    tallies = materialize(uses.dropna(subset="own").groupBy("word").agg(*counts), "word-types")
+    commonest_words = tallies.orderBy(F.desc("names"), "word").limit(n_common)
+    marks = commonest_words.select("word", F.col("word").alias("common"))
+
+    others = F.col("names") - F.col("own").isNotNull().cast("int")
+    shares = ((F.col("by_type")[at] - mine) / (others + 1) for at, mine in enumerate(is_own))
+    votes = (F.zeroifnull(F.sum(F.when(F.col("common").isNull(), share))) for share in shares)
+    evidence = (
+        attach(uses, tallies.join(F.broadcast(marks), "word", "left"), ["word"])
+        .groupBy("banco")
+        .agg(F.collect_list("common").alias("words"), F.array(*votes).alias("votes"))
+    )
+    none = {"words": F.array(), "votes": F.array_repeat(F.lit(0.0), len(types))}
+    voted = profiles.drop("words").join(evidence, "banco", "left")
+    voted = voted.withColumns({name: F.coalesce(name, empty) for name, empty in none.items()})
+    return materialize(voted, "votes").withColumn("votes", array_to_vector(F.col("votes")))
+
+
 def type_newcomers(landed: DataFrame, since: datetime.datetime) -> DataFrame:
     """Predict the type of each name first received from ``since`` on, from its words and balances.
 
@@ -59,20 +90,26 @@ def type_newcomers(landed: DataFrame, since: datetime.datetime) -> DataFrame:
     """
     profiles = materialize(_profiles(landed), "profiles")
     is_new = F.col("first_seen") >= local_time(since)
-    newcomers, known = profiles.where(is_new), profiles.where(~is_new).dropna(subset="actual_type")
+    is_known = ~is_new & F.col("actual_type").isNotNull()
+    newcomers, known = profiles.where(is_new), profiles.where(is_known)
 
-    first, last = known.agg(F.min("actual_type"), F.max("actual_type")).first()
-    if first == last:
-        only_type = F.lit(first).cast("string").alias("predicted_type")
-        certainty = F.lit(float(first is not None)).alias("confidence")
+    types = sorted(known.agg(F.collect_set("actual_type")).first()[0])
+    if len(types) < 2:
+        only_type = F.lit(min(types, default=None)).cast("string").alias("predicted_type")
+        certainty = F.lit(float(len(types))).alias("confidence")
         return newcomers.select("banco", "actual_type", only_type, certainty)
 
     n_words = known.select(F.explode("words")).distinct().count()
-    n_slots = min(_MOST_SLOTS, max(_FEWEST_SLOTS, _SLOTS_PER_WORD * n_words))
+    n_slots = max(_FEWEST_SLOTS, min(_MOST_WEIGHTS // len(types), _SLOTS_PER_WORD * n_words))
+    features = ["terms", *_SIZE_FEATURES]
+    if n_words > (n_common := n_slots // _SLOTS_PER_WORD):
+        profiles = _with_votes(profiles, is_known, types, n_common)
+        newcomers, known = profiles.where(is_new), profiles.where(is_known)
+        features.append("votes")
     stages = [
         StringIndexer(inputCol="actual_type", outputCol="label"),
         HashingTF(inputCol="words", outputCol="terms", numFeatures=n_slots, binary=True),
-        VectorAssembler(inputCols=["terms", *_SIZE_FEATURES], outputCol="features"),
+        VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(regParam=0.001, standardization=False, maxIter=40, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(known)

@@ -135,6 +135,31 @@ def test_a_rare_word_counts_however_many_commoner_ones_there_are(spark):
     assert [row.predicted_type == row.actual_type for row in typed] == [True, True]
 
 
+def test_the_weights_stay_few_and_still_every_word_counts(spark, monkeypatch):
+    fit, sizes = institutions.LogisticRegression.fit, []
+
+    def recording(self, rows):
+        model = fit(self, rows)
+        sizes.append(model.numFeatures * model.numClasses)
+        return model
+
+    monkeypatch.setattr(institutions.LogisticRegression, "fit", recording)
+    common = [" ".join(f"w{10 * at + word}" for word in range(10)) for at in range(7_000)]
+    rows = [
+        landed_row(banco=f"{name} {'.' * copy}", tipo_entidad=["BANCOS", "CAJAS"][copy % 2])
+        for name in common
+        for copy in range(4)
+    ]
+    for word, title in {"zarzal": "CAJAS", "yunque": "BANCOS"}.items():
+        rows += [landed_row(banco=f"w0 {word}{'.' * copy}", tipo_entidad=title) for copy in (1, 2)]
+        rows.append(landed_row(banco=f"w0 {word}", tipo_entidad="CAJAS", received_at=NEW))
+    rows.append(landed_row(banco="?", received_at=NEW))
+    typed = institutions.type_newcomers(landed_frame(spark, rows), queries.NEWCOMERS_SINCE)
+    found = dict(typed.select("banco", "predicted_type").collect())
+    assert found.pop("?") and found == {"w0 zarzal": "CAJAS", "w0 yunque": "BANCOS"}
+    assert 0 < max(sizes) < 530_000
+
+
 @pytest.mark.parametrize("known_type", ["BANCOS", None])
 def test_typing_with_one_known_type_or_none(spark, known_type):
     rows = [landed_row(tipo_entidad=known_type), landed_row(banco="Nueva", received_at=NEW)]
