@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reportlake.functions.periods import local_time, period_month
-from reportlake.operators.figures import FIGURE, RECENCY
+from reportlake.operators.figures import FIGURE, RECENCY, gather_versions
 from reportlake.operators.grouping import with_group_values
-from reportlake.operators.skew import by_group_size
+from reportlake.operators.skew import by_group_size, task_count
 from reportlake.sources.tables import TABLE_SCHEMAS
 from reportlake.storage.batch_tables import BATCH, MergeTable
 
@@ -21,7 +21,7 @@ def archive_table(spark: SparkSession, path: str) -> MergeTable:
 
 
 def retained_rows(landed: DataFrame, horizon: datetime.datetime) -> DataFrame:
-    """All rows but the versions of a figure that a later one had superseded before ``horizon``.
+    """The distinct rows, but for the versions that a later one superseded before ``horizon``.
 
     So the latest version known at any moment from the horizon on stays the same. Rows without a
     name or a dated period are versions of nothing, and always stay.
@@ -30,15 +30,17 @@ def retained_rows(landed: DataFrame, horizon: datetime.datetime) -> DataFrame:
     is_version = F.col("banco").isNotNull() & F.col("period_month").isNotNull()
     recency = F.struct(*RECENCY)
     at_horizon = {"known": F.max(F.when(F.col("received_at") < local_time(horizon), recency))}
+    stays = ~is_version | F.col("known").isNull() | (recency >= F.col("known"))
 
     def thin(versions: DataFrame, large: bool) -> DataFrame:
-        marked = with_group_values(versions, FIGURE, at_horizon, large_groups=large)
-        return marked.where(F.col("known").isNull() | (recency >= F.col("known"))).drop("known")
+        # Repeats are versions of one figure, so this one shuffle serves to find them as well.
+        versions = versions if large else gather_versions(versions, task_count(landed))
+        marked = with_group_values(versions.distinct(), FIGURE, at_horizon, large_groups=large)
+        return marked.where(stays).select(*landed.columns)
 
-    kept = by_group_size(rows.where(is_version), FIGURE, thin)
-    return kept.unionByName(rows.where(~is_version)).select(*landed.columns)
+    return by_group_size(rows, FIGURE, thin)
 
 
 def compact_archive(table: MergeTable, horizon: datetime.datetime) -> None:
     """Merge the archive's batches into files of bounded size that hold the retained rows."""
-    table.compact(lambda rows: retained_rows(rows, horizon))
+    table.rewrite(lambda stored: retained_rows(stored.drop(BATCH), horizon))

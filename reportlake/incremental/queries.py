@@ -52,7 +52,7 @@ def compact_report_history(
     """The archive of landed rows, without the versions that were superseded before ``horizon``."""
     table = archive.archive_table(spark, scratch_folder(spark, "archive"))
     for number, batch in enumerate(batches.by_arrival(read_landed(spark, tables), n_batches)):
-        table.append(number, batch)
+        table.append(number, batch, rebalance=False)
     archive.compact_archive(table, horizon)
     return table.read()
 

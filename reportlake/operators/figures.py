@@ -43,6 +43,11 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_group(versions, FIGURE, [F.desc(column) for column in RECENCY])
 
 
+def gather_versions(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """Shuffle each figure's rows together: by market, which compresses best, if none is large."""
+    return rows.repartition(n_partitions, *(FIGURE if has_large_group(rows, MARKET) else MARKET))
+
+
 def current_figures(landed: DataFrame, large_markets: bool | None = None) -> DataFrame:
     """The latest version of each figure. An unreadable latest balance withdraws the figure.
 

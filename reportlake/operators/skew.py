@@ -18,6 +18,7 @@ _DEFAULT_GROUP_LIMIT = 1_000_000
 _HARMLESS_ROWS = 5_000
 _SAMPLED_PER_HARMLESS = 10
 _MOST_KEYS_LISTED = 1_000
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 20_000, 500_000
 
 
 def _group_limit(rows: DataFrame) -> int:
@@ -29,6 +30,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """A number of partitions that each sort their share of ``rows`` in memory. This counts them."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(count // _MOST_TASK_ROWS + 1, min(cores, count // _FEWEST_TASK_ROWS))
+
+
 def harmless_size(rows: DataFrame) -> int:
     """A number of rows that one window may always hold."""
     return min(_HARMLESS_ROWS, _group_limit(rows))

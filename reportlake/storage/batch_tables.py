@@ -76,10 +76,13 @@ class AppendTable:
             wanted.count()
         return self._current(attach(stored, wanted, wanted.columns, "left_semi"))
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Add a batch's rows, unless that batch is in the table already."""
+    def append(self, batch: int, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Add a batch's rows, unless that batch is in the table already.
+
+        Without ``rebalance`` nothing is shuffled, and files follow the partitions of ``rows``.
+        """
         if not any(piece.first <= batch <= piece.last for piece in self._pieces()):
-            self._write(batch, batch, 0, rows.withColumn(BATCH, F.lit(batch)))
+            self._write(batch, batch, 0, rows.withColumn(BATCH, F.lit(batch)), rebalance)
         while len(newest := self._pieces()[-_PIECES_PER_MERGE:]) == _PIECES_PER_MERGE:
             if newest[0].generation > newest[-1].generation:
                 break
@@ -99,6 +102,14 @@ class AppendTable:
         if pieces := self._pieces():
             self._merge(pieces, lambda stored: keep(self._current(stored)))
 
+    def rewrite(self, rule: Rule) -> None:
+        """Like :meth:`compact`, but with no shuffle besides those of ``rule``.
+
+        It gets the rows as they are stored, and returns those that count, partitioned for writing.
+        """
+        if pieces := self._pieces():
+            self._merge(pieces, rule, rebalance=False)
+
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention job to remove.
 
@@ -128,20 +139,23 @@ class AppendTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(piece.folder for piece in pieces)).select(*schema.names)
 
-    def _write(self, first: int, last: int, generation: int, rows: DataFrame) -> None:
+    def _write(
+        self, first: int, last: int, generation: int, rows: DataFrame, rebalance: bool
+    ) -> None:
         batch = F.col(BATCH) if BATCH in rows.columns else F.lit(last)
         stored = rows.select(*self.schema.names, batch.cast("long").alias(BATCH))
         # Rebalancing gathers each partition into few files, yet splits one that is large.
-        writer = stored.hint("rebalance", *self._partitioning).write
+        writer = (stored.hint("rebalance", *self._partitioning) if rebalance else stored).write
         writer = writer.partitionBy(*self._partitioning).option("maxRecordsPerFile", _MAX_FILE_ROWS)
         name = f"{_PIECE}={first}_{last}_{generation}_{uuid.uuid4().hex}"
         with self._folders.new(name) as folder:
             writer.parquet(folder)
             self._folders.commit(folder)
 
-    def _merge(self, pieces: Sequence[_Piece], rule: Rule) -> None:
+    def _merge(self, pieces: Sequence[_Piece], rule: Rule, rebalance: bool = True) -> None:
         generation = 1 + max(piece.generation for piece in pieces)
-        self._write(pieces[0].first, pieces[-1].last, generation, rule(self._scan(pieces)))
+        rows = rule(self._scan(pieces))
+        self._write(pieces[0].first, pieces[-1].last, generation, rows, rebalance)
         for piece in pieces:
             self._folders.retire(piece.folder)
 
@@ -164,6 +178,12 @@ class MergeTable(AppendTable):
         super().__init__(spark, path, schema, partition_by)
         self._resolve = resolve
 
+    def read(self) -> DataFrame:
+        """The rows that count. A table that is one merged piece holds no others."""
+        stored = self._scan(pieces := self._pieces())
+        is_resolved = len(pieces) == 1 and pieces[0].generation > 0
+        return stored.drop(BATCH) if is_resolved else self._current(stored)
+
     def merge(self, rows: DataFrame) -> None:
         """Store, as the next batch, those of ``rows`` that count among themselves."""
         batch = max((piece.last for piece in self._pieces()), default=-1) + 1

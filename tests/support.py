@@ -169,5 +169,18 @@ def stored_rows(folder: Path) -> Counter:
     return Counter({part: pq.read_metadata(part).num_rows for part in folder.rglob("part-*")})
 
 
+def shuffled_bytes(spark, action) -> int:
+    """How many bytes an action writes to shuffles."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reportlake.execution import persisted
-from reportlake.incremental import archive, batches, current, duckdb_sql
+from reportlake.incremental import archive, batches, current, duckdb_sql, queries
 from reportlake.incremental.star import GrowingStar
 from reportlake.operators.star import build_star, replace_markers
 from reportlake.schemas import FACT
@@ -22,6 +22,7 @@ from tests.support import (
     landed_row,
     physical_plan,
     session_settings,
+    shuffled_bytes,
     stored_rows,
 )
 
@@ -158,6 +159,12 @@ def test_a_small_batch_finds_its_stored_rows_without_shuffling_them(spark, tmp_p
         assert "Exchange hashpartitioning" not in physical_plan(found) and found.count() == 5
 
 
+def test_an_archive_is_filled_compacted_and_read_with_one_shuffle(spark, small_tables):
+    once = shuffled_bytes(spark, read_landed(spark, small_tables).repartition("market_id").toArrow)
+    history = queries.compact_report_history
+    assert shuffled_bytes(spark, lambda: history(spark, small_tables).toArrow()) < 1.5 * once
+
+
 def test_an_archive_survives_a_failed_compaction_and_goes_on_after_one(
     spark, awkward_tables, tmp_path, monkeypatch
 ):
