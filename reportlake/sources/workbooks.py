@@ -1,6 +1,6 @@
 """A corpus of workbooks as DataFrames: files, decoded sheets and sheet rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from reportlake.sources import decoding, spreadsheet_binary, spreadsheet_xml
-from reportlake.sources.decoding import Decoder, decode_any, read_workbook
+from reportlake.sources.decoding import Decoder, decode_any, in_small_arrays, read_workbook
 from reportlake.sources.listing import Folder
 
 _DECODED = """
@@ -64,12 +64,13 @@ def _decoded(sheets: Column, decoder: Decoder) -> Column:
     arrow_type = to_arrow_type(decoded_type)
 
     @F.arrow_udf(decoded_type)
-    def decode(contents: pa.Array, names: pa.Array) -> pa.Array:
-        results = (
-            read_workbook(content.as_py() or b"", wanted.as_py(), decoder)
-            for content, wanted in zip(contents, names)
-        )
-        return pa.array(results, arrow_type)
+    def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for contents, names in batches:
+            results = (
+                read_workbook(content.as_py() or b"", wanted.as_py(), decoder)
+                for content, wanted in zip(contents, names)
+            )
+            yield from in_small_arrays(contents, results, arrow_type)
 
     # Marked like this, the call is never copied into a filter, which would decode each file twice.
     return decode.asNondeterministic()("content", sheets)

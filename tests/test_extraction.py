@@ -187,3 +187,22 @@ def test_another_file_format_needs_only_a_decoder(spark):
 
     decoded = decode_workbooks(workbook_frame(spark, {"w": b"a b"}), decoder=one_word_per_row)
     assert [row.cells for row in decoded.orderBy("row_idx").collect()] == [["a", ""], ["", "b"]]
+
+
+def test_only_a_few_decoded_workbooks_are_held_at_once(spark):
+    class Counted(str):
+        alive = 0
+
+        def __del__(self):
+            Counted.alive -= 1
+
+    def decoder(content: bytes) -> list:
+        Counted.alive += 1
+        return [("s", [(0, 0, Counted(Counted.alive)), (0, 1, content.decode().strip())])]
+
+    # Made-up files of 100 KB under one path, so that one task gets them all.
+    content = "binary(rpad(string(id), 100000)) AS content"
+    files = spark.range(150).selectExpr("id", "'path' AS workbook", content)
+    rows = decode_workbooks(files, decoder=decoder).collect()
+    assert sorted((row.id, row.cells[1]) for row in rows) == [(at, str(at)) for at in range(150)]
+    assert max(int(row.cells[0]) for row in rows) < 25
