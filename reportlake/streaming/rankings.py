@@ -6,15 +6,25 @@ from pyspark.sql.types import StructType
 
 from reportlake.execution import persisted, side_by_side
 from reportlake.functions.measures import total
-from reportlake.incremental.current import figures_table
 from reportlake.incremental.star import GrowingStar
-from reportlake.operators.figures import MARKET_MONTH, figure_versions, latest_versions
+from reportlake.operators.figures import (
+    FIGURE,
+    MARKET_MONTH,
+    figure_versions,
+    gather_versions,
+    latest_versions,
+)
 from reportlake.operators.required import complete_rows, incomplete_rows
+from reportlake.operators.skew import by_group_size, task_count
 from reportlake.operators.star import typed_rows
 from reportlake.schemas import FACT, REPORT_COLUMNS
 from reportlake.storage.batch_tables import BATCH, MergeTable, newest_batch
 from reportlake.streaming.base import StreamJob
 
+_BALANCES = (
+    "tipoproducto string, market_id bigint, banco string, period_month date, monto decimal(10,2), "
+    "report_id bigint, received_at timestamp_ntz, row_no int"
+)
 _TOTALS = (
     "tipoproducto string, market_id bigint, period_month date, n_institutions bigint, "
     "total_monto decimal(20,2)"
@@ -45,17 +55,28 @@ class MarketTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._figures = figures_table(spark, f"{path}/figures", "period_month")
+        schema = StructType.fromDDL(_BALANCES)
+        self._figures = MergeTable(
+            spark, f"{path}/figures", schema, latest_versions, "period_month"
+        )
         schema = StructType.fromDDL(_TOTALS)
         self._totals = MergeTable(spark, f"{path}/totals", schema, newest_batch(MARKET_MONTH))
 
     def prepare(self, arrived: DataFrame) -> DataFrame:
-        return latest_versions(figure_versions(arrived))
+        def latest(rows: DataFrame, large: bool) -> DataFrame:
+            return latest_versions(rows if large else gather_versions(rows, task_count(arrived)))
+
+        balances = figure_versions(arrived).select(*self._figures.schema.names)
+        return by_group_size(balances, FIGURE, latest)
 
     def store(self, prepared: DataFrame, batch: int) -> None:
+        is_first = not self._figures.batches()
         self._figures.append(batch, prepared)
         # A market whose figures are all withdrawn gets a count of 0, so its earlier total goes.
         sums = F.count("monto").alias("n_institutions"), total("monto").alias("total_monto")
+        if is_first:
+            self._totals.append(batch, prepared.groupBy(*MARKET_MONTH).agg(*sums))
+            return
         with persisted(prepared.select(*MARKET_MONTH).distinct()) as touched:
             markets = self._figures.read_matching(touched).groupBy(*MARKET_MONTH)
             self._totals.append(batch, markets.agg(*sums))

@@ -26,6 +26,7 @@ from tests.support import (
     failing_once,
     landed_frame,
     landed_row,
+    shuffled_bytes,
     stored_rows,
     write_table,
 )
@@ -135,6 +136,13 @@ def test_running_streams_pick_up_files_as_they_are_delivered(spark, lake, tmp_pa
             query.stop()
 
 
+def test_totals_shuffle_little_more_than_their_input(spark, small_tables, tmp_path):
+    landed, job = read_landed(spark, small_tables), MarketTotals(spark, str(tmp_path))
+    once = shuffled_bytes(spark, landed.repartition("market_id").toArrow)
+    assert shuffled_bytes(spark, lambda: job.process(landed, 0)) < 1.5 * once
+    assert_matches_sql(job.read(), duckdb_sql.MARKET_TOTALS, small_tables)
+
+
 def test_an_unreadable_correction_withdraws_a_months_last_total(spark, tmp_path):
     job = MarketTotals(spark, str(tmp_path))
     job.process(landed_frame(spark, [landed_row(1)]), 0)
