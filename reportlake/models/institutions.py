@@ -58,7 +58,8 @@ def _with_votes(
     """Leave the ``n_common`` commonest words in ``words``, and turn all others into ``votes``.
 
     A word gives each type that type's share of the other known names with the word. A name's own
-    type is left out, so votes tell as much of a known name as they will of a newcomer.
+    type is left out, so votes tell as much of a known name as they will of a newcomer. Leaving it
+    out tips an even split against that type, so where names disagree, a lead of one is no vote.
     """
     own, word = F.when(is_known, F.col("actual_type")), F.explode(F.array_distinct("words"))
     uses = profiles.select("banco", own.alias("own"), word.alias("word"))
@@ -69,8 +70,10 @@ def _with_votes(
     marks = commonest_words.select("word", F.col("word").alias("common"))
 
     others = F.col("names") - F.col("own").isNotNull().cast("int")
-    shares = ((F.col("by_type")[at] - mine) / (others + 1) for at, mine in enumerate(is_own))
-    votes = (F.zeroifnull(F.sum(F.when(F.col("common").isNull(), share))) for share in shares)
+    theirs = [F.col("by_type")[at] - mine for at, mine in enumerate(is_own)]
+    ranked = F.sort_array(F.array(*theirs), asc=False)
+    has_vote = F.col("common").isNull() & ((ranked[1] == 0) | (ranked[0] > ranked[1] + 1))
+    votes = (F.zeroifnull(F.sum(F.when(has_vote, count / (others + 1)))) for count in theirs)
     evidence = (
         attach(uses, tallies.join(F.broadcast(marks), "word", "left"), ["word"])
         .groupBy("banco")
