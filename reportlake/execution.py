@@ -1,4 +1,4 @@
-"""Helpers for jobs that take more than one Spark action."""
+"""Helpers for how jobs run: several actions at once, caching, and batches for Python."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -11,6 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_SMALL_BATCH_BYTES = 2 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python about 2 MB at a time, unless the session has set a limit of its own.
+
+    By default, long rows fill batches of 64 MB, of which every worker holds two. Spark reads the
+    limit when a query runs, not when it is built, so it stays set. No result depends on it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _SMALL_BATCH_BYTES)
+
 
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from reportlake.execution import use_small_batches
 from reportlake.sources import decoding, spreadsheet_binary, spreadsheet_xml
 from reportlake.sources.decoding import Decoder, decode_any, in_small_arrays, read_workbook
 from reportlake.sources.listing import Folder
@@ -88,7 +89,10 @@ def decode_sheets(
 
     ``sheets`` picks sheets by name, for all workbooks or, as an array column, for each. ``decoder``
     maps bytes to (name, cells) pairs and raises ``ValueError`` for a file it cannot read.
+
+    So that a worker holds only a few files at once, this calls :func:`use_small_batches`.
     """
+    use_small_batches(workbooks.sparkSession)
     if not isinstance(sheets, Column):
         sheets = F.lit(None if sheets is None else list(sheets)).cast("array<string>")
     others = [name for name in workbooks.columns if name != "content"]

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reportlake.layouts import Layout
+from reportlake.sources.decoding import in_small_arrays
 from reportlake.sources.tables import TABLE_SCHEMAS, literal_table
 
 NOON = datetime.datetime(2023, 1, 15, 12)
@@ -91,6 +92,24 @@ def xml_workbook(sheets: dict[str, list[list]]) -> bytes:
     return workbook_xml("".join(sheet(name, grid) for name, grid in sheets.items()))
 
 
+def bulky_workbooks(spark, layout: Layout) -> list[tuple]:
+    """Made-up sound workbooks, padded with spaces to a megabyte each, eight for every core."""
+    content = xml_workbook({layout.sheet: report_grid(layout)}).ljust(1 << 20)
+    count = 8 * spark.sparkContext.defaultParallelism
+    return [(f"{at}/{layout.file_name}", NOON, content) for at in range(count)]
+
+
+def refusing_batches_over(limit: int):
+    """A stand-in for ``in_small_arrays`` that fails if a worker is sent more bytes at once."""
+
+    def checked(contents, results, kind):
+        if contents.nbytes > limit:
+            raise MemoryError(f"a worker was sent {contents.nbytes} bytes at once")
+        return in_small_arrays(contents, results, kind)
+
+    return checked
+
+
 def bag(rows: DataFrame) -> Counter:
     """A result's rows, without order but with repeats."""
     return Counter(

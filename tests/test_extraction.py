@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from reportlake.execution import BATCH_BYTES_SETTING
 from reportlake.layouts import DEPOSITS_LAYOUT, LOANS_LAYOUT, Layout, Section
 from reportlake.plans import duckdb_sql, extraction, queries, steps
 from reportlake.plans.zones import read_workload
@@ -20,8 +21,11 @@ from tests.support import (
     as_sheet_rows,
     assert_matches_sql,
     bag,
+    bulky_workbooks,
+    refusing_batches_over,
     report_grid,
     run_sql,
+    session_settings,
     write_tables,
     xml_workbook,
 )
@@ -206,3 +210,26 @@ def test_only_a_few_decoded_workbooks_are_held_at_once(spark):
     rows = decode_workbooks(files, decoder=decoder).collect()
     assert sorted((row.id, row.cells[1]) for row in rows) == [(at, str(at)) for at in range(150)]
     assert max(int(row.cells[0]) for row in rows) < 25
+
+
+@pytest.fixture
+def bulky_tables(spark, tmp_path, monkeypatch) -> tuple[str, int]:
+    """Tables and their number of workbooks, of which no worker may be sent over 4 MB at once."""
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    checked = refusing_batches_over(4 << 20)
+    monkeypatch.setattr("reportlake.sources.workbooks.in_small_arrays", checked)
+    files = bulky_workbooks(spark, DEPOSITS_LAYOUT)
+    return write_tables(tmp_path, workbook_files=files), len(files)
+
+
+@pytest.mark.parametrize("query", [queries.zone_workload, stream_workbook_extraction])
+def test_extraction_sends_a_worker_few_files_at_once(spark, bulky_tables, query):
+    tables, n_files = bulky_tables
+    assert query(spark, tables).count() == 244 * n_files
+
+
+def test_a_session_keeps_its_own_batch_limit(spark):
+    with session_settings(spark, {BATCH_BYTES_SETTING: "512k"}):
+        chosen = spark.conf.get(BATCH_BYTES_SETTING)
+        decode_workbooks(workbook_frame(spark, {"w": b""}))
+        assert spark.conf.get(BATCH_BYTES_SETTING) == chosen
