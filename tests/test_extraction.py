@@ -233,3 +233,8 @@ def test_a_session_keeps_its_own_batch_limit(spark):
         chosen = spark.conf.get(BATCH_BYTES_SETTING)
         decode_workbooks(workbook_frame(spark, {"w": b""}))
         assert spark.conf.get(BATCH_BYTES_SETTING) == chosen
+
+
+def test_validation_sends_a_worker_few_files_at_once(spark, bulky_tables):
+    tables, n_files = bulky_tables
+    assert bag(validate_workbooks(spark, tables).drop("workbook")) == {("ok", 92, 14): n_files}
