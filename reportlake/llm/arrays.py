@@ -11,6 +11,8 @@ import xxhash
 
 SLICE_BYTES = 1 << 20
 
+_RELEASE_AFTER_BYTES = 16 << 20
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive rows of these lengths start, and where the last one ends."""
@@ -100,8 +102,12 @@ def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about ``limit`` bytes of ``text``."""
+    pool, read = pa.default_memory_pool(), 0
     for batch in batches:
         for rows in cut_by_size(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
-        # Workers are reused, so what one operator has freed would otherwise burden the next.
-        pa.default_memory_pool().release_unused()
+        if (read := read + batch.nbytes) >= _RELEASE_AFTER_BYTES:
+            pool.release_unused()
+            read = 0
+    # Workers are reused, so what one operator has freed would otherwise burden the next.
+    pool.release_unused()

@@ -31,6 +31,8 @@ CODED_WORDS = 1 << 20
 _BLOCK_TOKENS = 3_000_000
 _SCORED_AT_ONCE = 100_000
 _CODE_BYTES = 3
+# Logarithms that differ only by rounding errors are equal as multiples of this, and so are sums.
+_GRAIN = 2.0**-44
 
 # The kinds of rows that a shard receives, in the order in which it needs them. The tokens of the
 # tree's own corpus are all scored, and those that are marked for it are learned from first.
@@ -77,6 +79,27 @@ class Routes(NamedTuple):
         return shard, fork
 
 
+class Probabilities(NamedTuple):
+    """Those of the trunk's commonest followers, and by context that of a follower seen ``once``."""
+
+    common: GramTable
+    once: GramTable
+
+    def presumed(self, fork: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Of training tokens after their trunk contexts; exact for those common or seen once."""
+        p = self.common.get(extend(fork, word))
+        rare = np.flatnonzero(p == 0)
+        p[rare] = self.once.get(fork[rare])
+        return p
+
+
+class _Above(NamedTuple):
+    """What a shard knows of the trunk: what all do, and the probabilities that it inherits."""
+
+    probabilities: Probabilities
+    inherited: GramTable | None = None
+
+
 class _Routed(NamedTuple):
     """Some texts' tokens, each token's shard, and whether each text is learned from."""
 
@@ -96,11 +119,15 @@ class _Level(NamedTuple):
 
 
 class _Grown(NamedTuple):
-    """Retained nodes, the trunk contexts that they grow from, and each training token's steps."""
+    """Retained nodes, the trunk contexts that they grow from, and a score per training token.
+
+    That score is the token's steps added to the logarithm of its presumed probability. Steps nearly
+    all differ, but these scores mostly stem from a few ratios of small counts, so they pack well.
+    """
 
     levels: list[_Level]
     forks: np.ndarray
-    steps: np.ndarray
+    scores: np.ndarray
 
 
 def _parcel(shard: int, kind: int, block: int, numbers: np.ndarray, rest: bytes) -> dict:
@@ -204,19 +231,20 @@ def _test(
 
 
 def _grow(
-    windows: np.ndarray, trunk: GramTable, above: list[GramTable], min_count: int, penalty: float
+    windows: np.ndarray, trunk: GramTable, above: _Above, min_count: int, penalty: float
 ) -> _Grown:
-    """Count, test and prune whole branches.
-
-    The tables ``above`` share the probabilities of the trunk's followers between them.
-    """
-    word, unpruned = windows[0], []
+    """Count, test and prune whole branches."""
+    word, unpruned, scores = windows[0], [], np.zeros(windows.shape[1])
     parent, q, forked = np.zeros_like(word), np.zeros(len(word)), np.zeros(len(word), bool)
     for context, inside in _contexts(windows):
         at = np.flatnonzero(inside & ~trunk.find(context)[0])
         new = at[~forked[at]]
         forked[new] = True
-        q[new] = sum(table.get(extend(parent[new], word[new])) for table in above)
+        q[new] = presumed = above.probabilities.presumed(parent[new], word[new])
+        scores[new] = np.log10(presumed)
+        if above.inherited:
+            found, exact = above.inherited.find(extend(parent[new], word[new]))
+            q[new[found]] = exact
         gram = extend(context[at], word[at])
         a_context, seen, context_of = _tally(context[at])
         a_gram, count, gram_of = _tally(gram)
@@ -230,19 +258,19 @@ def _grow(
         unpruned.append((contexts, (gram[a_gram], owner, count, step[listed]), tokens))
         parent, q[at] = context, p[gram_of]
 
-    levels, forks, steps, needed = [], [], np.zeros(len(word)), np.zeros(len(word), bool)
+    levels, forks, needed = [], [], np.zeros(len(word), bool)
     while unpruned:
         contexts, (gram, owner, count, step), (at, context_of, taken) = unpruned.pop()
         context, parent, seen, backoff, retained = contexts
         retained[context_of[needed[at]]] = True
         needed[at] = reached = retained[context_of]
-        steps[at] += taken * reached
+        scores[at] += taken * reached
         parents, listed = parent[retained], retained[owner]
         forks.append(np.unique(parents[trunk.find(parents)[0]]))
         contexts = GramTable.of_sorted(context[retained], backoff[retained])
         followers = GramTable.of_sorted(gram[listed], step[listed])
         levels.insert(0, _Level(contexts, seen[retained], followers, count[listed]))
-    return _Grown(levels, np.concatenate(forks), steps)
+    return _Grown(levels, np.concatenate(forks), scores)
 
 
 def _look_up(windows: np.ndarray, levels: list[_Level]) -> np.ndarray:
@@ -256,14 +284,36 @@ def _look_up(windows: np.ndarray, levels: list[_Level]) -> np.ndarray:
     return steps
 
 
-def _sums(parcels: list[dict], labels: np.ndarray, steps: np.ndarray) -> pa.RecordBatch:
-    """For each parcel of scored tokens, one with the steps that each of its texts takes here."""
+def _coded(values: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """Each value's number among those that repeat, or 0; and packed, those and then the others."""
+    a_value, counts, ranks = _tally(values)
+    repeats = counts > 1
+    codes = (np.cumsum(repeats) * repeats)[ranks]
+    listed = np.concatenate([values[a_value[repeats]], values[codes == 0]])
+    planes = listed.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return codes, pa.Codec("zstd", 1).compress(planes, asbytes=True)
+
+
+def _decoded(codes: np.ndarray, packed: bytes) -> np.ndarray:
+    """The values that were :func:`_coded`."""
+    single, n_repeated = codes == 0, int(codes.max())
+    planes = pa.Codec("zstd").decompress(packed, 8 * (n_repeated + int(single.sum())))
+    listed = np.frombuffer(planes, np.uint8).reshape(8, -1).T.flatten().view(float)
+    return listed[np.where(single, n_repeated + np.cumsum(single), codes) - 1]
+
+
+def _sums(parcels: list[dict], labels: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    """For each parcel of scored tokens, one with the sum that each of its texts has here.
+
+    The more shards there are, the more sums a text has, so a parcel spells out each value once.
+    """
     offsets, sums = offsets_of([parcel["size"] for parcel in parcels]), []
+    scores = np.rint(scores / _GRAIN) * _GRAIN
     for parcel, (start, end) in zip(parcels, pairwise(offsets)):
         firsts = run_starts(text := labels[start:end] >> 1)
-        totals = np.add.reduceat(steps[start:end], firsts).tobytes()
-        gaps = np.diff(text[firsts], prepend=0)
-        sums.append(_parcel(parcel["shard"], _SCORED, parcel["block"], gaps[None], totals))
+        codes, values = _coded(np.add.reduceat(scores[start:end], firsts))
+        numbers = np.stack([np.diff(text[firsts], prepend=0), codes])
+        sums.append(_parcel(parcel["shard"], _SCORED, parcel["block"], numbers, values))
     return pa.RecordBatch.from_pylist(sums, _PARCEL)
 
 
@@ -283,7 +333,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 class Growth(NamedTuple):
-    """What tasks know of a tree: :class:`Routes`, and the trunk's commonest ``probabilities``."""
+    """What tasks know of a tree: :class:`Routes`, and the trunk's :class:`Probabilities`."""
 
     routes: Broadcast
     probabilities: Broadcast
@@ -293,15 +343,16 @@ class Growth(NamedTuple):
     def _shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         """Each run's shard, kind and unread batches, with the probabilities that it inherits."""
         for shard, runs in groupby(_runs(batches), lambda run: run[0][0]):
-            above = [self.probabilities.value]
+            above = _Above(self.probabilities.value)
             for (_, kind), run in runs:
                 if kind == _INHERITED:
                     rows = pa.Table.from_batches(run)
-                    above.append(GramTable.of(rows["gram"].to_numpy(), rows["p"].to_numpy()))
+                    inherited = GramTable.of(rows["gram"].to_numpy(), rows["p"].to_numpy())
+                    above = above._replace(inherited=inherited)
                 else:
                     yield shard, kind, run, above
 
-    def _grow(self, windows: np.ndarray, above: list[GramTable]) -> _Grown:
+    def _grow(self, windows: np.ndarray, above: _Above) -> _Grown:
         return _grow(windows, self.routes.value.trunk, above, self.min_count, self.penalty)
 
     def grown(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Grown]:
@@ -320,13 +371,13 @@ class Growth(NamedTuple):
                 at_once = _SCORED_AT_ONCE if kind == _SCORED else math.inf
                 for parcels in gathered(_rows(run), lambda parcel: parcel["size"], at_once):
                     windows, labels = _windows(parcels, self.routes.value)
-                    trains, steps = (labels & 1).astype(bool), np.zeros(len(labels))
+                    trains, scores = (labels & 1).astype(bool), np.zeros(len(labels))
                     windows, others = windows.compress(trains, 1), windows.compress(~trains, 1)
                     if kind != _SCORED:
-                        levels, _, steps[trains] = self._grow(windows, above)
+                        levels, _, scores[trains] = self._grow(windows, above)
                     if kind != _TRAINING:
-                        steps[~trains] = _look_up(others, levels)
-                        yield _sums(parcels, labels, steps)
+                        scores[~trains] = _look_up(others, levels)
+                        yield _sums(parcels, labels, scores)
 
 
 def wanted_from_trunk(texts: DataFrame, routes: Broadcast, at_hand: Broadcast) -> DataFrame:
@@ -337,7 +388,7 @@ def wanted_from_trunk(texts: DataFrame, routes: Broadcast, at_hand: Broadcast) -
             tokens = bounded_tokens(batch["text"])
             shard, fork = routes.value.follow(tokens)
             gram = extend(fork, tokens.values)
-            lacking = (shard >= 0) & ~at_hand.value.find(gram)[0]
+            lacking = (shard >= 0) & ~at_hand.value.common.find(gram)[0]
             yield pa.record_batch({"shard": shard[lacking], "gram": gram[lacking]})
 
     return texts.mapInArrow(wanted, "shard int, gram long")
@@ -346,8 +397,8 @@ def wanted_from_trunk(texts: DataFrame, routes: Broadcast, at_hand: Broadcast) -
 class Branches(NamedTuple):
     """All branches of a tree. They are not stored, but grown from ``texts`` when they are used.
 
-    ``inherited`` has, if there are any, the probabilities ``p`` that are not broadcast, by ``gram``
-    and by the ``shard`` that needs them.
+    ``inherited`` has, if there are any, the probabilities ``p`` that differ from the presumed ones,
+    by ``gram`` and by the ``shard`` that needs them.
     """
 
     texts: DataFrame
@@ -413,13 +464,21 @@ class Branches(NamedTuple):
         one shuffle serves for both; otherwise that column is false.
         """
         routes, kind = self.growth.routes, _OWN if own else _SCORED
+        probabilities = self.growth.probabilities
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+        step_at = arrow_schema.get_field_index("step")
 
         def routed(batch: pa.RecordBatch) -> _Routed:
             tokens = bounded_tokens(batch["text"])
             trains = batch["trains"].to_numpy(zero_copy_only=False)
             walked = walk(batch, tokens).cast(arrow_schema)
-            return _Routed(tokens, routes.value.follow(tokens)[0], trains, walked)
+            (shard, fork), text = routes.value.follow(tokens), tokens.owners
+            # The shards add these to the steps of training tokens; see _Grown.
+            at = np.flatnonzero((shard >= 0) & trains[text])
+            presumed = np.log10(probabilities.value.presumed(fork[at], tokens.values[at]))
+            step = walked["step"].to_numpy() - np.bincount(text[at], presumed, len(batch))
+            walked = walked.set_column(step_at, "step", pa.array(step))
+            return _Routed(tokens, shard, trains, walked)
 
         def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Named by its content, a block that is made anew with other rows gets no stale sums.
@@ -439,9 +498,9 @@ class Branches(NamedTuple):
             (walks,) = (parcel["parts"][-1] for parcel in parcels if parcel["kind"] == _WALKS)
             rows = pa.table(pa.ipc.read_record_batch(pa.py_buffer(walks), arrow_schema))
             step = rows["step"].to_numpy().copy()
-            for gaps, sums in (_opened(parcel) for parcel in parcels if parcel["kind"] == _SCORED):
-                step[np.cumsum(gaps)] += np.frombuffer(sums)
-            return rows.set_column(arrow_schema.get_field_index("step"), "step", pa.array(step))
+            for (gaps, codes), sums in (_opened(it) for it in parcels if it["kind"] == _SCORED):
+                step[np.cumsum(gaps)] += _decoded(codes, sums)
+            return rows.set_column(step_at, "step", pa.array(step))
 
         parcels = texts.mapInArrow(deal, _PARCELS)
         shards = self._sharded(parcels if own else parcels.union(self._training()))

@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from reportlake.execution import use_small_batches
 from reportlake.llm.arrays import Ragged, offsets_of, text_slices
 from reportlake.llm.branches import (
     CODED_WORDS,
     DISCOUNT,
     Branches,
     Growth,
+    Probabilities,
     Routes,
     wanted_from_trunk,
 )
@@ -144,7 +146,18 @@ def _steps(followers: DataFrame, retained: list[Row]) -> DataFrame:
     step = F.log10(F.col("p") / F.col("q")) - F.col("backoff")
     listed = followers.join(F.broadcast(contexts.drop("seen")), "context")
     steps = listed.select("gram", "count", step.alias("value")).union(contexts)
-    return _added_up(steps.withColumn("at_root", F.lit(False)))
+    steps = steps.withColumn("at_root", F.lit(False))
+    # Only the few contexts can have two rows, so no other follower is shuffled.
+    keys = F.broadcast(contexts.select(F.col("context").alias("gram")))
+    merged = _added_up(steps.join(keys, "gram", "left_semi"))
+    return steps.join(keys, "gram", "left_anti").unionByName(merged)
+
+
+def _seen_once(contexts: list[Row], root_total: int) -> GramTable:
+    """The probability of a follower seen once, as about half are, at the root and each context."""
+    keys = [0, *(row.context for row in contexts)]
+    p = [2 / root_total, *((1 - DISCOUNT) / row.seen for row in contexts)]
+    return GramTable.of(np.array(keys, np.int64), np.array(p))
 
 
 def train_suffix_tree(
@@ -171,6 +184,7 @@ def train_suffix_tree(
     broadcast; neither has an effect on the result. Branches are grown from ``docs`` whenever the
     tree is used, so ``docs`` must keep giving the same rows.
     """
+    use_small_batches(docs.sparkSession)
     trains = F.lit(True) if where is None else where.eqNullSafe(True)
     texts = docs.where(trains).select(whole_text())
     words = materialize(count_grams(texts, 1, None, 1).select("gram", "count"), "tree-root")
@@ -191,8 +205,9 @@ def train_suffix_tree(
     coded = coded.toArrow().sort_by([("count", "descending")])["gram"].to_numpy()
     routes = broadcast(Routes.of(max_depth, n_shards, (row.context for row in contexts), coded))
     followers = union_all(level.select("gram", "count", "p") for level in levels)
-    frequent, others = _split_by_count(followers, broadcast_grams)
-    probabilities, inherited = broadcast(_collect_table(frequent, "p")), None
+    frequent, others = _split_by_count(followers.where(F.col("count") > 1), broadcast_grams)
+    once = _seen_once(contexts, n_tokens + n_words + 1)
+    probabilities, inherited = broadcast(Probabilities(_collect_table(frequent, "p"), once)), None
     if not others.isEmpty():
         wanted = wanted_from_trunk(texts, routes, probabilities)
         inherited = materialize(wanted.join(others.drop("count"), "gram"), "tree-inherited")
@@ -213,7 +228,8 @@ def train_suffix_tree(
 
 def _split_by_count(grams: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame]:
     """Up to ``at_most`` of the most frequent n-grams, and all the others."""
-    band = F.floor(8 * F.log2("count"))
+    # Millions of n-grams share each low count, so some bits of the hash break ties.
+    band = 32 * F.floor(8 * F.log2("count")) + F.shiftright("gram", 24).bitwiseAND(31)
     total, lowest = 0, math.inf
     for number, size in sorted(grams.groupBy(band).count().collect(), reverse=True):
         if (total := total + size) > at_most:

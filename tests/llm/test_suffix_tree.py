@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reportlake.llm import queries, suffix_tree
+from reportlake.llm import branches, queries, suffix_tree
 from reportlake.llm.suffix_tree import score_texts, train_suffix_tree
 from reportlake.storage import scratch
 from tests import support
@@ -141,6 +141,30 @@ def test_a_large_tree_is_never_stored_node_by_node(spark, tmp_path, monkeypatch)
     assert support.stored_rows(tmp_path).total() < plain.n_tokens / 10
 
 
+def test_words_seen_once_reach_their_branches_without_a_join(spark):
+    texts = [" ".join(f"a b only{at}x{n}" for n in range(20)) for at in range(10)]
+    docs, plain = documents(spark, list(enumerate(texts))), PlainTree(texts)
+    tree = train_suffix_tree(docs, broadcast_grams=10)
+    assert tree.branches.inherited is None
+    scores = [row.score for row in sorted(score_texts(docs, tree, broadcast_grams=10).collect())]
+    assert scores == pytest.approx([plain.score(text)[-1] for text in texts], rel=1e-9)
+
+
+def test_a_broadcast_takes_part_of_many_equal_counts(spark):
+    grams = spark.range(1_000).selectExpr("xxhash64(id) AS gram", "1 AS count")
+    frequent, others = (part.count() for part in suffix_tree._split_by_count(grams, 900))
+    assert 800 < frequent <= 900 and frequent + others == 1_000
+
+
+@pytest.mark.parametrize(("n_single", "n_repeated"), [(1, 0), (0, 1), (50, 5)])
+def test_a_repeated_sum_is_spelled_out_once(n_single, n_repeated):
+    chance = np.random.default_rng(0)
+    sums = chance.permutation([*chance.normal(size=n_single), *[*chance.random(n_repeated)] * 200])
+    codes, packed = branches._coded(sums)
+    assert branches._decoded(codes, packed).tolist() == sums.tolist()
+    assert len(packed) < 8 * (n_single + n_repeated) + 20
+
+
 def test_a_walk_ends_where_it_leaves_the_tree(trained, monkeypatch):
     tree, misses = trained[0], []
 
