@@ -238,3 +238,9 @@ def test_a_session_keeps_its_own_batch_limit(spark):
 def test_validation_sends_a_worker_few_files_at_once(spark, bulky_tables):
     tables, n_files = bulky_tables
     assert bag(validate_workbooks(spark, tables).drop("workbook")) == {("ok", 92, 14): n_files}
+
+
+def test_a_scan_sends_a_worker_few_files_at_once(spark, bulky_tables):
+    tables, n_files = bulky_tables
+    rows = queries.scan_workbooks(spark, tables)
+    assert bag(rows.select("row_idx")) == {(at,): n_files for at in range(92)}
